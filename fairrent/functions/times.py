@@ -28,6 +28,11 @@ def daily_run_stamp(day: str = "batch_date") -> Column:
     return F.expr(f"replace(string({day}), '-', '') || '_{DAILY_RUN_HOUR:02d}00'")
 
 
+def day_of_run_stamp(stamp: str = "run_stamp") -> Column:
+    """The inverse of ``daily_run_stamp``."""
+    return F.expr(f"to_date(left({stamp}, 8), 'yyyyMMdd')")
+
+
 def daily_run_id(day: str = "batch_date") -> Column:
     """The key of that day's row in the metrics table."""
     return F.expr(f"'daily_' || string({day})")

@@ -12,7 +12,7 @@ from fairrent.operators.monitoring import monitor_batches
 from fairrent.operators.quality import blanks_against_baseline
 from fairrent.operators.rows import stack
 from fairrent.operators.summaries import QUARTILES, describe
-from fairrent.runtime import broadcast_if_small, materialize, run_together
+from fairrent.runtime import broadcast_if_small, materialize, run_together, stage
 from fairrent.schema import BASE_COLUMNS, FEATURES, LABEL_FEATURES, MEASURES
 
 HISTOGRAM_BAND = 100
@@ -25,11 +25,13 @@ UNDERPERFORMING_RATIO = 1.25
 _DAY = ["batch_date"]
 
 
-def monitoring_report(baseline: DataFrame, scored: DataFrame) -> DataFrame:
-    """All sections for every batch date. ``scored`` is read often, so pass stored rows."""
+def monitoring_report(sides: DataFrame) -> DataFrame:
+    """All sections for every batch date, from scored baseline and batches side by side."""
+    stored = stage(sides)
+    baseline, scored = stored.where("is_baseline"), stored.where("NOT is_baseline")
     monitored, errors = run_together(
         scored.sparkSession,
-        lambda: materialize(monitor_batches(baseline, scored)),
+        lambda: materialize(monitor_batches(stored)),
         lambda: broadcast_if_small(error_profile(scored)),
     )
     drifts = monitored.select(*_DAY, F.inline("columns"))

@@ -37,9 +37,21 @@ def z_score(current_share: str, n_current: str, baseline_share: str, n_baseline:
     return f"if({gap} = 0, 0D, try_divide({gap}, sqrt({variance})))"
 
 
+def side_by_side(baseline: DataFrame, current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Both sides in one frame: ``is_baseline``, the current side's ``by`` and the shared columns.
+
+    Tagging or scoring this frame treats both sides alike, and is planned only once.
+    """
+    known = set(baseline.columns) - set(by)
+    shared = [quoted(name) for name in current.columns if name in known]
+    return stack(
+        current.selectExpr("false AS is_baseline", *by, *shared),
+        baseline.selectExpr("true AS is_baseline", *shared),
+    )
+
+
 def compare(
-    baseline: DataFrame,
-    current: DataFrame,
+    sides: DataFrame,
     columns: Sequence[str],
     by: Sequence[str] = (),
     within: Sequence[str] = (),
@@ -48,8 +60,9 @@ def compare(
 ) -> DataFrame:
     """Compare each group ``by`` of the current rows with the baseline, column by column.
 
-    The columns must hold no missing values. ``within`` names columns that split both sides, and
-    ``weight`` says how many rows each row stands for. One row per group and ``column_name``:
+    ``sides`` comes from ``side_by_side``, and its columns must hold no missing values. ``within``
+    names columns that split both sides, and ``weight`` says how many rows each row stands for.
+    The result has one row per group and ``column_name``:
 
     - ``n_baseline``, ``n_current``, ``is_number``, ``current_mean``, ``baseline_mean``,
       ``baseline_std``
@@ -60,11 +73,8 @@ def compare(
     Statistics are null against an empty baseline.
     """
     strata = [*within, "column_name"]
-    cells = stack(
-        _cells(baseline, columns, within, weight).withColumn("is_baseline", F.lit(True)),
-        _cells(current, columns, [*within, *by], weight).withColumn("is_baseline", F.lit(False)),
-    )
     side = ["is_baseline", *by]
+    cells = _cells(sides, columns, [*within, *side], weight)
     counts = cells.groupBy(*strata, *side, "number", "label").agg(F.sum("n").alias("n"))
     slices = Slices(counts, ["number", "label"], strata)
 

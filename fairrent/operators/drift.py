@@ -1,19 +1,18 @@
 """Drift tests and distances: which statistic applies to a column, and when it counts as drift.
 
-Every function compares each group ``by`` of the current rows with one baseline. Gaps are filled
-first, so that a column that goes missing shows up as drift.
+Every function takes the frame of ``distances.side_by_side``, and compares each group ``by`` of the
+current rows with the baseline. Gaps are filled first, so a column that goes missing has drifted.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, NumericType, StructType
 
-from fairrent.functions.numbers import finite
 from fairrent.functions.tails import chi_square_tail, kolmogorov_tail, normal_tails, reported
 from fairrent.operators.distances import compare, z_score
-from fairrent.operators.rows import stack
+from fairrent.schema import quoted
 
 # A test flags drift below this p-value, and a distance from this score on.
 SIGNIFICANCE = 0.05
@@ -30,32 +29,22 @@ DATASET_DRIFT_SHARE = 0.5
 
 def fill_gaps(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make missing numbers 0 and missing text '0' in ``columns``; nested values become JSON."""
-    filled = {}
+    filled, schema = {}, rows.schema
     for name in columns:
-        kind = rows.schema[name].dataType
+        kind, value = schema[name].dataType, quoted(name)
         if isinstance(kind, NumericType):
-            filled[name] = F.coalesce(finite(name), F.lit(0))
-        elif isinstance(kind, StringType):
-            filled[name] = F.coalesce(name, F.lit("0"))
+            filled[name] = F.expr(f"if(abs({value}) < double('inf'), {value}, 0)")
         elif isinstance(kind, ArrayType | MapType | StructType):
-            filled[name] = F.coalesce(F.to_json(name), F.lit("0"))
+            filled[name] = F.expr(f"coalesce(to_json({value}), '0')")
+        else:
+            filled[name] = F.expr(f"coalesce(string({value}), '0')")
     return rows.withColumns(filled)
 
 
-def align(baseline: DataFrame, current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Both sides in one frame with a ``side`` column: the columns they share, gaps filled."""
-    shared = [name for name in current.columns if name in baseline.columns and name not in by]
-    both = stack(
-        current.select(F.lit("current").alias("side"), *by, *shared),
-        baseline.select(F.lit("baseline").alias("side"), *shared),
-    )
-    return fill_gaps(both, shared)
-
-
 def _compare_filled(
-    baseline: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str], **options
+    sides: DataFrame, columns: Sequence[str], by: Sequence[str], **options
 ) -> DataFrame:
-    return compare(fill_gaps(baseline, columns), fill_gaps(current, columns), columns, by, **options)
+    return compare(fill_gaps(sides, columns), columns, by, **options)
 
 
 def _ks_p_value() -> Column:
@@ -83,20 +72,18 @@ def _judged_by_distance(figures: DataFrame, score: Column) -> DataFrame:
 
 
 def kolmogorov_smirnov(
-    baseline: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+    sides: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test: exact statistic, large-sample p-value."""
-    tested = _judged_by_p_value(_compare_filled(baseline, current, columns, by), _ks_p_value())
+    tested = _judged_by_p_value(_compare_filled(sides, columns, by), _ks_p_value())
     return tested.selectExpr(
         *by, "column_name", "n_baseline", "n_current", "ks AS statistic", "p_value", "drifted"
     )
 
 
-def chi_square(
-    baseline: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def chi_square(sides: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The goodness-of-fit test. A label that the baseline lacks gives no statistic and p = 0."""
-    figures = _compare_filled(baseline, current, columns, by)
+    figures = _compare_filled(sides, columns, by)
     return _judged_by_p_value(figures, _chi_square_p_value()).selectExpr(
         *by,
         "column_name",
@@ -109,7 +96,7 @@ def chi_square(
 
 
 def two_proportion_z(
-    baseline: DataFrame, current: DataFrame, traits: Mapping[str, Column], by: Sequence[str] = ()
+    sides: DataFrame, traits: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
     """The pooled z test of how often each named condition holds; a null condition does not."""
 
@@ -118,17 +105,17 @@ def two_proportion_z(
         counted = rows.groupBy(*keys).agg(F.count("*").alias(f"n_{side}"), *held)
         return counted.unpivot([*keys, f"n_{side}"], None, "trait", f"{side}_share")
 
-    one_per_trait = F.broadcast(shares(baseline, [], "baseline"))
+    one_per_trait = F.broadcast(shares(sides.where("is_baseline"), [], "baseline"))
+    current = shares(sides.where("NOT is_baseline"), by, "current")
     z = F.expr(z_score("current_share", "n_current", "baseline_share", "n_baseline"))
-    figures = shares(current, by, "current").join(one_per_trait, "trait").withColumn("z_score", z)
+    figures = current.join(one_per_trait, "trait").withColumn("z_score", z)
     return _judged_by_p_value(figures, reported(normal_tails(F.col("z_score")))).select(
         *by, "trait", "baseline_share", "current_share", "z_score", "p_value", "drifted"
     )
 
 
 def wasserstein(
-    baseline: DataFrame,
-    current: DataFrame,
+    sides: DataFrame,
     columns: Sequence[str],
     by: Sequence[str] = (),
     within: Sequence[str] = (),
@@ -138,9 +125,7 @@ def wasserstein(
 
     ``within`` and ``weight`` are those of ``distances.compare``.
     """
-    figures = _compare_filled(
-        baseline, current, columns, by, within=within, weight=weight, with_area=True
-    )
+    figures = _compare_filled(sides, columns, by, within=within, weight=weight, with_area=True)
     return _judged_by_distance(figures, _normed_area()).selectExpr(
         *by,
         *within,
@@ -155,19 +140,16 @@ def wasserstein(
     )
 
 
-def jensen_shannon(
-    baseline: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def jensen_shannon(sides: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The Jensen-Shannon distance between value shares, with natural logarithms."""
-    figures = _compare_filled(baseline, current, columns, by)
+    figures = _compare_filled(sides, columns, by)
     return _judged_by_distance(figures, F.col("jensen_shannon")).select(
         *by, "column_name", "categories", "score", "drifted"
     )
 
 
 def score_columns(
-    baseline: DataFrame,
-    current: DataFrame,
+    sides: DataFrame,
     columns: Sequence[str],
     by: Sequence[str] = (),
     method: str = "distance",
@@ -195,7 +177,7 @@ def score_columns(
         )
         drifted = F.when(large, drifted).otherwise(F.col("score") < SIGNIFICANCE)
     return (
-        _compare_filled(baseline, current, columns, by, with_area=True)
+        _compare_filled(sides, columns, by, with_area=True)
         .withColumns({"test_name": name, "score": score})
         .select(*by, "column_name", "test_name", "score", drifted.alias("drifted"))
     )

@@ -57,7 +57,7 @@ def read_payloads(
 def to_metric_points(events: DataFrame, points: Sequence[Point] = POINTS) -> DataFrame:
     """One row per event and metric: (event_id, metric, logged_at, dimension, value)."""
     keys = list(dict.fromkeys(point.key for point in points))
-    messages = read_payloads(events, keys, ["data_type"]).distinct()
+    messages = read_payloads(events.distinct(), keys, ["data_type"])
 
     def value(point: Point) -> Column:
         applies = F.col("kind") == point.kind

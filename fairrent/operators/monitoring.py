@@ -9,16 +9,16 @@ from fairrent.operators.quality import blank_tests
 from fairrent.schema import BASE_COLUMNS, MEASURES, MONITORED_COLUMNS
 
 
-def monitor_batches(baseline: DataFrame, scored: DataFrame) -> DataFrame:
+def monitor_batches(sides: DataFrame) -> DataFrame:
     """One row per ``batch_date`` with all measures, the drift verdict and a nested ``columns``.
 
-    Both sides must be scored by the same model. Only drift is measured on filled values, so gaps
-    show in the missing share and do not distort errors or means.
+    ``sides`` holds baseline and batches side by side, scored by one model. Only drift is measured
+    on filled values, so gaps show in the missing share and do not distort errors or means.
     """
     by = ["batch_date"]
     entry = F.struct("column_name", "test_name", "score", "drifted")
     drifts = (
-        drift.score_columns(baseline, scored, MONITORED_COLUMNS, by)
+        drift.score_columns(sides, MONITORED_COLUMNS, by)
         .groupBy(*by)
         .agg(
             F.expr("max(if(column_name = 'price_preds', score, null)) AS prediction_drift"),
@@ -27,7 +27,8 @@ def monitor_batches(baseline: DataFrame, scored: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(entry)).alias("columns"),
         )
     )
-    shared = [name for name in BASE_COLUMNS if name in scored.columns and name in baseline.columns]
+    scored = sides.where("NOT is_baseline")
+    shared = [name for name in scored.columns if name in BASE_COLUMNS]
     blanks = " + ".join(f"int({test})" for test in blank_tests(scored, shared).values())
     figures = scored.groupBy(*by).agg(
         F.expr(f"sum({blanks}) / ({len(shared)} * count(*)) AS share_missing_values"),

@@ -18,7 +18,10 @@ from fairrent.runtime import broadcast_if_small, materialize
 def with_position(
     rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Number each group's rows from 1 in ``order``, which should have no ties. Shuffles once."""
+    """Number each group's rows from 1 in ``order``, which should have no ties.
+
+    The rows are shuffled once but, as for any sort, read twice; store them first if they are dear.
+    """
     keys = [*by, *order]
     in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # Range bounds come from a sample, so the slices are fixed before they are read twice.

@@ -68,23 +68,22 @@ def estimate_growth(summaries: DataFrame) -> DataFrame:
     ).where("batch_date IS NOT NULL")
 
 
-def estimate_ks(
-    baseline: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def estimate_ks(sides: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Estimate the Kolmogorov-Smirnov statistic per group and column, to within 0.005.
 
     Each side is outlined by evenly spaced quantiles, and the statistic is that of the outlines.
     A value that holds many rows simply fills many points of its outline.
     """
-    shares = F.expr(f"array({', '.join(f'{share!r}D' for share in _outline_shares())})")
+    middles = (f"{(point + 0.5) / OUTLINE_POINTS!r}D" for point in range(OUTLINE_POINTS))
+    shares = F.expr(f"array({', '.join(middles)})")
 
     def outline(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
         points = [F.percentile_approx(c, shares, OUTLINE_ACCURACY).alias(c) for c in columns]
         wide = fill_gaps(rows, columns).groupBy(*keys).agg(F.count("*").alias(f"n_{side}"), *points)
         return wide.unpivot([*keys, f"n_{side}"], None, "column_name", f"{side}_points")
 
-    one_per_column = F.broadcast(outline(baseline, [], "baseline"))
-    both = outline(current, by, "current").join(one_per_column, "column_name")
+    one_per_column = F.broadcast(outline(sides.where("is_baseline"), [], "baseline"))
+    current = outline(sides.where("NOT is_baseline"), by, "current")
     steps = """sort_array(concat(transform(current_points, x -> struct(x AS x, 1 AS step)),
                                  transform(baseline_points, x -> struct(x AS x, -1 AS step))))"""
     widest_gap = f"""aggregate(
@@ -95,14 +94,10 @@ def estimate_ks(
             seen.gap + point.step AS gap,
             if(point.x > seen.x, greatest(seen.widest, abs(seen.gap)), seen.widest) AS widest)
     ).widest"""
-    return both.selectExpr(
+    return current.join(one_per_column, "column_name").selectExpr(
         *by,
         "column_name",
         "n_baseline",
         "n_current",
         f"{widest_gap} / {OUTLINE_POINTS} AS statistic",
     )
-
-
-def _outline_shares() -> list[float]:
-    return [(point + 0.5) / OUTLINE_POINTS for point in range(OUTLINE_POINTS)]

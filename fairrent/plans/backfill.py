@@ -6,15 +6,16 @@ stop interrupted are simply done again.
 """
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairrent.functions.times import daily_run_id
 from fairrent.model.scoring import Scorer
 from fairrent.operators.history import batch_dates, upsert_statistics
 from fairrent.operators.rows import stack
-from fairrent.plans.recording import record_monitoring, stamped
+from fairrent.plans.recording import record_monitoring, stamped, stored_predictions
 from fairrent.runtime import materialize, run_together
 from fairrent.sources.workspace import Workspace
 
@@ -48,25 +49,32 @@ def run_backfill(
         )
         for start in range(0, len(pending), days_per_step):
             in_step = F.col("batch_date").isin(pending[start : start + days_per_step])
-            _finish_days(workspace, scorer, baseline, listings.where(in_step), sizes)
+            best_deals, _ = run_together(
+                workspace.spark,
+                partial(_score_and_monitor, workspace, scorer, baseline, in_step),
+                partial(workspace.training_set.upsert, listings.where(in_step)),
+            )
+            days = best_deals.join(sizes, "batch_date").selectExpr(
+                "batch_date", "best_deal_seq", "final_size AS training_rows"
+            )
+            workspace.backfilled_days.publish(stack(finished_days(workspace), days))
     return pending
 
 
-def _finish_days(
-    workspace: Workspace, scorer: Scorer, baseline: DataFrame, batches: DataFrame, sizes: DataFrame
-) -> None:
-    scored = scorer(batches)
+def _score_and_monitor(
+    workspace: Workspace, scorer: Scorer, baseline: DataFrame, in_step: Column
+) -> DataFrame:
+    """Store the predictions and monitoring of a step's days, and return each day's best deal."""
+    batches = workspace.tables["listings"].where(in_step)
+    workspace.predictions.replace(stamped(scorer(batches)), gather=True)
+    scored = stored_predictions(workspace).where(in_step)
     best = "min_by(ingest_seq, if(price_diff IS NULL, null, struct(price_diff, ingest_seq)))"
-    best_deals, *_ = run_together(
+    best_deals, _ = run_together(
         workspace.spark,
         lambda: materialize(scored.groupBy("batch_date").agg(F.expr(f"{best} AS best_deal_seq"))),
-        lambda: workspace.predictions.replace(stamped(scored), gather=True),
         lambda: record_monitoring(workspace, baseline, scored),
-        lambda: workspace.training_set.upsert(batches),
     )
-    training_rows = sizes.selectExpr("batch_date", "final_size AS training_rows")
-    days = best_deals.join(training_rows, "batch_date")
-    workspace.backfilled_days.publish(stack(finished_days(workspace), days))
+    return best_deals
 
 
 def finished_days(workspace: Workspace) -> DataFrame:
@@ -76,8 +84,8 @@ def finished_days(workspace: Workspace) -> DataFrame:
 
 def finished_predictions(workspace: Workspace) -> DataFrame:
     """The stored predictions of finished days only."""
-    one_per_day = F.broadcast(stamped(finished_days(workspace)).select("run_stamp"))
-    return workspace.predictions.read().join(one_per_day, "run_stamp", "left_semi")
+    finished = F.col("batch_date").isin(batch_dates(finished_days(workspace)))
+    return stored_predictions(workspace).where(finished)
 
 
 def backfill_results(workspace: Workspace) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fairrent.model.scoring import RentModel
 from fairrent.operators import alerts, deals
 from fairrent.operators.events import DAILY_JOB
-from fairrent.operators.history import newest_date
+from fairrent.operators.history import batch_dates, newest_date
 from fairrent.plans.collection import set_failures_aside
 from fairrent.plans.recording import record_alerts, record_monitoring, record_quality, stamped
 from fairrent.runtime import materialize, run_together
@@ -99,17 +99,18 @@ def _fresh_batch(workspace: Workspace, paging: feed.Paging) -> Batch | None:
     day = newest_date(landed)
     if day is None:
         return None
-    # A pull that began before midnight is judged with its earlier pages.
-    pages = landed.join(_on(landed, day).select("pull_id").distinct(), "pull_id", "left_semi")
-    judged, last_seq = run_together(
-        workspace.spark, lambda: feed.validate(pages, paging), lambda: _last_seq(workspace, day)
+    all_judged, last_seq = run_together(
+        workspace.spark,
+        lambda: feed.validate(_days_sharing_pulls(landed, day), paging),
+        lambda: _last_seq(workspace, day),
     )
-    accepted = _on(judged, day).where(feed.is_accepted() & (F.col("size") > 0))
+    pages, judged = _on(landed, day), _on(all_judged, day)
+    accepted = judged.where(feed.is_accepted() & (F.col("size") > 0))
 
     def store_listings() -> Batch | None:
         if accepted.isEmpty():
             return None
-        listings = feed.read_listings(_on(landed, day), feed.with_listings_before(accepted))
+        listings = feed.read_listings(pages, feed.with_listings_before(accepted))
         numbered = listings.withColumn("ingest_seq", F.expr("listings_before + pos + 1") + last_seq)
         workspace.raw_batches.replace(numbered.select(*TABLE_TYPES["listings"]))
         return Batch(day, _on(workspace.raw_batches.read(), day))
@@ -120,6 +121,13 @@ def _fresh_batch(workspace: Workspace, paging: feed.Paging) -> Batch | None:
     return batch
 
 
+def _days_sharing_pulls(landed: DataFrame, day: date) -> DataFrame:
+    """The pages of the newest day, and of any earlier day on which one of its pulls has a page."""
+    spans = landed.groupBy("pull_id").agg(F.collect_set("batch_date").alias("days"))
+    days = spans.where(F.array_contains("days", day)).selectExpr("explode(days) AS batch_date")
+    return landed.where(F.col("batch_date").isin(batch_dates(days)))
+
+
 def _last_seq(workspace: Workspace, day: date) -> int:
     """Fresh rows are numbered after any supplied rows of their date, so they count as later."""
     if not workspace.tables.has("listings"):

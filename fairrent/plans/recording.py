@@ -5,9 +5,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from fairrent.functions.times import daily_run_stamp, utc_now
+from fairrent.functions.times import daily_run_stamp, day_of_run_stamp, utc_now
 from fairrent.operators import quality
 from fairrent.operators.alerts import QUALITY_RULES, Rule, fired
+from fairrent.operators.distances import side_by_side
 from fairrent.operators.monitoring import metrics_rows, monitor_batches
 from fairrent.runtime import materialize, run_together
 from fairrent.schema import ARRIVAL_ORDER
@@ -21,6 +22,11 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_stamp", daily_run_stamp())
 
 
+def stored_predictions(workspace: Workspace) -> DataFrame:
+    """All stored predictions, dated by their run stamps so that date filters skip whole folders."""
+    return workspace.predictions.read().withColumn("batch_date", day_of_run_stamp())
+
+
 def file_records(
     store: RecordStore, run_id: str, topic: str, records: Sequence[Mapping[str, Any]]
 ) -> None:
@@ -55,7 +61,7 @@ def record_quality(
 
 def record_monitoring(workspace: Workspace, baseline: DataFrame, scored: DataFrame) -> DataFrame:
     """Store a metrics row and a drift report for each scored date; return ``monitor_batches``."""
-    monitored = materialize(monitor_batches(baseline, scored))
+    monitored = materialize(monitor_batches(side_by_side(baseline, scored, ["batch_date"])))
     run_together(
         workspace.spark,
         lambda: workspace.metrics.upsert(metrics_rows(monitored)),

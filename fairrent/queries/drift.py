@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from fairrent.model.fitting import priced
 from fairrent.operators import drift
 from fairrent.operators.diagnostics import monitoring_report
+from fairrent.operators.distances import side_by_side
 from fairrent.operators.history import split_latest
 from fairrent.operators.monitoring import metrics_rows, monitor_batches
 from fairrent.operators.rows import stack
 from fairrent.operators.sketches import estimate_ks
-from fairrent.operators.stations import StationIndex
 from fairrent.queries.context import PER_DAY, open_scratch
-from fairrent.runtime import materialize, run_together, stage
+from fairrent.runtime import run_together
 from fairrent.schema import (
     ACTIVE,
     BASE_COLUMNS,
@@ -22,83 +22,80 @@ from fairrent.schema import (
     MONITORED_COLUMNS,
     NO_STATION,
     NUMBER_COLUMNS,
-    PREDICTION_COLUMNS,
 )
-from fairrent.sources.tables import Tables
 from fairrent.sources.workspace import DRIFT_REPORT_TYPES, Workspace
 
 
-def _tagged_sides(spark: SparkSession, data_dir: str, baseline: str) -> tuple[DataFrame, DataFrame]:
-    tables = Tables(spark, data_dir)
-    stations = StationIndex(tables["stations"])
-    return stations.tag(tables[baseline]), stations.tag(tables["listings"])
+def _sides(workspace: Workspace, baseline: str = "drift_baseline") -> DataFrame:
+    return side_by_side(workspace.tables[baseline], workspace.tables["listings"], PER_DAY)
 
 
-def _scored_sides(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    scorer = workspace.live_scorer()
-    return scorer(workspace.tables["drift_baseline"]), scorer(workspace.tables["listings"])
+def _tagged_sides(workspace: Workspace, baseline: str = "drift_baseline") -> DataFrame:
+    return workspace.stations.tag(_sides(workspace, baseline))
+
+
+def _scored_sides(workspace: Workspace) -> DataFrame:
+    return workspace.live_scorer()(_sides(workspace))
 
 
 def align_for_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored baseline and the scored batches in their shared columns, with gaps filled."""
-    baseline, current = _scored_sides(open_scratch(spark, data_dir))
-    aligned = drift.align(
-        baseline.withColumnRenamed("row_no", "seq_no"),
-        current.withColumnRenamed("ingest_seq", "seq_no"),
+    workspace = open_scratch(spark, data_dir)
+    sides = side_by_side(
+        workspace.tables["drift_baseline"].withColumnRenamed("row_no", "seq_no"),
+        workspace.tables["listings"].withColumnRenamed("ingest_seq", "seq_no"),
         PER_DAY,
     )
-    return aligned.select("side", "seq_no", "batch_date", *BASE_COLUMNS, "station", "price_preds")
+    columns = (*BASE_COLUMNS, "station", "price_preds")
+    return drift.fill_gaps(workspace.live_scorer()(sides), columns).selectExpr(
+        "if(is_baseline, 'baseline', 'current') AS side", "seq_no", "batch_date", *columns
+    )
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kolmogorov-Smirnov test of each batch's number columns against the drift baseline."""
-    tables = Tables(spark, data_dir)
-    baseline, listings = tables["drift_baseline"], tables["listings"]
-    return drift.kolmogorov_smirnov(baseline, listings, NUMBER_COLUMNS, PER_DAY)
+    return drift.kolmogorov_smirnov(_sides(open_scratch(spark, data_dir)), NUMBER_COLUMNS, PER_DAY)
 
 
 def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chi-square test of each batch's property types and stations against the baseline."""
-    sides = _tagged_sides(spark, data_dir, "drift_baseline")
-    return drift.chi_square(*sides, LABEL_FEATURES, PER_DAY)
+    return drift.chi_square(_tagged_sides(open_scratch(spark, data_dir)), LABEL_FEATURES, PER_DAY)
 
 
 def drift_z(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z test of each batch's shares of active listings and of listings near a station."""
     traits = {"active": F.col("status") == ACTIVE, "near_station": F.col("station") != NO_STATION}
-    sides = _tagged_sides(spark, data_dir, "drift_baseline")
-    return drift.two_proportion_z(*sides, traits, PER_DAY)
+    return drift.two_proportion_z(_tagged_sides(open_scratch(spark, data_dir)), traits, PER_DAY)
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each batch's number columns have moved from the whole base set."""
-    tables = Tables(spark, data_dir)
-    moved = drift.wasserstein(tables["training_base"], tables["listings"], NUMBER_COLUMNS, PER_DAY)
+    sides = _sides(open_scratch(spark, data_dir), "training_base")
+    moved = drift.wasserstein(sides, NUMBER_COLUMNS, PER_DAY)
     return moved.select(*PER_DAY, "column_name", "distance", "score", "drifted")
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each batch's mix of property types and stations has moved from the whole base set."""
-    sides = _tagged_sides(spark, data_dir, "training_base")
-    return drift.jensen_shannon(*sides, LABEL_FEATURES, PER_DAY)
+    sides = _tagged_sides(open_scratch(spark, data_dir), "training_base")
+    return drift.jensen_shannon(sides, LABEL_FEATURES, PER_DAY)
 
 
 def approx_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each batch's Kolmogorov-Smirnov statistic against the whole base set."""
-    tables = Tables(spark, data_dir)
-    return estimate_ks(tables["training_base"], tables["listings"], NUMBER_COLUMNS, PER_DAY)
+    sides = _sides(open_scratch(spark, data_dir), "training_base")
+    return estimate_ks(sides, NUMBER_COLUMNS, PER_DAY)
 
 
 def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monitored column's drift from both baselines, by the test that suits each."""
     workspace = open_scratch(spark, data_dir)
     scorer = workspace.live_scorer()
-    current = scorer(workspace.tables["listings"])
 
-    def against(name: str) -> DataFrame:
-        baseline = scorer(workspace.tables[name])
-        scores = drift.score_columns(baseline, current, MONITORED_COLUMNS, PER_DAY, method="auto")
-        return scores.select(F.lit(name).alias("baseline"), "*")
+    def against(baseline: str) -> DataFrame:
+        sides = scorer(_sides(workspace, baseline))
+        scores = drift.score_columns(sides, MONITORED_COLUMNS, PER_DAY, method="auto")
+        return scores.select(F.lit(baseline).alias("baseline"), "*")
 
     steps = [partial(against, name) for name in ("drift_baseline", "training_base")]
     return stack(*run_together(spark, *steps))
@@ -107,28 +104,29 @@ def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's drifted columns, and whether they make up at least half."""
     sides = _scored_sides(open_scratch(spark, data_dir))
-    scores = drift.score_columns(*sides, MONITORED_COLUMNS, PER_DAY)
+    scores = drift.score_columns(sides, MONITORED_COLUMNS, PER_DAY)
     return scores.groupBy(*PER_DAY).agg(*drift.verdict_measures())
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring row of every batch: drift, missing share, errors, volume, rents and deals."""
-    monitored = monitor_batches(*_scored_sides(open_scratch(spark, data_dir)))
+    monitored = monitor_batches(_scored_sides(open_scratch(spark, data_dir)))
     return metrics_rows(monitored).drop("run_id")
 
 
 def drift_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each station's rents in the latest week have moved from those in the base set."""
-    base, listings = _tagged_sides(spark, data_dir, "training_base")
-    _, week = split_latest(listings, days=7)
-    moved = drift.wasserstein(priced(base), priced(week), ["price"], within=["station"])
+    workspace = open_scratch(spark, data_dir)
+    _, week = split_latest(workspace.tables["listings"], days=7)
+    sides = workspace.stations.tag(priced(side_by_side(workspace.tables["training_base"], week)))
+    moved = drift.wasserstein(sides, ["price"], within=["station"])
     return moved.where("n_baseline > 0").drop("column_name", "distance")
 
 
 def write_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day's drift result as one nested JSON document, and read the documents back."""
     workspace = open_scratch(spark, data_dir)
-    monitored = monitor_batches(*_scored_sides(workspace))
+    monitored = monitor_batches(_scored_sides(workspace))
     workspace.drift_reports.replace(monitored.select(*DRIFT_REPORT_TYPES))
     documents = workspace.drift_reports.read()
     return documents.select(*PER_DAY, F.inline("columns"), "num_drifted_columns", "dataset_drift")
@@ -137,11 +135,5 @@ def write_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day's drift, missing values and regression diagnostics, and read them back."""
     workspace = open_scratch(spark, data_dir)
-    baseline, scored = _scored_sides(workspace)
-    sides = run_together(
-        spark,
-        lambda: materialize(baseline),
-        lambda: stage(scored.select(*PER_DAY, *BASE_COLUMNS, "station", *PREDICTION_COLUMNS)),
-    )
-    workspace.monitoring_reports.replace(monitoring_report(*sides), gather=True)
+    workspace.monitoring_reports.replace(monitoring_report(_scored_sides(workspace)), gather=True)
     return workspace.monitoring_reports.read()

@@ -10,7 +10,7 @@ from fairrent.operators.rows import keep_last, with_overall_group
 from fairrent.operators.summaries import describe
 from fairrent.plans.recording import stamped
 from fairrent.queries.context import PER_DAY, constant, open_scratch, scored_listings
-from fairrent.runtime import run_together
+from fairrent.runtime import materialize, run_together
 from fairrent.schema import ACTIVE, MODEL_COLUMNS, NO_STATION
 
 _PRICES = ("price", "price_preds", "price_diff")
@@ -53,7 +53,7 @@ def top_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's whole batch, ranked from best bargain to worst."""
     scored = scored_listings(spark, data_dir).select("ingest_seq", "batch_date", "id", *_PRICES)
-    ranked = deals.rank_by_value(scored, PER_DAY)
+    ranked = deals.rank_by_value(materialize(scored), PER_DAY)
     return ranked.select("ingest_seq", "batch_date", "deal_rank", "id", *_PRICES)
 
 

@@ -56,10 +56,10 @@ def stage(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a lookup table once and mark it for broadcast if its size allows.
 
-    A larger one is returned unmarked, so that joins with it shuffle both sides.
+    Joins with a larger one shuffle both sides, and adaptive execution splits their hot keys.
     """
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return F.broadcast(stored) if stored.count() <= max_rows else stored.hint("merge")
 
 
 def collect_at_most(rows: DataFrame, max_rows: int, what: str) -> list[dict[str, Any]]:

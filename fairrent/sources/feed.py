@@ -68,7 +68,8 @@ def judge_pages(sizes: DataFrame, paging: Paging = Paging()) -> DataFrame:
         .selectExpr("pull_id", "int(stop.page_no) AS stop_page", "stop.outcome")
     )
     facts = [F.min(name).alias(name) for name in sizes.columns if name not in PAGE_KEY]
-    return broadcast_if_small(sizes.groupBy(*PAGE_KEY).agg(*facts).join(stops, "pull_id"))
+    distinct = sizes.groupBy(*PAGE_KEY).agg(*facts)
+    return broadcast_if_small(distinct.join(broadcast_if_small(stops), "pull_id"))
 
 
 def validate(pages: DataFrame, paging: Paging = Paging()) -> DataFrame:

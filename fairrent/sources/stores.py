@@ -1,6 +1,7 @@
 """The three ways in which jobs keep results. Each makes a rerun or a crash harmless.
 
-A store expects one writing job at a time, and any number of readers.
+A store expects one writing job at a time, and any number of readers. None deletes anything:
+superseded versions stay until their owner clears them.
 """
 
 import json
@@ -18,36 +19,7 @@ from fairrent.schema import ddl
 from fairrent.sources import files
 
 _COMMIT_MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"v([0-9]+)")
-
-
-@dataclass(frozen=True)
-class PartitionedStore:
-    """A table with a folder per key, where writing a key again replaces that key and no other."""
-
-    spark: SparkSession
-    folder: str
-    keys: Sequence[str]
-    types: Mapping[str, str]
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
-
-    def replace(self, rows: DataFrame, gather: bool = False) -> None:
-        """Store the rows in place of those with the same keys.
-
-        With ``gather``, rows of many keys are first shuffled into evenly sized files, instead of
-        every task writing a small file for every key.
-        """
-        rows = rows.hint("rebalance", *self.keys) if gather else rows
-        writer = rows.write.options(partitionOverwriteMode="dynamic", **self.options)
-        writer.mode("overwrite").partitionBy(*self.keys).format(self.format).save(self.folder)
-
-    def read(self) -> DataFrame:
-        """The declared columns of all stored rows; no rows before the first write."""
-        if not files.exists(self.spark, self.folder):
-            return local_frame(self.spark, [], self.types)
-        reader = self.spark.read.schema(ddl(self.types)).format(self.format)
-        return reader.options(**self.options).load(self.folder).select(*self.types)
+_VERSION_NAME = re.compile(r"version=([0-9]+)")
 
 
 @dataclass(frozen=True)
@@ -69,7 +41,7 @@ class VersionedStore:
     """Numbered versions, each in a new folder that counts only once its commit marker exists.
 
     A job can therefore read one version while it writes the next, and a failed write changes
-    nothing. No version is ever deleted here.
+    nothing.
     """
 
     spark: SparkSession
@@ -109,7 +81,57 @@ class VersionedStore:
         return [int(name[1]) for name in names if name]
 
     def _path(self, number: int) -> str:
-        return f"{self.folder}/v{number:08d}"
+        return f"{self.folder}/version={number}"
+
+
+@dataclass(frozen=True)
+class PartitionedStore:
+    """A table with a folder per key, where writing a key again replaces that key and no other.
+
+    Each write is a version with its own key folders, and its commit notes which version holds each
+    key. Unlike overwriting in place, this never shows a reader half a day, even on object stores.
+    """
+
+    spark: SparkSession
+    folder: str
+    key: str
+    types: Mapping[str, str]
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    subkeys: Sequence[str] = ()
+
+    def replace(self, rows: DataFrame, gather: bool = False, covering: Iterable[Any] = ()) -> None:
+        """Store the rows in place of those with the same keys, or with a key in ``covering``.
+
+        With ``gather``, rows of many keys are first shuffled into evenly sized files, instead of
+        every task writing a small file for every key.
+        """
+        levels = [self.key, *self.subkeys]
+        rows = rows.hint("rebalance", *levels) if gather else rows
+        holders = self._holders()
+        for value in covering:
+            holders.pop(f"{self.key}={value}", None)
+        with VersionedStore(self.spark, self.folder).new_version(holders=holders) as folder:
+            rows.write.partitionBy(*levels).format(self.format).options(**self.options).save(folder)
+            for name in files.list_names(self.spark, folder):
+                if name.startswith(f"{self.key}="):
+                    holders[name] = folder.rpartition("/")[2]
+
+    def locations(self) -> list[str]:
+        """The folder that currently holds each key, in key order."""
+        return [f"{self.folder}/{version}/{key}" for key, version in sorted(self._holders().items())]
+
+    def read(self) -> DataFrame:
+        """The declared columns of all stored rows; no rows before the first write."""
+        locations = self.locations()
+        if not locations:
+            return local_frame(self.spark, [], self.types)
+        reader = self.spark.read.schema(ddl(self.types)).options(**self.options)
+        return reader.load(locations, self.format, basePath=self.folder).select(*self.types)
+
+    def _holders(self) -> dict[str, str]:
+        current = VersionedStore(self.spark, self.folder).current()
+        return current.notes["holders"] if current else {}
 
 
 @dataclass(frozen=True)

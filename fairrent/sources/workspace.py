@@ -75,11 +75,11 @@ class Workspace:
         self.folder = folder = str(output_folder).rstrip("/")
 
         def by_date(name: str, types: dict[str, str], *form) -> PartitionedStore:
-            return PartitionedStore(spark, f"{folder}/{name}", ["batch_date"], types, *form)
+            return PartitionedStore(spark, f"{folder}/{name}", "batch_date", types, *form)
 
         def by_run(name: str, types: dict[str, str], *form) -> PartitionedStore:
             stamped = types | {"run_stamp": "string"}
-            return PartitionedStore(spark, f"{folder}/{name}", ["run_stamp"], stamped, *form)
+            return PartitionedStore(spark, f"{folder}/{name}", "run_stamp", stamped, *form)
 
         as_csv = ("csv", CSV_OPTIONS)
         self.raw_batches = by_date("raw_batches", TABLE_TYPES["listings"])

@@ -65,7 +65,7 @@ class FileStream(ABC):
     def _by_instalment(self, name: str, types: Mapping[str, str], *keys: str) -> PartitionedStore:
         """A store in which an instalment that is handled again replaces its own rows."""
         folder, numbered = f"{self.folder}/{name}", {**types, "instalment": "bigint"}
-        return PartitionedStore(self.spark, folder, ["instalment", *keys], numbered)
+        return PartitionedStore(self.spark, folder, "instalment", numbered, subkeys=keys)
 
 
 class SummaryStream(FileStream):

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairrent.operators.history import batch_dates
+from fairrent.operators.distances import side_by_side
+from fairrent.operators.history import MAX_DATES
 from fairrent.operators.monitoring import metrics_rows, monitor_batches
-from fairrent.runtime import materialize, run_together
+from fairrent.runtime import broadcast_if_small, collect_at_most, materialize, run_together
 from fairrent.sources.workspace import SCORED_TYPES, Workspace
 from fairrent.streaming.base import FileStream, in_instalment
 
@@ -33,17 +34,25 @@ class IncrementalRun(FileStream):
 
     def _score_and_monitor(self, rows: DataFrame, instalment: int) -> None:
         workspace = self.workspace
-        scorer, days = run_together(self.spark, workspace.live_scorer, lambda: batch_dates(rows))
-        touched = F.col("batch_date").isin(days)
-        earlier = self._scored.read().where(touched & (F.col("instalment") < instalment))
-        unseen = rows.join(earlier, ["batch_date", "ingest_seq"], "left_anti")
+        starts = rows.groupBy("batch_date").agg(F.min("ingest_seq").alias("first_seq"))
+        scorer, days = run_together(
+            self.spark, workspace.live_scorer, lambda: collect_at_most(starts, MAX_DATES, "dates")
+        )
+        if not days:
+            return
+        touched = F.col("batch_date").isin([day["batch_date"] for day in days])
+        # Rows mostly come in order, and then the files' statistics rule out every stored row.
+        overlapping = F.col("ingest_seq") >= min(day["first_seq"] for day in days)
+        earlier = self._scored.read().where(F.col("instalment") < instalment)
+        seen = broadcast_if_small(earlier.where(touched & overlapping).select("ingest_seq"))
+        new = in_instalment(rows.join(seen, "ingest_seq", "left_anti"), instalment)
         baseline, _ = run_together(
             self.spark,
             lambda: materialize(scorer(workspace.baseline())),
-            lambda: self._scored.replace(in_instalment(scorer(unseen), instalment), gather=True),
+            lambda: self._scored.replace(scorer(new)),
         )
-        monitored = monitor_batches(baseline, self.scored().where(touched))
-        workspace.metrics.upsert(materialize(metrics_rows(monitored)))
+        sides = side_by_side(baseline, self.scored().where(touched), ["batch_date"])
+        workspace.metrics.upsert(materialize(metrics_rows(monitor_batches(sides))))
 
     def scored(self) -> DataFrame:
         """Every row so far, with its station and prediction."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairrent.operators import alerts, drift, events, quality
+from fairrent.operators.distances import side_by_side
 from fairrent.operators.history import batch_dates
 from fairrent.operators.rows import stack
 from fairrent.schema import LISTING_COLUMNS
@@ -83,9 +84,8 @@ class PriceDrift(FileStream):
         touched = F.col("batch_date").isin(batch_dates(counts.where(f"instalment = {instalment}")))
 
         baseline = self.workspace.baseline().withColumn("copies", F.lit(1))
-        scores = drift.wasserstein(
-            baseline, counts.where(touched), ["price"], ["batch_date"], weight="copies"
-        )
+        sides = side_by_side(baseline, counts.where(touched), ["batch_date"])
+        scores = drift.wasserstein(sides, ["price"], ["batch_date"], weight="copies")
         renewed = scores.withColumnRenamed("score", "target_drift").select(*self.types)
         self._scores.publish(stack(self.read().where(~touched), renewed))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairrent.operators.rows import stack
-from fairrent.runtime import run_together
+from fairrent.runtime import broadcast_if_small, run_together
 from fairrent.schema import LISTING_TYPES, TABLE_TYPES
 from fairrent.sources import feed
 from fairrent.sources.workspace import Workspace
@@ -36,13 +36,14 @@ class PageIngest(FileStream):
         now = F.col("instalment") == instalment
         self._sizes.replace(in_instalment(feed.measure_pages(rows), instalment))
         seen = self._sizes.read()
-        touched = seen.join(seen.where(now).select("pull_id").distinct(), "pull_id", "left_semi")
-        judged = feed.judge_pages(touched, self._paging)
+        touched = broadcast_if_small(seen.where(now).select("pull_id").distinct())
+        judged = feed.judge_pages(seen.join(touched, "pull_id", "left_semi"), self._paging)
 
         # A judged page carries the instalment in which it first landed.
         accepted = judged.where(feed.is_accepted())
-        completed = accepted.groupBy("pull_id").agg(F.max("instalment").alias("instalment"))
-        due = accepted.join(completed.where(now), "pull_id", "left_semi").select(*feed.PAGE_KEY)
+        last_landings = accepted.groupBy("pull_id").agg(F.max("instalment").alias("instalment"))
+        completed = broadcast_if_small(last_landings.where(now))
+        due = accepted.join(completed, "pull_id", "left_semi").select(*feed.PAGE_KEY)
         held_before = self._held.read().where(F.col("instalment") < instalment)
         released = feed.read_listings(stack(rows, held_before), due)
 
