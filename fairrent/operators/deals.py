@@ -12,6 +12,7 @@ from fairrent.functions.numbers import money
 from fairrent.operators.ordering import with_position
 
 DEAL_MARGIN = 100.0
+TOP_COUNT = 10
 UNDER, OVER = "under", "over"
 
 # Up to this rank, Spark applies a ranking window's limit in every task before the shuffle.
@@ -40,7 +41,7 @@ def rank_by_value(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_position(scored, "deal_rank", [F.asc_nulls_last("price_diff"), "ingest_seq"], by)
 
 
-def extremes(scored: DataFrame, by: Sequence[str] = (), count: int = 10) -> DataFrame:
+def extremes(scored: DataFrame, by: Sequence[str] = (), count: int = TOP_COUNT) -> DataFrame:
     """Per group and ``direction``, the ``count`` most underpriced and most overpriced rows."""
     both_ways = scored.where("price_diff IS NOT NULL").withColumn(
         "direction", F.explode(F.lit([UNDER, OVER]))

@@ -56,16 +56,12 @@ def accumulated(
     return keep_last(stack(base, batches).select(*columns, *ARRIVAL_ORDER)).select(*columns)
 
 
-def growth(base: DataFrame, batches: DataFrame) -> DataFrame:
-    """One row that compares the accumulated set's size with the base set's row count."""
-    ids = stack(base.selectExpr("id", "1 AS in_base"), batches.select("id"))
-    per_id = ids.groupBy("id").agg(F.count("in_base").alias("base_rows"))
-    sizes = per_id.selectExpr(
-        "coalesce(sum(base_rows), 0) AS base_size", "count(*) AS accumulated_size"
-    )
-    return sizes.selectExpr("*", "accumulated_size - base_size AS growth").selectExpr(
-        "*", "try_divide(100D * growth, base_size) AS growth_percentage"
-    )
+def growth(base: DataFrame, training_set: DataFrame) -> DataFrame:
+    """One row that compares the training set's size with the base set's."""
+    rows = stack(base.selectExpr("1 AS in_base"), training_set.selectExpr("1 AS in_set"))
+    sizes = rows.selectExpr("count(in_base) AS base_size", "count(in_set) AS accumulated_size")
+    grown = sizes.withColumn("growth", F.expr("accumulated_size - base_size"))
+    return grown.withColumn("growth_percentage", F.expr("try_divide(100D * growth, base_size)"))
 
 
 def upsert_statistics(base: DataFrame, batches: DataFrame) -> DataFrame:

@@ -93,9 +93,7 @@ def _on(batches: DataFrame, day: date) -> DataFrame:
 
 def _fresh_batch(workspace: Workspace, paging: feed.Paging) -> Batch | None:
     """Ingest and store the listings of the feed's newest date, if there are any."""
-    if not workspace.tables.has("listing_pages"):
-        return None
-    landed = workspace.tables["listing_pages"]
+    landed = workspace.landed_pages()
     day = newest_date(landed)
     if day is None:
         return None

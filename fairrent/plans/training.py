@@ -22,6 +22,7 @@ from fairrent.plans.recording import file_records, record_alerts, record_quality
 from fairrent.runtime import materialize, run_together
 from fairrent.schema import LISTING_COLUMNS
 from fairrent.sources import csv_loads, files
+from fairrent.sources.feed import Paging
 from fairrent.sources.job_log import Attempt
 from fairrent.sources.registry import ModelRegistry, new_run_id
 from fairrent.sources.training_set import load_first
@@ -178,8 +179,11 @@ def run_standalone_training(
 
 
 def run_training_then_daily(
-    workspace: Workspace, effort: Effort = Effort(), source: str = "manual"
+    workspace: Workspace,
+    effort: Effort = Effort(),
+    paging: Paging = Paging(),
+    source: str = "manual",
 ) -> DailyResult:
     """Publish a new model, then run the daily job, which loads it back from the registry."""
     run_training(workspace, effort, source=source)
-    return run_daily(workspace, source=source)
+    return run_daily(workspace, paging=paging, source=source)

@@ -18,6 +18,10 @@ from fairrent.sources.tables import Tables
 _SET_COLUMNS = (*LISTING_COLUMNS, "batch_date", "ingest_seq")
 
 
+def _accumulated_ids(tables: Tables) -> DataFrame:
+    return stack_distinct([tables["training_base"], tables["listings"]], ["id"])
+
+
 def accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the earlier batches and then the newest into a stored training set, and read it."""
     workspace = open_scratch(spark, data_dir)
@@ -84,7 +88,7 @@ def accumulation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the accumulated set has grown beyond the base set."""
     tables = Tables(spark, data_dir)
-    return history.growth(tables["training_base"], tables["listings"])
+    return history.growth(tables["training_base"], _accumulated_ids(tables))
 
 
 def approx_training_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +114,7 @@ def weekly_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id of the accumulated set, with a repeatable fifth marked ``is_test``."""
-    tables = Tables(spark, data_dir)
-    ids = stack_distinct([tables["training_base"], tables["listings"]], ["id"])
-    return ids.withColumn("is_test", held_out())
+    return _accumulated_ids(Tables(spark, data_dir)).withColumn("is_test", held_out())
 
 
 def baseline_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ judged on page sizes alone; bodies are only ever shuffled by page, however long
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairrent.functions.json_text import STRICT, parse_document, variant_number
@@ -39,6 +39,18 @@ class Paging:
         return full if self.max_pages is None else full & (F.col("page_no") < self.max_pages - 1)
 
 
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages saved as ``batch_date=<date>/pull_id=<id>/<page_no>.json``, as ``listing_pages``."""
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter="[0-9]*.json")
+    return found.selectExpr(
+        "bigint(pull_id) AS pull_id",
+        "int(substring_index(_metadata.file_name, '.', 1)) AS page_no",
+        "date(batch_date) AS batch_date",
+        "cast(modificationTime AS timestamp_ntz) AS fetched_at",
+        "string(content) AS body",
+    )
+
+
 def measure_pages(pages: DataFrame) -> DataFrame:
     """Each page's key, date and ``size``: its number of listings, or null if it is not valid."""
     objects = parse_document(F.col("body"), "array<struct<id: string>>")

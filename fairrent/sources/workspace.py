@@ -8,9 +8,11 @@ from fairrent.model.scoring import Scorer
 from fairrent.operators.quality import PROFILE_TYPES
 from fairrent.operators.sampling import draw_sample
 from fairrent.operators.stations import StationIndex
-from fairrent.runtime import run_together
+from fairrent.runtime import local_frame, run_together
 from fairrent.schema import TABLE_TYPES
+from fairrent.sources import files
 from fairrent.sources.csv_loads import CSV_OPTIONS
+from fairrent.sources.feed import read_page_files
 from fairrent.sources.id_summaries import IdSummaries
 from fairrent.sources.job_log import JobLog
 from fairrent.sources.metrics_table import MetricsTable
@@ -66,11 +68,19 @@ FIT_TYPES = _RUN_TYPES | {
 class Workspace:
     """The tables in ``input_folder``, and every store under ``output_folder``.
 
-    Opening one touches no file; a store comes into being when a job first writes to it.
+    Feed pages that lie in JSON files rather than in a table are read from ``pages_folder``.
+    Opening a workspace touches no file; a store comes into being when a job first writes to it.
     """
 
-    def __init__(self, spark: SparkSession, input_folder: str, output_folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_folder: str,
+        output_folder: str,
+        pages_folder: str | None = None,
+    ):
         self.spark = spark
+        self._pages_folder = pages_folder
         self.tables = Tables(spark, input_folder)
         self.folder = folder = str(output_folder).rstrip("/")
 
@@ -114,6 +124,15 @@ class Workspace:
         """The index over the ``stations`` table."""
         return StationIndex(self.tables["stations"])
 
+    def landed_pages(self) -> DataFrame:
+        """The pages that the feed has delivered, which may be none."""
+        if self._pages_folder:
+            if files.list_names(self.spark, str(self._pages_folder)):
+                return read_page_files(self.spark, str(self._pages_folder))
+        elif self.tables.has("listing_pages"):
+            return self.tables["listing_pages"]
+        return local_frame(self.spark, [], TABLE_TYPES["listing_pages"])
+
     def live_scorer(self) -> Scorer:
         """Tags and scores listings with the model that is live now."""
         return Scorer(*run_together(self.spark, lambda: self.stations, self.registry.live_model))

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from fairrent.session import build_session
-from tests.support import settings
+from fairrent.sources.workspace import Workspace
+from tests import made_up
+from tests.support import CLUSTER_SETTINGS, settings
 
 
 @pytest.fixture(scope="session")
@@ -39,10 +41,16 @@ def medium_tables(data_root) -> str:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keep tiny inputs spread over many partitions, and broadcast only what the code asks to."""
-    spread = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, spread):
+    with settings(spark, CLUSTER_SETTINGS):
         yield
+
+
+@pytest.fixture
+def open_workspace(spark, tmp_path):
+    """Writes the given tables next to stations and models, and opens a workspace over them."""
+
+    def opened(**tables) -> Workspace:
+        inputs = made_up.write_tables(tmp_path / "in", **(made_up.fixed_tables() | tables))
+        return Workspace(spark, inputs, str(tmp_path / "out"))
+
+    return opened

@@ -16,6 +16,13 @@ STATEMENTS = {
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
+# These keep tiny inputs spread over partitions, and broadcast only what the code asks for.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 
 @contextmanager
 def settings(spark, values):
