@@ -20,6 +20,7 @@ def report_stored_days(
     Drift needs both sides scored by one model, so the days are scored again by the live one.
     """
     with workspace.job_log.attempt(REPORTING_JOB):
-        days = stored_predictions(workspace).where(F.col("batch_date").between(first_day, last_day))
+        in_range = F.col("batch_date").between(first_day.isoformat(), last_day.isoformat())
+        days = stored_predictions(workspace).where(in_range)
         sides = workspace.live_scorer()(side_by_side(workspace.baseline(), days, ["batch_date"]))
         workspace.monitoring_reports.replace(monitoring_report(sides), gather=True)

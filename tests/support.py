@@ -1,11 +1,13 @@
-"""Comparing results, and reading plans."""
+"""Comparing results, reading plans and staging crashes."""
 
 import math
 from contextlib import contextmanager
 from importlib import import_module
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 
 from fairrent.queries.catalog import all_queries
 
@@ -36,6 +38,17 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """A made-up crash."""
+
+
+@contextmanager
+def stopping_at(owner, name):
+    """Make the block crash when it calls the named function, and expect that it does."""
+    with mock.patch.object(owner, name, side_effect=Stop), pytest.raises(Stop):
+        yield
+
+
 def run_sql(folder, statement):
     """The rows of a DuckDB statement over the tables in a folder, as dicts."""
     with duckdb.connect() as connection:
