@@ -104,12 +104,14 @@ def _train(workspace: Workspace, args: Arguments) -> None:
 
 def _train_standalone(workspace: Workspace, args: Arguments) -> None:
     """Train on the CSV loads and the base set, and leave the live model as it is."""
-    _show_training(training.run_standalone_training(workspace, _effort(args), args.csv, args.source))
+    result = training.run_standalone_training(workspace, _effort(args), args.csv, args.source)
+    _show_training(result)
 
 
 def _train_and_score(workspace: Workspace, args: Arguments) -> None:
     """Publish a new model, then run the daily job with it."""
-    _show_day(training.run_training_then_daily(workspace, _effort(args), _paging(args), args.source))
+    result = training.run_training_then_daily(workspace, _effort(args), _paging(args), args.source)
+    _show_day(result)
 
 
 def _stream(workspace: Workspace, args: Arguments) -> None:

@@ -27,11 +27,11 @@ def first_record(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
+    """The fields of a record, without their quotes. An empty field, quoted or not, is null."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
+    return F.transform(fields, _field_text)
 
 
-def field_text(field: Column) -> Column:
-    """What a field says, without its quotes. An empty field, quoted or not, is null."""
+def _field_text(field: Column) -> Column:
     unquoted = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fairrent.functions.numbers import PLAIN_DECIMAL, finite, parse_number
+from fairrent.functions.numbers import PLAIN_DECIMAL, finite
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -23,12 +23,11 @@ def parse_document(text: Column, schema: str) -> Column:
 
 
 def variant_number(value: Column, accept_text: bool = False) -> Column:
-    """A variant's finite JSON number; with ``accept_text`` also one written as plain decimal text."""
-    kind = F.schema_of_variant(value)
-    from_text = parse_number(value.cast("string"), PLAIN_DECIMAL) if accept_text else None
-    return F.when(kind == "STRING", from_text).when(
-        kind != "BOOLEAN", finite(value.try_cast("double"))
-    )
+    """A variant's finite JSON number; with ``accept_text`` also one given as plain decimal text."""
+    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    if accept_text:
+        is_number |= value.try_cast("string").rlike(PLAIN_DECIMAL)
+    return finite(F.when(is_number, value.try_cast("double")))
 
 
 def text_array(texts: Sequence[str | None]) -> Column:

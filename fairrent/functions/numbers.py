@@ -1,24 +1,28 @@
 """Cleaning, parsing and formatting of numbers."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fairrent.schema import quoted
 
-PLAIN_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-DECIMAL_WITH_EXPONENT = PLAIN_DECIMAL + r"(?:[eE][+-]?[0-9]++)?"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+PLAIN_DECIMAL = rf"\A{_DECIMAL}\z"
+DECIMAL_WITH_EXPONENT = rf"\A{_DECIMAL}(?:[eE][+-]?[0-9]++)?\z"
 
 
 def finite(number: Column | str) -> Column:
     """The number, or null for NaN and the infinities. Spark sorts NaN above every other value."""
     if isinstance(number, str):
         return F.expr(f"if(abs({quoted(number)}) < double('inf'), {quoted(number)}, null)")
-    return F.when(F.abs(number) < float("inf"), number)
+    # This form mentions the expression only once, so that it is not computed twice.
+    return F.nullif(F.nullif(F.nanvl(number, F.lit(None)), F.lit(math.inf)), F.lit(-math.inf))
 
 
-def parse_number(text: Column, pattern: str = DECIMAL_WITH_EXPONENT) -> Column:
+def parse_number(text: Column) -> Column:
     """The finite number that the whole text spells, else null. A bare cast would accept '2d'."""
-    return F.when(text.rlike(rf"\A{pattern}\z"), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(DECIMAL_WITH_EXPONENT), text.try_cast("double")))
 
 
 def money(amount: Column) -> Column:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SMALLEST_P_VALUE = 1e-9
+SMALLEST_P = 1e-9
 
 
 def _steps(first: int, last: int) -> Column:
@@ -27,7 +27,7 @@ def normal_tails(z: Column) -> Column:
 
 
 def kolmogorov_tail(x: Column) -> Column:
-    """The upper tail of the limiting Kolmogorov distribution, by whichever series converges fast."""
+    """The upper tail of the limiting Kolmogorov distribution, by the faster of its two series."""
     square = x * x
     near = F.aggregate(
         _steps(1, 5),
@@ -66,4 +66,5 @@ def chi_square_tail(statistic: Column, degrees: Column) -> Column:
 
 def reported(p_value: Column) -> Column:
     """A p-value as reports show it: 0 once it is too small to mean anything."""
-    return F.transform(F.array(p_value), lambda p: F.when(p < SMALLEST_P_VALUE, 0.0).otherwise(p))[0]
+    floored = F.transform(F.array(p_value), lambda p: F.when(p < SMALLEST_P, 0.0).otherwise(p))
+    return floored[0]

@@ -51,7 +51,9 @@ def compare_versions(tagged: DataFrame, models: Sequence[RentModel], live: RentM
     return stack(*(_compare_with_live(scored, group, live) for group in [[live, *first], *rest]))
 
 
-def _compare_with_live(scored: DataFrame, models: Sequence[RentModel], live: RentModel) -> DataFrame:
+def _compare_with_live(
+    scored: DataFrame, models: Sequence[RentModel], live: RentModel
+) -> DataFrame:
     records = []
     for place, model in enumerate(models):
         difference = "price_diff"

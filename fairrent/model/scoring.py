@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fairrent.functions.json_text import text_array
 from fairrent.functions.numbers import finite
 from fairrent.model.trees import INPUT_COLUMNS, Tree, compiled_sum, node_count, vectorized_sum
+from fairrent.operators.rows import with_costly_column
 from fairrent.operators.stations import StationIndex
 from fairrent.schema import FEATURES
 
@@ -60,13 +61,7 @@ class RentModel:
         total = self._compiled
         if total is None:
             total = vectorized_sum(rows.sparkSession, self.trees, self.base_score)
-        # A filter on a generated column stays above it, so the trees are never evaluated twice.
-        return (
-            rows.withColumns(self._inputs)
-            .withColumn("_prediction", total)
-            .withColumn(name, F.explode(F.array("_prediction")))
-            .drop("_prediction", *self._inputs)
-        )
+        return with_costly_column(rows.withColumns(self._inputs), name, total).drop(*self._inputs)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``price_preds`` and ``price_diff``, which is negative below the predicted rent."""

@@ -42,7 +42,8 @@ class Trial:
 
     def as_record(self) -> dict[str, Any]:
         """The trial as flat columns."""
-        return {"trial_no": self.number, **asdict(self.parameters), "mse": self.mse, "rmse": self.rmse}
+        errors = {"mse": self.mse, "rmse": self.rmse}
+        return {"trial_no": self.number, **asdict(self.parameters), **errors}
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ def search_parameters(
 
 
 def best_per_search(trials: DataFrame) -> DataFrame:
-    """Per ``search_id``, the whole trial with the lowest ``rmse`` and counts of all and failed ones.
+    """Per ``search_id``, the whole trial of lowest ``rmse``, and counts of all and failed ones.
 
     A trial without an error has failed, ties go to the first trial, and a search in which every
     trial failed has no winner.

@@ -75,7 +75,9 @@ def raise_alerts(rows: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) ->
     return rows.select(*keep, F.inline(fired(rules)))
 
 
-def grade(rows: DataFrame, keep: Sequence[str], bands: Sequence[Band] = SEVERITY_BANDS) -> DataFrame:
+def grade(
+    rows: DataFrame, keep: Sequence[str], bands: Sequence[Band] = SEVERITY_BANDS
+) -> DataFrame:
     """One row per row and band: the ``keep`` columns, metric, value and severity."""
 
     def graded(band: Band) -> Column:

@@ -89,8 +89,9 @@ def gauge(metrics: DataFrame, measure: str, key: str = "metric_id") -> DataFrame
 
 def deal_breakdown(metrics: DataFrame, key: str = "metric_id") -> DataFrame:
     """The newest run's listings as two (category, value) rows: good deals and the rest."""
-    categories = """stack(2, 'Good Deals', good_deals_count,
-                          'Regular Listings', data_points - good_deals_count) AS (category, value)"""
+    categories = """stack(
+        2, 'Good Deals', good_deals_count, 'Regular Listings', data_points - good_deals_count
+    ) AS (category, value)"""
     return newest(metrics, key=key).selectExpr(categories, key)
 
 

@@ -49,7 +49,7 @@ def monitoring_report(sides: DataFrame) -> DataFrame:
 
 
 def error_profile(scored: DataFrame) -> DataFrame:
-    """Per day: bias, spread and quantiles of ``price_diff``, its usual error measures and R squared."""
+    """Per day: bias, spread and quantiles of ``price_diff``, the usual errors and R squared."""
     spread = describe(scored, "price_diff", _DAY, ERROR_QUANTILES).selectExpr(
         *_DAY,
         "value_count AS rated_rows",

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from fairrent.functions.json_text import text_array
 from fairrent.operators.ordering import Slices, Total
 from fairrent.operators.rows import stack
 from fairrent.runtime import broadcast_if_small
-from fairrent.schema import quoted, text_literal
+from fairrent.schema import quoted
 
 _MAX_SHARE_BUCKETS = 2**22
 
@@ -72,7 +73,7 @@ def compare(
 
     Statistics are null against an empty baseline.
     """
-    strata = [*within, "column_name"]
+    strata = [*within, "column_no", "is_number"]
     side = ["is_baseline", *by]
     cells = _cells(sides, columns, [*within, *side], weight)
     counts = cells.groupBy(*strata, *side, "number", "label").agg(F.sum("n").alias("n"))
@@ -99,21 +100,27 @@ def compare(
     return (
         groups.withColumn("baseline_std", baseline_std.over(Window.partitionBy(*strata)))
         .where("NOT is_baseline")
-        .drop("is_baseline", "std")
+        .withColumn("column_name", text_array(columns)[F.col("column_no")])
+        .drop("is_baseline", "column_no", "std")
     )
 
 
 def _cells(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], weight: str) -> DataFrame:
-    """One row per cell. Numbers and labels stay apart, so that numbers sort as numbers."""
-    numbers = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
-
-    def cell(name: str) -> str:
-        number, label = (quoted(name), "null") if name in numbers else ("null", quoted(name))
-        return f"{text_literal(name)}, double({number}), string({label})"
+    """One row per cell. Numbers and labels stay apart, so that numbers sort as numbers.
 
-    cells = f"stack({len(columns)}, {', '.join(map(cell, columns))})"
+    The unused one of the two is a constant, as Spark's fastest aggregation takes no null keys.
+    """
+    numbers = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
+    cells = ", ".join(
+        f"{place}, true, double({quoted(name)}), ''"
+        if name in numbers
+        else f"{place}, false, 0D, string({quoted(name)})"
+        for place, name in enumerate(columns)
+    )
     return rows.selectExpr(
-        *keys, f"bigint({weight}) AS n", f"{cells} AS (column_name, number, label)"
+        *keys,
+        f"bigint({weight}) AS n",
+        f"stack({len(columns)}, {cells}) AS (column_no, is_number, number, label)",
     )
 
 
@@ -129,7 +136,6 @@ def _statistics() -> dict[str, str]:
     return {
         "n_baseline": "max(base_total)",
         "n_current": "sum(n)",
-        "is_number": "count(number) > 0",
         "baseline_mean": f"max({baseline_mean})",
         "current_mean": "sum(n * number) / sum(n)",
         "std": f"sqrt(sum(share * pow(number - {baseline_mean}, 2)))",
@@ -158,10 +164,11 @@ def _quantile_steps(slices: Slices, strata: Sequence[str]) -> DataFrame:
     steps = slices.running_totals(_BASELINE_TOTALS, where="is_baseline").selectExpr(
         "*",
         """struct(number AS height, (base_upto - n) / base_total AS first,
-                  base_upto / base_total AS last, base_sum_upto / base_total AS integral) AS step""",
+                  base_upto / base_total AS last, base_sum_upto / base_total AS integral
+        ) AS step""",
     )
     buckets = f"sequence({_share_bucket('step.first')}, {_share_bucket('step.last')})"
-    filed = steps.where("number IS NOT NULL").selectExpr("*", f"explode({buckets}) AS bucket")
+    filed = steps.where("is_number").selectExpr("*", f"explode({buckets}) AS bucket")
     return broadcast_if_small(filed.select(F.struct(*strata, "bucket").alias("slot"), "step"))
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairrent.functions.json_text import parse_document, variant_number
-from fairrent.operators.rows import stack
+from fairrent.operators.rows import stack, with_costly_column
+from fairrent.schema import text_literal
 
 DAILY_JOB, TRAINING_JOB = "daily_predictions", "training"
-LIFECYCLE_KINDS = ("start", "success", "failure")
 
 
 class Point(NamedTuple):
@@ -51,7 +51,7 @@ def read_payloads(
     payload = parse_document(F.col("payload"), f"struct<{', '.join(fields)}>")
     values = {key: variant_number(F.col(f"payload.{key}")) for key in numbers}
     values |= {key: F.col(f"payload.{key}") for key in texts}
-    return events.withColumn("payload", payload).withColumns(values).drop("payload")
+    return with_costly_column(events, "payload", payload).withColumns(values).drop("payload")
 
 
 def to_metric_points(events: DataFrame, points: Sequence[Point] = POINTS) -> DataFrame:
@@ -59,30 +59,31 @@ def to_metric_points(events: DataFrame, points: Sequence[Point] = POINTS) -> Dat
     keys = list(dict.fromkeys(point.key for point in points))
     messages = read_payloads(events.distinct(), keys, ["data_type"])
 
-    def value(point: Point) -> Column:
-        applies = F.col("kind") == point.kind
+    def cell(point: Point) -> str:
+        applies = f"kind = {text_literal(point.kind)}"
         if point.job_type:
-            applies &= F.col("job_type") == point.job_type
-        return F.when(applies, F.col(point.key) * point.scale).alias(point.metric)
+            applies += f" AND job_type = {text_literal(point.job_type)}"
+        return f"{text_literal(point.metric)}, if({applies}, {point.key} * {point.scale}, null)"
 
-    counters = [F.expr(f"if(kind = '{k}', 1D, null) AS pipeline_{k}") for k in LIFECYCLE_KINDS]
+    counter = "'pipeline_' || kind, if(kind IN ('start', 'success', 'failure'), 1D, null)"
+    cells = [counter, *map(cell, points)]
+    long = messages.selectExpr("*", f"stack({len(cells)}, {', '.join(cells)}) AS (metric, value)")
     dimension = """CASE kind WHEN 'quality' THEN data_type WHEN 'performance' THEN 'training'
                              WHEN 'drift' THEN 'monitoring' ELSE job_type END AS dimension"""
-    return (
-        messages.select("event_id", "logged_at", F.expr(dimension), *counters, *map(value, points))
-        .unpivot(["event_id", "logged_at", "dimension"], None, "metric", "value")
-        .where("value IS NOT NULL")
-        .select("event_id", "metric", "logged_at", "dimension", "value")
-    )
+    reported = long.where("value IS NOT NULL")
+    return reported.selectExpr("event_id", "metric", "logged_at", dimension, "value")
 
 
 def reported_errors(events: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Every RMSE that a training logged or a daily run stored: (origin, source_id, alert_ts, rmse)."""
+    """Every RMSE that a training logged or a run stored: (origin, source_id, alert_ts, rmse)."""
     logged = read_payloads(events.where("kind = 'performance'"), ["rmse"]).selectExpr(
         "'training' AS origin", "event_id AS source_id", "logged_at AS alert_ts", "rmse"
     )
     stored = metrics.selectExpr(
-        "'daily' AS origin", "metric_id AS source_id", "run_ts AS alert_ts", "prediction_rmse AS rmse"
+        "'daily' AS origin",
+        "metric_id AS source_id",
+        "run_ts AS alert_ts",
+        "prediction_rmse AS rmse",
     )
     return stack(logged.distinct(), stored)
 

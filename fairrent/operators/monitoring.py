@@ -21,8 +21,8 @@ def monitor_batches(sides: DataFrame) -> DataFrame:
         drift.score_columns(sides, MONITORED_COLUMNS, by)
         .groupBy(*by)
         .agg(
-            F.expr("max(if(column_name = 'price_preds', score, null)) AS prediction_drift"),
-            F.expr("max(if(column_name = 'price', score, null)) AS target_drift"),
+            F.expr("max(if(column_name = 'price_preds', score, 0)) AS prediction_drift"),
+            F.expr("max(if(column_name = 'price', score, 0)) AS target_drift"),
             *drift.verdict_measures(),
             F.sort_array(F.collect_list(entry)).alias("columns"),
         )

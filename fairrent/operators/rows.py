@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairrent.functions.numbers import finite
@@ -16,6 +16,16 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in floats}) if floats else rows
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but the value is computed once per row whatever is done with it later.
+
+    The optimizer pushes a filter down by copying in the definition of each column it mentions.
+    It cannot do that to a generated column, while filters on other columns still reach the scan.
+    """
+    computed = rows.withColumn("_computed", value)
+    return computed.withColumn(name, F.expr("explode(array(_computed))")).drop("_computed")
+
+
 def drop_predictions(rows: DataFrame) -> DataFrame:
     """Remove the model's output, if present, so that it never feeds back into training."""
     return rows.drop(*PREDICTION_COLUMNS)

@@ -11,7 +11,9 @@ HOLDOUT_SHARE = 0.2
 BASELINE_ROWS = 1000
 
 
-def held_out(keys: Sequence[str] = ("id",), share: float = HOLDOUT_SHARE, seed: int = SEED) -> Column:
+def held_out(
+    keys: Sequence[str] = ("id",), share: float = HOLDOUT_SHARE, seed: int = SEED
+) -> Column:
     """True for a pseudo-random ``share`` of the keys; never null."""
     return uniform_draw(keys, seed) < share
 

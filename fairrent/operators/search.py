@@ -55,7 +55,9 @@ def within_radius(
     )
 
 
-def supply_around_stations(listings: DataFrame, stations: DataFrame, miles: float = 1.0) -> DataFrame:
+def supply_around_stations(
+    listings: DataFrame, stations: DataFrame, miles: float = 1.0
+) -> DataFrame:
     """Per station: rows, distinct ids and mean rent of the active listings within ``miles``.
 
     Space is cut into cubes one radius wide. A listing is measured only against the stations in

@@ -1,6 +1,7 @@
 """DuckDB statements for the results of ``ingest``."""
 
 from fairrent.queries.shared_sql import BATCHES, NEWEST_BATCH, feed_columns, finite
+from fairrent.schema import FEED_NAMES
 
 _PAGES = """(
     SELECT *, CASE WHEN len(list_filter(entries, lambda entry:
@@ -33,12 +34,21 @@ _FEED_NUMBER = finite(r"""try_cast(CASE
       OR regexp_full_match(entry ->> '@', '[+-]?(\d+\.?\d*|\.\d+)')
     THEN entry ->> '@' END AS DOUBLE)""")
 
+_ENTRIES = f"""(
+    SELECT pull_id, page_no, pages.batch_date,
+           unnest(range(size))::INT AS pos, unnest(entries) AS entry
+    FROM {_PAGES} pages JOIN ({AUDIT_PULLS}) USING (pull_id)
+    WHERE outcome = 'ok' AND page_no BETWEEN 0 AND stop_page)"""
+
 INGEST_PAGES = f"""
 SELECT pull_id, page_no, pos, batch_date, {feed_columns("entry ->> '@'", _FEED_NUMBER)}
-FROM (SELECT pull_id, page_no, pages.batch_date,
-             unnest(range(size))::INT AS pos, unnest(entries) AS entry
-      FROM {_PAGES} pages JOIN ({AUDIT_PULLS}) USING (pull_id)
-      WHERE outcome = 'ok' AND page_no BETWEEN 0 AND stop_page)
+FROM {_ENTRIES}
+"""
+
+DROP_COLUMNS = f"""
+SELECT pull_id, page_no, pos, field, entry ->> field AS value
+FROM (SELECT *, unnest(json_keys(entry)) AS field FROM {_ENTRIES})
+WHERE field NOT IN {("history", *FEED_NAMES.values())}
 """
 
 _CSV_TEXT = "max(content) FILTER (heading = '@')"

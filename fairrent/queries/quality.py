@@ -36,10 +36,10 @@ def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full quality record of the base set, the accumulated set and the newest batch."""
     tables = Tables(spark, data_dir)
     base, listings = tables["training_base"], tables["listings"]
-    accumulated, newest = run_together(
+    accumulated, (_, newest) = run_together(
         spark,
         lambda: materialize(history.accumulated(base, listings)),
-        lambda: history.newest_batch(listings),
+        lambda: history.split_latest(listings, days=1),
     )
     return quality.profile(
         {

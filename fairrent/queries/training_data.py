@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from fairrent.operators import history, sketches
 from fairrent.operators.events import TRAINING_JOB
-from fairrent.operators.rows import drop_predictions, keep_last, stack, stack_distinct
+from fairrent.operators.rows import keep_last, stack, stack_distinct
 from fairrent.operators.sampling import held_out
 from fairrent.plans import training
 from fairrent.plans.recording import record_quality
-from fairrent.queries.context import constant, open_scratch, scored_listings
+from fairrent.queries.context import constant, open_scratch
 from fairrent.runtime import materialize
 from fairrent.schema import BASE_COLUMNS, LISTING_COLUMNS
 from fairrent.sources.registry import new_run_id
@@ -59,11 +59,6 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_last(Tables(spark, data_dir)["listings"]).select(*_SET_COLUMNS)
 
 
-def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored listings without the model's output, as they may go back into training."""
-    return drop_predictions(scored_listings(spark, data_dir))
-
-
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base set and all batches stacked by column name, with each row's origin."""
     tables = Tables(spark, data_dir)

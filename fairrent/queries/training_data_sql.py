@@ -9,7 +9,6 @@ from fairrent.queries.shared_sql import (
     BATCHES,
     LATEST_FIRST,
     LISTING,
-    tagged,
 )
 
 ACCUMULATE = f"SELECT {LISTING}, batch_date, ingest_seq FROM {ACCUMULATED}"
@@ -30,8 +29,6 @@ SELECT {LISTING}, batch_date, ingest_seq FROM {BATCHES}
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY {LATEST_FIRST}) = 1
 """
 
-DROP_COLUMNS = f"SELECT * FROM {tagged(BATCHES)}"
-
 UNION_BATCHES = f"""
 SELECT if(batch_date IS NULL, 'base', 'daily') AS origin, coalesce(row_no, ingest_seq) AS seq_no,
        batch_date, {LISTING}

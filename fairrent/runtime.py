@@ -1,4 +1,4 @@
-"""Execution helpers: the shared folder, reliable checkpoints, checked broadcasts, parallel steps."""
+"""Execution helpers: shared folder, reliable checkpoints, checked broadcasts, parallel steps."""
 
 import tempfile
 import uuid

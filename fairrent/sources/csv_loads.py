@@ -5,11 +5,12 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairrent.functions.csv_text import field_text, first_record, split_fields, split_records
+from fairrent.functions.csv_text import first_record, split_fields, split_records
 from fairrent.functions.numbers import parse_number
 from fairrent.operators.ordering import with_position
+from fairrent.operators.rows import with_costly_column
 from fairrent.runtime import broadcast_if_small
-from fairrent.schema import FEED_NAMES, LISTING_TYPES
+from fairrent.schema import FEED_NAMES, LISTING_COLUMNS, NUMBER_COLUMNS
 
 # With these, any text survives a write and a read, except that empty text comes back as null.
 CSV_OPTIONS = {
@@ -38,7 +39,7 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _header() -> Column:
-    return F.transform(split_fields(first_record(F.col("csv_text"))), field_text)
+    return split_fields(first_record(F.col("csv_text")))
 
 
 def present_columns(loads: DataFrame) -> list[str]:
@@ -57,26 +58,21 @@ def parse_loads(loads: DataFrame) -> DataFrame:
     does not keep a single task busy.
     """
     places = ", ".join(f"int(array_position(header, '{key}')) - 1" for key in FEED_NAMES.values())
-    records = F.posexplode(split_records(F.col("csv_text"))).alias("record_no", "record")
-
-    def typed(name: str) -> Column:
-        text = field_text(F.col(name))
-        return (parse_number(text) if LISTING_TYPES[name] == "double" else text).alias(name)
-
-    return (
+    records = (
         loads.withColumn("header", _header())
         .selectExpr("file_id", "csv_text", f"array({places}) AS places")
-        .select("file_id", "places", records)
-        .where("record_no > 0")
-        .repartition("file_id", "record_no")
-        .withColumn("fields", split_fields(F.col("record")))
-        .selectExpr(
-            "file_id",
-            "bigint(record_no) AS record_no",
-            *(f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(FEED_NAMES)),
-        )
-        .select("file_id", "record_no", *map(typed, LISTING_TYPES))
+        .select("file_id", "places", F.posexplode(split_records(F.col("csv_text"))))
+        .where("pos > 0")
+        .repartition("file_id", "pos")
     )
+    fields = with_costly_column(records, "fields", split_fields(F.col("col")))
+    record_no = F.col("pos").cast("bigint").alias("record_no")
+    return fields.select("file_id", record_no, *map(_typed, LISTING_COLUMNS))
+
+
+def _typed(name: str) -> Column:
+    text = F.expr(f"get(fields, places[{LISTING_COLUMNS.index(name)}])")
+    return (parse_number(text) if name in NUMBER_COLUMNS else text).alias(name)
 
 
 def write_load(listings: DataFrame, folder: str) -> None:

@@ -94,6 +94,11 @@ def is_accepted() -> Column:
     return F.expr(f"outcome = '{OK}' AND page_no >= 0 AND page_no <= stop_page")
 
 
+def accepted_pages(judged: DataFrame) -> DataFrame:
+    """The keys of the judged pages whose listings count."""
+    return judged.where(is_accepted()).select(*PAGE_KEY)
+
+
 def audit(judged: DataFrame) -> DataFrame:
     """Per pull: where and why paging stopped, its listings, and its landed and ignored pages."""
     pulls = judged.groupBy("pull_id", "outcome", "stop_page").agg(

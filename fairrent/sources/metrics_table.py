@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fairrent.functions.times import moment, utc_now
 from fairrent.operators.rows import keep_last, null_non_finite, stack
-from fairrent.runtime import local_frame
+from fairrent.runtime import broadcast_if_small, local_frame
 from fairrent.schema import MEASURES, TABLE_TYPES, ddl
 from fairrent.sources import files
 from fairrent.sources.stores import VersionedStore
@@ -46,27 +46,28 @@ class MetricsTable:
         Omitted measures are 0, ``created_at`` defaults to now, and a row without ``run_id`` or
         ``run_ts`` fails the whole append.
         """
-        complete, current = _completed(rows), self._store.current()
-        if current is None:
-            with self._store.new_version(columns=METRICS_TYPES) as folder:
-                complete.write.parquet(_part(folder, LIVE))
+        if self._store.current() is None:
+            self._rewrite(_completed(rows))
         else:
-            new = complete.join(stack(self.read(), self.read_archive()), "run_id", "left_anti")
-            new.write.mode("append").parquet(_part(current.folder, LIVE))
+            self._add(_completed(rows).join(self._stored(rows), "run_id", "left_anti"))
 
     def import_rows(self, earlier: DataFrame) -> None:
         """Take over a table keyed by ``metric_id``, under the run ids 'old_<metric_id>'."""
         self.append(earlier.withColumn("run_id", F.expr("'old_' || string(metric_id)")))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Like ``append``, but a run that is already live gets the new figures."""
-        if self._store.current() is None or self.read().join(rows, "run_id", "semi").isEmpty():
-            self.append(rows)
+        """Like ``append``, but a live run gets the new figures. It keeps its insert time."""
+        if self._store.current() is None:
+            self._rewrite(_completed(rows))
             return
-        new = _completed(rows).join(self.read_archive(), "run_id", "left_anti")
-        kept = self.read().join(rows, "run_id", "left_anti")
-        with self._store.new_version(columns=METRICS_TYPES) as folder:
-            stack(kept, new).write.parquet(_part(folder, LIVE))
+        stored = broadcast_if_small(self._stored(rows))
+        new = _completed(rows).join(stored, "run_id", "left_anti")
+        live = stored.where("is_live").drop("is_live")
+        if live.isEmpty():
+            self._add(new)
+        else:
+            revised = _completed(rows).drop("created_at").join(live, "run_id")
+            self._rewrite(stack(self.read().join(live, "run_id", "left_anti"), revised, new))
 
     def archive(self, as_of: datetime, retention: timedelta = RETENTION) -> int:
         """Move the runs from before ``as_of - retention`` to the archive; return their number."""
@@ -74,12 +75,25 @@ class MetricsTable:
         expired = F.col("run_ts") < moment(as_of - retention)
         moved = live.where(expired).count()
         if moved:
-            with self._store.new_version(columns=METRICS_TYPES, archives=True) as folder:
+            with self._store.new_version(archives=True) as folder:
                 routed = live.withColumn("store", F.when(expired, ARCHIVE).otherwise(LIVE))
                 routed.write.partitionBy("store").parquet(folder)
                 files.make_folder(self._spark, _part(folder, LIVE))
         return moved
 
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """Those runs of ``rows`` that the table has. The table itself is scanned, not shuffled."""
+        stores = stack(self.read().withColumn("is_live", F.lit(True)), self.read_archive())
+        found = stores.join(broadcast_if_small(rows.select("run_id")), "run_id", "left_semi")
+        return found.select("run_id", "created_at", "is_live")
+
+    def _add(self, complete: DataFrame) -> None:
+        complete.write.mode("append").parquet(_part(self._store.current().folder, LIVE))
+
+    def _rewrite(self, complete: DataFrame) -> None:
+        with self._store.new_version() as folder:
+            complete.write.parquet(_part(folder, LIVE))
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return local_frame(self._spark, [], METRICS_TYPES)
@@ -98,7 +112,7 @@ def _completed(rows: DataFrame) -> DataFrame:
         if name not in values:
             raise ValueError(refusal)
         values[name] = F.coalesce(name, F.raise_error(refusal))
-    defaults = {"metric_id": F.lit(None), "created_at": moment(utc_now())}
-    values = dict.fromkeys(MEASURES, F.lit(0)) | defaults | values
+    values = dict.fromkeys(METRICS_TYPES, F.lit(None)) | dict.fromkeys(MEASURES, F.lit(0)) | values
+    values["created_at"] = F.coalesce(values["created_at"], moment(utc_now()))
     typed = [values[name].cast(kind).alias(name) for name, kind in METRICS_TYPES.items()]
     return keep_last(null_non_finite(rows.select(*typed)), ["run_id"], ["run_ts", *MEASURES])

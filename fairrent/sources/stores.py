@@ -119,7 +119,8 @@ class PartitionedStore:
 
     def locations(self) -> list[str]:
         """The folder that currently holds each key, in key order."""
-        return [f"{self.folder}/{version}/{key}" for key, version in sorted(self._holders().items())]
+        holders = self._holders()
+        return [f"{self.folder}/{holders[key]}/{key}" for key in sorted(holders)]
 
     def read(self) -> DataFrame:
         """The declared columns of all stored rows; no rows before the first write."""

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from fairrent.operators.distances import side_by_side
 from fairrent.operators.history import MAX_DATES
 from fairrent.operators.monitoring import metrics_rows, monitor_batches
-from fairrent.runtime import broadcast_if_small, collect_at_most, materialize, run_together
+from fairrent.runtime import (
+    broadcast_if_small,
+    collect_at_most,
+    local_frame,
+    materialize,
+    run_together,
+)
+from fairrent.schema import TABLE_TYPES
 from fairrent.sources.workspace import SCORED_TYPES, Workspace
 from fairrent.streaming.base import FileStream, in_instalment
 
@@ -59,4 +66,6 @@ class IncrementalRun(FileStream):
         return self._scored.read().select(*SCORED_TYPES)
 
     def read(self) -> DataFrame:
-        return self.workspace.training_set.read()
+        """The training set, with the columns of a batch even before the first has arrived."""
+        no_rows = local_frame(self.spark, [], TABLE_TYPES[self.table])
+        return stack(self.workspace.training_set.read(), no_rows)

@@ -192,7 +192,7 @@ def dirty_listings(draw, count, days=(0,)):
             city=spoilt("Elmford", "", " "),
             latitude=40.83 if crowded else spoilt(number(40.8 + draw.randrange(80) / 1000), 95.0),
             longitude=-74.4 if crowded else spoilt(number(draw.uniform(-74.42, -74.34)), 285.6),
-            property_type=spoilt(draw.choice(["Condo", "Loft"]), "", "0", "it's", "Ａ", "\U0001f3e0"),
+            property_type=spoilt(draw.choice(["Condo", "Loft"]), "", "0", "it's", "Ａ", "🏠"),
             bedrooms=number(draw.randrange(4)),
             bathrooms=number(1),
             year_built=number(draw.randrange(1996, 2004)),
@@ -212,6 +212,7 @@ def _dirty_pages(draw):
         return [in_feed_form(row | {"remarks": "ok"}) for row in dirty_listings(draw, count)]
 
     strange = [{}, {"id": 17, "price": "1850"}, {"id": True, "price": "call", "bedrooms": [2]}]
+    strange.append({"history": {"price": 1}, "floor": 3, "pets": None, "agent": {"name": "Ann"}})
     twice = page(1, 0, objects(500), on=40)
     return [
         page(1, 1, objects(30) + strange, on=41),

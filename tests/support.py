@@ -49,6 +49,11 @@ def stopping_at(owner, name):
         yield
 
 
+def selected_tests(request):
+    """The tests of the requesting module that this session will run."""
+    return [test for test in request.session.items if test.module is request.module]
+
+
 def run_sql(folder, statement):
     """The rows of a DuckDB statement over the tables in a folder, as dicts."""
     with duckdb.connect() as connection:

@@ -17,7 +17,8 @@ DAY = day(7)
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory):
     made_up = dirty_tables()
-    made_up["listings"] += [listing(9100 + n, 7, property_type="Barn", price=3500.0) for n in range(12)]
+    barns = [listing(9100 + n, 7, property_type="Barn", price=3500.0) for n in range(12)]
+    made_up["listings"] += barns
     return write_tables(tmp_path_factory.mktemp("dirty"), **made_up)
 
 
@@ -44,7 +45,10 @@ def test_every_day_is_reported_once(report):
 
 @pytest.mark.parametrize(
     ("section", "measure", "statement"),
-    [("drift", "score", WRITE_DRIFT_REPORT), ("missing_values", "current_share", DATASET_MISSING_VALUES)],
+    [
+        ("drift", "score", WRITE_DRIFT_REPORT),
+        ("missing_values", "current_share", DATASET_MISSING_VALUES),
+    ],
     ids=["drift", "missing_values"],
 )
 def test_column_sections(report, tables, section, measure, statement):
@@ -69,7 +73,8 @@ def test_regression_quality(report, rated):
 
 def test_error_distribution(report, rated):
     bands = (rated["price_diff"] // 100 * 100).astype(int).astype(str)
-    assert figures(report, "segment", section="error_distribution") == bands.value_counts().to_dict()
+    actual = figures(report, "segment", section="error_distribution")
+    assert actual == bands.value_counts().to_dict()
 
 
 def test_error_bias(report, rated):

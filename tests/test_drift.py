@@ -28,7 +28,8 @@ def test_shifted_labels(spark):
     before, after = "a" * 50 + "b" * 30 + "c" * 20, "a" * 30 + "b" * 30 + "c" * 40
     sides = sides_of(spark, before, after, kind="string")
     tested = drift.chi_square(sides, ["x"]).first()
-    assert (tested.statistic, tested.p_value, tested.drifted) == pytest.approx((28, 8.315287e-7, True))
+    assert (tested.statistic, tested.p_value) == pytest.approx((28, 8.315287e-7))
+    assert tested.drifted
     assert drift.jensen_shannon(sides, ["x"]).first().score == pytest.approx(0.172115, abs=1e-6)
 
 

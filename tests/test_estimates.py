@@ -58,7 +58,8 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
 
 def test_estimated_ks_is_within_its_bound(spark, tables):
     exact = run_sql(tables, f"FROM {compared(BASE_SET, BATCHES, NUMBER_COLUMNS)}")
-    for row, own in paired(drift.approx_drift_ks(spark, tables), exact, "batch_date", "column_name"):
+    estimates = drift.approx_drift_ks(spark, tables)
+    for row, own in paired(estimates, exact, "batch_date", "column_name"):
         assert (row["n_baseline"], row["n_current"]) == (own["n_baseline"], own["n_current"])
         assert row["statistic"] == pytest.approx(own["ks"], abs=0.005)
 
@@ -101,7 +102,7 @@ def test_baseline_sample_is_a_fair_draw_of_whole_rows(spark, tables):
     assert len({row["row_no"] for row in sample}) == len(sample) == 1000
     assert_same_rows(sample, [base[row["row_no"]] for row in sample])
     for name in ("row_no", "price"):
-        drawn, whole = (np.sort([row[name] or 0 for row in rows]) for rows in (sample, base.values()))
+        drawn, whole = (np.sort([r[name] or 0 for r in rows]) for rows in (sample, base.values()))
         curves = [np.searchsorted(side, whole, "right") / len(side) for side in (drawn, whole)]
         assert np.abs(curves[0] - curves[1]).max() < 0.08
 

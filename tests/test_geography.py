@@ -36,14 +36,15 @@ def miles_between(one, other):
 def test_tagging_matches_a_scan_of_all_boxes(spark, like_a_cluster, max_broadcast, join):
     draw = random.Random(5)
     stations = [
-        {"station": f"s{n}", "priority": place, "lat": draw.gauss(0, 0.02), "lon": draw.gauss(0, 0.02)}
+        dict(station=f"s{n}", priority=place, lat=draw.gauss(0, 0.02), lon=draw.gauss(0, 0.02))
         for n, place in enumerate(draw.sample(range(99), 30))
     ]
     points = [(draw.gauss(0, 0.03), draw.gauss(0, 0.03)) for _ in range(400)]
     for station in stations:
         for sign in (-1, 1):
             lat, lon = station["lat"] + sign * HALF_HEIGHT, station["lon"] + sign * HALF_WIDTH
-            points += [(lat, lon), (math.nextafter(lat, sign), lon), (lat, math.nextafter(lon, sign))]
+            just_outside = [(math.nextafter(lat, sign), lon), (lat, math.nextafter(lon, sign))]
+            points += [(lat, lon), *just_outside]
 
     index = StationIndex(frame(spark, "stations", stations), max_broadcast=max_broadcast)
     tagged = index.tag(at(spark, points))

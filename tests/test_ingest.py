@@ -39,7 +39,7 @@ def load_records(workspace):
 )
 def test_paging_stops_at_the_first_page_that_is_not_full(spark, max_pages, expected):
     pulls = [[FULL, FULL, FULL[:1], FULL], [FULL, FULL], [FULL, '[{"id": ']]
-    pages = [page(pull, n, body) for pull, bodies in enumerate(pulls) for n, body in enumerate(bodies)]
+    pages = [page(pull, *body) for pull, bodies in enumerate(pulls) for body in enumerate(bodies)]
     judged = feed.validate(frame(spark, "listing_pages", pages * 2), feed.Paging(2, max_pages))
     assert feed.audit(judged).orderBy("pull_id").drop("pull_id", "batch_date").collect() == expected
 
@@ -65,7 +65,8 @@ def test_the_load_reads_back_as_collected(spark, open_workspace):
     collected = collection.collect_listings(workspace).select(*LISTING_COLUMNS)
     load = csv_loads.read_files(spark, workspace.training_loads.current().folder)
     assert collected.count() == len(rows)
-    assert_same_rows(records(csv_loads.parse_loads(load).select(*LISTING_COLUMNS)), records(collected))
+    read_back = csv_loads.parse_loads(load).select(*LISTING_COLUMNS)
+    assert_same_rows(records(read_back), records(collected))
 
 
 def test_the_load_keeps_undeclared_keys_but_not_history(open_workspace):

@@ -89,7 +89,8 @@ def test_a_stopped_backfill_hides_unfinished_days_and_resumes(open_workspace):
     assert backfill.run_backfill(workspace, days_per_step=2) == [day(1), day(2), day(3)]
     assert backfill.run_backfill(workspace) == []
     assert workspace.predictions.locations()[:1] == first_files
-    assert (workspace.predictions.read().count(), workspace.training_set.read().count()) == (90, 130)
+    assert workspace.predictions.read().count() == 90
+    assert workspace.training_set.read().count() == 130
     expected = run_sql(workspace.tables.folder, DAILY_BACKFILL)
     assert_same_rows(records(backfill.backfill_results(workspace)), expected)
 

@@ -79,7 +79,7 @@ def test_profile_covers_whatever_columns_a_dataset_has(spark):
 def test_alerts_fire_only_past_their_thresholds(spark):
     rules = [*alerts.QUALITY_RULES, *alerts.PERFORMANCE_RULES, *alerts.DRIFT_RULES]
     types = {"case": "string"} | {rule.measure: "double" for rule in rules}
-    cases = [("on", 0.2, 50, 500, 3, 0.5), ("past", 0.21, 49, 501, 4, 0.6), ("unknown", float("nan"))]
+    cases = [("on", 0.2, 50, 500, 3, 0.5), ("past", 0.21, 49, 501, 4, 0.6), ("nan", float("nan"))]
     figures = local_frame(spark, [dict(zip(types, case)) for case in cases], types)
     raised = alerts.raise_alerts(figures, rules, ["case"]).select("case", "issue")
     assert raised.collect() == [("past", rule.issue) for rule in rules]

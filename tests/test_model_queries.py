@@ -9,13 +9,13 @@ import pytest
 from fairrent.queries.jobs_sql import DAILY_RUN
 from fairrent.queries.shared_sql import SCORED
 from fairrent.queries.training_data_sql import ACCUMULATE, UNION_DISTINCT, WEEKLY_TRAINING_SETS
-from tests.support import QUERIES, records, run_sql
+from tests.support import QUERIES, records, run_sql, selected_tests
 
 
 @pytest.fixture(scope="module")
 def started(request, spark, small_tables):
     """Starts the queries of all selected tests at once; a test is named after its query."""
-    names = [i.name.removeprefix("test_") for i in request.session.items if i.module is request.module]
+    names = [test.name.removeprefix("test_") for test in selected_tests(request)]
 
     def run(name):
         return pd.DataFrame(records(QUERIES[name](spark, small_tables)))

@@ -85,7 +85,8 @@ def test_description_matches_numpy(spark, values):
 
 @pytest.mark.parametrize("values", [[], [None], [7.0]])
 def test_description_of_too_few_values(spark, values):
-    [figures] = records(describe(local_frame(spark, [{"score": v} for v in values], TYPES), "score"))
+    cells = [{"score": value} for value in values]
+    [figures] = records(describe(local_frame(spark, cells, TYPES), "score"))
     assert figures["value_count"] == values.count(7.0)
     assert figures["std_value"] is None
     assert figures["p50"] == figures["mode_value"] == (values or [None])[0]

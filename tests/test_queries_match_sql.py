@@ -5,19 +5,20 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests import made_up
-from tests.support import CLUSTER_SETTINGS, STATEMENTS, assert_matches_sql
+from tests.support import CLUSTER_SETTINGS, STATEMENTS, assert_matches_sql, selected_tests
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, small_tables, tmp_path_factory):
     """Starts all selected comparisons at once: one small query leaves most cores idle."""
     other_session = spark.newSession()
-    for key, value in (CLUSTER_SETTINGS | {"spark.sql.session.timeZone": "Pacific/Auckland"}).items():
+    other_session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    for key, value in CLUSTER_SETTINGS.items():
         other_session.conf.set(key, value)
     dirty = made_up.write_tables(tmp_path_factory.mktemp("dirty"), **made_up.dirty_tables())
     setups = {"sample": (spark, small_tables), "dirty": (other_session, dirty)}
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [test.callspec.params for test in selected_tests(request)]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["tables"], case["name"]): pool.submit(
