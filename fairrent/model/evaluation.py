@@ -1,4 +1,4 @@
-"""Judging rent models: against each other, week by week and tree by tree."""
+"""Evaluating rent models: against each other, week by week and tree by tree."""
 
 import math
 from collections.abc import Sequence

@@ -61,12 +61,12 @@ def _normed_area() -> Column:
     return F.col("area") / F.greatest("baseline_std", F.lit(MIN_DEVIATION))
 
 
-def _judged_by_p_value(figures: DataFrame, p_value: Column) -> DataFrame:
+def _flagged_by_p_value(figures: DataFrame, p_value: Column) -> DataFrame:
     tested = figures.withColumn("p_value", p_value)
     return tested.withColumn("drifted", F.col("p_value") < SIGNIFICANCE)
 
 
-def _judged_by_distance(figures: DataFrame, score: Column) -> DataFrame:
+def _flagged_by_distance(figures: DataFrame, score: Column) -> DataFrame:
     scored = figures.withColumn("score", score)
     return scored.withColumn("drifted", F.col("score") >= DISTANCE_LIMIT)
 
@@ -75,7 +75,7 @@ def kolmogorov_smirnov(
     sides: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test: exact statistic, large-sample p-value."""
-    tested = _judged_by_p_value(_compare_filled(sides, columns, by), _ks_p_value())
+    tested = _flagged_by_p_value(_compare_filled(sides, columns, by), _ks_p_value())
     return tested.selectExpr(
         *by, "column_name", "n_baseline", "n_current", "ks AS statistic", "p_value", "drifted"
     )
@@ -84,7 +84,7 @@ def kolmogorov_smirnov(
 def chi_square(sides: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The goodness-of-fit test. A label that the baseline lacks gives no statistic and p = 0."""
     figures = _compare_filled(sides, columns, by)
-    return _judged_by_p_value(figures, _chi_square_p_value()).selectExpr(
+    return _flagged_by_p_value(figures, _chi_square_p_value()).selectExpr(
         *by,
         "column_name",
         "categories",
@@ -109,7 +109,7 @@ def two_proportion_z(
     current = shares(sides.where("NOT is_baseline"), by, "current")
     z = F.expr(z_score("current_share", "n_current", "baseline_share", "n_baseline"))
     figures = current.join(one_per_trait, "trait").withColumn("z_score", z)
-    return _judged_by_p_value(figures, reported(normal_tails(F.col("z_score")))).select(
+    return _flagged_by_p_value(figures, reported(normal_tails(F.col("z_score")))).select(
         *by, "trait", "baseline_share", "current_share", "z_score", "p_value", "drifted"
     )
 
@@ -126,7 +126,7 @@ def wasserstein(
     ``within`` and ``weight`` are those of ``distances.compare``.
     """
     figures = _compare_filled(sides, columns, by, within=within, weight=weight, with_area=True)
-    return _judged_by_distance(figures, _normed_area()).selectExpr(
+    return _flagged_by_distance(figures, _normed_area()).selectExpr(
         *by,
         *within,
         "column_name",
@@ -143,7 +143,7 @@ def wasserstein(
 def jensen_shannon(sides: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The Jensen-Shannon distance between value shares, with natural logarithms."""
     figures = _compare_filled(sides, columns, by)
-    return _judged_by_distance(figures, F.col("jensen_shannon")).select(
+    return _flagged_by_distance(figures, F.col("jensen_shannon")).select(
         *by, "column_name", "categories", "score", "drifted"
     )
 
@@ -183,8 +183,8 @@ def score_columns(
     )
 
 
-def verdict_measures() -> list[Column]:
-    """Aggregates that sum ``score_columns`` up into a verdict on the whole batch."""
+def dataset_measures() -> list[Column]:
+    """Aggregates that sum ``score_columns`` up for the whole batch."""
     share = F.count_if("drifted") / F.count("*")
     return [
         F.count_if("drifted").alias("num_drifted_columns"),

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairrent.functions.json_text import parse_document, variant_number
@@ -12,6 +12,14 @@ from fairrent.schema import text_literal
 
 DAILY_JOB, TRAINING_JOB = "daily_predictions", "training"
 
+# The daily counters, and a SQL test for the messages that each one counts.
+COUNTERS = {
+    "messages": "true",
+    "starts": "kind = 'start'",
+    "successes": "kind = 'success'",
+    "failures": "kind = 'failure'",
+}
+
 
 class Point(NamedTuple):
     """Messages of ``kind`` report their payload's ``key``, times ``scale``, as ``metric``."""
@@ -110,19 +118,7 @@ def attempt_outcomes(events: DataFrame) -> DataFrame:
     return read_payloads(outcomes, texts=["error"]).withColumnRenamed("error", "error_text")
 
 
-def daily_counters(events: DataFrame) -> DataFrame:
-    """Per day and job type: distinct messages, starts, successes and failures.
-
-    This works on streams too. No watermark is set, because a copy may come any time later.
-    """
-    messages = events.selectExpr("event_id", "date(logged_at) AS log_date", "job_type", "kind")
-    return (
-        messages.dropDuplicates(["event_id"])
-        .groupBy("log_date", "job_type")
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count_if(kind = 'start') AS starts"),
-            F.expr("count_if(kind = 'success') AS successes"),
-            F.expr("count_if(kind = 'failure') AS failures"),
-        )
-    )
+def daily_counters(distinct_events: DataFrame) -> DataFrame:
+    """Per day and job type, the ``COUNTERS`` of messages whose copies are already removed."""
+    counts = (F.expr(f"count_if({test}) AS {name}") for name, test in COUNTERS.items())
+    return distinct_events.groupBy(F.expr("date(logged_at) AS log_date"), "job_type").agg(*counts)

@@ -10,7 +10,7 @@ from fairrent.schema import BASE_COLUMNS, MEASURES, MONITORED_COLUMNS
 
 
 def monitor_batches(sides: DataFrame) -> DataFrame:
-    """One row per ``batch_date`` with all measures, the drift verdict and a nested ``columns``.
+    """One row per ``batch_date`` with all measures, the drift flag and a nested ``columns``.
 
     ``sides`` holds baseline and batches side by side, scored by one model. Only drift is measured
     on filled values, so gaps show in the missing share and do not distort errors or means.
@@ -23,7 +23,7 @@ def monitor_batches(sides: DataFrame) -> DataFrame:
         .agg(
             F.expr("max(if(column_name = 'price_preds', score, 0)) AS prediction_drift"),
             F.expr("max(if(column_name = 'price', score, 0)) AS target_drift"),
-            *drift.verdict_measures(),
+            *drift.dataset_measures(),
             F.sort_array(F.collect_list(entry)).alias("columns"),
         )
     )

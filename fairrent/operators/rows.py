@@ -52,19 +52,8 @@ def keep_last(
     order = order or [name for name in ARRIVAL_ORDER if name in rows.columns]
     if not order:
         raise ValueError(f"Rows need one of {', '.join(ARRIVAL_ORDER)} to tell which is last")
-    return _one_per_key(rows, keys, "max_by", order)
-
-
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row that is least in ``order``. Scales like ``keep_last``."""
-    return _one_per_key(rows, keys, "min_by", order)
-
-
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], pick: str, order: Sequence[str]
-) -> DataFrame:
     rest = ", ".join(quoted(name) for name in rows.columns if name not in keys)
-    winner = F.expr(f"{pick}(struct({rest}), struct({', '.join(order)})) AS _winner")
+    winner = F.expr(f"max_by(struct({rest}), struct({', '.join(order)})) AS _winner")
     columns = [quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns]
     return rows.groupBy(*keys).agg(winner).selectExpr(*columns)
 

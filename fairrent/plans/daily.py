@@ -97,13 +97,13 @@ def _fresh_batch(workspace: Workspace, paging: feed.Paging) -> Batch | None:
     day = newest_date(landed)
     if day is None:
         return None
-    all_judged, last_seq = run_together(
+    all_checked, last_seq = run_together(
         workspace.spark,
         lambda: feed.validate(_days_sharing_pulls(landed, day), paging),
         lambda: _last_seq(workspace, day),
     )
-    pages, judged = _on(landed, day), _on(all_judged, day)
-    accepted = judged.where(feed.is_accepted() & (F.col("size") > 0))
+    pages, checked = _on(landed, day), _on(all_checked, day)
+    accepted = checked.where(feed.is_accepted() & (F.col("size") > 0))
 
     def store_listings() -> Batch | None:
         if accepted.isEmpty():
@@ -114,7 +114,7 @@ def _fresh_batch(workspace: Workspace, paging: feed.Paging) -> Batch | None:
         return Batch(day, _on(workspace.raw_batches.read(), day))
 
     batch, _ = run_together(
-        workspace.spark, store_listings, lambda: set_failures_aside(workspace, pages, judged)
+        workspace.spark, store_listings, lambda: set_failures_aside(workspace, pages, checked)
     )
     return batch
 

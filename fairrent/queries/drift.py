@@ -105,7 +105,7 @@ def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's drifted columns, and whether they make up at least half."""
     sides = _scored_sides(open_scratch(spark, data_dir))
     scores = drift.score_columns(sides, MONITORED_COLUMNS, PER_DAY)
-    return scores.groupBy(*PER_DAY).agg(*drift.verdict_measures())
+    return scores.groupBy(*PER_DAY).agg(*drift.dataset_measures())
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Fitting, tuning, publishing and judging rent models.
+"""Fitting, tuning, publishing and evaluating rent models.
 
 These queries learn from all rows, but by default with few trials and trees, so that they answer
 in seconds. Pass ``Effort()`` for the sizes of the weekly job.

@@ -2,7 +2,7 @@
 
 A pull is one paged request. It is read from page 0 up to the first page that is not full, and it
 fails as a whole if one of those pages is absent or is not a JSON array of objects. Pulls are
-judged on page sizes alone; bodies are only ever shuffled by page, however long a pull is.
+checked on page sizes alone; bodies are only ever shuffled by page, however long a pull is.
 """
 
 from dataclasses import dataclass
@@ -58,7 +58,7 @@ def measure_pages(pages: DataFrame) -> DataFrame:
     return pages.withColumn("objects", objects).select(*PAGE_KEY, "batch_date", size.alias("size"))
 
 
-def judge_pages(sizes: DataFrame, paging: Paging = Paging()) -> DataFrame:
+def check_pages(sizes: DataFrame, paging: Paging = Paging()) -> DataFrame:
     """Each distinct page of ``measure_pages``, with its pull's ``stop_page`` and ``outcome``.
 
     Further columns keep their least value over a page's copies. ``sizes`` is read more than once.
@@ -85,23 +85,23 @@ def judge_pages(sizes: DataFrame, paging: Paging = Paging()) -> DataFrame:
 
 
 def validate(pages: DataFrame, paging: Paging = Paging()) -> DataFrame:
-    """``judge_pages`` for landed pages, whose bodies are read once."""
-    return judge_pages(materialize(measure_pages(pages)), paging)
+    """``check_pages`` for landed pages, whose bodies are read once."""
+    return check_pages(materialize(measure_pages(pages)), paging)
 
 
 def is_accepted() -> Column:
-    """Whether a judged page's listings count."""
+    """Whether a checked page's listings count."""
     return F.expr(f"outcome = '{OK}' AND page_no >= 0 AND page_no <= stop_page")
 
 
-def accepted_pages(judged: DataFrame) -> DataFrame:
-    """The keys of the judged pages whose listings count."""
-    return judged.where(is_accepted()).select(*PAGE_KEY)
+def accepted_pages(checked: DataFrame) -> DataFrame:
+    """The keys of the checked pages whose listings count."""
+    return checked.where(is_accepted()).select(*PAGE_KEY)
 
 
-def audit(judged: DataFrame) -> DataFrame:
+def audit(checked: DataFrame) -> DataFrame:
     """Per pull: where and why paging stopped, its listings, and its landed and ignored pages."""
-    pulls = judged.groupBy("pull_id", "outcome", "stop_page").agg(
+    pulls = checked.groupBy("pull_id", "outcome", "stop_page").agg(
         F.min("batch_date").alias("batch_date"),
         F.sum(F.when(is_accepted(), F.col("size")).otherwise(0)).alias("listing_count"),
         F.count("*").alias("pages_landed"),
@@ -110,14 +110,14 @@ def audit(judged: DataFrame) -> DataFrame:
     return pulls.select("pull_id", "batch_date", *pulls.drop("pull_id", "batch_date").columns)
 
 
-def failed_pages(pages: DataFrame, judged: DataFrame) -> DataFrame:
+def failed_pages(pages: DataFrame, checked: DataFrame) -> DataFrame:
     """The pages of failed pulls, each once, with the reason."""
-    failed = judged.where(F.col("outcome") != OK).select(*PAGE_KEY, "outcome", "stop_page")
+    failed = checked.where(F.col("outcome") != OK).select(*PAGE_KEY, "outcome", "stop_page")
     return pages.join(failed, PAGE_KEY).dropDuplicates(PAGE_KEY)
 
 
 def with_listings_before(accepted: DataFrame) -> DataFrame:
-    """Each judged page's key and ``listings_before`` it, which numbers listings without a sort."""
+    """Each checked page's key and ``listings_before`` it, which numbers listings without a sort."""
     totals = Slices(accepted, PAGE_KEY).running_totals({"listings": Total("size")})
     return totals.selectExpr(*PAGE_KEY, "listings_upto - size AS listings_before")
 

@@ -1,7 +1,7 @@
 """What all streams share: a landing folder, a declared schema, a checkpoint and a stored result."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,21 +67,24 @@ class FileStream(ABC):
         folder, numbered = f"{self.folder}/{name}", {**types, "instalment": "bigint"}
         return PartitionedStore(self.spark, folder, "instalment", numbered, subkeys=keys)
 
+    def _versioned(self, name: str) -> VersionedStore:
+        """A store for a result of a few rows per day, published whole after each instalment."""
+        return VersionedStore(self.spark, f"{self.folder}/{name}")
 
-class SummaryStream(FileStream):
-    """A streaming aggregation with a few rows per day, published whole after each instalment."""
 
-    types: Mapping[str, str]
-    output_mode = "complete"
+def first_sightings(arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For the output mode 'update': each key once, as its least row in the instalment it came in.
 
-    def store(self, rows: DataFrame, instalment: int) -> None:
-        self._figures().publish(rows.repartition(1))
-
-    def read(self) -> DataFrame:
-        return self._figures().read(self.types)
-
-    def _figures(self) -> VersionedStore:
-        return VersionedStore(self.spark, f"{self.folder}/figures")
+    A stream's ``dropDuplicates`` would keep any row, and send all copies of a key to one task.
+    This is an aggregation, which thins them out before the shuffle. Keys never expire.
+    """
+    # In a stream this is the instalment's start time, which a restart finds in the checkpoint.
+    sightings = arrivals.withColumn("seen_at", F.current_timestamp())
+    per_key = sightings.groupBy(*keys).agg(
+        F.min(F.struct("seen_at", *arrivals.columns)).alias("first"),
+        F.max("seen_at").alias("last_seen_at"),
+    )
+    return per_key.where("first.seen_at = last_seen_at").select("first.*").drop("seen_at")
 
 
 def in_instalment(rows: DataFrame, instalment: int) -> DataFrame:

@@ -1,20 +1,19 @@
 """The stream that announces good deals."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fairrent.operators.deals import is_deal
 from fairrent.sources.workspace import SCORED_TYPES, Workspace
-from fairrent.streaming.base import FileStream, in_instalment
+from fairrent.streaming.base import FileStream, first_sightings, in_instalment
 
+# The first column decides which of an offer's rows in one instalment is announced.
 ALERT_COLUMNS = ("ingest_seq", "batch_date", "id", "station", "price", "price_preds", "price_diff")
 
 
 class DealAlerts(FileStream):
     """Appends an alert the first time that a listing is seen as a deal at a given rent.
 
-    The state holds each announced offer's first sighting, so an instalment never rereads earlier
-    alerts. It is an aggregation, which thins out a much-repeated offer before the shuffle.
+    The announced offers are Spark's state, so an instalment never rereads earlier alerts.
     """
 
     name = "deal_alerts"
@@ -28,13 +27,7 @@ class DealAlerts(FileStream):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         deals = self.workspace.live_scorer()(arrivals).where(is_deal())
-        # In a stream this is the instalment's start time, which a restart finds in the checkpoint.
-        sightings = deals.withColumn("seen_at", F.current_timestamp())
-        offers = sightings.groupBy("id", "price").agg(
-            F.min(F.struct("seen_at", *ALERT_COLUMNS)).alias("first"),
-            F.max("seen_at").alias("last_seen_at"),
-        )
-        return offers.where("first.seen_at = last_seen_at").select("first.*").drop("seen_at")
+        return first_sightings(deals.select(*ALERT_COLUMNS), ["id", "price"])
 
     def store(self, rows: DataFrame, instalment: int) -> None:
         self._alerts.replace(in_instalment(rows, instalment))

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairrent.operators import alerts, drift, events, quality
+from fairrent.operators import alerts, drift, quality
 from fairrent.operators.distances import side_by_side
+from fairrent.operators.events import COUNTERS, daily_counters
 from fairrent.operators.history import batch_dates
 from fairrent.operators.rows import stack
 from fairrent.schema import LISTING_COLUMNS
-from fairrent.sources.stores import VersionedStore
 from fairrent.sources.workspace import Workspace
-from fairrent.streaming.base import FileStream, SummaryStream, in_instalment
+from fairrent.streaming.base import FileStream, first_sightings, in_instalment
 
 
-class QualityMonitor(SummaryStream):
+class QualityMonitor(FileStream):
     """Each batch's volume, missing share, mean rent and alert state."""
 
     name = "quality_monitor"
     table = "listings"
+    output_mode = "complete"
     types = {
         "batch_date": "date",
         "total_rows": "bigint",
@@ -34,23 +35,35 @@ class QualityMonitor(SummaryStream):
         rules = {"high_missing": alerts.HIGH_MISSING, "low_volume": alerts.LOW_VOLUME}
         return figures.withColumns({name: alerts.breaks(rule) for name, rule in rules.items()})
 
+    def store(self, rows: DataFrame, instalment: int) -> None:
+        one_file = rows.repartition(1)
+        self._versioned("figures").publish(one_file)
+
+    def read(self) -> DataFrame:
+        return self._versioned("figures").read(self.types)
+
 
-class JobCounters(SummaryStream):
+class JobCounters(FileStream):
     """Job starts, successes and failures per day, from a log that delivers late and repeatedly."""
 
     name = "job_counters"
     table = "job_events"
-    types = {
-        "log_date": "date",
-        "job_type": "string",
-        "messages": "bigint",
-        "starts": "bigint",
-        "successes": "bigint",
-        "failures": "bigint",
-    }
+    output_mode = "update"
+
+    def __init__(self, workspace: Workspace, landing: str):
+        super().__init__(workspace, landing)
+        types = {"log_date": "date", "job_type": "string", **dict.fromkeys(COUNTERS, "bigint")}
+        self._increments = self._by_instalment("counters", types)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return events.daily_counters(arrivals)
+        return first_sightings(arrivals.drop("attempt_id", "payload"), ["event_id"])
+
+    def store(self, rows: DataFrame, instalment: int) -> None:
+        self._increments.replace(in_instalment(daily_counters(rows), instalment))
+
+    def read(self) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in COUNTERS)
+        return self._increments.read().groupBy("log_date", "job_type").agg(*totals)
 
 
 class PriceDrift(FileStream):
@@ -72,7 +85,7 @@ class PriceDrift(FileStream):
         super().__init__(workspace, landing)
         count_types = {"batch_date": "date", "price": "double", "copies": "bigint"}
         self._counts = self._by_instalment("counts", count_types)
-        self._scores = VersionedStore(self.spark, f"{self.folder}/scores")
+        self._scores = self._versioned("scores")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select("batch_date", "price")

@@ -37,17 +37,17 @@ class PageIngest(FileStream):
         self._sizes.replace(in_instalment(feed.measure_pages(rows), instalment))
         seen = self._sizes.read()
         touched = broadcast_if_small(seen.where(now).select("pull_id").distinct())
-        judged = feed.judge_pages(seen.join(touched, "pull_id", "left_semi"), self._paging)
+        checked = feed.check_pages(seen.join(touched, "pull_id", "left_semi"), self._paging)
 
-        # A judged page carries the instalment in which it first landed.
-        accepted = judged.where(feed.is_accepted())
+        # A checked page carries the instalment in which it first landed.
+        accepted = checked.where(feed.is_accepted())
         last_landings = accepted.groupBy("pull_id").agg(F.max("instalment").alias("instalment"))
         completed = broadcast_if_small(last_landings.where(now))
         due = accepted.join(completed, "pull_id", "left_semi").select(*feed.PAGE_KEY)
         held_before = self._held.read().where(F.col("instalment") < instalment)
         released = feed.read_listings(stack(rows, held_before), due)
 
-        waiting = judged.where(now & (F.col("outcome") == feed.ABSENT_PAGE))
+        waiting = checked.where(now & (F.col("outcome") == feed.ABSENT_PAGE))
         held = rows.join(waiting, feed.PAGE_KEY, "left_semi")
         run_together(
             self.spark,

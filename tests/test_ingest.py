@@ -40,8 +40,8 @@ def load_records(workspace):
 def test_paging_stops_at_the_first_page_that_is_not_full(spark, max_pages, expected):
     pulls = [[FULL, FULL, FULL[:1], FULL], [FULL, FULL], [FULL, '[{"id": ']]
     pages = [page(pull, *body) for pull, bodies in enumerate(pulls) for body in enumerate(bodies)]
-    judged = feed.validate(frame(spark, "listing_pages", pages * 2), feed.Paging(2, max_pages))
-    assert feed.audit(judged).orderBy("pull_id").drop("pull_id", "batch_date").collect() == expected
+    checked = feed.validate(frame(spark, "listing_pages", pages * 2), feed.Paging(2, max_pages))
+    assert feed.audit(checked).orderBy("pull_id").drop("pull_id", "batch_date").collect() == expected
 
 
 def test_only_arrays_of_objects_are_valid(spark):

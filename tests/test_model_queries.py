@@ -1,4 +1,4 @@
-"""The queries that fit models, judged on held-out rows of the sample tables."""
+"""The queries that fit models, checked on held-out rows of the sample tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
