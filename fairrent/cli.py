@@ -37,6 +37,7 @@ _EFFORT = {
     "--trials": {"type": int, "default": training.Effort.trials},
     "--trial-trees": {"type": int, "default": training.Effort.trial_trees},
     "--trees": {"type": int, "default": training.Effort.final_trees},
+    "--parallel-trials": {"type": int, "default": training.Effort.parallel_trials},
 }
 _SOURCE = {"--source": {"default": "manual", "help": "who started the run, for the job log"}}
 _DAYS = {
@@ -50,7 +51,7 @@ def _paging(args: Arguments) -> Paging:
 
 
 def _effort(args: Arguments) -> training.Effort:
-    return training.Effort(args.trials, args.trial_trees, args.trees)
+    return training.Effort(args.trials, args.trial_trees, args.trees, args.parallel_trials)
 
 
 def _show(rows: DataFrame) -> None:
@@ -181,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     reads = argparse.ArgumentParser(add_help=False)
     reads.add_argument("--input", required=True, help="the folder of input tables")
+    reads.add_argument("--spark-log-level", default="WARN")
 
     for job, options in _JOBS.items():
         name = job.__name__.strip("_").replace("_", "-")
@@ -208,6 +210,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fairrent").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
+    spark.sparkContext.setLogLevel(args.spark_log_level)
     if args.command != "query":
         args.job(Workspace(spark, args.input, args.output, getattr(args, "pages", None)), args)
     elif args.save:

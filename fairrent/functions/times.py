@@ -1,6 +1,6 @@
 """Calendar expressions. All times are zone-less, so the session's time zone plays no part."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,9 +28,9 @@ def daily_run_stamp(day: str = "batch_date") -> Column:
     return F.expr(f"replace(string({day}), '-', '') || '_{DAILY_RUN_HOUR:02d}00'")
 
 
-def day_of_run_stamp(stamp: str = "run_stamp") -> Column:
-    """The inverse of ``daily_run_stamp``."""
-    return F.expr(f"to_date(left({stamp}, 8), 'yyyyMMdd')")
+def run_stamp_of(day: date) -> str:
+    """``daily_run_stamp`` for one known day."""
+    return f"{day:%Y%m%d}_{DAILY_RUN_HOUR:02d}00"
 
 
 def daily_run_id(day: str = "batch_date") -> Column:

@@ -5,7 +5,7 @@ upserts day by day: each id is reduced to at most one row per period first, so w
 or over all dates are bounded by the calendar.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -27,17 +27,22 @@ def batch_dates(batches: DataFrame) -> list[date]:
     return sorted(row["batch_date"] for row in days)
 
 
+def on_dates(batches: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The rows of the given dates. They are literals, so the scan is pruned."""
+    return batches.where(F.col("batch_date").isin(sorted(days)))
+
+
 def newest_date(batches: DataFrame) -> date | None:
     """The greatest ``batch_date``, or None without rows."""
     return batches.agg(F.max("batch_date")).first()[0]
 
 
 def newest_batch(batches: DataFrame) -> DataFrame:
-    """All rows of the greatest ``batch_date``. The date is a literal, so the scan is pruned."""
+    """All rows of the greatest ``batch_date``."""
     day = newest_date(batches)
     if day is None:
         raise LookupError("No daily batch is stored")
-    return batches.where(F.col("batch_date") == day)
+    return on_dates(batches, [day])
 
 
 def split_latest(batches: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:

@@ -5,15 +5,17 @@ days, which is committed after all its other outputs. Those are keyed by date, s
 stop interrupted are simply done again.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairrent.functions.times import daily_run_id
 from fairrent.model.scoring import Scorer
-from fairrent.operators.history import batch_dates, upsert_statistics
+from fairrent.operators.history import batch_dates, on_dates, upsert_statistics
 from fairrent.operators.rows import stack
 from fairrent.plans.recording import record_monitoring, stamped, stored_predictions
 from fairrent.runtime import materialize, run_together
@@ -40,34 +42,33 @@ def run_backfill(
         if not pending:
             return pending
 
-        covered = listings.where(F.col("batch_date").isin(sorted(finished | in_range)))
+        covered = on_dates(listings, finished | in_range)
         scorer = workspace.live_scorer()
         baseline, sizes = run_together(
             workspace.spark,
             lambda: materialize(scorer(workspace.baseline())),
             lambda: materialize(upsert_statistics(workspace.tables["training_base"], covered)),
         )
-        for start in range(0, len(pending), days_per_step):
-            in_step = F.col("batch_date").isin(pending[start : start + days_per_step])
+        for days in batched(pending, days_per_step):
             best_deals, _ = run_together(
                 workspace.spark,
-                partial(_score_and_monitor, workspace, scorer, baseline, in_step),
-                partial(workspace.training_set.upsert, listings.where(in_step)),
+                partial(_score_and_monitor, workspace, scorer, baseline, days),
+                partial(workspace.training_set.upsert, on_dates(listings, days)),
             )
-            days = best_deals.join(sizes, "batch_date").selectExpr(
+            results = best_deals.join(sizes, "batch_date").selectExpr(
                 "batch_date", "best_deal_seq", "final_size AS training_rows"
             )
-            workspace.backfilled_days.publish(stack(finished_days(workspace), days))
+            workspace.backfilled_days.publish(stack(finished_days(workspace), results))
     return pending
 
 
 def _score_and_monitor(
-    workspace: Workspace, scorer: Scorer, baseline: DataFrame, in_step: Column
+    workspace: Workspace, scorer: Scorer, baseline: DataFrame, days: Sequence[date]
 ) -> DataFrame:
     """Store the predictions and monitoring of a step's days, and return each day's best deal."""
-    batches = workspace.tables["listings"].where(in_step)
+    batches = on_dates(workspace.tables["listings"], days)
     workspace.predictions.replace(stamped(scorer(batches)), gather=True)
-    scored = stored_predictions(workspace).where(in_step)
+    scored = stored_predictions(workspace, days)
     best = "min_by(ingest_seq, if(price_diff IS NULL, null, struct(price_diff, ingest_seq)))"
     best_deals, _ = run_together(
         workspace.spark,
@@ -84,8 +85,7 @@ def finished_days(workspace: Workspace) -> DataFrame:
 
 def finished_predictions(workspace: Workspace) -> DataFrame:
     """The stored predictions of finished days only."""
-    finished = F.col("batch_date").isin(batch_dates(finished_days(workspace)))
-    return stored_predictions(workspace).where(finished)
+    return stored_predictions(workspace, batch_dates(finished_days(workspace)))
 
 
 def backfill_results(workspace: Workspace) -> DataFrame:

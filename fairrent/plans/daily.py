@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from fairrent.model.scoring import RentModel
 from fairrent.operators import alerts, deals
 from fairrent.operators.events import DAILY_JOB
-from fairrent.operators.history import batch_dates, newest_date
+from fairrent.operators.history import batch_dates, newest_date, on_dates
 from fairrent.plans.collection import set_failures_aside
-from fairrent.plans.recording import record_alerts, record_monitoring, record_quality, stamped
+from fairrent.plans.recording import (
+    record_alerts,
+    record_monitoring,
+    record_quality,
+    stamped,
+    stored_predictions,
+)
 from fairrent.runtime import materialize, run_together
 from fairrent.schema import MEASURES, TABLE_TYPES
 from fairrent.sources import feed
@@ -63,17 +69,17 @@ def run_daily(
             workspace.live_scorer,
             workspace.adopt_history,
         )
-        scored, baseline = run_together(
+        baseline, _ = run_together(
             spark,
-            lambda: materialize(scorer(batch.rows)),
             lambda: materialize(scorer(workspace.baseline())),
+            lambda: workspace.predictions.replace(stamped(scorer(batch.rows))),
         )
+        scored = stored_predictions(workspace, [batch.day])
         report, measures, *_ = run_together(
             spark,
             lambda: _write_deal_report(workspace, scored),
             lambda: _monitor(workspace, attempt, batch, baseline, scored),
-            lambda: _write_summary(workspace, scored),
-            lambda: workspace.predictions.replace(stamped(scored)),
+            lambda: workspace.summaries.replace(deals.summary_sheet(scored, ["run_stamp"])),
             lambda: record_quality(workspace, attempt, batch.run_id, "predictions", batch.rows),
             lambda: workspace.training_set.upsert(batch.rows),
         )
@@ -87,10 +93,6 @@ def run_daily(
     return DailyResult(batch.day, report, measures, scorer.model)
 
 
-def _on(batches: DataFrame, day: date) -> DataFrame:
-    return batches.where(F.col("batch_date") == day)
-
-
 def _fresh_batch(workspace: Workspace, paging: feed.Paging) -> Batch | None:
     """Ingest and store the listings of the feed's newest date, if there are any."""
     landed = workspace.landed_pages()
@@ -102,7 +104,7 @@ def _fresh_batch(workspace: Workspace, paging: feed.Paging) -> Batch | None:
         lambda: feed.validate(_days_sharing_pulls(landed, day), paging),
         lambda: _last_seq(workspace, day),
     )
-    pages, checked = _on(landed, day), _on(all_checked, day)
+    pages, checked = on_dates(landed, [day]), on_dates(all_checked, [day])
     accepted = checked.where(feed.is_accepted() & (F.col("size") > 0))
 
     def store_listings() -> Batch | None:
@@ -111,7 +113,7 @@ def _fresh_batch(workspace: Workspace, paging: feed.Paging) -> Batch | None:
         listings = feed.read_listings(pages, feed.with_listings_before(accepted))
         numbered = listings.withColumn("ingest_seq", F.expr("listings_before + pos + 1") + last_seq)
         workspace.raw_batches.replace(numbered.select(*TABLE_TYPES["listings"]))
-        return Batch(day, _on(workspace.raw_batches.read(), day))
+        return Batch(day, workspace.raw_batches.read(batch_date=[day]))
 
     batch, _ = run_together(
         workspace.spark, store_listings, lambda: set_failures_aside(workspace, pages, checked)
@@ -123,14 +125,14 @@ def _days_sharing_pulls(landed: DataFrame, day: date) -> DataFrame:
     """The pages of the newest day, and of any earlier day on which one of its pulls has a page."""
     spans = landed.groupBy("pull_id").agg(F.collect_set("batch_date").alias("days"))
     days = spans.where(F.array_contains("days", day)).selectExpr("explode(days) AS batch_date")
-    return landed.where(F.col("batch_date").isin(batch_dates(days)))
+    return on_dates(landed, batch_dates(days))
 
 
 def _last_seq(workspace: Workspace, day: date) -> int:
     """Fresh rows are numbered after any supplied rows of their date, so they count as later."""
     if not workspace.tables.has("listings"):
         return 0
-    return _on(workspace.tables["listings"], day).agg(F.max("ingest_seq")).first()[0] or 0
+    return on_dates(workspace.tables["listings"], [day]).agg(F.max("ingest_seq")).first()[0] or 0
 
 
 def _stored_batch(workspace: Workspace) -> Batch:
@@ -138,7 +140,7 @@ def _stored_batch(workspace: Workspace) -> Batch:
     stores = [workspace.raw_batches.read()]
     if workspace.tables.has("listings"):
         stores.append(workspace.tables["listings"])
-    batches = [Batch(day, _on(rows, day)) for rows in stores if (day := newest_date(rows))]
+    batches = [Batch(day, on_dates(rows, [day])) for rows in stores if (day := newest_date(rows))]
     if not batches:
         raise LookupError("The feed brought no listings, and no daily batch is stored")
     return max(batches, key=lambda batch: batch.day)
@@ -147,15 +149,11 @@ def _stored_batch(workspace: Workspace) -> Batch:
 def _write_deal_report(workspace: Workspace, scored: DataFrame) -> DataFrame:
     """Write the whole batch as CSV, best bargain first, and return it."""
     ranked = deals.rank_by_value(scored)
-    report = stamped(ranked).select(*workspace.deal_reports.types)
+    report = ranked.select(*workspace.deal_reports.types)
     workspace.deal_reports.replace(report.sortWithinPartitions("run_stamp", "deal_rank"))
     return ranked
 
 
-def _write_summary(workspace: Workspace, scored: DataFrame) -> None:
-    workspace.summaries.replace(deals.summary_sheet(stamped(scored), ["run_stamp"]))
-
-
 def _monitor(
     workspace: Workspace, attempt: Attempt, batch: Batch, baseline: DataFrame, scored: DataFrame
 ) -> dict[str, Any]:

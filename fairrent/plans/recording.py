@@ -1,11 +1,12 @@
 """What every job writes down about a run: predictions, monitoring rows, quality and alerts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from fairrent.functions.times import daily_run_stamp, day_of_run_stamp, utc_now
+from fairrent.functions.times import daily_run_stamp, run_stamp_of, utc_now
 from fairrent.operators import quality
 from fairrent.operators.alerts import QUALITY_RULES, Rule, fired
 from fairrent.operators.distances import side_by_side
@@ -22,9 +23,9 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_stamp", daily_run_stamp())
 
 
-def stored_predictions(workspace: Workspace) -> DataFrame:
-    """All stored predictions, dated by their run stamps so that date filters skip whole folders."""
-    return workspace.predictions.read().withColumn("batch_date", day_of_run_stamp())
+def stored_predictions(workspace: Workspace, days: Iterable[date]) -> DataFrame:
+    """The stored predictions of the given days."""
+    return workspace.predictions.read(run_stamp=map(run_stamp_of, days))
 
 
 def file_records(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from fairrent.operators.diagnostics import monitoring_report
 from fairrent.operators.distances import side_by_side
-from fairrent.plans.recording import stored_predictions
 from fairrent.sources.workspace import Workspace
 
 REPORTING_JOB = "monitoring_report"
@@ -21,6 +20,6 @@ def report_stored_days(
     """
     with workspace.job_log.attempt(REPORTING_JOB):
         in_range = F.col("batch_date").between(first_day.isoformat(), last_day.isoformat())
-        days = stored_predictions(workspace).where(in_range)
+        days = workspace.predictions.read().where(in_range)
         sides = workspace.live_scorer()(side_by_side(workspace.baseline(), days, ["batch_date"]))
         workspace.monitoring_reports.replace(monitoring_report(sides), gather=True)

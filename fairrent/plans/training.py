@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from fairrent.model.fitting import FINAL_TREES, Learner, Parameters, feature_table, priced
 from fairrent.model.scoring import RentModel
-from fairrent.model.tuning import TRIAL_TREES, TRIALS, Search, search_parameters
+from fairrent.model.tuning import PARALLEL_TRIALS, TRIAL_TREES, TRIALS, Search, search_parameters
 from fairrent.operators.alerts import PERFORMANCE_RULES
 from fairrent.operators.deals import prediction_errors
 from fairrent.operators.events import TRAINING_JOB
@@ -33,11 +33,12 @@ RUN_ID_FILE = "run_id.txt"
 
 @dataclass(frozen=True)
 class Effort:
-    """The size of a training run."""
+    """The size of a training run. Each trial that runs in parallel caches its own examples."""
 
     trials: int = TRIALS
     trial_trees: int = TRIAL_TREES
     final_trees: int = FINAL_TREES
+    parallel_trials: int = PARALLEL_TRIALS
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,9 @@ def tune(workspace: Workspace, run_id: str, examples: DataFrame, effort: Effort)
     """Search parameters on the training part of prepared examples, and store every trial."""
     training = examples.where("NOT is_test")
     fitting, validation = training.where("NOT is_validation"), training.where("is_validation")
-    search = search_parameters(fitting, validation, effort.trials, effort.trial_trees)
+    search = search_parameters(
+        fitting, validation, effort.trials, effort.trial_trees, at_once=effort.parallel_trials
+    )
     records = [trial.as_record() | {"trees": effort.trial_trees} for trial in search.trials]
     file_records(workspace.trials, run_id, "trials", records)
     return search

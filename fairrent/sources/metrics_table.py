@@ -10,7 +10,7 @@ from fairrent.operators.rows import keep_last, null_non_finite, stack
 from fairrent.runtime import broadcast_if_small, local_frame
 from fairrent.schema import MEASURES, TABLE_TYPES, ddl
 from fairrent.sources import files
-from fairrent.sources.stores import VersionedStore
+from fairrent.sources.stores import Version, VersionedStore
 
 # Only rows imported from an earlier table have a metric_id.
 METRICS_TYPES = {"run_id": "string", **TABLE_TYPES["run_metrics"]}
@@ -33,12 +33,12 @@ class MetricsTable:
     def read(self) -> DataFrame:
         """The live rows; none before the first append."""
         current = self._store.current()
-        return self._scan([_part(current.folder, LIVE)] if current else [])
+        return self._scan([_part(current, LIVE)] if current else [])
 
     def read_archive(self) -> DataFrame:
         """All archived rows."""
         versions = (v for v in self._store.newest_first() if v.notes.get("archives"))
-        return self._scan([_part(version.folder, ARCHIVE) for version in versions])
+        return self._scan([_part(version, ARCHIVE) for version in versions])
 
     def append(self, rows: DataFrame) -> None:
         """Add the runs that the table lacks, and create it if need be.
@@ -75,10 +75,10 @@ class MetricsTable:
         expired = F.col("run_ts") < moment(as_of - retention)
         moved = live.where(expired).count()
         if moved:
-            with self._store.new_version(archives=True) as folder:
+            with self._store.new_version(archives=True) as version:
                 routed = live.withColumn("store", F.when(expired, ARCHIVE).otherwise(LIVE))
-                routed.write.partitionBy("store").parquet(folder)
-                files.make_folder(self._spark, _part(folder, LIVE))
+                routed.write.partitionBy("store").parquet(version.folder)
+                files.make_folder(self._spark, _part(version, LIVE))
         return moved
 
     def _stored(self, rows: DataFrame) -> DataFrame:
@@ -88,11 +88,11 @@ class MetricsTable:
         return found.select("run_id", "created_at", "is_live")
 
     def _add(self, complete: DataFrame) -> None:
-        complete.write.mode("append").parquet(_part(self._store.current().folder, LIVE))
+        complete.write.mode("append").parquet(_part(self._store.current(), LIVE))
 
     def _rewrite(self, complete: DataFrame) -> None:
-        with self._store.new_version() as folder:
-            complete.write.parquet(_part(folder, LIVE))
+        with self._store.new_version() as version:
+            complete.write.parquet(_part(version, LIVE))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -100,8 +100,8 @@ class MetricsTable:
         return self._spark.read.schema(ddl(METRICS_TYPES)).parquet(*folders)
 
 
-def _part(version_folder: str, store: str) -> str:
-    return f"{version_folder}/store={store}"
+def _part(version: Version, store: str) -> str:
+    return f"{version.folder}/store={store}"
 
 
 def _completed(rows: DataFrame) -> DataFrame:

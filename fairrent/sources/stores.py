@@ -24,11 +24,11 @@ _VERSION_NAME = re.compile(r"version=([0-9]+)")
 
 @dataclass(frozen=True)
 class Version:
-    """A completely written version, with the notes that its writer left."""
+    """One version's folder, and the notes that its writer leaves for readers."""
 
     spark: SparkSession
     folder: str
-    notes: Mapping[str, Any]
+    notes: dict[str, Any]
 
     def read(self) -> DataFrame:
         """The rows that ``VersionedStore.publish`` stored as this version."""
@@ -65,16 +65,16 @@ class VersionedStore:
         return version.read().select(*types) if version else local_frame(self.spark, [], types)
 
     @contextmanager
-    def new_version(self, **notes: Any) -> Iterator[str]:
-        """Yield a fresh folder, and commit it if the block ends without an error."""
-        folder = self._path(max(self._numbers(), default=0) + 1)
-        yield folder
-        files.publish_text(self.spark, folder, _COMMIT_MARKER, json.dumps(notes))
+    def new_version(self, **notes: Any) -> Iterator[Version]:
+        """Yield a version to fill, and commit it with its notes if the block raises nothing."""
+        version = Version(self.spark, self._path(max(self._numbers(), default=0) + 1), notes)
+        yield version
+        files.publish_text(self.spark, version.folder, _COMMIT_MARKER, json.dumps(version.notes))
 
     def publish(self, rows: DataFrame, **notes: Any) -> None:
         """Store the rows as the next version."""
-        with self.new_version(schema=rows.schema.jsonValue(), **notes) as folder:
-            rows.write.parquet(folder)
+        with self.new_version(schema=rows.schema.jsonValue(), **notes) as version:
+            rows.write.parquet(version.folder)
 
     def _numbers(self) -> list[int]:
         names = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.folder))
@@ -88,8 +88,8 @@ class VersionedStore:
 class PartitionedStore:
     """A table with a folder per key, where writing a key again replaces that key and no other.
 
-    Each write is a version with its own key folders, and its commit notes which version holds each
-    key. Unlike overwriting in place, this never shows a reader half a day, even on object stores.
+    Each write is a version with its own key folders, and its commit lists the folders that are
+    current. Unlike overwriting in place, this never shows a reader half a day.
     """
 
     spark: SparkSession
@@ -108,31 +108,44 @@ class PartitionedStore:
         """
         levels = [self.key, *self.subkeys]
         rows = rows.hint("rebalance", *levels) if gather else rows
-        holders = self._holders()
-        for value in covering:
-            holders.pop(f"{self.key}={value}", None)
-        with VersionedStore(self.spark, self.folder).new_version(holders=holders) as folder:
-            rows.write.partitionBy(*levels).format(self.format).options(**self.options).save(folder)
-            for name in files.list_names(self.spark, folder):
-                if name.startswith(f"{self.key}="):
-                    holders[name] = folder.rpartition("/")[2]
-
-    def locations(self) -> list[str]:
-        """The folder that currently holds each key, in key order."""
-        holders = self._holders()
-        return [f"{self.folder}/{holders[key]}/{key}" for key in sorted(holders)]
-
-    def read(self) -> DataFrame:
-        """The declared columns of all stored rows; no rows before the first write."""
-        locations = self.locations()
+        with VersionedStore(self.spark, self.folder).new_version() as version:
+            rows.write.partitionBy(*levels).save(version.folder, self.format, **self.options)
+            written = self._folders_below(version.folder.rpartition("/")[2], levels)
+            replaced = {_key_of(path) for path in written} | {f"{self.key}={v}" for v in covering}
+            kept = [path for path in self._current() if _key_of(path) not in replaced]
+            version.notes["current"] = kept + written
+
+    def locations(self, **only: Iterable[Any]) -> list[str]:
+        """The current folders in key order, or just those with the values given for a key."""
+        paths = sorted(self._current(), key=_key_of)
+        for level, values in only.items():
+            wanted = {f"{level}={value}" for value in values}
+            paths = [path for path in paths if wanted.intersection(path.split("/"))]
+        return [f"{self.folder}/{path}" for path in paths]
+
+    def read(self, **only: Iterable[Any]) -> DataFrame:
+        """The declared columns of the rows in ``locations``; no other folder is even listed."""
+        locations = self.locations(**only)
         if not locations:
             return local_frame(self.spark, [], self.types)
         reader = self.spark.read.schema(ddl(self.types)).options(**self.options)
         return reader.load(locations, self.format, basePath=self.folder).select(*self.types)
 
-    def _holders(self) -> dict[str, str]:
-        current = VersionedStore(self.spark, self.folder).current()
-        return current.notes["holders"] if current else {}
+    def _current(self) -> list[str]:
+        version = VersionedStore(self.spark, self.folder).current()
+        return version.notes["current"] if version else []
+
+    def _folders_below(self, path: str, levels: Sequence[str]) -> list[str]:
+        if not levels:
+            return [path]
+        names = files.list_names(self.spark, f"{self.folder}/{path}")
+        children = (f"{path}/{name}" for name in names if name.startswith(f"{levels[0]}="))
+        return [leaf for child in children for leaf in self._folders_below(child, levels[1:])]
+
+
+def _key_of(path: str) -> str:
+    """The middle part of a path such as 'version=3/batch_date=2025-03-03/...'."""
+    return path.split("/")[1]
 
 
 @dataclass(frozen=True)

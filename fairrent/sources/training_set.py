@@ -12,6 +12,9 @@ from fairrent.sources.stores import Version, VersionedStore
 
 MAX_INCREMENTS = 14
 
+# What a version holds: the base set with its repeats, one row for each id so far, or a batch.
+_BASE, _MERGED, _INCREMENT = "base", "merged", "increment"
+
 
 class TrainingSet:
     """The base set plus all upserted batches, with the last row per listing id.
@@ -43,14 +46,14 @@ class TrainingSet:
         batch = null_non_finite(drop_predictions(batch))
         parts = _parts(self._store)
         if 0 < len(parts) <= self._max_increments:
-            self._store.publish(keep_last(batch), whole=False)
+            self._store.publish(keep_last(batch), holds=_INCREMENT)
         else:
             earlier = [part.read() for part in parts] or [self._base]
-            self._store.publish(_merge([*earlier, batch]), whole=True)
+            self._store.publish(_merge([*earlier, batch]), holds=_MERGED)
 
     def reset(self) -> None:
         """Make the set the base set again, with its repeated ids and rows."""
-        self._store.publish(self._base, whole=True)
+        self._store.publish(self._base, holds=_BASE)
 
 
 def _parts(store: VersionedStore) -> list[Version]:
@@ -58,7 +61,7 @@ def _parts(store: VersionedStore) -> list[Version]:
     parts = []
     for version in store.newest_first():
         parts.insert(0, version)
-        if version.notes["whole"]:
+        if version.notes["holds"] != _INCREMENT:
             break
     return parts
 
@@ -86,7 +89,11 @@ def load_first(spark: SparkSession, locations: Mapping[str, str]) -> tuple[str,
 def _read(spark: SparkSession, location: str) -> DataFrame | None:
     if not location.endswith((".parquet", ".csv")):
         parts = _parts(VersionedStore(spark, location))
-        return _checked(_merge([part.read() for part in parts]), location) if parts else None
+        if not parts:
+            return None
+        frames = [part.read() for part in parts]
+        is_merged = parts[-1].notes["holds"] == _MERGED
+        return _checked(frames[0] if is_merged else _merge(frames), location)
     if not files.exists(spark, location):
         return None
     if location.endswith(".parquet"):

@@ -48,18 +48,18 @@ class IncrementalRun(FileStream):
         )
         if not days:
             return
-        touched = F.col("batch_date").isin([day["batch_date"] for day in days])
+        touched = [day["batch_date"] for day in days]
         # Rows mostly come in order, and then the files' statistics rule out every stored row.
         overlapping = F.col("ingest_seq") >= min(day["first_seq"] for day in days)
-        earlier = self._scored.read().where(F.col("instalment") < instalment)
-        seen = broadcast_if_small(earlier.where(touched & overlapping).select("ingest_seq"))
+        earlier = self._scored.read(batch_date=touched).where(F.col("instalment") < instalment)
+        seen = broadcast_if_small(earlier.where(overlapping).select("ingest_seq"))
         new = in_instalment(rows.join(seen, "ingest_seq", "left_anti"), instalment)
         baseline, _ = run_together(
             self.spark,
             lambda: materialize(scorer(workspace.baseline())),
             lambda: self._scored.replace(scorer(new)),
         )
-        sides = side_by_side(baseline, self.scored().where(touched), ["batch_date"])
+        sides = side_by_side(baseline, self._scored.read(batch_date=touched), ["batch_date"])
         workspace.metrics.upsert(materialize(metrics_rows(monitor_batches(sides))))
 
     def scored(self) -> DataFrame:

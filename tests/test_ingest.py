@@ -41,7 +41,8 @@ def test_paging_stops_at_the_first_page_that_is_not_full(spark, max_pages, expec
     pulls = [[FULL, FULL, FULL[:1], FULL], [FULL, FULL], [FULL, '[{"id": ']]
     pages = [page(pull, *body) for pull, bodies in enumerate(pulls) for body in enumerate(bodies)]
     checked = feed.validate(frame(spark, "listing_pages", pages * 2), feed.Paging(2, max_pages))
-    assert feed.audit(checked).orderBy("pull_id").drop("pull_id", "batch_date").collect() == expected
+    audited = feed.audit(checked).orderBy("pull_id")
+    assert audited.drop("pull_id", "batch_date").collect() == expected
 
 
 def test_only_arrays_of_objects_are_valid(spark):

@@ -4,8 +4,6 @@ import re
 
 import pytest
 
-from fairrent.plans.recording import stamped, stored_predictions
-from tests.made_up import day, market
 from tests.support import QUERIES, plan_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -53,10 +51,3 @@ def test_filters_reach_the_scan(plan, name, pushed):
 def test_hot_keys_are_thinned_before_the_only_shuffle(plan, name, thinning):
     _, before_shuffle = SHUFFLE.split(plan(name))
     assert thinning in before_shuffle
-
-
-def test_a_date_filter_skips_other_days_predictions(open_workspace):
-    workspace = open_workspace(listings=market(9, days=[0, 1]))
-    workspace.predictions.replace(stamped(workspace.live_scorer()(workspace.tables["listings"])))
-    one_day = stored_predictions(workspace).where(f"batch_date = DATE '{day(1)}'")
-    assert re.search(r"PartitionFilters: \[[^\]]*run_stamp", plan_of(one_day))

@@ -31,6 +31,7 @@ def test_writing_a_day_again_replaces_only_that_day(spark, open_workspace):
     with stopping_at(files, "publish_text"):
         store.replace(frame(spark, "listings", [listing(5, 0), listing(6, 2)]))
     assert sorted(column(store.read(), "ingest_seq")) == [1, 4]
+    assert column(store.read(batch_date=[day(1), day(2)]), "ingest_seq") == [4]
     assert [Path(at).name for at in store.locations()] == [f"batch_date={day(n)}" for n in (0, 1)]
 
 
