@@ -14,6 +14,7 @@ from fairrent.queries.catalog import all_queries
 from fairrent.session import build_session
 from fairrent.sources.feed import Paging
 from fairrent.sources.metrics_table import RETENTION
+from fairrent.sources.stores import superseded_under
 from fairrent.sources.workspace import Workspace
 from fairrent.streaming.deal_alerts import DealAlerts
 from fairrent.streaming.incremental import IncrementalRun
@@ -140,6 +141,12 @@ def _status(workspace: Workspace, args: Arguments) -> None:
     _show(events.attempt_outcomes(workspace.job_log.read()).orderBy("started_at", ascending=False))
 
 
+def _superseded(workspace: Workspace, args: Arguments) -> None:
+    """List the output folders that no store needs any more. Nothing is deleted."""
+    for folder in superseded_under(workspace.spark, workspace.folder):
+        print(folder)
+
+
 _JOBS: dict[Callable[[Workspace, Arguments], None], dict[str, dict]] = {
     _collect: _FEED,
     _audit: _FEED,
@@ -174,6 +181,7 @@ _JOBS: dict[Callable[[Workspace, Arguments], None], dict[str, dict]] = {
     },
     _reset: {},
     _status: {},
+    _superseded: {},
 }
 
 

@@ -16,12 +16,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, folders_only: bool = False) -> list[str]:
     """The names in a folder; none if it does not exist."""
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    return [entry.getPath().getName() for entry in system.listStatus(path)]
+    entries = (e for e in system.listStatus(path) if not folders_only or e.isDirectory())
+    return [entry.getPath().getName() for entry in entries]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

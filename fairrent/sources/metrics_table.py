@@ -1,5 +1,7 @@
 """The stored monitoring rows, one per run, and their archive."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from fairrent.operators.rows import keep_last, null_non_finite, stack
 from fairrent.runtime import broadcast_if_small, local_frame
 from fairrent.schema import MEASURES, TABLE_TYPES, ddl
 from fairrent.sources import files
-from fairrent.sources.stores import Version, VersionedStore
+from fairrent.sources.stores import VersionedStore
 
 # Only rows imported from an earlier table have a metric_id.
 METRICS_TYPES = {"run_id": "string", **TABLE_TYPES["run_metrics"]}
@@ -32,13 +34,11 @@ class MetricsTable:
 
     def read(self) -> DataFrame:
         """The live rows; none before the first append."""
-        current = self._store.current()
-        return self._scan([_part(current, LIVE)] if current else [])
+        return self._scan(LIVE)
 
     def read_archive(self) -> DataFrame:
         """All archived rows."""
-        versions = (v for v in self._store.newest_first() if v.notes.get("archives"))
-        return self._scan([_part(version, ARCHIVE) for version in versions])
+        return self._scan(ARCHIVE)
 
     def append(self, rows: DataFrame) -> None:
         """Add the runs that the table lacks, and create it if need be.
@@ -75,10 +75,10 @@ class MetricsTable:
         expired = F.col("run_ts") < moment(as_of - retention)
         moved = live.where(expired).count()
         if moved:
-            with self._store.new_version(archives=True) as version:
+            with self._new_version(LIVE, ARCHIVE) as folder:
                 routed = live.withColumn("store", F.when(expired, ARCHIVE).otherwise(LIVE))
-                routed.write.partitionBy("store").parquet(version.folder)
-                files.make_folder(self._spark, _part(version, LIVE))
+                routed.write.partitionBy("store").parquet(folder)
+                files.make_folder(self._spark, _part(folder, LIVE))
         return moved
 
     def _stored(self, rows: DataFrame) -> DataFrame:
@@ -88,20 +88,31 @@ class MetricsTable:
         return found.select("run_id", "created_at", "is_live")
 
     def _add(self, complete: DataFrame) -> None:
-        complete.write.mode("append").parquet(_part(self._store.current(), LIVE))
+        complete.write.mode("append").parquet(_part(self._store.current().folder, LIVE))
 
     def _rewrite(self, complete: DataFrame) -> None:
+        with self._new_version(LIVE) as folder:
+            complete.write.parquet(_part(folder, LIVE))
+
+    @contextmanager
+    def _new_version(self, *stores: str) -> Iterator[str]:
+        """A version that writes the given stores, and keeps what was archived before."""
         with self._store.new_version() as version:
-            complete.write.parquet(_part(version, LIVE))
+            yield version.folder
+            version.parts = self._parts(ARCHIVE) + [_part(version.name, store) for store in stores]
+
+    def _parts(self, store: str) -> list[str]:
+        return [part for part in self._store.parts() if part.endswith(f"={store}")]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, store: str) -> DataFrame:
+        folders = [f"{self._store.folder}/{part}" for part in self._parts(store)]
         if not folders:
             return local_frame(self._spark, [], METRICS_TYPES)
         return self._spark.read.schema(ddl(METRICS_TYPES)).parquet(*folders)
 
 
-def _part(version: Version, store: str) -> str:
-    return f"{version.folder}/store={store}"
+def _part(version: str, store: str) -> str:
+    return f"{version}/store={store}"
 
 
 def _completed(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The three ways in which jobs keep results. Each makes a rerun or a crash harmless.
 
 A store expects one writing job at a time, and any number of readers. None deletes anything:
-superseded versions stay until their owner clears them.
+``superseded_under`` lists the folders that their owner may clear.
 """
 
 import json
@@ -9,6 +9,8 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import takewhile
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,21 +21,31 @@ from fairrent.schema import ddl
 from fairrent.sources import files
 
 _COMMIT_MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"version=([0-9]+)")
+_VERSION_PREFIX = "version="
+_VERSION_NAME = re.compile(f"{_VERSION_PREFIX}[0-9]+")
 
 
-@dataclass(frozen=True)
+@dataclass
 class Version:
-    """One version's folder, and the notes that its writer leaves for readers."""
+    """One write to a versioned store.
 
-    spark: SparkSession
-    folder: str
-    notes: dict[str, Any]
+    ``parts`` are the folders that make up the table as of this version, relative to the store.
+    They may lie in earlier versions, so a small change need not copy the rest.
+    """
+
+    store: "VersionedStore"
+    name: str
+    parts: list[str]
+    notes: Mapping[str, Any]
+
+    @property
+    def folder(self) -> str:
+        return f"{self.store.folder}/{self.name}"
 
     def read(self) -> DataFrame:
-        """The rows that ``VersionedStore.publish`` stored as this version."""
+        """The rows that ``VersionedStore.publish`` stored in this version's own folder."""
         schema = StructType.fromJson(self.notes["schema"])
-        return self.spark.read.schema(schema).parquet(self.folder)
+        return self.store.spark.read.schema(schema).parquet(self.folder)
 
 
 @dataclass(frozen=True)
@@ -47,41 +59,82 @@ class VersionedStore:
     spark: SparkSession
     folder: str
 
-    def newest_first(self) -> Iterator[Version]:
-        """The committed versions."""
-        for number in sorted(self._numbers(), reverse=True):
-            marker = f"{self._path(number)}/{_COMMIT_MARKER}"
-            if files.exists(self.spark, marker):
-                notes = json.loads(files.read_text(self.spark, marker))
-                yield Version(self.spark, self._path(number), notes)
-
     def current(self) -> Version | None:
         """The newest committed version, if any."""
-        return next(self.newest_first(), None)
+        return next(filter(None, map(self.committed, reversed(self._names()))), None)
+
+    def committed(self, name: str) -> Version | None:
+        """The version of that name, unless it was never committed."""
+        marker = f"{self.folder}/{name}/{_COMMIT_MARKER}"
+        if not files.exists(self.spark, marker):
+            return None
+        return Version(self, name, **json.loads(files.read_text(self.spark, marker)))
+
+    def parts(self) -> list[str]:
+        """The current version's parts; none before the first commit."""
+        version = self.current()
+        return version.parts if version else []
 
     def read(self, types: Mapping[str, str]) -> DataFrame:
-        """The given columns of the current version; no rows if there is none."""
+        """The given columns of the rows published last; no rows if there are none."""
         version = self.current()
         return version.read().select(*types) if version else local_frame(self.spark, [], types)
 
     @contextmanager
-    def new_version(self, **notes: Any) -> Iterator[Version]:
-        """Yield a version to fill, and commit it with its notes if the block raises nothing."""
-        version = Version(self.spark, self._path(max(self._numbers(), default=0) + 1), notes)
+    def new_version(self, keeping: Sequence[str] = (), **notes: Any) -> Iterator[Version]:
+        """Yield a version to fill, and commit it if the block raises nothing."""
+        name = f"{_VERSION_PREFIX}{max(map(_number_of, self._names()), default=0) + 1}"
+        version = Version(self, name, [*keeping, name], notes)
         yield version
-        files.publish_text(self.spark, version.folder, _COMMIT_MARKER, json.dumps(version.notes))
+        marker = json.dumps({"parts": version.parts, "notes": version.notes})
+        files.publish_text(self.spark, version.folder, _COMMIT_MARKER, marker)
 
-    def publish(self, rows: DataFrame, **notes: Any) -> None:
+    def publish(self, rows: DataFrame, keeping: Sequence[str] = (), **notes: Any) -> None:
         """Store the rows as the next version."""
-        with self.new_version(schema=rows.schema.jsonValue(), **notes) as version:
+        with self.new_version(keeping, schema=rows.schema.jsonValue(), **notes) as version:
             rows.write.parquet(version.folder)
 
-    def _numbers(self) -> list[int]:
-        names = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.folder))
-        return [int(name[1]) for name in names if name]
-
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/version={number}"
+    def superseded(self) -> Iterator[str]:
+        """The folders of earlier versions that the current one does not need."""
+        current = self.current()
+        if current is None:
+            return
+        needed = set(current.parts)
+        above_needed = {str(above) for part in needed for above in PurePosixPath(part).parents}
+        pending = list(takewhile(lambda name: name != current.name, self._names()))
+        for path in pending:
+            if path in above_needed:
+                pending += _subfolders(self.spark, self.folder, path)
+            elif path not in needed:
+                yield f"{self.folder}/{path}"
+
+    def _names(self) -> list[str]:
+        names = files.list_names(self.spark, self.folder)
+        return sorted(filter(_VERSION_NAME.fullmatch, names), key=_number_of)
+
+
+def _number_of(version_name: str) -> int:
+    return int(version_name.removeprefix(_VERSION_PREFIX))
+
+
+def _subfolders(spark: SparkSession, root: str, *paths: str) -> list[str]:
+    """The 'column=value' folders directly below the paths, like them relative to ``root``."""
+    return [
+        f"{path}/{name}"
+        for path in paths
+        for name in files.list_names(spark, f"{root}/{path}")
+        if "=" in name
+    ]
+
+
+def superseded_under(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The superseded folders of every versioned store at or below a folder."""
+    names = files.list_names(spark, folder, folders_only=True)
+    if any(map(_VERSION_NAME.fullmatch, names)):
+        yield from VersionedStore(spark, folder).superseded()
+    else:
+        for name in sorted(names):
+            yield from superseded_under(spark, f"{folder}/{name}")
 
 
 @dataclass(frozen=True)
@@ -108,16 +161,19 @@ class PartitionedStore:
         """
         levels = [self.key, *self.subkeys]
         rows = rows.hint("rebalance", *levels) if gather else rows
-        with VersionedStore(self.spark, self.folder).new_version() as version:
+        versions = VersionedStore(self.spark, self.folder)
+        with versions.new_version() as version:
             rows.write.partitionBy(*levels).save(version.folder, self.format, **self.options)
-            written = self._folders_below(version.folder.rpartition("/")[2], levels)
-            replaced = {_key_of(path) for path in written} | {f"{self.key}={v}" for v in covering}
-            kept = [path for path in self._current() if _key_of(path) not in replaced]
-            version.notes["current"] = kept + written
+            written = [version.name]
+            for _ in levels:
+                written = _subfolders(self.spark, self.folder, *written)
+            replaced = {_key_of(part) for part in written} | {f"{self.key}={v}" for v in covering}
+            kept = [part for part in versions.parts() if _key_of(part) not in replaced]
+            version.parts = kept + written
 
     def locations(self, **only: Iterable[Any]) -> list[str]:
         """The current folders in key order, or just those with the values given for a key."""
-        paths = sorted(self._current(), key=_key_of)
+        paths = sorted(VersionedStore(self.spark, self.folder).parts(), key=_key_of)
         for level, values in only.items():
             wanted = {f"{level}={value}" for value in values}
             paths = [path for path in paths if wanted.intersection(path.split("/"))]
@@ -131,17 +187,6 @@ class PartitionedStore:
         reader = self.spark.read.schema(ddl(self.types)).options(**self.options)
         return reader.load(locations, self.format, basePath=self.folder).select(*self.types)
 
-    def _current(self) -> list[str]:
-        version = VersionedStore(self.spark, self.folder).current()
-        return version.notes["current"] if version else []
-
-    def _folders_below(self, path: str, levels: Sequence[str]) -> list[str]:
-        if not levels:
-            return [path]
-        names = files.list_names(self.spark, f"{self.folder}/{path}")
-        children = (f"{path}/{name}" for name in names if name.startswith(f"{levels[0]}="))
-        return [leaf for child in children for leaf in self._folders_below(child, levels[1:])]
-
 
 def _key_of(path: str) -> str:
     """The middle part of a path such as 'version=3/batch_date=2025-03-03/...'."""

@@ -46,7 +46,7 @@ class TrainingSet:
         batch = null_non_finite(drop_predictions(batch))
         parts = _parts(self._store)
         if 0 < len(parts) <= self._max_increments:
-            self._store.publish(keep_last(batch), holds=_INCREMENT)
+            self._store.publish(keep_last(batch), keeping=parts[-1].parts, holds=_INCREMENT)
         else:
             earlier = [part.read() for part in parts] or [self._base]
             self._store.publish(_merge([*earlier, batch]), holds=_MERGED)
@@ -58,12 +58,7 @@ class TrainingSet:
 
 def _parts(store: VersionedStore) -> list[Version]:
     """The last whole version and the increments since, oldest first."""
-    parts = []
-    for version in store.newest_first():
-        parts.insert(0, version)
-        if version.notes["holds"] != _INCREMENT:
-            break
-    return parts
+    return [store.committed(name) for name in store.parts()]
 
 
 def _merge(parts: list[DataFrame]) -> DataFrame:

@@ -65,10 +65,10 @@ def test_fingerprint_tells_where_a_null_is(spark):
     assert rows.select(fingerprint(["a", "b"])).distinct().count() == 3
 
 
-def test_run_stamp_round_trip(spark):
+def test_both_forms_of_the_run_stamp_agree(spark):
     rows = local_frame(spark, [{"batch_date": day(0)}], {"batch_date": "date"})
-    stamped = rows.select(times.daily_run_stamp().alias("run_stamp"))
-    assert tuple(stamped.select("*", times.day_of_run_stamp()).first()) == ("20250303_1200", day(0))
+    [stamp] = rows.select(times.daily_run_stamp()).first()
+    assert stamp == times.run_stamp_of(day(0)) == "20250303_1200"
 
 
 def test_normal_tails_match_the_error_function(spark):

@@ -10,6 +10,7 @@ from fairrent.runtime import local_frame
 from fairrent.schema import LISTING_COLUMNS
 from fairrent.sources import files
 from fairrent.sources.metrics_table import MetricsTable
+from fairrent.sources.stores import superseded_under
 from fairrent.sources.training_set import TrainingSet, load_first
 from tests.made_up import NOON, day, frame, listing
 from tests.support import Stop, assert_same_rows, column, records, stopping_at
@@ -137,6 +138,27 @@ def test_archiving_loses_and_doubles_nothing(spark, tmp_path):
     assert stores() == [[], ["edge", "future", "old"]]
 
 
+def test_only_folders_that_no_reader_needs_are_superseded(spark, open_workspace):
+    workspace = open_workspace(training_base=BASE)
+    for days in ([0, 1], [1], [1]):
+        workspace.raw_batches.replace(frame(spark, "listings", [listing(n, n) for n in days]))
+    workspace.training_set.reset()
+    workspace.training_set.reset()
+    workspace.training_set.upsert(frame(spark, "listings", [listing(1)]))
+    workspace.metrics.append(runs(spark, ("old", NOON - timedelta(99)), ("new", NOON)))
+    workspace.metrics.archive(NOON)
+    workspace.metrics.upsert(runs(spark, ("new", NOON, 0.1)))
+
+    listed = superseded_under(spark, workspace.folder)
+    assert {folder.removeprefix(f"{workspace.folder}/") for folder in listed} == {
+        f"raw_batches/version=1/batch_date={day(1)}",
+        "raw_batches/version=2",
+        "training_set/version=1",
+        "metrics/version=1",
+        "metrics/version=2/store=live",
+    }
+
+
 def test_the_job_log_records_success_and_failure(open_workspace):
     log = open_workspace().job_log
     with log.attempt("training", "schedule") as attempt:
