@@ -16,8 +16,8 @@ def finite(number: Column | str) -> Column:
     """The number, or null for NaN and the infinities. Spark sorts NaN above every other value."""
     if isinstance(number, str):
         return F.expr(f"if(abs({quoted(number)}) < double('inf'), {quoted(number)}, null)")
-    # This form mentions the expression only once, so that it is not computed twice.
-    return F.nullif(F.nullif(F.nanvl(number, F.lit(None)), F.lit(math.inf)), F.lit(-math.inf))
+    # The remainder keeps finite numbers and makes the others NaN, without computing any twice.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:

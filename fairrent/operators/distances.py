@@ -58,12 +58,14 @@ def compare(
     within: Sequence[str] = (),
     with_area: bool = False,
     weight: str = "1",
+    baselines: Sequence[str] = (),
 ) -> DataFrame:
     """Compare each group ``by`` of the current rows with the baseline, column by column.
 
     ``sides`` comes from ``side_by_side``, and its columns must hold no missing values. ``within``
     names columns that split both sides, and ``weight`` says how many rows each row stands for.
-    The result has one row per group and ``column_name``:
+    To compare with several baselines in one scan, list their names in ``baselines`` and put each
+    baseline row's in the column ``baseline``. The result has one row per group and ``column_name``:
 
     - ``n_baseline``, ``n_current``, ``is_number``, ``current_mean``, ``baseline_mean``,
       ``baseline_std``
@@ -73,10 +75,14 @@ def compare(
 
     Statistics are null against an empty baseline.
     """
+    within = [*within, "baseline"] if baselines else within
     strata = [*within, "column_no", "is_number"]
     side = ["is_baseline", *by]
     cells = _cells(sides, columns, [*within, *side], weight)
     counts = cells.groupBy(*strata, *side, "number", "label").agg(F.sum("n").alias("n"))
+    if baselines:
+        names = F.when(F.col("is_baseline"), F.array("baseline")).otherwise(text_array(baselines))
+        counts = counts.withColumn("baseline", F.explode(names))
     slices = Slices(counts, ["number", "label"], strata)
 
     placed = slices.running_totals({**_BASELINE_TOTALS, "own": Total("n", side)}).selectExpr(

@@ -153,11 +153,13 @@ def score_columns(
     columns: Sequence[str],
     by: Sequence[str] = (),
     method: str = "distance",
+    baselines: Sequence[str] = (),
 ) -> DataFrame:
     """Score every column by the measure that suits it: (column_name, test_name, score, drifted).
 
     With method 'distance' a higher score always means more drift, as alert rules assume. With
     'auto', a small baseline is compared by statistical tests instead, and the score is a p-value.
+    For ``baselines``, see ``distances.compare``.
     """
     if method not in ("distance", "auto"):
         raise ValueError(f"Unknown drift method {method!r}; use 'distance' or 'auto'")
@@ -176,10 +178,11 @@ def score_columns(
             .otherwise(reported(normal_tails(F.col("z"))))
         )
         drifted = F.when(large, drifted).otherwise(F.col("score") < SIGNIFICANCE)
+    keys = ["baseline", *by] if baselines else by
     return (
-        _compare_filled(sides, columns, by, with_area=True)
+        _compare_filled(sides, columns, by, with_area=True, baselines=baselines)
         .withColumns({"test_name": name, "score": score})
-        .select(*by, "column_name", "test_name", "score", drifted.alias("drifted"))
+        .select(*keys, "column_name", "test_name", "score", drifted.alias("drifted"))
     )
 
 

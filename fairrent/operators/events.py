@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fairrent.functions.json_text import parse_document, variant_number
 from fairrent.operators.rows import stack, with_costly_column
-from fairrent.schema import text_literal
+from fairrent.runtime import local_frame
 
 DAILY_JOB, TRAINING_JOB = "daily_predictions", "training"
 
@@ -22,17 +22,23 @@ COUNTERS = {
 
 
 class Point(NamedTuple):
-    """Messages of ``kind`` report their payload's ``key``, times ``scale``, as ``metric``."""
+    """Messages of ``kind`` report their payload's ``key``, times ``scale``, as ``metric``.
+
+    Without a key, each such message counts 1.
+    """
 
     kind: str
-    key: str
+    key: str | None
     metric: str
-    job_type: str | None = None
+    only_job: str | None = None
     scale: int = 1
 
 
 # The metric names that the monitoring service knows, and where each one's value comes from.
 POINTS = (
+    Point("start", None, "pipeline_start"),
+    Point("success", None, "pipeline_success"),
+    Point("failure", None, "pipeline_failure"),
     Point("success", "total_predictions", "daily_predictions_count", DAILY_JOB),
     Point("success", "best_deals_count", "good_deals_found", DAILY_JOB),
     Point("success", "avg_predicted_price", "avg_predicted_price", DAILY_JOB),
@@ -49,42 +55,44 @@ POINTS = (
     Point("drift", "num_drifted_columns", "num_drifted_columns"),
     Point("drift", "share_missing_values", "missing_values_share"),
 )
+_POINT_TYPES = {
+    "kind": "string",
+    "key": "string",
+    "metric": "string",
+    "only_job": "string",
+    "scale": "int",
+}
 
 
-def read_payloads(
-    events: DataFrame, numbers: Sequence[str] = (), texts: Sequence[str] = ()
-) -> DataFrame:
-    """Replace ``payload`` by a column per named top-level key; null unless it is a JSON object."""
-    fields = [f"{key}: variant" for key in numbers] + [f"{key}: string" for key in texts]
-    payload = parse_document(F.col("payload"), f"struct<{', '.join(fields)}>")
-    values = {key: variant_number(F.col(f"payload.{key}")) for key in numbers}
-    values |= {key: F.col(f"payload.{key}") for key in texts}
-    return with_costly_column(events, "payload", payload).withColumns(values).drop("payload")
+def _with_parsed_payload(events: DataFrame) -> DataFrame:
+    """Turn ``payload`` into a map of its top-level keys; null unless it is a JSON object."""
+    parsed = parse_document(F.col("payload"), "map<string, variant>")
+    return with_costly_column(events, "payload", parsed)
 
 
 def to_metric_points(events: DataFrame, points: Sequence[Point] = POINTS) -> DataFrame:
     """One row per event and metric: (event_id, metric, logged_at, dimension, value)."""
-    keys = list(dict.fromkeys(point.key for point in points))
-    messages = read_payloads(events.distinct(), keys, ["data_type"])
-
-    def cell(point: Point) -> str:
-        applies = f"kind = {text_literal(point.kind)}"
-        if point.job_type:
-            applies += f" AND job_type = {text_literal(point.job_type)}"
-        return f"{text_literal(point.metric)}, if({applies}, {point.key} * {point.scale}, null)"
-
-    counter = "'pipeline_' || kind, if(kind IN ('start', 'success', 'failure'), 1D, null)"
-    cells = [counter, *map(cell, points)]
-    long = messages.selectExpr("*", f"stack({len(cells)}, {', '.join(cells)}) AS (metric, value)")
-    dimension = """CASE kind WHEN 'quality' THEN data_type WHEN 'performance' THEN 'training'
+    rules = local_frame(events.sparkSession, (point._asdict() for point in points), _POINT_TYPES)
+    number = variant_number(F.expr("payload[key]")) * F.col("scale")
+    dimension = """CASE kind WHEN 'quality' THEN string(payload['data_type'])
+                             WHEN 'performance' THEN 'training'
                              WHEN 'drift' THEN 'monitoring' ELSE job_type END AS dimension"""
-    reported = long.where("value IS NOT NULL")
-    return reported.selectExpr("event_id", "metric", "logged_at", dimension, "value")
+    matched = (
+        _with_parsed_payload(events.distinct())
+        .join(F.broadcast(rules), "kind")
+        .where("only_job IS NULL OR only_job = job_type")
+    )
+    return (
+        with_costly_column(matched, "value", F.when(F.isnull("key"), 1.0).otherwise(number))
+        .where("value IS NOT NULL")
+        .selectExpr("event_id", "metric", "logged_at", dimension, "value")
+    )
 
 
 def reported_errors(events: DataFrame, metrics: DataFrame) -> DataFrame:
     """Every RMSE that a training logged or a run stored: (origin, source_id, alert_ts, rmse)."""
-    logged = read_payloads(events.where("kind = 'performance'"), ["rmse"]).selectExpr(
+    reports = _with_parsed_payload(events.where("kind = 'performance'"))
+    logged = reports.withColumn("rmse", variant_number(F.col("payload.rmse"))).selectExpr(
         "'training' AS origin", "event_id AS source_id", "logged_at AS alert_ts", "rmse"
     )
     stored = metrics.selectExpr(
@@ -115,7 +123,8 @@ def attempt_outcomes(events: DataFrame) -> DataFrame:
         "coalesce(ending.kind, 'unfinished') AS outcome",
         "ending.payload",
     )
-    return read_payloads(outcomes, texts=["error"]).withColumnRenamed("error", "error_text")
+    error_text = F.col("payload.error").cast("string")
+    return _with_parsed_payload(outcomes).withColumn("error_text", error_text).drop("payload")
 
 
 def daily_counters(distinct_events: DataFrame) -> DataFrame:

@@ -71,23 +71,20 @@ def growth(base: DataFrame, training_set: DataFrame) -> DataFrame:
 
 def upsert_statistics(base: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch date: rows added, duplicates removed and the size of the set afterwards."""
-    per_id_and_day = (
-        stack(batches.select("id", "batch_date"), base.select("id"))
-        .groupBy("id", "batch_date")
-        .count()
-    )
-    is_new = F.row_number().over(Window.partitionBy("id").orderBy("batch_date")) == 1
+    rows = stack(batches.select("id", "batch_date"), base.select("id"))
+    first_date = F.expr("if(any(batch_date IS NULL), null, min(batch_date)) AS batch_date")
+    first_seen = rows.groupBy("id").agg(first_date).withColumn("is_first", F.lit(True))
     per_day = (
-        per_id_and_day.withColumn("is_new", is_new)
+        stack(rows, first_seen)
         .groupBy("batch_date")
-        .agg(F.sum("count").alias("added_rows"), F.count_if("is_new").alias("new_ids"))
+        .agg(F.expr("count_if(is_first IS NULL) AS added_rows"), F.expr("count(is_first) AS new"))
     )
     by_day = Window.orderBy("batch_date")
     # The base set, under the null date, is stored with its repeats; the first upsert removes them.
     stored_rows = F.expr("if(batch_date IS NULL, added_rows, final_size)")
     removed = F.lag(stored_rows, 1, 0).over(by_day) + F.col("added_rows") - F.col("final_size")
     return (
-        per_day.withColumn("final_size", F.sum("new_ids").over(by_day))
+        per_day.withColumn("final_size", F.sum("new").over(by_day))
         .select("batch_date", "added_rows", removed.alias("duplicates_removed"), "final_size")
         .where("batch_date IS NOT NULL")
     )

@@ -75,13 +75,14 @@ def run_daily(
             lambda: workspace.predictions.replace(stamped(scorer(batch.rows))),
         )
         scored = stored_predictions(workspace, [batch.day])
+        listings = scored.select(*batch.rows.columns)
         report, measures, *_ = run_together(
             spark,
             lambda: _write_deal_report(workspace, scored),
             lambda: _monitor(workspace, attempt, batch, baseline, scored),
             lambda: workspace.summaries.replace(deals.summary_sheet(scored, ["run_stamp"])),
-            lambda: record_quality(workspace, attempt, batch.run_id, "predictions", batch.rows),
-            lambda: workspace.training_set.upsert(batch.rows),
+            lambda: record_quality(workspace, attempt, batch.run_id, "predictions", listings),
+            lambda: workspace.training_set.upsert(listings),
         )
         attempt.results.update(
             batch_date=batch.day,

@@ -1,7 +1,5 @@
 """Drift of the daily batches from a baseline, and the monitoring rows and reports built on it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from fairrent.operators.monitoring import metrics_rows, monitor_batches
 from fairrent.operators.rows import stack
 from fairrent.operators.sketches import estimate_ks
 from fairrent.queries.context import PER_DAY, open_scratch
-from fairrent.runtime import run_together
 from fairrent.schema import (
     ACTIVE,
     BASE_COLUMNS,
@@ -90,15 +87,11 @@ def approx_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monitored column's drift from both baselines, by the test that suits each."""
     workspace = open_scratch(spark, data_dir)
-    scorer = workspace.live_scorer()
-
-    def against(baseline: str) -> DataFrame:
-        sides = scorer(_sides(workspace, baseline))
-        scores = drift.score_columns(sides, MONITORED_COLUMNS, PER_DAY, method="auto")
-        return scores.select(F.lit(baseline).alias("baseline"), "*")
-
-    steps = [partial(against, name) for name in ("drift_baseline", "training_base")]
-    return stack(*run_together(spark, *steps))
+    names = ("drift_baseline", "training_base")
+    baselines = stack(*(workspace.tables[n].withColumn("baseline", F.lit(n)) for n in names))
+    current = workspace.tables["listings"].withColumn("baseline", F.lit(""))
+    sides = workspace.live_scorer()(side_by_side(baselines, current, PER_DAY))
+    return drift.score_columns(sides, MONITORED_COLUMNS, PER_DAY, "auto", baselines=names)
 
 
 def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:

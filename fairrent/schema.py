@@ -133,11 +133,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def text_literal(text: str) -> str:
-    """Any text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def ddl(types: Mapping[str, str]) -> str:
     """A schema string for a mapping of column names to SQL types."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())

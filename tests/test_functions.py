@@ -9,7 +9,6 @@ from fairrent.functions.hashing import fingerprint
 from fairrent.functions.json_text import parse_document, text_array, variant_number
 from fairrent.functions.numbers import finite, money, parse_number
 from fairrent.runtime import local_frame
-from fairrent.schema import text_literal
 from tests.made_up import AWKWARD_TEXTS, day
 from tests.support import column
 
@@ -54,10 +53,9 @@ def test_json_numbers_are_told_from_other_values(spark):
     assert read(True) == [1000.0, 2.5, 7.0, *[None] * 5]
 
 
-def test_literals_carry_any_text(spark):
-    texts = [*AWKWARD_TEXTS, "it's", "\\'"]
-    in_sql = F.array(*(F.expr(text_literal(text)) for text in texts))
-    assert tuple(spark.range(1).select(text_array(texts), in_sql).first()) == (texts, texts)
+def test_an_array_literal_carries_any_text(spark):
+    texts = [*AWKWARD_TEXTS, "it's", None]
+    assert spark.range(1).select(text_array(texts)).first()[0] == texts
 
 
 def test_fingerprint_tells_where_a_null_is(spark):
