@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fairrent.functions.times import sunday_after
 from fairrent.model.fitting import FINAL_TREES, Learner, Parameters, feature_table, priced
 from fairrent.model.scoring import RentModel
-from fairrent.model.tuning import TRIAL_TREES
+from fairrent.model.tuning import PARALLEL_TRIALS, TRIAL_TREES
 from fairrent.operators import history
 from fairrent.operators.deals import error_measures, is_deal
 from fairrent.operators.rows import stack
@@ -86,11 +86,15 @@ def compare_candidate(tagged: DataFrame, candidate: RentModel, live: RentModel)
 
 
 def backtest_weeks(
-    base: DataFrame, batches: DataFrame, stations: StationIndex, trees: int = FINAL_TREES
+    base: DataFrame,
+    batches: DataFrame,
+    stations: StationIndex,
+    trees: int = FINAL_TREES,
+    at_once: int = PARALLEL_TRIALS,
 ) -> DataFrame:
     """Replay the weekly cycle: fit on what each Sunday knew, and measure on the week that follows.
 
-    The history is shuffled once for all Sundays, and the weeks are fitted side by side.
+    The history is shuffled once for all Sundays, and ``at_once`` weeks are fitted side by side.
     """
     spark = batches.sparkSession
     rows = stack(base, batches).select(*MODEL_COLUMNS, *ARRIVAL_ORDER)
@@ -117,7 +121,7 @@ def backtest_weeks(
         return record | errors.first().asDict()
 
     steps = [partial(replay, sunday) for sunday in sorted(row["sunday"] for row in sundays)]
-    return local_frame(spark, run_together(spark, *steps), BACKTEST_TYPES)
+    return local_frame(spark, run_together(spark, *steps, at_once=at_once), BACKTEST_TYPES)
 
 
 def learning_curve(training: DataFrame, holdout: DataFrame, trees: int = TRIAL_TREES) -> DataFrame:

@@ -30,12 +30,14 @@ class Band(NamedTuple):
 # The default alert texts and thresholds.
 HIGH_MISSING = Rule("High missing values", "missing_share", 0.2)
 LOW_VOLUME = Rule("Low data volume", "total_rows", 50, above=False)
+HIGH_RMSE = Rule("High RMSE detected", "rmse", 500)
 QUALITY_RULES = (HIGH_MISSING, LOW_VOLUME)
-PERFORMANCE_RULES = (Rule("High RMSE detected", "rmse", 500),)
+PERFORMANCE_RULES = (HIGH_RMSE,)
 DRIFT_RULES = (
     Rule("Significant data drift detected", "num_drifted_columns", 3),
     Rule("High prediction drift detected", "prediction_drift", 0.5),
 )
+MONITORING_RULES = (*DRIFT_RULES, HIGH_RMSE._replace(measure="prediction_rmse"))
 
 # The default warning and critical limits.
 SEVERITY_BANDS = (

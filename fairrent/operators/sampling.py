@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from fairrent.functions.hashing import uniform_draw
+from fairrent.runtime import materialize
 
 SEED = 42
 HOLDOUT_SHARE = 0.2
@@ -23,10 +24,13 @@ def draw_sample(
 ) -> DataFrame:
     """Exactly ``size`` rows, or all, each with the same chance. ``keys`` must identify a row.
 
-    The sample is the rows with the least draws. Those far too great to be among them are dropped
-    at the scan, so that the final merge does not receive ``size`` rows from every task. The
-    chance that too few remain is below 1e-40.
+    The sample is the rows with the least draws. It is first sought among the few whose draws are
+    small enough to be likely, so that the final merge does not get ``size`` rows from every task.
     """
-    draw = uniform_draw(keys, seed)
-    cutoff = (2 * size + 200) / max(rows.count(), 1)
-    return rows.where(draw < cutoff).orderBy(draw, *keys).limit(size)
+    draw, total = uniform_draw(keys, seed), rows.count()
+
+    def least(candidates: DataFrame) -> DataFrame:
+        return materialize(candidates.orderBy(draw, *keys).limit(size))
+
+    sample = least(rows.where(draw * total < 2 * size + 100))
+    return sample if sample.count() == min(size, total) else least(rows)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairrent.model.scoring import RentModel
-from fairrent.operators import alerts, deals
+from fairrent.operators import deals
+from fairrent.operators.alerts import MONITORING_RULES
 from fairrent.operators.events import DAILY_JOB
 from fairrent.operators.history import batch_dates, newest_date, on_dates
 from fairrent.plans.collection import set_failures_aside
@@ -159,7 +160,7 @@ def _monitor(
     workspace: Workspace, attempt: Attempt, batch: Batch, baseline: DataFrame, scored: DataFrame
 ) -> dict[str, Any]:
     monitored = record_monitoring(workspace, baseline, scored).select(*MEASURES)
-    measures = record_alerts(workspace, batch.run_id, "drift", monitored, alerts.DRIFT_RULES)
+    measures = record_alerts(workspace, batch.run_id, "monitoring", monitored, MONITORING_RULES)
     logged = ("prediction_drift", "num_drifted_columns", "share_missing_values")
     attempt.log("drift", **{name: measures[name] for name in logged})
     return measures

@@ -110,7 +110,9 @@ def weekly_retrain_backtest(
     """Retrain for each Sunday on the set accumulated by then, and measure on the following week."""
     workspace = open_scratch(spark, data_dir)
     base, listings = workspace.tables["training_base"], workspace.tables["listings"]
-    return evaluation.backtest_weeks(base, listings, workspace.stations, effort.final_trees)
+    return evaluation.backtest_weeks(
+        base, listings, workspace.stations, effort.final_trees, effort.parallel_trials
+    )
 
 
 def boosting_curve(spark: SparkSession, data_dir: str, effort: Effort = QUICK) -> DataFrame:

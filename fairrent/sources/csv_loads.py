@@ -10,7 +10,7 @@ from fairrent.functions.numbers import parse_number
 from fairrent.operators.ordering import with_position
 from fairrent.operators.rows import with_costly_column
 from fairrent.runtime import broadcast_if_small
-from fairrent.schema import FEED_NAMES, LISTING_COLUMNS, NUMBER_COLUMNS
+from fairrent.schema import FEED_NAMES, NUMBER_COLUMNS, quoted
 
 # With these, any text survives a write and a read, except that empty text comes back as null.
 CSV_OPTIONS = {
@@ -29,7 +29,7 @@ RECORDS_PER_FILE = 50_000
 def read_files(spark: SparkSession, location: str) -> DataFrame:
     """The files at a location as (file_id, file_name, csv_text), numbered by name from 1.
 
-    A file is one value, so it must be under 2 GB.
+    A file is one value, so this is for many small files; ``read_load`` streams large ones.
     """
     found = spark.read.format("binaryFile").load(location)
     numbers = broadcast_if_small(with_position(found.select("path"), "file_id", ["path"]))
@@ -38,16 +38,19 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _header() -> Column:
-    return split_fields(first_record(F.col("csv_text")))
+def read_load(spark: SparkSession, location: str, multi_line: bool = True) -> DataFrame:
+    """One load of any size whose files share a header, with ``row_no`` counting its records.
 
-
-def present_columns(loads: DataFrame) -> list[str]:
-    """The listing columns that at least one file's header names."""
-    keys = loads.select(F.explode(_header()).alias("key"))
-    known = keys.where(F.col("key").isin(*FEED_NAMES.values())).distinct()
-    found = {row.key for row in known.collect()}
-    return [name for name, key in FEED_NAMES.items() if key in found]
+    Listing columns get their names and types, and other columns stay text. Files are split among
+    tasks only without ``multi_line``, which is safe if no field holds a line break.
+    """
+    options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
+    records = spark.read.csv(location, **options)
+    names = {key: name for name, key in FEED_NAMES.items()}
+    columns = [_typed(F.col(quoted(key)), names.get(key, key)) for key in records.columns]
+    place = ("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    placed = records.select(*columns, F.struct(*place).alias("_place"))
+    return with_position(placed, "row_no", ["_place"]).drop("_place")
 
 
 def parse_loads(loads: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def parse_loads(loads: DataFrame) -> DataFrame:
     """
     places = ", ".join(f"int(array_position(header, '{key}')) - 1" for key in FEED_NAMES.values())
     records = (
-        loads.withColumn("header", _header())
+        loads.withColumn("header", split_fields(first_record(F.col("csv_text"))))
         .selectExpr("file_id", "csv_text", f"array({places}) AS places")
         .select("file_id", "places", F.posexplode(split_records(F.col("csv_text"))))
         .where("pos > 0")
@@ -67,11 +70,13 @@ def parse_loads(loads: DataFrame) -> DataFrame:
     )
     fields = with_costly_column(records, "fields", split_fields(F.col("col")))
     record_no = F.col("pos").cast("bigint").alias("record_no")
-    return fields.select("file_id", record_no, *map(_typed, LISTING_COLUMNS))
+    columns = [
+        _typed(F.expr(f"get(fields, places[{at}])"), name) for at, name in enumerate(FEED_NAMES)
+    ]
+    return fields.select("file_id", record_no, *columns)
 
 
-def _typed(name: str) -> Column:
-    text = F.expr(f"get(fields, places[{LISTING_COLUMNS.index(name)}])")
+def _typed(text: Column, name: str) -> Column:
     return (parse_number(text) if name in NUMBER_COLUMNS else text).alias(name)
 
 

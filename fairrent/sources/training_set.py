@@ -91,12 +91,9 @@ def _read(spark: SparkSession, location: str) -> DataFrame | None:
         return _checked(frames[0] if is_merged else _merge(frames), location)
     if not files.exists(spark, location):
         return None
-    if location.endswith(".parquet"):
-        return keep_last(null_non_finite(_checked(spark.read.parquet(location), location)))
-    loads = csv_loads.read_files(spark, location)
-    records = csv_loads.parse_loads(loads)
-    row_no = F.expr("shiftleft(file_id, 32) + record_no AS row_no")
-    return keep_last(_checked(records.select(row_no, *csv_loads.present_columns(loads)), location))
+    is_csv = location.endswith(".csv")
+    rows = csv_loads.read_load(spark, location) if is_csv else spark.read.parquet(location)
+    return keep_last(null_non_finite(_checked(rows, location)))
 
 
 def _checked(rows: DataFrame, location: str) -> DataFrame:

@@ -22,8 +22,9 @@ from fairrent.streaming.base import FileStream, in_instalment
 class IncrementalRun(FileStream):
     """Scores and stores each arriving row once, and keeps metrics and training set current.
 
-    A late row joins its own batch date: that date's metrics row is rebuilt, and no other. Each
-    instalment uses the model that is live when it starts.
+    A late row joins its own batch date: that date's metrics row is rebuilt, and no other. A row
+    that an earlier instalment brought is not stored again. Each instalment uses the model that is
+    live when it starts.
     """
 
     name = "incremental_run"

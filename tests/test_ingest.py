@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from fairrent.plans import collection
 from fairrent.schema import LISTING_COLUMNS
 from fairrent.sources import csv_loads, feed
+from tests import support
 from tests.made_up import AWKWARD_TEXTS, day, frame, in_feed_form, listing, page
 from tests.support import assert_same_rows, column, records
 
@@ -113,6 +114,24 @@ def test_each_file_is_read_by_its_own_header(spark):
     ]
 
 
+def test_a_large_load_keeps_its_order_when_split(spark, tmp_path):
+    for name, numbers in {"b.csv": range(300, 700), "a.csv": range(300)}.items():
+        lines = (f"{number},00{number},x\r\n" for number in numbers)
+        (tmp_path / name).write_text("price,zipCode,odd.name\r\n" + "".join(lines))
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        load = csv_loads.read_load(spark, str(tmp_path), multi_line=False)
+    assert records(load.orderBy("row_no")) == [
+        {"price": n, "zip_code": f"00{n}", "odd.name": "x", "row_no": n + 1} for n in range(700)
+    ]
+
+
+def test_a_load_with_differing_headers_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,price\na,1\n")
+    (tmp_path / "b.csv").write_text("price,id\n2,b\n")
+    with pytest.raises(Exception, match="does not conform"):
+        csv_loads.read_load(spark, str(tmp_path))
+
+
 def test_a_huge_field_of_quotes_is_read_whole(spark):
     [row] = parse_csv(spark, 'remarks\n"' + 'a""\n' * 200_000 + '"')
     assert row["remarks"] == 'a"\n' * 200_000
