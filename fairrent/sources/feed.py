@@ -81,7 +81,7 @@ def check_pages(sizes: DataFrame, paging: Paging = Paging()) -> DataFrame:
     )
     facts = [F.min(name).alias(name) for name in sizes.columns if name not in PAGE_KEY]
     distinct = sizes.groupBy(*PAGE_KEY).agg(*facts)
-    return broadcast_if_small(distinct.join(broadcast_if_small(stops), "pull_id"))
+    return materialize(distinct.join(broadcast_if_small(stops), "pull_id"))
 
 
 def validate(pages: DataFrame, paging: Paging = Paging()) -> DataFrame:
@@ -113,7 +113,7 @@ def audit(checked: DataFrame) -> DataFrame:
 def failed_pages(pages: DataFrame, checked: DataFrame) -> DataFrame:
     """The pages of failed pulls, each once, with the reason."""
     failed = checked.where(F.col("outcome") != OK).select(*PAGE_KEY, "outcome", "stop_page")
-    return pages.join(failed, PAGE_KEY).dropDuplicates(PAGE_KEY)
+    return pages.join(broadcast_if_small(failed), PAGE_KEY).dropDuplicates(PAGE_KEY)
 
 
 def with_listings_before(accepted: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def read_listings(pages: DataFrame, wanted: DataFrame, keep_undeclared: bool = F
         known = [*FEED_NAMES.values(), *DROPPED_KEYS]
         columns.append(F.map_filter("entries", lambda key, _: ~key.isin(known)).alias("undeclared"))
     return (
-        bodies.join(wanted, PAGE_KEY)
+        bodies.join(broadcast_if_small(wanted), PAGE_KEY)
         .select(*wanted.columns, "batch_date", F.posexplode(F.arrays_zip(*readings)))
         .select(*wanted.columns, "pos", "batch_date", "col.*")
         .select(*wanted.columns, "pos", "batch_date", *columns)

@@ -33,27 +33,31 @@ class PageIngest(FileStream):
         self._released = self._by_instalment("listings", RELEASED_TYPES, "batch_date")
 
     def store(self, rows: DataFrame, instalment: int) -> None:
-        now = F.col("instalment") == instalment
         self._sizes.replace(in_instalment(feed.measure_pages(rows), instalment))
-        seen = self._sizes.read()
-        touched = broadcast_if_small(seen.where(now).select("pull_id").distinct())
-        checked = feed.check_pages(seen.join(touched, "pull_id", "left_semi"), self._paging)
-
+        touched = self._sizes.read(instalment=[instalment]).select("pull_id").distinct()
+        sizes = self._sizes.read().join(broadcast_if_small(touched), "pull_id", "left_semi")
         # A checked page carries the instalment in which it first landed.
-        accepted = checked.where(feed.is_accepted())
-        last_landings = accepted.groupBy("pull_id").agg(F.max("instalment").alias("instalment"))
-        completed = broadcast_if_small(last_landings.where(now))
-        due = accepted.join(completed, "pull_id", "left_semi").select(*feed.PAGE_KEY)
-        held_before = self._held.read().where(F.col("instalment") < instalment)
-        released = feed.read_listings(stack(rows, held_before), due)
-
-        waiting = checked.where(now & (F.col("outcome") == feed.ABSENT_PAGE))
-        held = rows.join(waiting, feed.PAGE_KEY, "left_semi")
+        checked = feed.check_pages(sizes, self._paging)
         run_together(
             self.spark,
-            lambda: self._released.replace(in_instalment(released, instalment)),
-            lambda: self._held.replace(in_instalment(held, instalment)),
+            lambda: self._release_completed(rows, checked, instalment),
+            lambda: self._hold_incomplete(rows, checked, instalment),
         )
 
+    def _release_completed(self, rows: DataFrame, checked: DataFrame, instalment: int) -> None:
+        accepted = checked.where(feed.is_accepted())
+        pulls = accepted.groupBy("pull_id").agg(F.max("instalment").alias("completed_in"))
+        completed = broadcast_if_small(pulls.where(F.col("completed_in") == instalment))
+        due = accepted.join(completed, "pull_id", "left_semi").select(*feed.PAGE_KEY)
+        held = self._held.read().where(F.col("instalment") < instalment)
+        listings = feed.read_listings(stack(rows, held), due)
+        self._released.replace(in_instalment(listings, instalment))
+
+    def _hold_incomplete(self, rows: DataFrame, checked: DataFrame, instalment: int) -> None:
+        is_new = F.col("instalment") == instalment
+        waiting = checked.where(is_new & (F.col("outcome") == feed.ABSENT_PAGE))
+        pages = rows.join(broadcast_if_small(waiting), feed.PAGE_KEY, "left_semi")
+        self._held.replace(in_instalment(pages, instalment))
+
     def read(self) -> DataFrame:
         return self._released.read().select(*RELEASED_TYPES)
