@@ -85,15 +85,7 @@ def compare(
         counts = counts.withColumn("baseline", F.explode(names))
     slices = Slices(counts, ["number", "label"], strata)
 
-    placed = slices.running_totals({**_BASELINE_TOTALS, "own": Total("n", side)}).selectExpr(
-        "*",
-        "n / own_total AS share",
-        "(own_upto - n) / own_total AS share_below",
-        "own_upto / own_total AS share_upto",
-        "try_divide(base_tied, base_total) AS base_share",
-        "try_divide(base_upto - base_tied, base_total) AS base_share_below",
-        "try_divide(base_upto, base_total) AS base_share_upto",
-    )
+    placed = _with_shares(slices, side)
     measures = _statistics()
     if with_area:
         placed = _with_areas(placed, _quantile_steps(slices, strata), strata)
@@ -102,6 +94,7 @@ def compare(
     groups = placed.groupBy(*strata, *side).agg(
         *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())
     )
+    # The baseline was measured like any group, and hands its deviation on to the others.
     baseline_std = F.max(F.when(F.col("is_baseline"), F.col("std")))
     return (
         groups.withColumn("baseline_std", baseline_std.over(Window.partitionBy(*strata)))
@@ -130,6 +123,19 @@ def _cells(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], weight:
     )
 
 
+def _with_shares(slices: Slices, side: Sequence[str]) -> DataFrame:
+    """Each value's share of rows at, below and up to it: in its own group, and in the baseline."""
+    return slices.running_totals({**_BASELINE_TOTALS, "own": Total("n", side)}).selectExpr(
+        "*",
+        "n / own_total AS share",
+        "(own_upto - n) / own_total AS share_below",
+        "own_upto / own_total AS share_upto",
+        "try_divide(base_tied, base_total) AS base_share",
+        "try_divide(base_upto - base_tied, base_total) AS base_share_below",
+        "try_divide(base_upto, base_total) AS base_share_upto",
+    )
+
+
 def _statistics() -> dict[str, str]:
     """Aggregates over a group's own values. Values of the baseline alone enter as one lump."""
     unmatched = "try_divide(max(base_total) - sum(base_tied), max(base_total))"

@@ -41,11 +41,12 @@ class Paging:
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pages saved as ``batch_date=<date>/pull_id=<id>/<page_no>.json``, as ``listing_pages``."""
-    found = spark.read.load(folder, "binaryFile", pathGlobFilter="[0-9]*.json")
+    schema = "modificationTime timestamp, content binary, batch_date date, pull_id bigint"
+    found = spark.read.load(folder, "binaryFile", schema, pathGlobFilter="[0-9]*.json")
     return found.selectExpr(
-        "bigint(pull_id) AS pull_id",
+        "pull_id",
         "int(substring_index(_metadata.file_name, '.', 1)) AS page_no",
-        "date(batch_date) AS batch_date",
+        "batch_date",
         "cast(modificationTime AS timestamp_ntz) AS fetched_at",
         "string(content) AS body",
     )

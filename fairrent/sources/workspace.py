@@ -127,7 +127,7 @@ class Workspace:
     def landed_pages(self) -> DataFrame:
         """The pages that the feed has delivered, which may be none."""
         if self._pages_folder:
-            if files.list_names(self.spark, str(self._pages_folder)):
+            if files.exists(self.spark, str(self._pages_folder)):
                 return read_page_files(self.spark, str(self._pages_folder))
         elif self.tables.has("listing_pages"):
             return self.tables["listing_pages"]

@@ -324,3 +324,32 @@ def dirty_tables(seed=7):
         "job_events": _dirty_events(draw),
         "tuning_trials": _dirty_trials(draw),
     }
+
+
+def learnable_tables():
+    """Tables whose rents can be learnt, with odd rows among them wherever a model reads."""
+
+    def with_odd_rows(rows):
+        oddities = [
+            {"id": None},
+            {"id": None},
+            {"id": ""},
+            {"price": None},
+            {"price": nan},
+            {"latitude": nan, "lot_size": inf},
+            {"longitude": None, "bathrooms": -inf},
+            {"property_type": f"Yurt {len(rows)}"},
+        ]
+        spoilt = [row | oddity for row, oddity in zip(rows, oddities)]
+        copy = rows[-1] | {"ingest_seq": 99_999, "row_no": 99_999}
+        return [*spoilt, *rows[len(spoilt) :], copy]
+
+    fresh = [in_feed_form(row) for row in with_odd_rows(market(80, 900, seed=4))]
+    load = "bedrooms,id,price\n1,twin,1500\n1,twin,1600\n1,twin,1600\nN/A,,call\n"
+    return fixed_tables() | {
+        "training_base": with_odd_rows(market(300)),
+        "listings": with_odd_rows(market(400, 200, days=range(0, 18, 2), seed=2)),
+        "drift_baseline": market(50, seed=3),
+        "listing_pages": [page(1, 0, fresh, on=20)],
+        "csv_loads": [{"file_id": 1, "file_name": "load.csv", "csv_text": load}],
+    }

@@ -94,6 +94,7 @@ def test_failed_pulls_are_set_aside_until_they_are_complete(open_workspace):
 def test_pages_are_read_from_files(spark, tmp_path):
     folder = tmp_path / f"batch_date={day(0)}" / "pull_id=4"
     folder.mkdir(parents=True)
+    assert feed.read_page_files(spark, str(tmp_path)).isEmpty()
     (folder / "10.json").write_text(json.dumps(FULL, indent=1))
     (folder / "notes.txt").write_text("not a page")
     sizes = feed.measure_pages(feed.read_page_files(spark, str(tmp_path)))

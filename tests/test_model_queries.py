@@ -1,4 +1,4 @@
-"""The queries that fit models, checked on held-out rows of the sample tables."""
+"""The queries that fit models, checked on held-out rows of sample and made-up tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,16 +9,24 @@ import pytest
 from fairrent.queries.jobs_sql import DAILY_RUN
 from fairrent.queries.shared_sql import SCORED
 from fairrent.queries.training_data_sql import ACCUMULATE, UNION_DISTINCT, WEEKLY_TRAINING_SETS
+from tests.made_up import learnable_tables, write_tables
 from tests.support import QUERIES, records, run_sql, selected_tests
 
 
+@pytest.fixture(scope="module", params=["sample", "made_up"])
+def tables(request, small_tables, tmp_path_factory):
+    if request.param == "sample":
+        return small_tables
+    return write_tables(tmp_path_factory.mktemp("learnable"), **learnable_tables())
+
+
 @pytest.fixture(scope="module")
-def started(request, spark, small_tables):
+def started(request, spark, tables):
     """Starts the queries of all selected tests at once; a test is named after its query."""
-    names = [test.name.removeprefix("test_") for test in selected_tests(request)]
+    names = {test.originalname.removeprefix("test_") for test in selected_tests(request)}
 
     def run(name):
-        return pd.DataFrame(records(QUERIES[name](spark, small_tables)))
+        return pd.DataFrame(records(QUERIES[name](spark, tables)))
 
     pool = ThreadPoolExecutor(max_workers=4)
     yield {f"test_{name}": pool.submit(run, name) for name in names}
@@ -27,12 +35,12 @@ def started(request, spark, small_tables):
 
 @pytest.fixture
 def result(request, started):
-    return started[request.node.name].result()
+    return started[request.node.originalname].result()
 
 
 @pytest.fixture(scope="module")
-def exact(small_tables):
-    return lambda statement: pd.DataFrame(run_sql(small_tables, statement))
+def exact(tables):
+    return lambda statement: pd.DataFrame(run_sql(tables, statement))
 
 
 def root_mean_square(errors):
