@@ -102,15 +102,14 @@ def vectorized_sum(spark: SparkSession, trees: Sequence[Tree], start: float) ->
     @F.arrow_udf("double")
     def walk_trees(*inputs: pa.Array) -> pa.Array:
         features = np.column_stack([column.to_numpy(zero_copy_only=False) for column in inputs])
-        cells = features.ravel()
-        row_starts = np.arange(0, cells.size, len(inputs))
+        # No threshold sends NaN right, and every one sends infinity right.
+        cells = np.hstack([features, np.nan_to_num(features, nan=np.inf)]).ravel()
+        row_starts = np.arange(0, cells.size, 2 * len(inputs))
         total = np.full(len(features), start, dtype=np.float64)
-        for depth, feature, threshold, missing_right, left, right, leaf in tables.value:
+        for depth, slot, threshold, left, leaf in tables.value:
             at = np.zeros(len(features), dtype=np.intp)
             for _ in range(depth):
-                value = cells[row_starts + feature[at]]
-                goes_right = (value >= threshold[at]) | (np.isnan(value) & missing_right[at])
-                at = np.where(goes_right, right[at], left[at])
+                at = left[at] + (cells[row_starts + slot[at]] >= threshold[at])
             total += leaf[at]
         return pa.array(total)
 
@@ -118,13 +117,17 @@ def vectorized_sum(spark: SparkSession, trees: Sequence[Tree], start: float) ->
 
 
 def _as_arrays(tree: Tree) -> tuple:
-    """A tree's depth and its nodes as parallel arrays, in which a leaf leads to itself."""
+    """A tree's depth and its nodes as parallel arrays.
+
+    A right child follows its left sibling, and a leaf leads to itself. A split that sends missing
+    values right reads its feature from the second half of a row.
+    """
     queue, nodes = [(tree, 0)], []
     for place, (node, depth) in enumerate(queue):
         if isinstance(node, Split):
-            slot, child = FEATURES.index(node.feature), len(queue)
-            nodes.append((slot, node.threshold, not node.missing_left, child, child + 1, 0.0))
+            slot = FEATURES.index(node.feature) + (0 if node.missing_left else len(FEATURES))
+            nodes.append((slot, node.threshold, len(queue), 0.0))
             queue += [(node.left, depth + 1), (node.right, depth + 1)]
         else:
-            nodes.append((0, 0.0, False, place, place, node))
+            nodes.append((0, math.nan, place, node))
     return (queue[-1][1], *map(np.array, zip(*nodes)))

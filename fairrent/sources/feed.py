@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fairrent.functions.json_text import STRICT, parse_document, variant_number
 from fairrent.operators.ordering import Slices, Total
-from fairrent.runtime import broadcast_if_small, materialize
-from fairrent.schema import FEED_NAMES, LISTING_TYPES
+from fairrent.runtime import broadcast_if_small, local_frame, materialize
+from fairrent.schema import FEED_NAMES, LISTING_TYPES, TABLE_TYPES
 
 PAGE_KEY = ["pull_id", "page_no"]
 OK, ABSENT_PAGE, BAD_PAGE = "ok", "absent_page", "bad_page"
@@ -41,12 +41,13 @@ class Paging:
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pages saved as ``batch_date=<date>/pull_id=<id>/<page_no>.json``, as ``listing_pages``."""
-    schema = "modificationTime timestamp, content binary, batch_date date, pull_id bigint"
-    found = spark.read.load(folder, "binaryFile", schema, pathGlobFilter="[0-9]*.json")
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter="[0-9]*.json")
+    if found.isEmpty():
+        return local_frame(spark, [], TABLE_TYPES["listing_pages"])
     return found.selectExpr(
-        "pull_id",
+        "bigint(pull_id) AS pull_id",
         "int(substring_index(_metadata.file_name, '.', 1)) AS page_no",
-        "batch_date",
+        "date(batch_date) AS batch_date",
         "cast(modificationTime AS timestamp_ntz) AS fetched_at",
         "string(content) AS body",
     )
