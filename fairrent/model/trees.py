@@ -107,10 +107,11 @@ def vectorized_sum(spark: SparkSession, trees: Sequence[Tree], start: float) ->
         row_starts = np.arange(0, cells.size, 2 * len(inputs))
         total = np.full(len(features), start, dtype=np.float64)
         for depth, slot, threshold, left, leaf in tables.value:
-            at = np.zeros(len(features), dtype=np.intp)
+            node = 0
             for _ in range(depth):
-                at = left[at] + (cells[row_starts + slot[at]] >= threshold[at])
-            total += leaf[at]
+                values = cells.take(row_starts + slot.take(node))
+                node = left.take(node) + (values >= threshold.take(node))
+            total += leaf.take(node)
         return pa.array(total)
 
     return walk_trees(*INPUT_COLUMNS.values())

@@ -73,7 +73,7 @@ def column(frame, name):
 
 def _sort_key(row):
     """Exact values first, so that rounding noise in the floats cannot misalign two results."""
-    exact = [repr(value) for value in row.values() if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row.values()]
     return exact, [value for value in row.values() if isinstance(value, float)]
 
 
