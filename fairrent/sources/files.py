@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system spelt out, so that it means the same on every machine."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     system, path = _resolve(spark, location)
@@ -50,16 +56,21 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small UTF-8 file."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file."""
     system, path = _resolve(spark, location)
     stream = system.create(path)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    write_bytes(spark, location, text.encode())
+
+
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Write a new small file so that readers see all of it or none."""
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
