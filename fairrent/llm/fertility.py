@@ -19,7 +19,7 @@ from fairrent.llm.batches import Columns, annotate
 from fairrent.llm.frames import lookup
 from fairrent.llm.ragged import Ragged
 from fairrent.llm.tokenizing import Encoder, Vocabulary, encoder_for
-from fairrent.llm.words import Words, matching, split_words, with_leading_space
+from fairrent.llm.words import Words, matching, only_letters, split_words, with_leading_space
 from fairrent.runtime import stage
 
 # Unicode scripts that get bands of their own; all others share those of "Other".
@@ -38,28 +38,35 @@ class Band(NamedTuple):
     absolute: float = 0.0
 
 
-BANDS = (Band("chars_per_token"), Band("fallback_share", absolute=0.1), Band("token_entropy"))
+BANDS = (
+    Band("chars_per_token"),
+    Band("letters_per_token", share_of_median=0.15),
+    Band("fallback_share", absolute=0.1),
+    Band("token_entropy"),
+)
 
 
 def measure_fertility(
     docs: DataFrame, vocabularies: Sequence[Vocabulary], keep: Sequence[str] = ("doc_id", "lang")
 ) -> DataFrame:
-    """The surface counts of every row, its main ``script`` and three measures of its words.
+    """The surface counts of every row, its main ``script`` and four measures of its words.
 
-    ``chars_per_token``, ``fallback_share`` (tokens that are raw bytes) and ``token_entropy`` (in
-    bits) are means over the vocabularies, and null for a text without words.
+    ``chars_per_token``, ``letters_per_token`` (to which symbols add tokens but no letters),
+    ``fallback_share`` (tokens that are raw bytes) and ``token_entropy`` (in bits) are means over
+    the vocabularies, and null for a text without words.
     """
 
     def measure(texts: pa.Array) -> Columns:
         words = split_words(texts)
         sizes = pc.utf8_length(words.vocabulary).to_numpy()
-        characters = words.totals(sizes)
+        letters = pc.utf8_length(only_letters(words.vocabulary)).to_numpy()
+        characters = np.array([words.totals(sizes), words.totals(letters)])
         each = [_token_measures(words, characters, encoder_for(one)) for one in vocabularies]
-        means = [pa.array(values, mask=characters == 0) for values in np.mean(each, axis=0)]
-        return *surface.count_surface(texts, words), _main_script(words, sizes), *means
+        means = [pa.array(mean, mask=words.codes.lengths == 0) for mean in np.mean(each, axis=0)]
+        return *surface.count_surface(texts, words), _main_script(words, letters), *means
 
-    measures = "script string, chars_per_token double, fallback_share double, token_entropy double"
-    return annotate(docs, measure, f"{surface.SCHEMA}, {measures}", keep)
+    measures = ", ".join(f"{band.measure} double" for band in BANDS)
+    return annotate(docs, measure, f"{surface.SCHEMA}, script string, {measures}", keep)
 
 
 def learn_bands(
@@ -129,11 +136,11 @@ def _token_measures(words: Words, characters: np.ndarray, encoder: Encoder) -> l
     shares = counts / tokens[owners]
     entropy = np.bincount(owners, -shares * np.log2(shares), len(tokens))
     tokens = np.maximum(tokens, 1)
-    return [characters / tokens, fallbacks / tokens, entropy]
+    return [*characters / tokens, fallbacks / tokens, entropy]
 
 
 def _main_script(words: Words, sizes: np.ndarray) -> np.ndarray:
-    """The script with most characters in each text, taking a word's first letter for the word."""
+    """The script with most letters in each text, taking a word's first letter for the word."""
     best, most = np.full(len(words.codes), "Other", object), np.zeros(len(words.codes))
     undecided = np.arange(len(sizes))
     for script in SCRIPTS:

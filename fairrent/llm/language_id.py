@@ -20,7 +20,7 @@ from fairrent.functions.hashing import uniform_draw
 from fairrent.llm.batches import Batches, Columns, annotate, map_batches
 from fairrent.llm.frames import lookup, most_frequent
 from fairrent.llm.ragged import Ragged, offsets_of
-from fairrent.llm.words import GOLDEN, Words, hash_strings, matching, split_words
+from fairrent.llm.words import GOLDEN, Words, hash_strings, matching, only_letters, split_words
 from fairrent.runtime import materialize
 
 UNDETERMINED = "und"
@@ -121,7 +121,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 def _letter_words(texts: pa.Array) -> Words:
     raw = split_words(texts)
-    letters = pc.replace_substring_regex(pc.utf8_lower(raw.vocabulary), r"[^\pL\pM]+", "")
+    letters = only_letters(pc.utf8_lower(raw.vocabulary))
     coded = pc.dictionary_encode(pc.if_else(pc.equal(letters, ""), None, letters))
     codes = coded.indices.fill_null(-1).to_numpy()[raw.codes.values]
     return Words(coded.dictionary, Ragged(codes, raw.codes.offsets).where(codes >= 0))

@@ -62,6 +62,11 @@ def matching(strings: pa.Array, pattern: str) -> np.ndarray:
     return found.fill_null(False).to_numpy(zero_copy_only=False)
 
 
+def only_letters(words: pa.Array) -> pa.Array:
+    """The words without anything that is not a letter or a combining mark."""
+    return pc.replace_substring_regex(words, r"[^\pL\pM]+", "")
+
+
 def with_leading_space(words: pa.Array) -> pa.Array:
     """The words as subword vocabularies meet them in running text."""
     return pc.binary_join_element_wise("", words, " ")
