@@ -54,12 +54,14 @@ def annotate(
     keep = [name for name in keep if name.lower() not in added.names]
     sent = list(dict.fromkeys([*keep, column]))
     selected = rows.select(*map(quoted, sent))
+    returned = StructType([*selected.schema[: len(keep)], *added])
 
     def work(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             yield [*batch.columns[: len(keep)], *measure(batch.column(sent.index(column)))]
 
-    return map_batches(selected, work, StructType([*selected.schema[: len(keep)], *added]))
+    # Columns are sent under their positions, since ``mapInArrow`` cannot take every name.
+    return map_batches(selected.toDF(*(f"c{place}" for place in range(len(sent)))), work, returned)
 
 
 def map_tiles(
