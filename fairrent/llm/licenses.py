@@ -21,7 +21,7 @@ LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[a-z0-9.]+)?(\.(txt|md|rst|
 # Stems of the words that mark a line as part of a notice.
 CUES = (
     "licen", "copyright", "rights reserved", "warrant", "permission", "redistribut", "endorse",
-    "released under", "creative commons", "mozilla",
+    "released under", "available under", "distributed under", "creative commons", "mozilla",
 )
 # The weight of a term that no template has, such as an author's name: about that of a common one.
 UNLISTED_IDF = 2.0
