@@ -10,7 +10,7 @@ from fairrent.llm import licenses
 from fairrent.llm.license_templates import NAMES, TEXTS
 from fairrent.runtime import local_frame
 from tests.llm.corpus import ODD_TEXTS, prose
-from tests.support import records
+from tests.support import recorded_plans, records
 
 TYPES = dict.fromkeys(["path", "text", "license", "notice", "a.b"], "string")
 
@@ -98,11 +98,6 @@ def test_the_similarity_is_the_tf_idf_cosine(spark):
 
 
 def test_an_empty_tree_is_scanned_without_any_python(spark):
-    history = spark._jsparkSession.sharedState().statusStore()
-    spark.sparkContext.setJobDescription("empty tree")
-    assert licenses.scan_licenses(file_table(spark, [])).isEmpty()
-    spark.sparkContext.setJobDescription(None)
-    runs = history.executionsList(max(0, history.executionsCount() - 50), 50)
-    own = [run for run in map(runs.apply, range(runs.size())) if run.description() == "empty tree"]
-    plans = "".join(run.physicalPlanDescription() for run in own)
-    assert plans and not re.search("EvalPython|InPandas|InArrow", plans)
+    with recorded_plans(spark) as plans:
+        assert licenses.scan_licenses(file_table(spark, [])).isEmpty()
+    assert plans and not re.search("EvalPython|InPandas|InArrow", "".join(plans))

@@ -6,8 +6,6 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from fairrent.llm import pii
 from fairrent.llm.pii_labelers import LABELERS
@@ -73,12 +71,13 @@ def classifier(corpus):
 FRAGMENTS = ["a", "_", "@", "b.c", ".", " ", "-", "+1", "(", "0000", "255.", "256", "0.9", "é", "18"]
 
 
-@settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=24).map("".join))
-def test_the_rules_match_their_definitions(text):
-    text += " a@b.c_d@e.f 001.0255.3.4.5.6.7.8"
-    [found] = pii.SpanClassifier({}, np.zeros(pii.FEATURE_SLOTS)).spans(pa.array([text]))
-    assert [span[:3] for span in found] == plain_spans(text)
+def test_the_rules_match_their_definitions():
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(FRAGMENTS, k=30)) for _ in range(5000)]
+    texts.append("a@b.c_d@e.f 001.0255.3.4.5.6.7.8")
+    found = pii.SpanClassifier({}, np.zeros(pii.FEATURE_SLOTS)).spans(pa.array(texts))
+    assert [[span[:3] for span in spans] for spans in found] == list(map(plain_spans, texts))
+    assert {span[0] for spans in found for span in spans} == {"email", "ip", "card", "phone"}
 
 
 def test_reliabilities_are_recovered_without_labels():
