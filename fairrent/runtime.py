@@ -1,5 +1,7 @@
 """Execution helpers: shared folder, reliable checkpoints, checked broadcasts, parallel steps."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -8,21 +10,22 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fairrent.schema import ddl
+from fairrent.schema import ddl, quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -30,6 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fairrent-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -56,10 +60,15 @@ def stage(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a lookup table once and mark it for broadcast if its size allows.
 
-    Joins with a larger one shuffle both sides, and adaptive execution splits their hot keys.
+    It is measured while it is stored. Joins with a larger one shuffle both sides, and adaptive
+    execution splits their hot keys.
     """
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored.hint("merge")
+    texts = [quoted(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    text_bytes = " + ".join(["0", *(f"coalesce(sum(octet_length({name})), 0)" for name in texts)])
+    fits = f"count(1) <= {max_rows} AND {text_bytes} <= {MAX_BROADCAST_TEXT_BYTES} AS fits"
+    size = Observation()
+    stored = materialize(rows.observe(size, F.expr(fits)))
+    return F.broadcast(stored) if size.get["fits"] else stored.hint("merge")
 
 
 def collect_at_most(rows: DataFrame, max_rows: int, what: str) -> list[dict[str, Any]]:
