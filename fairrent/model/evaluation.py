@@ -1,9 +1,10 @@
 """Evaluating rent models: against each other, week by week and tree by tree."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from functools import partial
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,10 @@ from fairrent.operators import history
 from fairrent.operators.deals import error_measures, is_deal
 from fairrent.operators.rows import stack
 from fairrent.operators.stations import StationIndex
-from fairrent.runtime import collect_at_most, local_frame, materialize, run_together
+from fairrent.runtime import local_frame, materialize, run_together
 from fairrent.schema import ARRIVAL_ORDER, MODEL_COLUMNS
 
 MODELS_PER_SCAN = 8
-MAX_BACKTEST_WEEKS = 5000
 
 BACKTEST_TYPES = {
     "training_date": "date",
@@ -39,16 +39,15 @@ CURVE_TYPES = {
 }
 
 
-def compare_versions(tagged: DataFrame, models: Sequence[RentModel], live: RentModel) -> DataFrame:
+def compare_versions(tagged: DataFrame, models: Iterable[RentModel], live: RentModel) -> DataFrame:
     """Per published model: its errors, its deals and the deals on which the live model disagrees.
 
-    Several models share one scan of the listings, and nothing but their totals is shuffled.
+    A few models at a time share one scan of the listings, and only their totals are shuffled.
     """
-    others = [model for model in models if model.version != live.version]
-    groups = [others[at : at + MODELS_PER_SCAN] for at in range(0, len(others), MODELS_PER_SCAN)]
-    first, *rest = groups or [[]]
+    every = chain([live], (model for model in models if model.version != live.version))
     scored = live.score(priced(tagged))
-    return stack(*(_compare_with_live(scored, group, live) for group in [[live, *first], *rest]))
+    groups = batched(every, MODELS_PER_SCAN)
+    return stack(*(materialize(_compare_with_live(scored, group, live)) for group in groups))
 
 
 def _compare_with_live(
@@ -99,11 +98,11 @@ def backtest_weeks(
     spark = batches.sparkSession
     rows = stack(base, batches).select(*MODEL_COLUMNS, *ARRIVAL_ORDER)
     examples = priced(history.weekly_versions(rows))
-    weeks = batches.select(F.date_sub(sunday_after(), 7).alias("sunday")).distinct()
+    weeks = batches.select(F.date_sub(sunday_after(), 7).alias("batch_date"))
     versions, sundays = run_together(
         spark,
         lambda: materialize(feature_table(examples, stations, "valid_from", "valid_until")),
-        lambda: collect_at_most(weeks, MAX_BACKTEST_WEEKS, "weeks to replay"),
+        lambda: history.batch_dates(weeks),
     )
 
     def replay(sunday: date) -> dict:
@@ -120,7 +119,7 @@ def backtest_weeks(
         )
         return record | errors.first().asDict()
 
-    steps = [partial(replay, sunday) for sunday in sorted(row["sunday"] for row in sundays)]
+    steps = [partial(replay, sunday) for sunday in sundays]
     return local_frame(spark, run_together(spark, *steps, at_once=at_once), BACKTEST_TYPES)
 
 

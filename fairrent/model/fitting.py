@@ -1,9 +1,10 @@
 """Fitting the rent model with MLlib's gradient-boosted trees."""
 
 import math
-import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -11,16 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairrent.functions.numbers import finite
-from fairrent.model.scoring import RentModel, feature_values
+from fairrent.model.scoring import RentModel, feature_value
 from fairrent.model.trees import Split, Tree
-from fairrent.operators.encoding import distinct_labels
+from fairrent.operators.encoding import encode_labels, fit_label_codes
 from fairrent.operators.sampling import SEED
 from fairrent.operators.stations import StationIndex
-from fairrent.runtime import collect_at_most, run_together, shared_folder
+from fairrent.runtime import broadcast_if_small, materialize, run_together, scratch_folder
 from fairrent.schema import FEATURES, LABEL_FEATURES
 
 FINAL_TREES = 1000
-MAX_LABELS = 200_000
 SPLIT_CANDIDATES = 64
 
 # MLlib's trees take no missing values. Each number is offered twice, with its gaps filled far
@@ -29,8 +29,6 @@ _FAR = 1e300
 _SLOTS = [(name, -_FAR) for name in FEATURES] + [
     (name, _FAR) for name in FEATURES if name not in LABEL_FEATURES
 ]
-_LEAF_LINE = re.compile(r"\s*Predict: (\S+)")
-_SPLIT_LINE = re.compile(r"\s*If \(feature (\d+) <= (\S+)\)")
 
 
 @dataclass(frozen=True)
@@ -55,31 +53,24 @@ def priced(rows: DataFrame) -> DataFrame:
 
 
 class Learner:
-    """Fits any number of models on one set of examples, sharing its label codes and mean rent.
+    """Fits any number of models on one set of examples, which is encoded and stored once.
 
-    The examples need the eight features and a price. Pass stored rows, as each fit reads them.
+    The examples need the eight features and a price. Pass stored rows, as they are read thrice.
     """
 
     def __init__(self, examples: DataFrame, seed: int = SEED):
-        self._examples, self._seed = examples, seed
-        spark = examples.sparkSession
-        # Boosting checkpoints its residuals every few trees, provided a folder is set.
-        shared_folder(spark)
-        (self.size, self.mean_price), labels = run_together(
-            spark,
+        self._spark, self._seed = examples.sparkSession, seed
+        (self.size, self.mean_price), self.codes = run_together(
+            self._spark,
             examples.agg(F.count("*"), F.avg("price")).first,
-            lambda: collect_at_most(distinct_labels(examples), MAX_LABELS, "distinct labels"),
+            lambda: broadcast_if_small(fit_label_codes(examples)),
         )
-        self.labels = {
-            name: sorted(row["label"] for row in labels if row["column_name"] == name)
-            for name in LABEL_FEATURES
-        }
+        self._vectors = materialize(self.vectors(examples))
 
     def vectors(self, rows: DataFrame) -> DataFrame:
         """Rows in MLlib's form. The label is the rent's distance from the examples' mean."""
-        values = feature_values(self.labels)
-        slots = [F.coalesce(values[name], F.lit(filler)) for name, filler in _SLOTS]
-        return rows.select(
+        slots = [F.coalesce(feature_value(name), F.lit(filler)) for name, filler in _SLOTS]
+        return encode_labels(rows, self.codes).select(
             array_to_vector(F.array(*slots)).alias("features"),
             (F.col("price") - self.mean_price).alias("label"),
         )
@@ -99,28 +90,27 @@ class Learner:
             subsamplingRate=parameters.subsample,
             maxBins=SPLIT_CANDIDATES,
             seed=self._seed,
-        ).fit(self.vectors(self._examples))
+        ).fit(self._vectors)
 
     def fit(self, parameters: Parameters = Parameters(), trees: int = FINAL_TREES) -> RentModel:
         """Boost, and restate the result in the form that the registry stores and the jobs score."""
-        boosted = self.boost(parameters, trees)
-        restated = [
-            _read_tree(iter(tree.toDebugString.splitlines()[1:]), weight)
-            for tree, weight in zip(boosted.trees, boosted.treeWeights)
-        ]
-        return RentModel(self.mean_price, self.labels, restated)
-
-
-def _read_tree(lines: Iterator[str], weight: float) -> Tree:
-    """Read a tree from MLlib's description, its only public view of the nodes in Python."""
-    line = next(lines)
-    if leaf := _LEAF_LINE.fullmatch(line):
-        return weight * float(leaf[1])
-    split = _SPLIT_LINE.fullmatch(line)
-    if not split:
-        raise ValueError(f"Unexpected line in the description of a tree: {line!r}")
-    (feature, filler), at_most = _SLOTS[int(split[1])], float(split[2])
-    left = _read_tree(lines, weight)
-    next(lines)
-    right = _read_tree(lines, weight)
+        boosted, folder = self.boost(parameters, trees), scratch_folder(self._spark, "boosted")
+        boosted.save(folder)
+        saved = self._spark.read.parquet(f"{folder}/data").selectExpr(
+            "treeID", "nodeData.*", "nodeData.split.*"
+        )
+        nodes = defaultdict(dict)
+        for node in saved.drop("split", "impurityStats").toArrow().to_pylist():
+            nodes[node["treeID"]][node["id"]] = node
+        restated = [_restate(nodes[n], weight) for n, weight in enumerate(boosted.treeWeights)]
+        return RentModel(self.mean_price, self.codes, restated)
+
+
+def _restate(nodes: Mapping[int, Mapping[str, Any]], weight: float, node_id: int = 0) -> Tree:
+    """A tree from the node table of a saved MLlib model."""
+    node = nodes[node_id]
+    if node["leftChild"] < 0:
+        return weight * node["prediction"]
+    (feature, filler), [at_most] = _SLOTS[node["featureIndex"]], node["leftCategoriesOrThreshold"]
+    left, right = (_restate(nodes, weight, node[side]) for side in ("leftChild", "rightChild"))
     return Split(feature, math.nextafter(at_most, math.inf), filler <= at_most, left, right)

@@ -1,71 +1,57 @@
 """A fitted rent model, and the scoring of listings with it."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairrent.functions.json_text import text_array
 from fairrent.functions.numbers import finite
-from fairrent.model.trees import INPUT_COLUMNS, Tree, compiled_sum, node_count, vectorized_sum
+from fairrent.model.trees import Tree, leaf_sum
+from fairrent.operators.encoding import encode_labels
 from fairrent.operators.rows import with_costly_column
 from fairrent.operators.stations import StationIndex
-from fairrent.schema import FEATURES
+from fairrent.schema import FEATURES, LABEL_FEATURES
 
-# Beyond these sizes, planning an ensemble's conditionals costs more than a vectorised walk.
-MAX_COMPILED_NODES = 1500
-MAX_COMPILED_TREES = 100
+_CODE_COLUMNS = {name: f"{name}_code" for name in LABEL_FEATURES}
 
-Labels = Mapping[str, Sequence[str | None]]
 
-
-def feature_values(labels: Labels) -> dict[str, Column]:
-    """Each feature as a double: a finite number or null, or a label's place in its list.
-
-    Null and unlisted labels get 0, like the first label.
-    """
-
-    def code(name: str) -> Column:
-        place = F.array_position(text_array(labels[name]), F.col(name)) - 1
-        return F.greatest(place, F.lit(0)).cast("double")
-
-    return {name: code(name) if name in labels else finite(name) for name in FEATURES}
+def feature_value(name: str) -> Column:
+    """A feature of rows with encoded labels, as a double: a code, a finite number or null."""
+    return F.col(_CODE_COLUMNS[name]).cast("double") if name in _CODE_COLUMNS else finite(name)
 
 
 @dataclass(frozen=True)
 class RentModel:
-    """Boosted trees with their label lists. ``version`` and ``run_id`` come with publishing."""
+    """Boosted trees and the table of their label ``codes``, which may have any size.
+
+    ``version`` and ``run_id`` come with publishing.
+    """
 
     base_score: float
-    labels: Labels
+    codes: DataFrame = field(compare=False)
     trees: Sequence[Tree]
     version: int | None = None
     run_id: str | None = None
 
     @cached_property
-    def _compiled(self) -> Column | None:
-        if len(self.trees) > MAX_COMPILED_TREES:
-            return None
-        if sum(map(node_count, self.trees)) > MAX_COMPILED_NODES:
-            return None
-        return compiled_sum(self.trees, self.base_score)
-
-    @cached_property
-    def _inputs(self) -> dict[str, Column]:
-        return {INPUT_COLUMNS[name]: value for name, value in feature_values(self.labels).items()}
+    def _leaf_sum(self) -> Callable[..., Column]:
+        return leaf_sum(self.codes.sparkSession, self.trees, self.base_score)
 
     def predict(self, rows: DataFrame, name: str = "price_preds") -> DataFrame:
-        """Add the prediction to rows that have the eight features. No row is dropped or moved."""
-        total = self._compiled
-        if total is None:
-            total = vectorized_sum(rows.sparkSession, self.trees, self.base_score)
-        return with_costly_column(rows.withColumns(self._inputs), name, total).drop(*self._inputs)
+        """Add the prediction to rows that have the eight features. No row is dropped."""
+        total = self._leaf_sum(*map(feature_value, FEATURES))
+        predicted = with_costly_column(encode_labels(rows, self.codes), name, total)
+        return predicted.drop(*_CODE_COLUMNS.values())
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``price_preds`` and ``price_diff``, which is negative below the predicted rent."""
-        return self.predict(rows).withColumn("price_diff", finite("price") - F.col("price_preds"))
+        """Add ``price_preds`` and ``price_diff``, which is negative below the predicted rent.
+
+        The difference is null without a rent, also for rows that lack the column.
+        """
+        asked = finite("price") if "price" in rows.columns else F.lit(None)
+        return self.predict(rows).withColumn("price_diff", asked - F.col("price_preds"))
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Regression trees, their stored form, and the sum of their leaves as a Spark column."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from fairrent.schema import FEATURES
 
-# The columns that trees read: one double per feature, null where the value is missing.
-INPUT_COLUMNS = {feature: f"_{feature}_input" for feature in FEATURES}
-
 
 class Split(NamedTuple):
     """Go left if the feature is below the threshold, or is missing while ``missing_left``."""
@@ -60,42 +57,11 @@ def to_nodes(tree: Tree, node_no: int = 1) -> Iterator[dict[str, Any]]:
     yield from to_nodes(tree.right, 2 * node_no + 1)
 
 
-def node_count(tree: Tree) -> int:
-    """The number of splits and leaves."""
-    return 1 + node_count(tree.left) + node_count(tree.right) if isinstance(tree, Split) else 1
-
-
-def compiled_sum(trees: Sequence[Tree], start: float) -> Column:
-    """``start`` plus each tree's leaf, as built-in conditionals. Meant for small ensembles.
-
-    Whole-stage code generation would put all trees into one method, too long for the JVM's
-    compiler and so about five times slower. ``start`` is therefore wrapped in a higher-order
-    function, which makes Spark generate this projection by itself, in small methods.
-    """
-    any_input = INPUT_COLUMNS[FEATURES[0]]
-    first = f"aggregate(array({any_input}), {_double(start)}, (start, unused) -> start)"
-    return F.expr(" + ".join([first, *map(_conditional, trees)]))
-
-
-def _double(number: float) -> str:
-    return f"{float(number)!r}D" if math.isfinite(number) else f"double('{number}')"
-
-
-def _conditional(tree: Tree) -> str:
-    if not isinstance(tree, Split):
-        return _double(tree)
-    value, threshold = INPUT_COLUMNS[tree.feature], _double(tree.threshold)
-    left, right = _conditional(tree.left), _conditional(tree.right)
-    # A null fails either test, so the side that takes missing values comes last.
-    if tree.missing_left:
-        return f"if({value} >= {threshold}, {right}, {left})"
-    return f"if({value} < {threshold}, {left}, {right})"
-
-
-def vectorized_sum(spark: SparkSession, trees: Sequence[Tree], start: float) -> Column:
-    """``start`` plus each tree's leaf, walked level by level over Arrow batches.
+def leaf_sum(spark: SparkSession, trees: Sequence[Tree], start: float) -> Callable[..., Column]:
+    """A function of the eight features, null where missing: ``start`` plus each tree's leaf.
 
-    The plan stays the same size however large the ensemble is.
+    The trees are broadcast and walked level by level over Arrow batches. Written as conditionals,
+    a thousand of them would make a plan too large to compile.
     """
     tables = spark.sparkContext.broadcast([_as_arrays(tree) for tree in trees])
 
@@ -114,7 +80,7 @@ def vectorized_sum(spark: SparkSession, trees: Sequence[Tree], start: float) ->
             total += leaf.take(node)
         return pa.array(total)
 
-    return walk_trees(*INPUT_COLUMNS.values())
+    return walk_trees
 
 
 def _as_arrays(tree: Tree) -> tuple:

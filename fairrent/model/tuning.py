@@ -4,7 +4,6 @@ import math
 import random
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import cycle, islice
 from typing import Any
 
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -14,18 +13,22 @@ from pyspark.sql import functions as F
 from fairrent.model.fitting import Learner, Parameters
 from fairrent.operators.rows import null_non_finite
 from fairrent.operators.sampling import SEED
-from fairrent.runtime import run_together
+from fairrent.runtime import materialize, run_together
 
 TRIALS = 50
 TRIAL_TREES = 100
 PARALLEL_TRIALS = 4
 
-# The search space.
-LEARNING_RATES = (0.01, 0.3)
-DEPTHS = range(3, 10)
-MIN_CHILD_WEIGHTS = (1.0, 10.0)
-MIN_SPLIT_GAINS = (0.0, 1.0)
-SUBSAMPLES = (0.7, 1.0)
+
+@dataclass(frozen=True)
+class SearchSpace:
+    """The least and greatest value of each parameter. By default every tree sees all rows."""
+
+    learning_rate: tuple[float, float] = (0.01, 0.3)
+    max_depth: tuple[int, int] = (3, 9)
+    min_child_weight: tuple[float, float] = (1.0, 10.0)
+    min_split_gain: tuple[float, float] = (0.0, 1.0)
+    subsample: tuple[float, float] = (1.0, 1.0)
 
 
 @dataclass(frozen=True)
@@ -59,18 +62,20 @@ class Search:
         return min(self.trials, key=lambda trial: trial.rmse)
 
 
-def draw_candidates(count: int, seed: int = SEED) -> list[Parameters]:
-    """Random candidates. Depths are taken in turn, so that each gets an equal share of trials."""
-    draw = random.Random(seed).uniform
+def draw_candidates(
+    count: int, seed: int = SEED, space: SearchSpace = SearchSpace()
+) -> list[Parameters]:
+    """Candidates whose parameters are each drawn evenly from their whole range."""
+    draw = random.Random(seed)
     return [
         Parameters(
-            learning_rate=draw(*LEARNING_RATES),
-            max_depth=depth,
-            min_child_weight=draw(*MIN_CHILD_WEIGHTS),
-            min_split_gain=draw(*MIN_SPLIT_GAINS),
-            subsample=draw(*SUBSAMPLES),
+            learning_rate=draw.uniform(*space.learning_rate),
+            max_depth=draw.randint(*space.max_depth),
+            min_child_weight=draw.uniform(*space.min_child_weight),
+            min_split_gain=draw.uniform(*space.min_split_gain),
+            subsample=draw.uniform(*space.subsample),
         )
-        for depth in islice(cycle(DEPTHS), count)
+        for _ in range(count)
     ]
 
 
@@ -81,13 +86,14 @@ def search_parameters(
     trees: int = TRIAL_TREES,
     seed: int = SEED,
     at_once: int = PARALLEL_TRIALS,
+    space: SearchSpace = SearchSpace(),
 ) -> Search:
     """Fit each candidate on ``fitting`` and measure it on ``validation``.
 
     Candidates do not depend on each other's results, so several share the cluster at a time.
     """
     learner = Learner(fitting, seed)
-    checks = learner.vectors(validation)
+    checks = materialize(learner.vectors(validation))
     mean_rmse = checks.selectExpr("sqrt(avg(label * label))").first()[0]
     if mean_rmse is None:
         raise ValueError("There are too few listings with a price to tune on")
@@ -96,7 +102,7 @@ def search_parameters(
         predicted = learner.boost(parameters, trees).transform(checks)
         return Trial(number, parameters, RegressionEvaluator(metricName="mse").evaluate(predicted))
 
-    candidates = enumerate(draw_candidates(trials, seed), start=1)
+    candidates = enumerate(draw_candidates(trials, seed, space), start=1)
     steps = [partial(run_trial, *candidate) for candidate in candidates]
     return Search(run_together(fitting.sparkSession, *steps, at_once=at_once), mean_rmse)
 

@@ -1,14 +1,16 @@
 """Integer codes for categorical features."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairrent.operators.ordering import with_position
-from fairrent.runtime import broadcast_if_small
+from fairrent.runtime import MAX_BROADCAST_ROWS, local_frame
 from fairrent.schema import LABEL_FEATURES
 
+CODE_TYPES = {"column_name": "string", "label": "string", "code": "int"}
+
 
 def distinct_labels(rows: DataFrame, columns: Sequence[str] = LABEL_FEATURES) -> DataFrame:
     """The non-null labels that occur, as (column_name, label). Absent columns are skipped."""
@@ -22,15 +24,28 @@ def fit_label_codes(rows: DataFrame, columns: Sequence[str] = LABEL_FEATURES) ->
     return numbered.selectExpr("column_name", "label", "int(place - 1) AS code")
 
 
+def listed_codes(spark: SparkSession, labels: Mapping[str, Sequence[str | None]]) -> DataFrame:
+    """The codes given by each label's first place in its column's list, ready for joining."""
+    first_places = {}
+    for name, known in labels.items():
+        for place, label in enumerate(known):
+            first_places.setdefault((name, label), place)
+    records = [dict(zip(CODE_TYPES, (*key, place))) for key, place in first_places.items()]
+    codes = local_frame(spark, records, CODE_TYPES)
+    return F.broadcast(codes) if len(records) <= MAX_BROADCAST_ROWS else codes
+
+
 def encode_labels(
     rows: DataFrame, codes: DataFrame, columns: Sequence[str] = LABEL_FEATURES
 ) -> DataFrame:
-    """Add ``<column>_code`` for each column. Null and unseen labels get 0, like the first label."""
-    codes = broadcast_if_small(codes)
+    """Add ``<column>_code`` for each column. Null and unseen labels get 0, like the first label.
+
+    ``codes`` is joined once per column, so pass it through ``broadcast_if_small`` first.
+    """
     for name in (name for name in columns if name in rows.columns):
         own = codes.where(F.col("column_name") == name).selectExpr(
             "label AS _label", f"code AS {name}_code"
         )
-        rows = rows.join(own, F.col(name) == F.col("_label"), "left")
-        rows = rows.fillna(0, [f"{name}_code"]).drop("_label")
+        rows = rows.join(own, F.col(name) == F.col("_label"), "left").drop("_label")
+        rows = rows.withColumn(f"{name}_code", F.coalesce(f"{name}_code", F.lit(0)))
     return rows

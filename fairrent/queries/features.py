@@ -6,6 +6,7 @@ from fairrent.model.fitting import feature_table
 from fairrent.operators import encoding, history, search
 from fairrent.operators.rows import null_non_finite
 from fairrent.operators.stations import StationIndex
+from fairrent.runtime import broadcast_if_small
 from fairrent.schema import MODEL_COLUMNS
 from fairrent.sources.tables import Tables
 
@@ -48,7 +49,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = StationIndex(tables["stations"])
     codes = encoding.fit_label_codes(stations.tag(tables["training_base"]))
     labelled = stations.tag(tables["listings"]).select("ingest_seq", "property_type", "station")
-    return encoding.encode_labels(labelled, codes)
+    return encoding.encode_labels(labelled, broadcast_if_small(codes))
 
 
 def station_rent_trends(spark: SparkSession, data_dir: str) -> DataFrame:

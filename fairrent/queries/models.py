@@ -1,7 +1,7 @@
 """Fitting, tuning, publishing and evaluating rent models.
 
-These queries learn from all rows, but by default with few trials and trees, so that they answer
-in seconds. Pass ``Effort()`` for the sizes of the weekly job.
+These queries learn from all rows, with the trials and trees of the weekly job unless they are
+given another ``Effort``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from fairrent.model.tuning import best_per_search
 from fairrent.operators import history
 from fairrent.plans import training
 from fairrent.plans.training import Effort
-from fairrent.queries.context import QUICK, constant, open_scratch
+from fairrent.queries.context import constant, open_scratch
 from fairrent.runtime import local_frame, run_together
 from fairrent.schema import MODEL_COLUMNS
 from fairrent.sources.registry import new_run_id
@@ -47,7 +47,7 @@ def _fit_on_base(workspace: Workspace, run_id: str, effort: Effort) -> training.
     return training.fit_and_check(workspace, run_id, examples, trees=effort.final_trees)
 
 
-def train_price_model(spark: SparkSession, data_dir: str, effort: Effort = QUICK) -> DataFrame:
+def train_price_model(spark: SparkSession, data_dir: str, effort: Effort = Effort()) -> DataFrame:
     """Fit a model on the base set and predict every daily listing with it."""
     workspace = open_scratch(spark, data_dir)
     fit = _fit_on_base(workspace, new_run_id(), effort)
@@ -56,7 +56,7 @@ def train_price_model(spark: SparkSession, data_dir: str, effort: Effort = QUICK
     return predicted.select("ingest_seq", "price", "price_preds", holdout_rmse)
 
 
-def tune_price_model(spark: SparkSession, data_dir: str, effort: Effort = QUICK) -> DataFrame:
+def tune_price_model(spark: SparkSession, data_dir: str, effort: Effort = Effort()) -> DataFrame:
     """Search the model's parameters on the accumulated set, and report every trial."""
     workspace = open_scratch(spark, data_dir)
     examples = _examples(workspace, workspace.tables["listings"])
@@ -73,7 +73,7 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_per_search(Tables(spark, data_dir).raw("tuning_trials").drop("started_at"))
 
 
-def publish_model(spark: SparkSession, data_dir: str, effort: Effort = QUICK) -> DataFrame:
+def publish_model(spark: SparkSession, data_dir: str, effort: Effort = Effort()) -> DataFrame:
     """Publish a fresh model, and predict every listing with it as fitted and as loaded back."""
     workspace = open_scratch(spark, data_dir)
     registry, run_id = workspace.registry, new_run_id()
@@ -92,7 +92,7 @@ def publish_model(spark: SparkSession, data_dir: str, effort: Effort = QUICK) ->
     )
 
 
-def validate_new_model(spark: SparkSession, data_dir: str, effort: Effort = QUICK) -> DataFrame:
+def validate_new_model(spark: SparkSession, data_dir: str, effort: Effort = Effort()) -> DataFrame:
     """Compare a retrained model with the live one on the latest week, which neither has seen."""
     workspace = open_scratch(spark, data_dir)
     earlier, week = history.split_latest(workspace.tables["listings"], days=7)
@@ -105,7 +105,7 @@ def validate_new_model(spark: SparkSession, data_dir: str, effort: Effort = QUIC
 
 
 def weekly_retrain_backtest(
-    spark: SparkSession, data_dir: str, effort: Effort = QUICK
+    spark: SparkSession, data_dir: str, effort: Effort = Effort()
 ) -> DataFrame:
     """Retrain for each Sunday on the set accumulated by then, and measure on the following week."""
     workspace = open_scratch(spark, data_dir)
@@ -115,7 +115,7 @@ def weekly_retrain_backtest(
     )
 
 
-def boosting_curve(spark: SparkSession, data_dir: str, effort: Effort = QUICK) -> DataFrame:
+def boosting_curve(spark: SparkSession, data_dir: str, effort: Effort = Effort()) -> DataFrame:
     """Training and holdout error after each added tree, to see how many are worth fitting."""
     workspace = open_scratch(spark, data_dir)
     examples = _examples(workspace, workspace.tables["listings"])

@@ -2,27 +2,30 @@
 
 import uuid
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import replace
-from functools import partial
+from datetime import datetime
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fairrent.functions.times import utc_now
 from fairrent.model import trees
 from fairrent.model.scoring import RentModel
+from fairrent.operators.encoding import CODE_TYPES, listed_codes
 from fairrent.operators.rows import stack
-from fairrent.runtime import collect_at_most, local_frame, run_together
+from fairrent.runtime import broadcast_if_small, collect_at_most, local_frame
 from fairrent.schema import TABLE_TYPES, ddl
 from fairrent.sources import files
 from fairrent.sources.stores import VersionedStore
 from fairrent.sources.tables import Tables
 
-# Room for four times the largest default model, 1,000 full trees of depth 9.
+# A model's size follows from its parameters, not from the data. This is room for four times the
+# largest default one, 1,000 full trees of depth 9.
 MAX_MODEL_NODES = 4_100_000
-MAX_LOADED_MODELS = 1000
+PIN_TYPES = {"model_version": "bigint", "run_id": "string", "pinned_at": "timestamp_ntz"}
 
 _LABEL_LISTS = {"property_type": "property_types", "station": "station_names"}
 
@@ -33,7 +36,11 @@ def new_run_id() -> str:
 
 
 class ModelRegistry:
-    """The models in the ``supplied`` tables, if any, and those since published into ``folder``."""
+    """The models in the ``supplied`` tables, if any, and those since published into ``folder``.
+
+    A supplied model lists its labels in its row. A published one keeps them in a table beside its
+    nodes, so that there may be any number.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, supplied: Tables | None = None):
         self._spark, self._folder, self._supplied = spark, folder, supplied
@@ -45,25 +52,42 @@ class ModelRegistry:
             return self._store.read(TABLE_TYPES["model_versions"])
         return self._supplied.raw("model_versions")
 
+    def pins(self) -> DataFrame:
+        """Every version that has been live, with the time at which it was pinned."""
+        pins = (pin | {"pinned_at": datetime.fromisoformat(pin["pinned_at"])} for pin in self._pins())
+        return local_frame(self._spark, pins, PIN_TYPES)
+
     def live_model(self) -> RentModel:
         """The highest pinned version, or the highest of all if none is pinned."""
-        entry = self.versions().orderBy(F.desc("pinned"), F.desc("model_version")).first()
+        entry = self._live_entry()
         if entry is None:
             raise LookupError("No rent model is registered")
-        return self._load(entry.asDict())
+        return self._load(entry)
+
+    def model_of(self, run_id: str) -> RentModel:
+        """The highest version with that run id."""
+        return self._load(self._entry_of(run_id))
 
-    def all_models(self) -> list[RentModel]:
-        """Every registered model."""
-        entries = collect_at_most(self.versions(), MAX_LOADED_MODELS, "registered models")
-        return run_together(self._spark, *(partial(self._load, entry) for entry in entries))
+    def all_models(self) -> Iterator[RentModel]:
+        """Every registered model, each loaded only when it is asked for."""
+        return map(self._load, self.versions().toLocalIterator())
+
+    def pin(self, run_id: str) -> int:
+        """Make the highest version with that run id the only pinned one, and return its number.
+
+        An unknown run id is refused and changes nothing.
+        """
+        version = self._entry_of(run_id).model_version
+        self._move_pin(self.versions(), version, run_id)
+        return version
 
     def publish(self, model: RentModel, run_id: str) -> RentModel:
         """Register a model as the next and only pinned version, and return it with that number.
 
-        The trees are stored first and the pin moves in one commit, so a failure at any point
-        leaves the live model as it was.
+        Trees and labels are stored first and the pin moves in one commit, so a failure at any
+        point leaves the live model as it was.
         """
-        earlier = self.versions()
+        earlier, folder = self.versions(), self._model_folder(run_id)
         version = (earlier.agg(F.max("model_version")).first()[0] or 0) + 1
         nodes = (
             {"model_version": version, "tree_no": tree_no, **node}
@@ -71,39 +95,63 @@ class ModelRegistry:
             for node in trees.to_nodes(tree)
         )
         stored = local_frame(self._spark, nodes, TABLE_TYPES["model_nodes"])
-        stored.coalesce(1).write.parquet(self._nodes_folder(run_id))
+        stored.coalesce(1).write.parquet(f"{folder}/nodes")
+        model.codes.write.parquet(f"{folder}/labels")
 
         entry = {
             "model_version": version,
             "run_id": run_id,
             "published_at": utc_now(),
             "training_completed": True,
-            "pinned": True,
             "base_score": model.base_score,
-            **{column: list(model.labels[name]) for name, column in _LABEL_LISTS.items()},
         }
         added = local_frame(self._spark, [entry], TABLE_TYPES["model_versions"])
-        self._store.publish(stack(earlier.withColumn("pinned", F.lit(False)), added).coalesce(1))
+        self._move_pin(stack(earlier, added), version, run_id)
         return replace(model, version=version, run_id=run_id)
 
-    def _nodes_folder(self, run_id: str) -> str:
-        return f"{self._folder}/nodes/run-{quote(run_id, safe='')}"
+    def _live_entry(self) -> Row | None:
+        return self.versions().orderBy(F.desc("pinned"), F.desc("model_version")).first()
 
-    def _nodes(self, entry: dict[str, Any]) -> DataFrame:
-        folder = self._nodes_folder(entry["run_id"])
-        if self._supplied is None or files.exists(self._spark, folder):
-            return self._spark.read.schema(ddl(TABLE_TYPES["model_nodes"])).parquet(folder)
-        nodes = self._supplied.raw("model_nodes")
-        return nodes.where(F.col("model_version") == entry["model_version"])
-
-    def _load(self, entry: dict[str, Any]) -> RentModel:
+    def _entry_of(self, run_id: str) -> Row:
+        own = self.versions().where(F.col("run_id") == run_id)
+        entry = own.orderBy(F.desc("model_version")).first()
+        if entry is None:
+            raise LookupError(f"No registered model has the run id {run_id!r}")
+        return entry
+
+    def _pins(self) -> list[dict[str, Any]]:
+        """The history of pins. The supplied one counts from when its model was published."""
+        if current := self._store.current():
+            return current.notes["pins"]
+        entry = self._live_entry()
+        return [_pin(entry.model_version, entry.run_id, entry.published_at)] if entry else []
+
+    def _move_pin(self, versions: DataFrame, version: int, run_id: str) -> None:
+        pinned = versions.withColumn("pinned", F.col("model_version") == version)
+        pins = [*self._pins(), _pin(version, run_id, utc_now())]
+        self._store.publish(pinned.coalesce(1), pins=pins)
+
+    def _model_folder(self, run_id: str) -> str:
+        return f"{self._folder}/models/run-{quote(run_id, safe='')}"
+
+    def _nodes_and_codes(self, entry: Row) -> tuple[DataFrame, DataFrame]:
+        spark, folder = self._spark, self._model_folder(entry.run_id)
+        if self._supplied is None or files.exists(spark, folder):
+            nodes = spark.read.schema(ddl(TABLE_TYPES["model_nodes"])).parquet(f"{folder}/nodes")
+            codes = spark.read.schema(ddl(CODE_TYPES)).parquet(f"{folder}/labels")
+            return nodes, broadcast_if_small(codes)
+        nodes = self._supplied.raw("model_nodes").where(f"model_version = {entry.model_version}")
+        labels = {name: entry[column] for name, column in _LABEL_LISTS.items()}
+        return nodes, listed_codes(spark, labels)
+
+    def _load(self, entry: Row) -> RentModel:
+        nodes, codes = self._nodes_and_codes(entry)
         by_tree = defaultdict(dict)
-        for node in collect_at_most(self._nodes(entry), MAX_MODEL_NODES, "nodes in one model"):
+        for node in collect_at_most(nodes, MAX_MODEL_NODES, "nodes in one model"):
             by_tree[node["tree_no"]][node["node_no"]] = node
-        return RentModel(
-            base_score=entry["base_score"],
-            labels={name: entry[column] for name, column in _LABEL_LISTS.items()},
-            trees=[trees.from_nodes(by_tree[tree_no]) for tree_no in sorted(by_tree)],
-            version=entry["model_version"],
-            run_id=entry["run_id"],
-        )
+        ensemble = [trees.from_nodes(by_tree[tree_no]) for tree_no in sorted(by_tree)]
+        return RentModel(entry.base_score, codes, ensemble, entry.model_version, entry.run_id)
+
+
+def _pin(version: int, run_id: str, at: datetime) -> dict[str, Any]:
+    return {"model_version": version, "run_id": run_id, "pinned_at": at.isoformat()}

@@ -3,17 +3,19 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fairrent.model import evaluation, scoring, trees, tuning
+from fairrent.model import evaluation, trees, tuning
 from fairrent.model.fitting import Learner, Parameters
 from fairrent.model.scoring import RentModel
 from fairrent.model.trees import Split
+from fairrent.operators.encoding import listed_codes
 from fairrent.operators.stations import StationIndex
 from fairrent.runtime import materialize
 from fairrent.schema import FEATURES
 from fairrent.sources import files
 from tests.made_up import STATIONS, day, dirty_listings, frame, listing, market, model_version
-from tests.support import column, plan_of, records, stopping_at
+from tests.support import column, records, stopping_at
 
 LABELS = {"property_type": ["Loft", "Condo", "", None], "station": ["aspen", "not close", "willow"]}
 
@@ -42,20 +44,32 @@ def walk(tree, row):
     return tree
 
 
-@pytest.mark.parametrize("compiled", [True, False])
-def test_both_ways_of_scoring_match_a_plain_walk(spark, monkeypatch, compiled):
-    if not compiled:
-        monkeypatch.setattr(scoring, "MAX_COMPILED_NODES", 0)
-    draw = random.Random(2)
-    model = RentModel(1500.0, LABELS, [random_tree(draw, 5) for _ in range(12)] + [3.0])
-    predicted = model.predict(tagged(spark, dirty_listings(draw, 200)))
-    assert ("ArrowEvalPython" in plan_of(predicted)) != compiled
-    rows = records(predicted)
-    expected = [1500 + sum(walk(tree, row) for tree in model.trees) for row in rows]
-    assert [row["price_preds"] for row in rows] == pytest.approx(expected, rel=1e-12)
+@pytest.mark.parametrize("size", [0, 12, 1000])
+def test_a_model_from_the_registry_matches_a_plain_walk(spark, open_workspace, size):
+    draw, registry = random.Random(2), open_workspace().registry
+    ensemble = [random_tree(draw, 5) for _ in range(size)]
+    registry.publish(RentModel(1500.0, listed_codes(spark, LABELS), ensemble), "walked")
+    rows = records(registry.model_of("walked").predict(tagged(spark, dirty_listings(draw, 200))))
+    expected = [1500 + sum(walk(tree, row) for tree in ensemble) for row in rows]
+    assert [row["price_preds"] for row in rows] == pytest.approx(expected, rel=1e-12, abs=1e-9)
     assert len(rows) == 200
 
 
+def test_a_quarter_of_a_million_labels_are_learnt_and_published(spark, open_workspace):
+    examples = materialize(
+        tagged(spark, [listing(1)])
+        .withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(249_999))))
+        .withColumn("property_type", F.format_string("type %06d", "n"))
+        .selectExpr(*FEATURES, "if(n < 125000, 1000D, 3000D) AS price")
+        .repartition(4)
+    )
+    registry = open_workspace().registry
+    registry.publish(Learner(examples).fit(Parameters(max_depth=1), trees=1), "many")
+    live = registry.live_model()
+    assert live.codes.count() == 250_001
+    assert live.score(examples).agg(F.avg(F.abs("price_diff"))).first()[0] < 50
+
+
 def test_trees_survive_their_stored_form():
     tree = random_tree(random.Random(4), 7)
     assert trees.from_nodes({node["node_no"]: node for node in trees.to_nodes(tree)}) == tree
@@ -91,6 +105,13 @@ def test_candidates_differ_and_cover_the_search_space():
     assert len(set(candidates)) == 50
     assert {candidate.max_depth for candidate in candidates} == set(range(3, 10))
     assert all(0.01 <= c.learning_rate <= 0.3 and 1 <= c.min_child_weight <= 10 for c in candidates)
+    assert max(candidate.max_depth for candidate in tuning.draw_candidates(3)) > 5
+
+
+def test_trees_see_all_rows_unless_sampling_is_asked_for():
+    assert {candidate.subsample for candidate in tuning.draw_candidates(50)} == {1.0}
+    sampling = tuning.SearchSpace(subsample=(0.7, 0.9))
+    assert all(0.7 <= c.subsample <= 0.9 for c in tuning.draw_candidates(50, space=sampling))
 
 
 @pytest.mark.parametrize(("pins", "live"), [((True, True, False), 2), ((False,) * 3, 3)])
@@ -104,9 +125,10 @@ def test_an_empty_registry_has_no_live_model(open_workspace):
         open_workspace(model_versions=[]).registry.live_model()
 
 
-def test_the_pin_moves_only_when_publishing_completes(open_workspace):
+def test_the_pin_moves_only_when_publishing_completes(spark, open_workspace):
     registry = open_workspace().registry
-    model = RentModel(1500.0, LABELS, [random_tree(random.Random(n), 4) for n in range(3)])
+    ensemble = [random_tree(random.Random(n), 4) for n in range(3)]
+    model = RentModel(1500.0, listed_codes(spark, LABELS), ensemble)
     with stopping_at(files, "publish_text"):
         registry.publish(model, "broken")
     assert registry.live_model().version == 2
@@ -117,8 +139,21 @@ def test_the_pin_moves_only_when_publishing_completes(open_workspace):
     assert sorted(len(model.trees) for model in registry.all_models()) == [0, 3, 3, 3]
 
 
+def test_a_run_id_pins_its_highest_version_and_earlier_pins_are_kept(open_workspace):
+    again = model_version(3) | {"run_id": "run/1"}
+    registry = open_workspace(model_versions=[model_version(1), model_version(2, True), again]).registry
+    with pytest.raises(LookupError, match="no such run"):
+        registry.pin("no such run")
+    assert registry.live_model().version == 2
+
+    assert [registry.pin("run/1"), registry.live_model().version, registry.pin("run/2")] == [3, 3, 2]
+    assert column(registry.versions().orderBy("model_version"), "pinned") == [False, True, False]
+    assert column(registry.pins().orderBy("pinned_at"), "model_version") == [2, 3, 2]
+
+
 def test_many_models_are_compared_in_several_scans(spark):
-    models = [RentModel(2000.0 + 20 * number, LABELS, [], number) for number in range(11)]
+    codes = listed_codes(spark, LABELS)
+    models = [RentModel(2000.0 + 20 * number, codes, [], number) for number in range(11)]
     compared = evaluation.compare_versions(tagged(spark, [listing(1)]), models, models[3])
     figures = compared.orderBy("model_version").select("is_live", "mae", "flipped_deals")
     assert figures.collect() == [(number == 3, 20 * number, number > 5) for number in range(11)]

@@ -6,12 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fairrent.plans.training import Effort
 from fairrent.queries.jobs_sql import DAILY_RUN
 from fairrent.queries.shared_sql import SCORED
 from fairrent.queries.training_data_sql import ACCUMULATE, UNION_DISTINCT, WEEKLY_TRAINING_SETS
 from tests.made_up import learnable_tables, write_tables
 from tests.support import QUERIES, records, run_sql, selected_tests
 
+SMALL = Effort(trials=3, trial_trees=10, final_trees=10)
+
 
 @pytest.fixture(scope="module", params=["sample", "made_up"])
 def tables(request, small_tables, tmp_path_factory):
@@ -26,7 +29,7 @@ def started(request, spark, tables):
     names = {test.originalname.removeprefix("test_") for test in selected_tests(request)}
 
     def run(name):
-        return pd.DataFrame(records(QUERIES[name](spark, tables)))
+        return pd.DataFrame(records(QUERIES[name](spark, tables, SMALL)))
 
     pool = ThreadPoolExecutor(max_workers=4)
     yield {f"test_{name}": pool.submit(run, name) for name in names}
