@@ -1,4 +1,10 @@
-"""Strict reading of JSON text held in a column."""
+"""Strict reading of JSON text held in a column.
+
+Read as a map of strings, a JSON object loses the difference between 5 and "5", and the spelling of
+its numbers. Read as variants, it is refused if any nested object repeats a key. So valid text is
+*tagged* before it is parsed: a string gets an apostrophe in front, and a number becomes a string
+with one behind. The first character of a parsed value then tells its type.
+"""
 
 import json
 from collections.abc import Sequence
@@ -8,28 +14,122 @@ from pyspark.sql import functions as F
 
 from fairrent.functions.numbers import PLAIN_DECIMAL, finite
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_TYPES = ("null", "number", "text", "boolean", "nested")
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_SCALAR = rf'"({_CONTENT})"|([-0-9][-+.0-9eE]*+)'
+_TAGGED_SCALAR = rf"""(")'({_CONTENT}")|"([^"']++)'["]"""
 
 
-def parse_document(text: Column, schema: str) -> Column:
-    """The text as one JSON value of the given type, or null if it is anything else.
+def object_count(text: Column) -> Column:
+    """How many objects the text holds, if it is a JSON array of nothing else; otherwise null.
 
-    On its own ``from_json`` ignores whatever follows the first value and takes a lone object for
-    an array. Parsing the text as the first of two array elements rules out both.
+    On its own ``from_json`` ignores whatever follows the first value, and takes a lone object for
+    an array. So the text is parsed as the first of two elements, of which the second carries the
+    text's own hash: an end marker that no text can bring along.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", STRICT)
-    whole = F.filter(F.array(pair), lambda parsed: F.size(parsed) == 2)
-    return F.get(F.get(whole, 0), 0)
+    seal = F.md5(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',[{"_seal":"'), seal, F.lit('"}]]'))
+
+    def counted(pair: Column) -> Column:
+        objects, end = F.get(pair, 0), F.get(F.get(pair, 1), 0)
+        is_whole = (F.array_size(pair) == 2) & (end["_seal"] == seal)
+        return F.when(is_whole & F.forall(objects, lambda o: o.isNotNull()), F.array_size(objects))
+
+    parsed = F.from_json(sealed, "array<array<struct<_seal: string>>>", _STRICT)
+    return F.transform(F.array(parsed), counted)[0]
+
+
+def read_objects(text: Column) -> Column:
+    """A valid array of objects as an array of tagged objects, which the functions below read."""
+    tagged = F.regexp_replace(text, _SCALAR, '"$2\'$1"')
+    return F.from_json(tagged, "array<map<string, string>>")
+
+
+def read_object(text: Column) -> Column:
+    """The text as a tagged object, or null if it is anything but one valid JSON object."""
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    return F.when(object_count(listed) == 1, F.get(read_objects(listed), 0))
+
+
+def has_member(tagged: Column, key: str) -> Column:
+    """Whether an object has the key, be its value null."""
+    return F.map_contains_key(tagged, f"'{key}")
+
+
+def member(tagged: Column, key: Column | str) -> Column:
+    """The tagged value under a key; of a repeated key, the last. Null if it is absent or null."""
+    place = F.array_position(F.reverse(F.map_keys(tagged)), F.concat(F.lit("'"), F.lit(key)))
+    return F.get(F.map_values(tagged), (F.size(tagged) - place).cast("int"))
+
+
+def members(tagged: Column, without: Sequence[str] = ()) -> Column:
+    """An object as an array of ``key`` and tagged ``value``. A repeated key has its last value."""
+    keys, unwanted = F.map_keys(tagged), [f"'{key}" for key in without]
+    wanted = F.array_except(keys, F.lit(unwanted).cast("array<string>"))
+
+    def entry(tagged_key: Column) -> Column:
+        key = _untagged_text(tagged_key)
+        return F.struct(key.alias("key"), member(tagged, key).alias("value"))
 
+    return F.transform(wanted, entry)
 
-def variant_number(value: Column, accept_text: bool = False) -> Column:
-    """A variant's finite JSON number; with ``accept_text`` also one given as plain decimal text."""
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+
+def json_type(value: Column) -> Column:
+    """Which of the ``JSON_TYPES`` a tagged value has."""
+    first = F.left(value, F.lit(1))
+    return (
+        F.when(value.isNull(), "null")
+        .when(first == "'", "text")
+        .when(first.isin("{", "["), "nested")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
+def as_text(value: Column) -> Column:
+    """A tagged value's text, or its JSON if it has another type. Numbers keep their spelling."""
+    return (
+        F.when(value.startswith("'"), _untagged_text(value))
+        .when(value.endswith("'"), F.substring_index(value, "'", 1))
+        .otherwise(_untagged_json(value))
+    )
+
+
+def as_number(value: Column, accept_text: bool = False) -> Column:
+    """A tagged value's finite number; with ``accept_text`` also one given as plain decimal text."""
+    text = _untagged_text(value)
+    spelt = F.when(~value.startswith("'"), F.substring_index(value, "'", 1))
     if accept_text:
-        is_number |= value.try_cast("string").rlike(PLAIN_DECIMAL)
-    return finite(F.when(is_number, value.try_cast("double")))
+        spelt = spelt.when(text.rlike(PLAIN_DECIMAL), text)
+    return finite(spelt.try_cast("double"))
+
+
+def as_json_object(entries: Column) -> Column:
+    """The result of ``members`` as plain JSON text again, every value with its own type."""
+
+    def in_quotes(text: Column) -> Column:
+        return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+    def written(entry: Column) -> Column:
+        key, value = F.concat(F.lit("'"), entry["key"]), entry["value"]
+        is_scalar = value.startswith("'") | value.endswith("'")
+        tagged = F.coalesce(F.when(is_scalar, in_quotes(value)), value, F.lit("null"))
+        return F.concat_ws(":", in_quotes(key), tagged)
+
+    body = F.array_join(F.transform(entries, written), ",")
+    return _untagged_json(F.concat(F.lit("{"), body, F.lit("}")))
 
 
 def text_array(texts: Sequence[str | None]) -> Column:
     """An array literal of any length, sent to the JVM in one call."""
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def _untagged_text(value: Column) -> Column:
+    return F.substr(value, F.lit(2))
+
+
+def _untagged_json(text: Column) -> Column:
+    return F.regexp_replace(text, _TAGGED_SCALAR, "$1$2$3")

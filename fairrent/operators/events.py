@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairrent.functions.json_text import parse_document, variant_number
+from fairrent.functions.json_text import as_number, as_text, json_type, member, read_object
 from fairrent.operators.rows import stack, with_costly_column
 from fairrent.runtime import local_frame
 
@@ -65,20 +65,23 @@ _POINT_TYPES = {
 
 
 def _with_parsed_payload(events: DataFrame) -> DataFrame:
-    """Turn ``payload`` into a map of its top-level keys; null unless it is a JSON object."""
-    parsed = parse_document(F.col("payload"), "map<string, variant>")
-    return with_costly_column(events, "payload", parsed)
+    """Parse ``payload`` for ``_reported``; it becomes null unless it is a JSON object."""
+    return with_costly_column(events, "payload", read_object(F.col("payload")))
+
+
+def _reported(key: Column | str) -> Column:
+    return member(F.col("payload"), key)
 
 
 def to_metric_points(events: DataFrame, points: Sequence[Point] = POINTS) -> DataFrame:
     """One row per event and metric: (event_id, metric, logged_at, dimension, value)."""
     rules = local_frame(events.sparkSession, (point._asdict() for point in points), _POINT_TYPES)
-    number = variant_number(F.expr("payload[key]")) * F.col("scale")
-    dimension = """CASE kind WHEN 'quality' THEN string(payload['data_type'])
-                             WHEN 'performance' THEN 'training'
+    number = as_number(_reported(F.col("key"))) * F.col("scale")
+    dimension = """CASE kind WHEN 'quality' THEN data_type WHEN 'performance' THEN 'training'
                              WHEN 'drift' THEN 'monitoring' ELSE job_type END AS dimension"""
     matched = (
         _with_parsed_payload(events.distinct())
+        .withColumn("data_type", as_text(_reported("data_type")))
         .join(F.broadcast(rules), "kind")
         .where("only_job IS NULL OR only_job = job_type")
     )
@@ -92,7 +95,7 @@ def to_metric_points(events: DataFrame, points: Sequence[Point] = POINTS) -> Dat
 def reported_errors(events: DataFrame, metrics: DataFrame) -> DataFrame:
     """Every RMSE that a training logged or a run stored: (origin, source_id, alert_ts, rmse)."""
     reports = _with_parsed_payload(events.where("kind = 'performance'"))
-    logged = reports.withColumn("rmse", variant_number(F.col("payload.rmse"))).selectExpr(
+    logged = reports.withColumn("rmse", as_number(_reported("rmse"))).selectExpr(
         "'training' AS origin", "event_id AS source_id", "logged_at AS alert_ts", "rmse"
     )
     stored = metrics.selectExpr(
@@ -123,10 +126,17 @@ def attempt_outcomes(events: DataFrame) -> DataFrame:
         "coalesce(ending.kind, 'unfinished') AS outcome",
         "ending.payload",
     )
-    error_text = F.col("payload.error").cast("string")
+    error_text = as_text(_reported("error"))
     return _with_parsed_payload(outcomes).withColumn("error_text", error_text).drop("payload")
 
 
+def logged_failures(events: DataFrame) -> DataFrame:
+    """Every failure message once, with the ``error_text`` of its payload if that is text."""
+    failures = events.where("kind = 'failure'").distinct()
+    error = F.when(json_type(_reported("error")) == "text", as_text(_reported("error")))
+    return _with_parsed_payload(failures).withColumn("error_text", error).drop("payload")
+
+
 def daily_counters(distinct_events: DataFrame) -> DataFrame:
     """Per day and job type, the ``COUNTERS`` of messages whose copies are already removed."""
     counts = (F.expr(f"count_if({test}) AS {name}") for name, test in COUNTERS.items())

@@ -1,7 +1,7 @@
 """DuckDB statements for the results of ``ingest``."""
 
 from fairrent.queries.shared_sql import BATCHES, NEWEST_BATCH, feed_columns, finite
-from fairrent.schema import FEED_NAMES
+from fairrent.schema import FEED_NAMES, NUMBER_COLUMNS
 
 _PAGES = """(
     SELECT *, CASE WHEN len(list_filter(entries, lambda entry:
@@ -29,28 +29,46 @@ SELECT pull_id, min(batch_date) AS batch_date, outcome, stop_page,
 FROM pages JOIN stops USING (pull_id) GROUP BY pull_id, outcome, stop_page
 """
 
-_FEED_NUMBER = finite(r"""try_cast(CASE
+FEED_NUMBER = finite(r"""try_cast(CASE
     WHEN json_type(entry -> '@') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
       OR regexp_full_match(entry ->> '@', '[+-]?(\d+\.?\d*|\.\d+)')
     THEN entry ->> '@' END AS DOUBLE)""")
 
-_ENTRIES = f"""(
+ENTRIES = f"""(
     SELECT pull_id, page_no, pages.batch_date,
            unnest(range(size))::INT AS pos, unnest(entries) AS entry
     FROM {_PAGES} pages JOIN ({AUDIT_PULLS}) USING (pull_id)
     WHERE outcome = 'ok' AND page_no BETWEEN 0 AND stop_page)"""
 
 INGEST_PAGES = f"""
-SELECT pull_id, page_no, pos, batch_date, {feed_columns("entry ->> '@'", _FEED_NUMBER)}
-FROM {_ENTRIES}
+SELECT pull_id, page_no, pos, batch_date, {feed_columns("entry ->> '@'", FEED_NUMBER)}
+FROM {ENTRIES}
 """
 
 DROP_COLUMNS = f"""
 SELECT pull_id, page_no, pos, field, entry ->> field AS value
-FROM (SELECT *, unnest(json_keys(entry)) AS field FROM {_ENTRIES})
+FROM (SELECT *, unnest(json_keys(entry)) AS field FROM {ENTRIES})
 WHERE field NOT IN {("history", *FEED_NAMES.values())}
 """
 
+FEED_FIELD_PROFILE = f"""
+WITH objects AS MATERIALIZED {ENTRIES}, cells AS (
+    SELECT batch_date, field, json_type(entry -> field) AS type,
+           {FEED_NUMBER.replace("'@'", "field")} AS number
+    FROM objects, (SELECT DISTINCT unnest(json_keys(entry)) AS field FROM objects)
+    WHERE field <> 'history'
+)
+SELECT batch_date, field, field IN {tuple(FEED_NAMES.values())} AS declared,
+       count(*) FILTER (type IS NULL) AS absent_count, count(*) FILTER (type = 'NULL') AS null_count,
+       count(*) FILTER (type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS number_count,
+       count(*) FILTER (type = 'VARCHAR') AS text_count,
+       count(*) FILTER (type = 'BOOLEAN') AS boolean_count,
+       count(*) FILTER (type IN ('OBJECT', 'ARRAY')) AS nested_count,
+       count(*) FILTER (field IN {tuple(FEED_NAMES[name] for name in NUMBER_COLUMNS)}
+                        AND type <> 'NULL' AND number IS NULL) AS lost_count
+FROM cells GROUP BY batch_date, field
+"""
+
 _CSV_TEXT = "max(content) FILTER (heading = '@')"
 
 # A character lies inside quotes if an odd number of quotes has been seen up to it.

@@ -30,6 +30,9 @@ FEED_NAMES = {name: name for name in LISTING_COLUMNS} | {
     "listing_office": "listingOffice",
 }
 
+# The column in which a listing from the feed keeps its further keys, as one JSON object.
+UNDECLARED = "undeclared"
+
 # The model's inputs, in their fixed order.
 FEATURES = (
     "latitude",

@@ -1,7 +1,5 @@
 """CSV training loads, whose columns differ from file to file in order and presence."""
 
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from fairrent.functions.numbers import parse_number
 from fairrent.operators.ordering import with_position
 from fairrent.operators.rows import with_costly_column
 from fairrent.runtime import broadcast_if_small
-from fairrent.schema import FEED_NAMES, NUMBER_COLUMNS, quoted
+from fairrent.schema import FEED_NAMES, NUMBER_COLUMNS, UNDECLARED, quoted
 
 # With these, any text survives a write and a read, except that empty text comes back as null.
 CSV_OPTIONS = {
@@ -21,8 +19,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-MAX_EXTRA_COLUMNS = 200
-OVERFLOW_COLUMN = "otherKeys"
+LOAD_HEADINGS = FEED_NAMES | {UNDECLARED: "otherKeys"}
 RECORDS_PER_FILE = 50_000
 
 
@@ -46,7 +43,7 @@ def read_load(spark: SparkSession, location: str, multi_line: bool = True) -> Da
     """
     options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
     records = spark.read.csv(location, **options)
-    names = {key: name for name, key in FEED_NAMES.items()}
+    names = {key: name for name, key in LOAD_HEADINGS.items()}
     columns = [_typed(F.col(quoted(key)), names.get(key, key)) for key in records.columns]
     place = ("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     placed = records.select(*columns, F.struct(*place).alias("_place"))
@@ -81,20 +78,11 @@ def _typed(text: Column, name: str) -> Column:
 
 
 def write_load(listings: DataFrame, folder: str) -> None:
-    """Write listings with their ``undeclared`` map to a new folder, under the feed's names.
+    """Write listings to a new folder, under the feed's names.
 
-    The most common undeclared keys get a column each. Any beyond those, and any whose names clash
-    when case is ignored, are kept together as JSON in one last column.
+    Their undeclared keys stay together as JSON in the last column, so every load has the same
+    header whatever the feed sends.
     """
-    usage = listings.select(F.explode(F.map_keys("undeclared")).alias("key")).groupBy("key").count()
-    keys = [row.key for row in usage.orderBy(F.desc("count"), "key").head(MAX_EXTRA_COLUMNS + 1)]
-    spellings = Counter(name.lower() for name in [*FEED_NAMES.values(), OVERFLOW_COLUMN, *keys])
-    own = sorted(key for key in keys[:MAX_EXTRA_COLUMNS] if key and spellings[key.lower()] == 1)
-
-    columns = [F.col(name).alias(key) for name, key in FEED_NAMES.items()]
-    columns += [F.col("undeclared")[key].alias(key) for key in own]
-    if len(own) < len(keys):
-        rest = F.map_filter("undeclared", lambda key, _: ~key.isin(own))
-        columns.append(F.to_json(rest).alias(OVERFLOW_COLUMN))
+    columns = [F.col(name).alias(heading) for name, heading in LOAD_HEADINGS.items()]
     writer = listings.select(*columns).write.option("maxRecordsPerFile", RECORDS_PER_FILE)
     writer.options(**CSV_OPTIONS).csv(folder)

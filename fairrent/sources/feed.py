@@ -2,7 +2,7 @@
 
 A pull is one paged request. It is read from page 0 up to the first page that is not full, and it
 fails as a whole if one of those pages is absent or is not a JSON array of objects. Pulls are
-checked on page sizes alone; bodies are only ever shuffled by page, however long a pull is.
+checked on page sizes alone, so only the bodies of wanted pages that landed twice are shuffled.
 """
 
 from dataclasses import dataclass
@@ -10,33 +10,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairrent.functions.json_text import STRICT, parse_document, variant_number
+from fairrent.functions import json_text
 from fairrent.operators.ordering import Slices, Total
+from fairrent.operators.rows import stack
 from fairrent.runtime import broadcast_if_small, local_frame, materialize
-from fairrent.schema import FEED_NAMES, LISTING_TYPES, TABLE_TYPES
+from fairrent.schema import FEED_NAMES, NUMBER_COLUMNS, TABLE_TYPES, UNDECLARED
 
 PAGE_KEY = ["pull_id", "page_no"]
 OK, ABSENT_PAGE, BAD_PAGE = "ok", "absent_page", "bad_page"
 DROPPED_KEYS = ("history",)
 
-# Numbers are read as variants, because the feed sends some of them as text.
-_LISTING_FIELDS = ", ".join(
-    f"{FEED_NAMES[name]}: {'variant' if kind == 'double' else kind}"
-    for name, kind in LISTING_TYPES.items()
-)
-
 
 @dataclass(frozen=True)
 class Paging:
-    """How many listings a full page holds, and after how many pages a pull stops regardless."""
+    """How many listings a full page holds."""
 
     page_size: int = 500
-    max_pages: int | None = None
 
     def continues(self) -> Column:
-        """Whether reading goes on after a page with the columns ``page_no`` and ``size``."""
-        full = F.col("size").eqNullSafe(self.page_size)
-        return full if self.max_pages is None else full & (F.col("page_no") < self.max_pages - 1)
+        """Whether reading goes on after a page with the column ``size``."""
+        return F.col("size").eqNullSafe(self.page_size)
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,15 +48,15 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def measure_pages(pages: DataFrame) -> DataFrame:
     """Each page's key, date and ``size``: its number of listings, or null if it is not valid."""
-    objects = parse_document(F.col("body"), "array<struct<id: string>>")
-    size = F.expr("if(forall(objects, entry -> entry IS NOT NULL), array_size(objects), null)")
-    return pages.withColumn("objects", objects).select(*PAGE_KEY, "batch_date", size.alias("size"))
+    size = json_text.object_count(F.col("body"))
+    return pages.select(*PAGE_KEY, "batch_date", size.alias("size"))
 
 
 def check_pages(sizes: DataFrame, paging: Paging = Paging()) -> DataFrame:
     """Each distinct page of ``measure_pages``, with its pull's ``stop_page`` and ``outcome``.
 
-    Further columns keep their least value over a page's copies. ``sizes`` is read more than once.
+    ``copies`` says how often a page landed, and further columns keep their least value over those
+    copies. ``sizes`` is read more than once.
     """
     # Reading stops at a landed page that is not full, at page 0, or right after a full page.
     next_page = F.when(paging.continues(), F.col("page_no").cast("bigint") + 1).otherwise(0)
@@ -82,7 +75,7 @@ def check_pages(sizes: DataFrame, paging: Paging = Paging()) -> DataFrame:
         .selectExpr("pull_id", "int(stop.page_no) AS stop_page", "stop.outcome")
     )
     facts = [F.min(name).alias(name) for name in sizes.columns if name not in PAGE_KEY]
-    distinct = sizes.groupBy(*PAGE_KEY).agg(*facts)
+    distinct = sizes.groupBy(*PAGE_KEY).agg(*facts, F.count("*").alias("copies"))
     return materialize(distinct.join(broadcast_if_small(stops), "pull_id"))
 
 
@@ -97,8 +90,8 @@ def is_accepted() -> Column:
 
 
 def accepted_pages(checked: DataFrame) -> DataFrame:
-    """The keys of the checked pages whose listings count."""
-    return checked.where(is_accepted()).select(*PAGE_KEY)
+    """The checked pages whose listings count, and that have some."""
+    return checked.where(is_accepted() & (F.col("size") > 0))
 
 
 def audit(checked: DataFrame) -> DataFrame:
@@ -114,36 +107,77 @@ def audit(checked: DataFrame) -> DataFrame:
 
 def failed_pages(pages: DataFrame, checked: DataFrame) -> DataFrame:
     """The pages of failed pulls, each once, with the reason."""
-    failed = checked.where(F.col("outcome") != OK).select(*PAGE_KEY, "outcome", "stop_page")
-    return pages.join(broadcast_if_small(failed), PAGE_KEY).dropDuplicates(PAGE_KEY)
+    failed = one_copy_each(pages, checked.where(F.col("outcome") != OK))
+    return failed.select(*pages.columns, "outcome", "stop_page")
+
+
+def one_copy_each(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The landed pages that are among the ``wanted`` checked ones, with the columns of both."""
+    shared = [name for name in pages.columns if name not in PAGE_KEY]
+    wanted = broadcast_if_small(wanted.drop(*shared))
+    single, repeated = (pages.join(wanted.where(c), PAGE_KEY) for c in ("copies = 1", "copies > 1"))
+    return stack(single, repeated.dropDuplicates(PAGE_KEY))
 
 
 def with_listings_before(accepted: DataFrame) -> DataFrame:
-    """Each checked page's key and ``listings_before`` it, which numbers listings without a sort."""
+    """Add ``listings_before`` each checked page, which numbers the listings without a sort."""
     totals = Slices(accepted, PAGE_KEY).running_totals({"listings": Total("size")})
-    return totals.selectExpr(*PAGE_KEY, "listings_upto - size AS listings_before")
+    return totals.selectExpr(*accepted.columns, "listings_upto - size AS listings_before")
+
+
+def read_entries(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row per object on the ``wanted`` pages: their columns, its ``pos`` and the ``entry``."""
+    entries = F.posexplode(json_text.read_objects(F.col("body"))).alias("pos", "entry")
+    return one_copy_each(pages, wanted).select("*", entries).drop("body")
+
 
+def undeclared_members() -> Column:
+    """The keys and values of an ``entry`` that are neither listing columns nor dropped."""
+    return json_text.members(F.col("entry"), without=[*FEED_NAMES.values(), *DROPPED_KEYS])
 
-def read_listings(pages: DataFrame, wanted: DataFrame, keep_undeclared: bool = False) -> DataFrame:
-    """One row per listing on the ``wanted`` pages: their columns, pos, date and listing columns.
 
-    With ``keep_undeclared``, the map ``undeclared`` holds the remaining keys as text.
+def as_listings(entries: DataFrame, *keep: Column | str) -> DataFrame:
+    """The ``keep`` columns, the listing columns, and the remaining keys as ``undeclared`` JSON."""
+    values = {name: json_text.member(F.col("entry"), key) for name, key in FEED_NAMES.items()}
+    typed = [_typed(F.col(name), name in NUMBER_COLUMNS).alias(name) for name in FEED_NAMES]
+    undeclared = json_text.as_json_object(undeclared_members()).alias(UNDECLARED)
+    return entries.withColumns(values).select(*keep, *typed, undeclared)
+
+
+def read_listings(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``as_listings`` for the ``wanted`` pages, with each listing's page, ``pos`` and date."""
+    return as_listings(read_entries(pages, wanted), *PAGE_KEY, "pos", "batch_date")
+
+
+def profile_fields(pages: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per date and field of the feed: how often it is absent, has each JSON type, or is lost.
+
+    A value is lost if it is not null but its number column is. A field that occurs on any date is
+    listed for all of them.
     """
-    bodies = pages.select(*PAGE_KEY, "batch_date", "body").dropDuplicates(PAGE_KEY)
-    readings = [F.from_json("body", f"array<struct<{_LISTING_FIELDS}>>", STRICT).alias("listing")]
-    columns = [_typed(name, kind) for name, kind in LISTING_TYPES.items()]
-    if keep_undeclared:
-        readings.append(F.from_json("body", "array<map<string, string>>", STRICT).alias("entries"))
-        known = [*FEED_NAMES.values(), *DROPPED_KEYS]
-        columns.append(F.map_filter("entries", lambda key, _: ~key.isin(known)).alias("undeclared"))
-    return (
-        bodies.join(broadcast_if_small(wanted), PAGE_KEY)
-        .select(*wanted.columns, "batch_date", F.posexplode(F.arrays_zip(*readings)))
-        .select(*wanted.columns, "pos", "batch_date", "col.*")
-        .select(*wanted.columns, "pos", "batch_date", *columns)
+    fields = F.inline(json_text.members(F.col("entry"), without=DROPPED_KEYS))
+    value, is_number = F.col("value"), F.col("key").isin([FEED_NAMES[n] for n in NUMBER_COLUMNS])
+    tests = {f"{name}_count": F.col("type") == name for name in json_text.JSON_TYPES}
+    tests["lost_count"] = is_number & value.isNotNull() & _typed(value, True).isNull()
+    counts = materialize(
+        read_entries(pages, accepted)
+        .select("batch_date", fields)
+        .withColumn("type", json_text.json_type(value))
+        .groupBy("batch_date", F.col("key").alias("field"))
+        .agg(F.count("*").alias("present"), *(F.count_if(t).alias(n) for n, t in tests.items()))
+    )
+    days = accepted.groupBy("batch_date").agg(F.sum("size").alias("objects"))
+    calendar = days.agg(F.collect_list(F.struct("batch_date", "objects"))).scalar()
+    grid = counts.select("field").distinct().withColumn("calendar", calendar)
+    filled = grid.select("field", F.inline("calendar")).join(counts, ["batch_date", "field"], "left")
+    return filled.fillna(0).select(
+        "batch_date",
+        "field",
+        F.col("field").isin(*FEED_NAMES.values()).alias("declared"),
+        F.expr("objects - present AS absent_count"),
+        *tests,
     )
 
 
-def _typed(name: str, kind: str) -> Column:
-    value = F.col(f"listing.{FEED_NAMES[name]}")
-    return (variant_number(value, accept_text=True) if kind == "double" else value).alias(name)
+def _typed(value: Column, is_number: bool) -> Column:
+    return json_text.as_number(value, accept_text=True) if is_number else json_text.as_text(value)

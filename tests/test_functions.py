@@ -1,12 +1,12 @@
+import json
 import math
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from fairrent.functions import tails, times
+from fairrent.functions import json_text, tails, times
 from fairrent.functions.hashing import fingerprint
-from fairrent.functions.json_text import parse_document, text_array, variant_number
 from fairrent.functions.numbers import finite, money, parse_number
 from fairrent.runtime import local_frame
 from tests.made_up import AWKWARD_TEXTS, day
@@ -38,24 +38,45 @@ def test_money_rounds_halves_to_the_even_cent(spark):
 
 def test_a_document_is_the_whole_text(spark):
     # Corrupted JSON, made up for the test.
-    texts = [' {"a": 1} ', '{"a": 1} x', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}", "", None]
-    parsed = apply(spark, lambda text: parse_document(text, "struct<a: int>"), texts, "string")
-    assert parsed == [{"a": 1}, *[None] * 6]
+    valid = [' {"a": 1} ', '{"a": 2, "b": [{"c": {"d": 1, "d": 2}}], "a": 1, "_seal": {}}']
+    invalid = ['{"a": 1} x', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}", '{"a": 01}', "", None]
+    invalid += ['{"a": 1},null] junk', '{"a": 1}],[{"_seal": "guess"}]] junk', '{"a": 1}],[']
+
+    def read(text):
+        return json_text.as_number(json_text.member(json_text.read_object(text), "a"))
+
+    assert apply(spark, read, valid + invalid, "string") == [1, 1, *[None] * len(invalid)]
 
 
 def test_json_numbers_are_told_from_other_values(spark):
     texts = ["1e3", "2.50", '"7"', '"1e3"', "true", "[1]", "null", "1e999"]
 
-    def read(accept_text):
-        return apply(spark, lambda x: variant_number(F.parse_json(x), accept_text), texts, "string")
+    def read(convert):
+        def value(text):
+            return convert(json_text.member(json_text.read_object(text), "a"))
+
+        return apply(spark, value, [f'{{"a": {text}}}' for text in texts], "string")
+
+    assert read(json_text.as_number) == [1000.0, 2.5, *[None] * 6]
+    assert read(lambda value: json_text.as_number(value, True)) == [1000.0, 2.5, 7.0, *[None] * 5]
+    assert read(json_text.as_text) == ["1e3", "2.50", "7", "1e3", "true", "[1]", None, "1e999"]
+    types = ["number", "number", "text", "text", "boolean", "nested", "null", "number"]
+    assert read(json_text.json_type) == types
+
+
+def test_an_object_is_written_back_with_all_its_values(spark):
+    values = [*AWKWARD_TEXTS, "", "'", "5'", "[x]", 10**22 + 1, -1.5e-9, None, False, [], {}]
+    objects = [{}, {str(value): value for value in values}, {"in": [{"'": values}], "7": "7"}]
+
+    def rewritten(text):
+        return json_text.as_json_object(json_text.members(json_text.read_object(text)))
 
-    assert read(False) == [1000.0, 2.5, *[None] * 6]
-    assert read(True) == [1000.0, 2.5, 7.0, *[None] * 5]
+    assert [*map(json.loads, apply(spark, rewritten, map(json.dumps, objects), "string"))] == objects
 
 
 def test_an_array_literal_carries_any_text(spark):
     texts = [*AWKWARD_TEXTS, "it's", None]
-    assert spark.range(1).select(text_array(texts)).first()[0] == texts
+    assert spark.range(1).select(json_text.text_array(texts)).first()[0] == texts
 
 
 def test_fingerprint_tells_where_a_null_is(spark):

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from fairrent.plans import collection
-from fairrent.schema import LISTING_COLUMNS
+from fairrent.schema import FEED_NAMES, LISTING_COLUMNS
 from fairrent.sources import csv_loads, feed
 from tests import support
 from tests.made_up import AWKWARD_TEXTS, day, frame, in_feed_form, listing, page
@@ -31,17 +32,11 @@ def load_records(workspace):
     return [record for text in texts for record in csv.DictReader(text)]
 
 
-@pytest.mark.parametrize(
-    ("max_pages", "expected"),
-    [
-        (None, [("ok", 2, 5, 4, 1), ("absent_page", 2, 0, 2, 0), ("bad_page", 1, 0, 2, 0)]),
-        (2, [("ok", 1, 4, 4, 2), ("ok", 1, 4, 2, 0), ("bad_page", 1, 0, 2, 0)]),
-    ],
-)
-def test_paging_stops_at_the_first_page_that_is_not_full(spark, max_pages, expected):
+def test_paging_stops_at_the_first_page_that_is_not_full(spark):
+    expected = [("ok", 2, 5, 4, 1), ("absent_page", 2, 0, 2, 0), ("bad_page", 1, 0, 2, 0)]
     pulls = [[FULL, FULL, FULL[:1], FULL], [FULL, FULL], [FULL, '[{"id": ']]
     pages = [page(pull, *body) for pull, bodies in enumerate(pulls) for body in enumerate(bodies)]
-    checked = feed.validate(frame(spark, "listing_pages", pages * 2), feed.Paging(2, max_pages))
+    checked = feed.validate(frame(spark, "listing_pages", pages * 2), feed.Paging(2))
     audited = feed.audit(checked).orderBy("pull_id")
     assert audited.drop("pull_id", "batch_date").collect() == expected
 
@@ -49,6 +44,7 @@ def test_paging_stops_at_the_first_page_that_is_not_full(spark, max_pages, expec
 def test_only_arrays_of_objects_are_valid(spark):
     valid = {"[]": 0, ' [\n{"id": {"a": 1}, "id": 2}, {}]\n': 2}
     invalid = ["", "{}", "null", "[null]", '[""]', "[[]]", "[{},]", "[{}] []", '[{"a": NaN}]', None]
+    invalid.append('[{"id":"a"}],null] junk')
     pages = [page(number, 0, body) for number, body in enumerate([*valid, *invalid])]
     sizes = feed.measure_pages(frame(spark, "listing_pages", pages)).orderBy("pull_id")
     assert column(sizes, "size") == [*valid.values(), *[None] * len(invalid)]
@@ -71,13 +67,47 @@ def test_the_load_reads_back_as_collected(spark, open_workspace):
     assert_same_rows(records(read_back), records(collected))
 
 
-def test_the_load_keeps_undeclared_keys_but_not_history(open_workspace):
-    entry = {"id": "a", "days.on": 3, "PRICE": "clash", "history": {"2025": 1}}
+@pytest.mark.parametrize("count", [0, 300])
+def test_the_load_keeps_any_undeclared_keys_in_one_layout(spark, open_workspace, count):
+    extras = {"days.on": 3, "PRICE": "clash", "": [None]} | {f"key{n}": n for n in range(count)}
+    entry = {"id": "a", "history": {"2025": 1}, **extras}
     workspace = open_workspace(listing_pages=[page(1, 0, [entry])])
     collection.collect_listings(workspace)
     [record] = load_records(workspace)
-    filled = {key: text for key, text in record.items() if text}
-    assert filled == {"id": "a", "days.on": "3", "otherKeys": '{"PRICE":"clash"}'}
+    assert list(record) == [*FEED_NAMES.values(), "otherKeys"]
+    [row] = records(csv_loads.read_load(spark, workspace.training_loads.current().folder))
+    assert (row["id"], row["price"], json.loads(row["undeclared"])) == ("a", None, extras)
+
+
+def test_other_values_in_text_columns_keep_their_spelling(open_workspace):
+    body = '[{"id": 1e3, "city": "x", "city": 2.50, "listingOffice": {"n": 1234567890123456789012.5}}]'
+    listings = collection.collect_listings(open_workspace(listing_pages=[page(1, 0, body)]))
+    [cells] = listings.select("id", "city", "listing_office").collect()
+    assert cells == ("1e3", "2.50", '{"n":1234567890123456789012.5}')
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_only_bodies_that_are_wanted_and_landed_twice_are_shuffled(open_workspace):
+    twice = page(2, 0, FULL)
+    landed = [page(1, 0, FULL), page(1, 1, FULL), twice, twice, page(3, 0, None)]
+    pages = open_workspace(listing_pages=landed).landed_pages()
+    listings = feed.read_listings(pages, feed.accepted_pages(feed.validate(pages)))
+    _, shuffled = re.split(r"\bExchange ", support.plan_of(listings))
+    assert re.search(r"BroadcastHashJoin.*copies#\d+L > 1", shuffled, re.DOTALL)
+    assert sorted(column(listings, "pull_id")) == [1, 1, 2, 2]
+
+
+def test_fields_are_profiled_by_type_on_every_date(open_workspace):
+    first = '[{"price": 1, "price": "call", "history": 1}, {"price": "2"}, {"price": [3]}, {}]'
+    landed = [page(1, 0, first), page(2, 0, [{"Price": True, "price": None}], on=1)]
+    pages = open_workspace(listing_pages=landed).landed_pages()
+    profile = feed.profile_fields(pages, feed.accepted_pages(feed.validate(pages)))
+    assert profile.orderBy("batch_date", "field").collect() == [
+        (day(0), "Price", False, 4, 0, 0, 0, 0, 0, 0),
+        (day(0), "price", True, 1, 0, 0, 2, 0, 1, 2),
+        (day(1), "Price", False, 0, 0, 0, 0, 1, 0, 0),
+        (day(1), "price", True, 0, 1, 0, 0, 0, 0, 0),
+    ]
 
 
 def test_failed_pulls_are_set_aside_until_they_are_complete(open_workspace):
