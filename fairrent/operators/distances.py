@@ -18,7 +18,13 @@ from fairrent.operators.rows import stack
 from fairrent.runtime import broadcast_if_small
 from fairrent.schema import quoted
 
-_MAX_SHARE_BUCKETS = 2**22
+COUNT_TYPES = {
+    "column_no": "int",
+    "is_number": "boolean",
+    "number": "double",
+    "label": "string",
+    "n": "bigint",
+}
 
 _BASELINE_TOTALS = {
     "base": Total("if(is_baseline, n, 0)"),
@@ -76,13 +82,35 @@ def compare(
     Statistics are null against an empty baseline.
     """
     within = [*within, "baseline"] if baselines else within
-    strata = [*within, "column_no", "is_number"]
-    side = ["is_baseline", *by]
-    cells = _cells(sides, columns, [*within, *side], weight)
-    counts = cells.groupBy(*strata, *side, "number", "label").agg(F.sum("n").alias("n"))
+    counts = value_counts(sides, columns, [*within, "is_baseline", *by], weight)
     if baselines:
         names = F.when(F.col("is_baseline"), F.array("baseline")).otherwise(text_array(baselines))
         counts = counts.withColumn("baseline", F.explode(names))
+    return compare_counts(counts, columns, by, within, with_area)
+
+
+def value_counts(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], weight: str = "1"
+) -> DataFrame:
+    """The ``keys`` and the columns of ``COUNT_TYPES``: how often each column has each value."""
+    return merge_counts(_cells(rows, columns, keys, weight))
+
+
+def merge_counts(*counts: DataFrame) -> DataFrame:
+    """The value counts of all rows that went into the given ones."""
+    together = stack(*counts)
+    return together.groupBy(*together.drop("n").columns).agg(F.sum("n").alias("n"))
+
+
+def compare_counts(
+    counts: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    within: Sequence[str] = (),
+    with_area: bool = False,
+) -> DataFrame:
+    """Like ``compare``, for sides that are already reduced to their ``value_counts``."""
+    strata, side = [*within, "column_no", "is_number"], ["is_baseline", *by]
     slices = Slices(counts, ["number", "label"], strata)
 
     placed = _with_shares(slices, side)
@@ -164,7 +192,7 @@ def _statistics() -> dict[str, str]:
 
 def _share_bucket(share: str) -> str:
     """Shares are filed in as many buckets as the baseline has values: about two steps in each."""
-    return f"floor({share} * least(base_values_total, {_MAX_SHARE_BUCKETS}))"
+    return f"floor({share} * base_values_total)"
 
 
 def _quantile_steps(slices: Slices, strata: Sequence[str]) -> DataFrame:

@@ -161,6 +161,12 @@ def score_columns(
     'auto', a small baseline is compared by statistical tests instead, and the score is a p-value.
     For ``baselines``, see ``distances.compare``.
     """
+    figures = _compare_filled(sides, columns, by, with_area=True, baselines=baselines)
+    return choose_scores(figures, ["baseline", *by] if baselines else by, method)
+
+
+def choose_scores(figures: DataFrame, keys: Sequence[str], method: str = "distance") -> DataFrame:
+    """``score_columns`` for the figures of a comparison that includes the areas."""
     if method not in ("distance", "auto"):
         raise ValueError(f"Unknown drift method {method!r}; use 'distance' or 'auto'")
     continuous = F.col("is_number") & (F.col("categories") > MAX_CATEGORICAL_VALUES)
@@ -178,12 +184,8 @@ def score_columns(
             .otherwise(reported(normal_tails(F.col("z"))))
         )
         drifted = F.when(large, drifted).otherwise(F.col("score") < SIGNIFICANCE)
-    keys = ["baseline", *by] if baselines else by
-    return (
-        _compare_filled(sides, columns, by, with_area=True, baselines=baselines)
-        .withColumns({"test_name": name, "score": score})
-        .select(*keys, "column_name", "test_name", "score", drifted.alias("drifted"))
-    )
+    scored = figures.withColumns({"test_name": name, "score": score})
+    return scored.select(*keys, "column_name", "test_name", "score", drifted.alias("drifted"))
 
 
 def dataset_measures() -> list[Column]:

@@ -1,25 +1,68 @@
-"""The monitoring record of a scored batch: drift, missing values, model error and deals."""
+"""The monitoring record of a scored batch: drift, missing values, model error and deals.
+
+Every figure follows from one table of value counts, the *tally*. Listings are therefore read and
+scored once, and the tally of a day can take in late rows without going back to the earlier ones.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairrent.functions.times import daily_run_id, daily_run_time
-from fairrent.operators import deals, drift
+from fairrent.operators import drift
+from fairrent.operators.deals import DEAL_MARGIN
+from fairrent.operators.distances import COUNT_TYPES, compare_counts, value_counts
 from fairrent.operators.quality import blank_tests
-from fairrent.schema import BASE_COLUMNS, MEASURES, MONITORED_COLUMNS
+from fairrent.operators.summaries import SUMMARY_TYPES, describe
+from fairrent.runtime import materialize
+from fairrent.schema import BASE_COLUMNS, MEASURES, MONITORED_COLUMNS, ddl
+
+TALLY_TYPES = {"is_baseline": "boolean", "batch_date": "date", **COUNT_TYPES}
+PREDICTION_SUMMARY = f"struct<{ddl(SUMMARY_TYPES)}>"
+
+_TALLIED = (*MONITORED_COLUMNS, "price_diff", "blank_share")
+_DAY = ["batch_date"]
 
 
 def monitor_batches(sides: DataFrame) -> DataFrame:
     """One row per ``batch_date`` with all measures, the drift flag and a nested ``columns``.
 
-    ``sides`` holds baseline and batches side by side, scored by one model. Only drift is measured
-    on filled values, so gaps show in the missing share and do not distort errors or means.
+    ``sides`` holds baseline and batches side by side, scored by one model. Without a ``price``
+    column there is no error to measure, and ``prediction_summary`` describes the predictions
+    instead. The absent column then counts as neither drifted nor missing.
+    """
+    counts = materialize(tally(sides))
+    monitored = monitor_tally(counts)
+    if "price" in sides.columns:
+        return monitored.withColumn("prediction_summary", F.lit(None).cast(PREDICTION_SUMMARY))
+    predictions = counts.where(f"NOT is_baseline AND {_is('price_preds')}")
+    summaries = describe(predictions, "number", _DAY, weight="n")
+    nested = summaries.select(*_DAY, F.struct(*SUMMARY_TYPES).alias("prediction_summary"))
+    return monitored.join(nested, _DAY)
+
+
+def tally(sides: DataFrame) -> DataFrame:
+    """The value counts of scored sides, in the columns of ``TALLY_TYPES``.
+
+    Only drift is measured on filled values, so gaps show in the missing share and do not distort
+    errors or means.
     """
-    by = ["batch_date"]
+    shared = [name for name in sides.columns if name in BASE_COLUMNS]
+    blanks = " + ".join(f"int({test})" for test in blank_tests(sides, shared).values())
+    rows = sides.withColumn("blank_share", F.expr(blanks) / len(shared))
+    rows = drift.fill_gaps(rows, [name for name in MONITORED_COLUMNS if name in sides.columns])
+    if "price" not in sides.columns:
+        rows = rows.withColumn("price", F.lit(None).cast("double"))
+    return value_counts(rows, _TALLIED, ["is_baseline", *_DAY]).where("number IS NOT NULL")
+
+
+def monitor_tally(counts: DataFrame) -> DataFrame:
+    """``monitor_batches`` without the summary, for a stored tally of baseline and batches."""
+    monitored = counts.where(F.col("column_no") < len(MONITORED_COLUMNS))
+    figures = compare_counts(monitored, MONITORED_COLUMNS, _DAY, with_area=True)
     entry = F.struct("column_name", "test_name", "score", "drifted")
     drifts = (
-        drift.score_columns(sides, MONITORED_COLUMNS, by)
-        .groupBy(*by)
+        drift.choose_scores(figures, _DAY)
+        .groupBy(*_DAY)
         .agg(
             F.expr("max(if(column_name = 'price_preds', score, 0)) AS prediction_drift"),
             F.expr("max(if(column_name = 'price', score, 0)) AS target_drift"),
@@ -27,15 +70,33 @@ def monitor_batches(sides: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(entry)).alias("columns"),
         )
     )
-    scored = sides.where("NOT is_baseline")
-    shared = [name for name in scored.columns if name in BASE_COLUMNS]
-    blanks = " + ".join(f"int({test})" for test in blank_tests(scored, shared).values())
-    figures = scored.groupBy(*by).agg(
-        F.expr(f"sum({blanks}) / ({len(shared)} * count(*)) AS share_missing_values"),
-        *deals.error_measures(prefix="prediction_"),
-        *deals.scoring_measures(),
-    )
-    return figures.withColumnRenamed("total_predictions", "data_points").join(drifts, by)
+    return _plain_measures(counts.where("NOT is_baseline")).join(drifts, _DAY)
+
+
+def _is(column: str) -> str:
+    return f"column_no = {_TALLIED.index(column)}"
+
+
+def _plain_measures(counts: DataFrame) -> DataFrame:
+    def total(column: str, amount: str) -> str:
+        return f"sum(if({_is(column)}, n * {amount}, 0))"
+
+    rows, rated = total("price_preds", "1"), f"nullif({total('price_diff', '1')}, 0)"
+    squares = total("price_diff", "number * number")
+    spread = f"abs({squares} - pow({total('price_diff', 'number')}, 2) / {rated})"
+    # Equal differences have no spread, whatever rounding would leave of it.
+    spread = f"if(count_if({_is('price_diff')}) > 1, {spread}, 0)"
+    measures = {
+        "share_missing_values": f"{total('blank_share', 'number')} / {rows}",
+        "prediction_mae": f"{total('price_diff', 'abs(number)')} / {rated}",
+        "prediction_rmse": f"sqrt({squares} / {rated})",
+        "data_points": rows,
+        "avg_predicted_price": f"{total('price_preds', 'number')} / {rows}",
+        "avg_actual_price": f"{total('price', 'number')} / {rated}",
+        "price_diff_std": f"sqrt(try_divide({spread}, {rated} - 1))",
+        "good_deals_count": total("price_diff", f"int(number < -{DEAL_MARGIN})"),
+    }
+    return counts.groupBy(*_DAY).agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
 
 
 def metrics_rows(monitored: DataFrame) -> DataFrame:

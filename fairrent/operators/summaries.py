@@ -9,6 +9,12 @@ from fairrent.functions.numbers import finite
 from fairrent.operators.ordering import Slices, Total
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+SUMMARY_TYPES = {
+    **dict.fromkeys(["value_count", "missing_count"], "bigint"),
+    **dict.fromkeys(["mean_value", "std_value", "min_value", *QUARTILES, "max_value"], "double"),
+    "distinct_count": "bigint",
+    "mode_value": "double",
+}
 
 
 def describe(
@@ -16,15 +22,18 @@ def describe(
     column: str,
     by: Sequence[str] = (),
     quantiles: Mapping[str, float] = QUARTILES,
+    weight: str = "1",
 ) -> DataFrame:
     """Per group: counts, mean, sample deviation, extremes, quantiles, distinct count and mode.
 
     Quantiles are interpolated linearly, and the mode's ties go to the smallest value. Rows are
     reduced to a count per value and ranked in slices, whereas the built-in ``percentile`` and
-    ``mode`` hold all of a group's values in one task.
+    ``mode`` hold all of a group's values in one task. ``weight`` says how many rows each row
+    stands for.
     """
     counts = rows.groupBy(*by, finite(column).alias("value")).agg(
-        F.count(finite(column)).alias("n"), F.count("*").alias("cells")
+        F.sum(F.nvl2(finite(column), F.expr(weight), F.lit(0))).alias("n"),
+        F.sum(F.expr(weight)).alias("cells"),
     )
     ranked = Slices(counts, ["value"], by).running_totals(
         {"n": Total("n"), "sum": Total("n * value")}

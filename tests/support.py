@@ -1,6 +1,7 @@
 """Comparing results, reading plans and staging crashes."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from importlib import import_module
 from pathlib import Path
@@ -99,3 +100,19 @@ def assert_matches_sql(spark, folder, name):
 def plan_of(frame):
     with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
         return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(spark):
+    """Yield a list that, after the block, holds the final plan of every query that it ran."""
+    history, label = spark._jsparkSession.sharedState().statusStore(), uuid.uuid4().hex
+    spark.sparkContext.setJobDescription(label)
+    try:
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+            yield (plans := [])
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = history.executionsList(max(0, history.executionsCount() - 100), 100)
+    runs = map(latest.apply, range(latest.size()))
+    plans += [run.physicalPlanDescription() for run in runs if run.description() == label]

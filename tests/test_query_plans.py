@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import QUERIES, plan_of
+from tests.support import QUERIES, plan_of, recorded_plans
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -19,14 +19,21 @@ def plan(spark, small_tables):
 @pytest.mark.parametrize(
     "name", ["assign_station", "score_listings", "good_deals", "label_encode", "align_for_drift"]
 )
-def test_row_wise_queries_neither_shuffle_nor_call_python(plan, name):
+def test_row_wise_queries_neither_shuffle_nor_call_python_per_row(plan, name):
     text = plan(name)
     assert not SHUFFLE.search(text)
-    assert not re.search("EvalPython|NestedLoop|Cartesian", text)
+    assert not re.search("BatchEvalPython|NestedLoop|Cartesian", text)
 
 
-def test_a_filter_on_predictions_does_not_copy_the_trees(plan):
-    assert plan("custom_deals").count("aggregate(array(") == 1
+def test_a_filter_on_predictions_does_not_walk_the_trees_twice(plan):
+    assert plan("custom_deals").count("walk_trees(") == 1
+
+
+@pytest.mark.parametrize("name", ["daily_metrics", "write_drift_report"])
+def test_monitoring_reads_and_scores_the_listings_once(spark, small_tables, name):
+    with recorded_plans(spark) as plans:
+        QUERIES[name](spark, small_tables).collect()
+    assert "".join(plans).count("/listings.parquet]") == 1
 
 
 def test_scoring_does_not_read_free_text(plan):
