@@ -28,6 +28,7 @@ class Band(NamedTuple):
 
 
 # The default alert texts and thresholds.
+JOB_FAILURE = "Pipeline Failure Alert"
 HIGH_MISSING = Rule("High missing values", "missing_share", 0.2)
 LOW_VOLUME = Rule("Low data volume", "total_rows", 50, above=False)
 HIGH_RMSE = Rule("High RMSE detected", "rmse", 500)

@@ -1,6 +1,6 @@
 """Whole-row operations: cleaning, stacking and keeping one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,12 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return computed.withColumn(name, F.expr("explode(array(_computed))")).drop("_computed")
 
 
+def with_columns_of(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Just the columns named in ``types``, in their order; null for those that the rows lack."""
+    present = set(rows.columns)
+    return rows.select(*(n if n in present else F.lit(None).cast(types[n]).alias(n) for n in types))
+
+
 def drop_predictions(rows: DataFrame) -> DataFrame:
     """Remove the model's output, if present, so that it never feeds back into training."""
     return rows.drop(*PREDICTION_COLUMNS)

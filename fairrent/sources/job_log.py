@@ -5,12 +5,16 @@ import logging
 import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairrent.functions.times import utc_now
+from fairrent.operators.alerts import JOB_FAILURE
+from fairrent.operators.events import logged_failures
 from fairrent.schema import TABLE_TYPES
 from fairrent.sources.stores import RecordStore
 
@@ -44,23 +48,56 @@ class Attempt:
 
 
 class JobLog:
-    """A folder of messages, which ``operators.events`` turns into outcomes and metric points."""
+    """A folder of messages, which ``operators.events`` turns into outcomes and metric points.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Failures are also filed in the table of ``alerts``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, alerts: RecordStore):
         self._events = RecordStore(spark, folder, TABLE_TYPES["job_events"])
+        self._alerts = alerts
 
     @contextmanager
-    def attempt(self, job_type: str, source: str = "manual") -> Iterator[Attempt]:
-        """Log the start of a block and its success or failure. A failure is raised again."""
+    def attempt(
+        self, job_type: str, source: str = "manual", as_of: datetime | None = None
+    ) -> Iterator[Attempt]:
+        """Log the start of a block and its success or failure.
+
+        A failure files an alert, dated ``as_of`` or else now, and is raised again.
+        """
         attempt = Attempt(self._events, job_type)
         attempt.log("start", source=source)
         try:
             yield attempt
         except Exception as error:
-            attempt.log("failure", error=f"{type(error).__name__}: {error}")
+            kind = type(error).__name__
+            attempt.log("failure", error=f"{kind}: {error}")
+            context = {"attempt_id": attempt.attempt_id, "source": source, "error_type": kind}
+            alert = {
+                "recorded_at": as_of or utc_now(),
+                "subject": job_type,
+                "issue": JOB_FAILURE,
+                "error_text": str(error),
+                "context": json.dumps(context | attempt.results, default=str),
+            }
+            self._alerts.put(f"failure-{attempt.attempt_id}", [alert])
             raise
         attempt.log("success", **attempt.results)
 
+    def file_failures(self, events: DataFrame) -> None:
+        """File an alert for each failure in another log that has none yet."""
+        filed = self._alerts.read().select("event_id").dropna()
+        failures = logged_failures(events).join(filed, "event_id", "left_anti")
+        alerts = failures.select(
+            F.col("logged_at").alias("recorded_at"),
+            F.col("job_type").alias("subject"),
+            F.lit(JOB_FAILURE).alias("issue"),
+            "event_id",
+            "error_text",
+            F.to_json(F.struct("attempt_id")).alias("context"),
+        )
+        self._alerts.add(alerts)
+
     def read(self) -> DataFrame:
         """All messages so far."""
         return self._events.read()

@@ -1,44 +1,57 @@
 """The stored monitoring rows, one per run, and their archive."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import datetime, timedelta
+import hashlib
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairrent.functions.times import moment, utc_now
+from fairrent.operators.history import batch_dates
 from fairrent.operators.rows import keep_last, null_non_finite, stack
-from fairrent.runtime import broadcast_if_small, local_frame
-from fairrent.schema import MEASURES, TABLE_TYPES, ddl
-from fairrent.sources import files
-from fairrent.sources.stores import VersionedStore
+from fairrent.runtime import materialize
+from fairrent.schema import MEASURES, TABLE_TYPES
+from fairrent.sources.stores import PartitionedStore, VersionedStore
 
 # Only rows imported from an earlier table have a metric_id.
 METRICS_TYPES = {"run_id": "string", **TABLE_TYPES["run_metrics"]}
 RETENTION = timedelta(days=30)
 LIVE, ARCHIVE = "live", "archive"
 
+_RUN = ["run_date", "run_id"]
+
 
 class MetricsTable:
-    """Monitoring rows keyed by ``run_id``.
+    """Monitoring rows, filed by the date of their ``run_ts`` and keyed there by ``run_id``.
 
-    Appends add files to the current version. Whatever removes rows writes a new version, which
-    holds the remaining live rows and the rows it archived. One commit thus moves a row, and no
-    stop can lose or double it.
+    A write reads and replaces only the dates that it touches. Live and archived rows share their
+    commits, so no stop can lose or double a row.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, gate: str | None = None):
         self._spark = spark
-        self._store = VersionedStore(spark, folder)
+        self._view = f"metrics_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+        types = METRICS_TYPES | {"run_date": "date", "store": "string"}
+        versions = VersionedStore(spark, folder, gate)
+        self._store = PartitionedStore(versions, "run_date", types, subkeys=["store"])
 
     def read(self) -> DataFrame:
         """The live rows; none before the first append."""
-        return self._scan(LIVE)
+        return self._store.read(store=[LIVE]).select(*METRICS_TYPES)
 
     def read_archive(self) -> DataFrame:
         """All archived rows."""
-        return self._scan(ARCHIVE)
+        return self._store.read(store=[ARCHIVE]).select(*METRICS_TYPES)
+
+    def as_view(self) -> str:
+        """The name of a SQL view of the live rows, which follows all writes of this session."""
+        self.read().createOrReplaceTempView(self._view)
+        return self._view
+
+    def refresh(self) -> None:
+        """Let the view, if there is one, catch up with writes, also those of other programs."""
+        if self._store.versions.gate is None and self._spark.catalog.tableExists(self._view):
+            self.as_view()
 
     def append(self, rows: DataFrame) -> None:
         """Add the runs that the table lacks, and create it if need be.
@@ -46,10 +59,9 @@ class MetricsTable:
         Omitted measures are 0, ``created_at`` defaults to now, and a row without ``run_id`` or
         ``run_ts`` fails the whole append.
         """
-        if self._store.current() is None:
-            self._rewrite(_completed(rows))
-        else:
-            self._add(_completed(rows).join(self._stored(rows), "run_id", "left_anti"))
+        given, stored = self._given_and_stored(rows)
+        self._store.add(given.join(stored, _RUN, "left_anti"), gather=True)
+        self.refresh()
 
     def import_rows(self, earlier: DataFrame) -> None:
         """Take over a table keyed by ``metric_id``, under the run ids 'old_<metric_id>'."""
@@ -57,62 +69,34 @@ class MetricsTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Like ``append``, but a live run gets the new figures. It keeps its insert time."""
-        if self._store.current() is None:
-            self._rewrite(_completed(rows))
-            return
-        stored = broadcast_if_small(self._stored(rows))
-        new = _completed(rows).join(stored, "run_id", "left_anti")
-        live = stored.where("is_live").drop("is_live")
-        if live.isEmpty():
-            self._add(new)
-        else:
-            revised = _completed(rows).drop("created_at").join(live, "run_id")
-            self._rewrite(stack(self.read().join(live, "run_id", "left_anti"), revised, new))
+        given, stored = self._given_and_stored(rows)
+        is_live = F.col("store") == LIVE
+        inserted = stored.where(is_live).select(*_RUN, "created_at")
+        revised = given.drop("created_at").join(inserted, _RUN)
+        untouched = stored.where(is_live).join(given.select(*_RUN), _RUN, "left_anti")
+        new = given.join(stored.select(*_RUN), _RUN, "left_anti")
+        self._store.replace(stack(stored.where(~is_live), untouched, revised, new), gather=True)
+        self.refresh()
 
     def archive(self, as_of: datetime, retention: timedelta = RETENTION) -> int:
         """Move the runs from before ``as_of - retention`` to the archive; return their number."""
-        live = self.read()
-        expired = F.col("run_ts") < moment(as_of - retention)
-        moved = live.where(expired).count()
+        bound = as_of - retention
+        days = map(date.fromisoformat, self._store.keys(store=[LIVE]))
+        stored = self._store.read(run_date=[day for day in days if day <= bound.date()])
+        expired = F.col("run_ts") < moment(bound)
+        moved = stored.where(expired & (F.col("store") == LIVE)).count()
         if moved:
-            with self._new_version(LIVE, ARCHIVE) as folder:
-                routed = live.withColumn("store", F.when(expired, ARCHIVE).otherwise(LIVE))
-                routed.write.partitionBy("store").parquet(folder)
-                files.make_folder(self._spark, _part(folder, LIVE))
+            store = F.when(expired, ARCHIVE).otherwise(F.col("store"))
+            self._store.replace(stored.withColumn("store", store), gather=True)
+            self.refresh()
         return moved
 
-    def _stored(self, rows: DataFrame) -> DataFrame:
-        """Those runs of ``rows`` that the table has. The table itself is scanned, not shuffled."""
-        stores = stack(self.read().withColumn("is_live", F.lit(True)), self.read_archive())
-        found = stores.join(broadcast_if_small(rows.select("run_id")), "run_id", "left_semi")
-        return found.select("run_id", "created_at", "is_live")
-
-    def _add(self, complete: DataFrame) -> None:
-        complete.write.mode("append").parquet(_part(self._store.current().folder, LIVE))
-
-    def _rewrite(self, complete: DataFrame) -> None:
-        with self._new_version(LIVE) as folder:
-            complete.write.parquet(_part(folder, LIVE))
-
-    @contextmanager
-    def _new_version(self, *stores: str) -> Iterator[str]:
-        """A version that writes the given stores, and keeps what was archived before."""
-        with self._store.new_version() as version:
-            yield version.folder
-            version.parts = self._parts(ARCHIVE) + [_part(version.name, store) for store in stores]
-
-    def _parts(self, store: str) -> list[str]:
-        return [part for part in self._store.parts() if part.endswith(f"={store}")]
-
-    def _scan(self, store: str) -> DataFrame:
-        folders = [f"{self._store.folder}/{part}" for part in self._parts(store)]
-        if not folders:
-            return local_frame(self._spark, [], METRICS_TYPES)
-        return self._spark.read.schema(ddl(METRICS_TYPES)).parquet(*folders)
-
-
-def _part(version: str, store: str) -> str:
-    return f"{version}/store={store}"
+    def _given_and_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows as they would be stored, and all that is stored under their dates."""
+        place = {"run_date": F.col("run_ts").cast("date"), "store": F.lit(LIVE)}
+        given = materialize(_completed(rows).withColumns(place))
+        days = batch_dates(given.selectExpr("run_date AS batch_date")) if self._store.keys() else []
+        return given, self._store.read(run_date=days)
 
 
 def _completed(rows: DataFrame) -> DataFrame:

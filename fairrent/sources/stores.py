@@ -1,11 +1,14 @@
-"""The three ways in which jobs keep results. Each makes a rerun or a crash harmless.
+"""The ways in which jobs keep results. Each makes a rerun or a crash harmless.
 
 A store expects one writing job at a time, and any number of readers. None deletes anything:
 ``superseded_under`` lists the folders that their owner may clear.
 """
 
 import json
+import posixpath
 import re
+import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -38,6 +41,10 @@ class Version:
     parts: list[str]
     notes: Mapping[str, Any]
 
+    @property
+    def number(self) -> int:
+        return _number_of(self.name)
+
     @property
     def folder(self) -> str:
         return f"{self.store.folder}/{self.name}"
@@ -53,22 +60,29 @@ class VersionedStore:
     """Numbered versions, each in a new folder that counts only once its commit marker exists.
 
     A job can therefore read one version while it writes the next, and a failed write changes
-    nothing.
+    nothing. With a ``gate``, new versions count for others only once that file exists as well, so
+    that one commit can cover several stores.
     """
 
     spark: SparkSession
     folder: str
+    gate: str | None = None
 
     def current(self) -> Version | None:
         """The newest committed version, if any."""
-        return next(filter(None, map(self.committed, reversed(self._names()))), None)
+        names = (f"{_VERSION_PREFIX}{number}" for number in range(self._begun(), 0, -1))
+        return next(filter(None, map(self.committed, names)), None)
 
     def committed(self, name: str) -> Version | None:
         """The version of that name, unless it was never committed."""
         marker = f"{self.folder}/{name}/{_COMMIT_MARKER}"
         if not files.exists(self.spark, marker):
             return None
-        return Version(self, name, **json.loads(files.read_text(self.spark, marker)))
+        commit = json.loads(files.read_text(self.spark, marker))
+        gate = commit.pop("gate")
+        if gate in (None, self._relative_gate()) or files.exists(self.spark, f"{self.folder}/{gate}"):
+            return Version(self, name, **commit)
+        return None
 
     def parts(self) -> list[str]:
         """The current version's parts; none before the first commit."""
@@ -83,11 +97,13 @@ class VersionedStore:
     @contextmanager
     def new_version(self, keeping: Sequence[str] = (), **notes: Any) -> Iterator[Version]:
         """Yield a version to fill, and commit it if the block raises nothing."""
-        name = f"{_VERSION_PREFIX}{max(map(_number_of, self._names()), default=0) + 1}"
+        number = self._begun() + 1
+        files.make_folder(self.spark, self._claim(number))
+        name = f"{_VERSION_PREFIX}{number}"
         version = Version(self, name, [*keeping, name], notes)
         yield version
-        marker = json.dumps({"parts": version.parts, "notes": version.notes})
-        files.publish_text(self.spark, version.folder, _COMMIT_MARKER, marker)
+        commit = {"parts": version.parts, "notes": version.notes, "gate": self._relative_gate()}
+        files.publish_text(self.spark, version.folder, _COMMIT_MARKER, json.dumps(commit))
 
     def publish(self, rows: DataFrame, keeping: Sequence[str] = (), **notes: Any) -> None:
         """Store the rows as the next version."""
@@ -108,6 +124,23 @@ class VersionedStore:
             elif path not in needed:
                 yield f"{self.folder}/{path}"
 
+    def _relative_gate(self) -> str | None:
+        return self.gate and posixpath.relpath(self.gate, self.folder)
+
+    def _claim(self, number: int) -> str:
+        return f"{self.folder}/_begun/{number}"
+
+    def _begun(self) -> int:
+        """How many versions were ever begun, found by bisection rather than by listing them."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._claim(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_free) - 1
+
     def _names(self) -> list[str]:
         names = files.list_names(self.spark, self.folder)
         return sorted(filter(_VERSION_NAME.fullmatch, names), key=_number_of)
@@ -145,8 +178,7 @@ class PartitionedStore:
     current. Unlike overwriting in place, this never shows a reader half a day.
     """
 
-    spark: SparkSession
-    folder: str
+    versions: VersionedStore
     key: str
     types: Mapping[str, str]
     format: str = "parquet"
@@ -159,33 +191,53 @@ class PartitionedStore:
         With ``gather``, rows of many keys are first shuffled into evenly sized files, instead of
         every task writing a small file for every key.
         """
-        levels = [self.key, *self.subkeys]
-        rows = rows.hint("rebalance", *levels) if gather else rows
-        versions = VersionedStore(self.spark, self.folder)
-        with versions.new_version() as version:
-            rows.write.partitionBy(*levels).save(version.folder, self.format, **self.options)
-            written = [version.name]
-            for _ in levels:
-                written = _subfolders(self.spark, self.folder, *written)
+        with self.versions.new_version() as version:
+            written = self._write(rows, version, gather)
             replaced = {_key_of(part) for part in written} | {f"{self.key}={v}" for v in covering}
-            kept = [part for part in versions.parts() if _key_of(part) not in replaced]
+            kept = [part for part in self.versions.parts() if _key_of(part) not in replaced]
             version.parts = kept + written
 
+    def add(self, rows: DataFrame, gather: bool = False) -> None:
+        """Like ``replace``, but the rows already stored under the same keys stay."""
+        with self.versions.new_version() as version:
+            version.parts = self.versions.parts() + self._write(rows, version, gather)
+
+    def keys(self, **only: Iterable[Any]) -> list[str]:
+        """The distinct keys of ``locations``, as text and in order."""
+        return list(dict.fromkeys(_key_of(part).partition("=")[2] for part in self._parts(only)))
+
     def locations(self, **only: Iterable[Any]) -> list[str]:
         """The current folders in key order, or just those with the values given for a key."""
-        paths = sorted(VersionedStore(self.spark, self.folder).parts(), key=_key_of)
-        for level, values in only.items():
-            wanted = {f"{level}={value}" for value in values}
-            paths = [path for path in paths if wanted.intersection(path.split("/"))]
-        return [f"{self.folder}/{path}" for path in paths]
+        return [f"{self.versions.folder}/{part}" for part in self._parts(only)]
 
     def read(self, **only: Iterable[Any]) -> DataFrame:
         """The declared columns of the rows in ``locations``; no other folder is even listed."""
-        locations = self.locations(**only)
-        if not locations:
-            return local_frame(self.spark, [], self.types)
-        reader = self.spark.read.schema(ddl(self.types)).options(**self.options)
-        return reader.load(locations, self.format, basePath=self.folder).select(*self.types)
+        options = {"basePath": self.versions.folder, "format": self.format, **self.options}
+        return _read_folders(self.versions.spark, self.locations(**only), self.types, **options)
+
+    def _parts(self, only: Mapping[str, Iterable[Any]]) -> list[str]:
+        parts = sorted(self.versions.parts(), key=_key_of)
+        for level, values in only.items():
+            wanted = {f"{level}={value}" for value in values}
+            parts = [part for part in parts if wanted.intersection(part.split("/"))]
+        return parts
+
+    def _write(self, rows: DataFrame, version: Version, gather: bool) -> list[str]:
+        levels = [self.key, *self.subkeys]
+        rows = rows.hint("rebalance", *levels) if gather else rows
+        rows.write.partitionBy(*levels).save(version.folder, self.format, **self.options)
+        written = [version.name]
+        for _ in levels:
+            written = _subfolders(self.versions.spark, self.versions.folder, *written)
+        return written
+
+
+def _read_folders(
+    spark: SparkSession, folders: list[str], types: Mapping[str, str], **options: str
+) -> DataFrame:
+    if not folders:
+        return local_frame(spark, [], types)
+    return spark.read.load(folders, schema=ddl(types), **options).select(*types)
 
 
 def _key_of(path: str) -> str:
@@ -193,9 +245,41 @@ def _key_of(path: str) -> str:
     return path.split("/")[1]
 
 
+@dataclass(frozen=True)
+class InstalmentStore:
+    """The rows that a stream adds. An instalment that is stored again replaces its own rows.
+
+    Each instalment is committed by itself, so storing it costs the same however many came before.
+    """
+
+    spark: SparkSession
+    folder: str
+    types: Mapping[str, str]
+    keys: Sequence[str] = ()
+    gate: str | None = None
+
+    def put(self, instalment: int, rows: DataFrame) -> None:
+        """Store an instalment's rows, in a folder for each value of the ``keys``."""
+        with self._store(f"instalment={instalment}").new_version() as version:
+            rows.write.partitionBy(*self.keys).parquet(version.folder)
+
+    def read(self, instalments: Iterable[int] | None = None) -> DataFrame:
+        """The declared columns of the given instalments, or of all."""
+        if instalments is None:
+            names = files.list_names(self.spark, self.folder)
+        else:
+            names = [f"instalment={number}" for number in instalments]
+        versions = filter(None, (self._store(name).current() for name in names))
+        folders = [version.folder for version in versions]
+        return _read_folders(self.spark, folders, self.types, basePath=self.folder, format="parquet")
+
+    def _store(self, name: str) -> VersionedStore:
+        return VersionedStore(self.spark, f"{self.folder}/{name}", self.gate)
+
+
 @dataclass(frozen=True)
 class RecordStore:
-    """A JSON Lines table for the handful of records that describe a run, one file per name."""
+    """A JSON Lines table of the records that describe runs."""
 
     spark: SparkSession
     folder: str
@@ -206,8 +290,15 @@ class RecordStore:
         lines = (json.dumps(record, default=str) + "\n" for record in records)
         files.write_text(self.spark, f"{self.folder}/{name}.json", "".join(lines))
 
+    def add(self, rows: DataFrame) -> None:
+        """File any number of records. They appear together, once all are written."""
+        name = uuid.uuid4().hex
+        draft = f"{self.folder}/_draft-{name}"
+        rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(draft)
+        files.move(self.spark, draft, f"{self.folder}/{name}")
+
     def read(self) -> DataFrame:
         """All records; none before the first is filed."""
         if not files.exists(self.spark, self.folder):
             return local_frame(self.spark, [], self.types)
-        return self.spark.read.schema(ddl(self.types)).json(self.folder)
+        return self.spark.read.schema(ddl(self.types)).json(self.folder, recursiveFileLookup=True)

@@ -22,6 +22,10 @@ class Tables:
         """Whether the table is supplied."""
         return files.exists(self.spark, self.location(name))
 
+    def stored_columns(self, name: str) -> list[str]:
+        """The columns that the table's files have. A declared one that they lack reads as null."""
+        return self.spark.read.parquet(self.location(name)).columns
+
     def raw(self, name: str) -> DataFrame:
         """The table as stored, so that filters on its number columns reach the scan."""
         return self.spark.read.schema(ddl(TABLE_TYPES[name])).parquet(self.location(name))

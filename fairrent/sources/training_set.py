@@ -1,12 +1,15 @@
 """The stored training set, and loading training data from the first place that has some."""
 
 from collections.abc import Mapping
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairrent.operators.rows import drop_predictions, keep_last, null_non_finite, stack
-from fairrent.schema import ARRIVAL_ORDER, MODEL_COLUMNS
+from fairrent.runtime import broadcast_if_small, run_together
+from fairrent.schema import MODEL_COLUMNS
 from fairrent.sources import csv_loads, files
 from fairrent.sources.stores import Version, VersionedStore
 
@@ -14,6 +17,16 @@ MAX_INCREMENTS = 14
 
 # What a version holds: the base set with its repeats, one row for each id so far, or a batch.
 _BASE, _MERGED, _INCREMENT = "base", "merged", "increment"
+# Of two stored rows with one id the greater in these columns wins.
+_PRECEDENCE = ("batch_date", "_run", "ingest_seq", "row_no", "_part")
+
+
+class Upsert(NamedTuple):
+    """A batch's rows, the set's size afterwards, and the rows of either that gave way."""
+
+    added_rows: int
+    final_size: int
+    duplicates_removed: int
 
 
 class TrainingSet:
@@ -23,9 +36,15 @@ class TrainingSet:
     increment, and reading merges. After ``max_increments`` the next upsert writes the whole set.
     """
 
-    def __init__(self, base: DataFrame, folder: str, max_increments: int = MAX_INCREMENTS):
+    def __init__(
+        self,
+        base: DataFrame,
+        folder: str,
+        max_increments: int = MAX_INCREMENTS,
+        gate: str | None = None,
+    ):
         self._base, self._max_increments = base, max_increments
-        self._store = VersionedStore(base.sparkSession, folder)
+        self._store = VersionedStore(base.sparkSession, folder, gate)
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -33,28 +52,72 @@ class TrainingSet:
 
     def read(self) -> DataFrame:
         """The current set; the base set if nothing is stored."""
-        parts = _parts(self._store)
-        if len(parts) > 1:
-            return _merge([part.read() for part in parts])
-        return parts[0].read() if parts else self._base
+        return self._whole().drop("_run")
 
     def upsert(self, batch: DataFrame) -> None:
         """Let a batch's rows replace earlier ones with their id, whole and without predictions.
 
         Earlier means by date and arrival, so batches may be upserted again or in any order.
         """
-        batch = null_non_finite(drop_predictions(batch))
+        self._store_batch(batch)
+
+    def upsert_run(self, batch: DataFrame) -> Upsert:
+        """Upsert the batch of a daily run, and report on it.
+
+        Its rows also beat all stored rows of their own date, so a corrected rerun takes effect.
+        The stored ids are scanned for the report, but not shuffled.
+        """
         parts = _parts(self._store)
-        if 0 < len(parts) <= self._max_increments:
-            self._store.publish(keep_last(batch), keeping=parts[-1].parts, holds=_INCREMENT)
-        else:
-            earlier = [part.read() for part in parts] or [self._base]
-            self._store.publish(_merge([*earlier, batch]), holds=_MERGED)
+        notes = parts[-1].notes if parts else {"holds": _BASE}
+        stored = stack(*([part.read() for part in parts] or [self._base]))
+        stored_ids, ids = (rows.select(F.struct("id").alias("key")) for rows in (stored, batch))
+        known = stored_ids.join(broadcast_if_small(ids.distinct()), "key", "left_semi")
+        (added, distinct), replaced, before = run_together(
+            batch.sparkSession,
+            ids.agg(F.count("*"), F.count_distinct("key")).first,
+            known.distinct().count,
+            lambda: notes["size"] if "size" in notes else stored_ids.distinct().count(),
+        )
+        size, run = before + distinct - replaced, parts[-1].number if parts else 0
+        repeats = stored.count() - before if notes["holds"] == _BASE else 0
+        self._store_batch(batch.withColumn("_run", F.lit(run)), size=size)
+        return Upsert(added, size, before + repeats + added - size)
+
+    def compact(self) -> None:
+        """Merge the increments, if there are any, so that the set can be read as it is stored."""
+        if len(self._store.parts()) > 1:
+            self._store.publish(self._whole(), holds=_MERGED)
+
+    def expire(self, before: date, with_base_rows: bool) -> int:
+        """Remove the ids last seen before a date, and those of the base set if told to.
+
+        Returns their number. If there are none, nothing is written.
+        """
+        rows = self._whole()
+        last_seen = F.col("batch_date") if "batch_date" in rows.columns else F.lit(None)
+        expired = F.coalesce(last_seen < before, F.lit(with_base_rows))
+        removed = rows.where(expired).count()
+        if removed:
+            self._store.publish(rows.where(~expired), holds=_MERGED)
+        return removed
 
     def reset(self) -> None:
         """Make the set the base set again, with its repeated ids and rows."""
         self._store.publish(self._base, holds=_BASE)
 
+    def _whole(self) -> DataFrame:
+        frames = [part.read() for part in _parts(self._store)] or [self._base]
+        return _merge(frames) if len(frames) > 1 else frames[0]
+
+    def _store_batch(self, batch: DataFrame, **notes: int) -> None:
+        batch = null_non_finite(drop_predictions(batch))
+        parts = _parts(self._store)
+        if 0 < len(parts) <= self._max_increments:
+            self._store.publish(keep_last(batch), parts[-1].parts, holds=_INCREMENT, **notes)
+        else:
+            earlier = [part.read() for part in parts] or [self._base]
+            self._store.publish(_merge([*earlier, batch]), holds=_MERGED, **notes)
+
 
 def _parts(store: VersionedStore) -> list[Version]:
     """The last whole version and the increments since, oldest first."""
@@ -62,9 +125,9 @@ def _parts(store: VersionedStore) -> list[Version]:
 
 
 def _merge(parts: list[DataFrame]) -> DataFrame:
-    """The last row per id. When a day was run again, its later part wins the ties."""
+    """The last row per id. Between equal rows, the later part wins."""
     rows = stack(*(part.withColumn("_part", F.lit(place)) for place, part in enumerate(parts)))
-    order = [name for name in (*ARRIVAL_ORDER, "_part") if name in rows.columns]
+    order = [name for name in _PRECEDENCE if name in rows.columns]
     return keep_last(rows, order=order).drop("_part")
 
 
@@ -88,7 +151,7 @@ def _read(spark: SparkSession, location: str) -> DataFrame | None:
             return None
         frames = [part.read() for part in parts]
         is_merged = parts[-1].notes["holds"] == _MERGED
-        return _checked(frames[0] if is_merged else _merge(frames), location)
+        return _checked(frames[0] if is_merged else _merge(frames), location).drop("_run")
     if not files.exists(spark, location):
         return None
     is_csv = location.endswith(".csv")

@@ -1,15 +1,19 @@
 """Where the jobs read and write: the input tables, and the layout of the output folder."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairrent.model.scoring import Scorer
+from fairrent.operators.monitoring import PREDICTION_SUMMARY
 from fairrent.operators.quality import PROFILE_TYPES
 from fairrent.operators.sampling import draw_sample
 from fairrent.operators.stations import StationIndex
 from fairrent.runtime import local_frame, run_together
-from fairrent.schema import TABLE_TYPES
+from fairrent.schema import TABLE_TYPES, UNDECLARED
 from fairrent.sources import files
 from fairrent.sources.csv_loads import CSV_OPTIONS
 from fairrent.sources.feed import read_page_files
@@ -21,7 +25,8 @@ from fairrent.sources.stores import PartitionedStore, RecordStore, VersionedStor
 from fairrent.sources.tables import Tables
 from fairrent.sources.training_set import TrainingSet
 
-SCORED_TYPES = TABLE_TYPES["listings"] | {
+BATCH_TYPES = TABLE_TYPES["listings"] | {UNDECLARED: "string"}
+SCORED_TYPES = BATCH_TYPES | {
     "station": "string",
     "price_preds": "double",
     "price_diff": "double",
@@ -36,6 +41,7 @@ DRIFT_REPORT_TYPES = {
     "share_missing_values": "double",
     "prediction_mae": "double",
     "prediction_rmse": "double",
+    "prediction_summary": PREDICTION_SUMMARY,
     "columns": "array<struct<column_name:string, test_name:string, score:double, drifted:boolean>>",
 }
 MONITORING_REPORT_TYPES = {
@@ -52,6 +58,9 @@ ALERT_TYPES = _RUN_TYPES | {
     "issue": "string",
     "value": "double",
     "threshold": "double",
+    "event_id": "bigint",
+    "error_text": "string",
+    "context": "string",
 }
 FIT_TYPES = _RUN_TYPES | {
     "trees": "int",
@@ -78,21 +87,22 @@ class Workspace:
         input_folder: str,
         output_folder: str,
         pages_folder: str | None = None,
+        gate: str | None = None,
     ):
-        self.spark = spark
+        self.spark, self.gate = spark, gate
         self._pages_folder = pages_folder
         self.tables = Tables(spark, input_folder)
         self.folder = folder = str(output_folder).rstrip("/")
 
         def by_date(name: str, types: dict[str, str], *form) -> PartitionedStore:
-            return PartitionedStore(spark, f"{folder}/{name}", "batch_date", types, *form)
+            return PartitionedStore(self.versioned(name), "batch_date", types, *form)
 
         def by_run(name: str, types: dict[str, str], *form) -> PartitionedStore:
             stamped = types | {"run_stamp": "string"}
-            return PartitionedStore(spark, f"{folder}/{name}", "run_stamp", stamped, *form)
+            return PartitionedStore(self.versioned(name), "run_stamp", stamped, *form)
 
         as_csv = ("csv", CSV_OPTIONS)
-        self.raw_batches = by_date("raw_batches", TABLE_TYPES["listings"])
+        self.raw_batches = by_date("raw_batches", BATCH_TYPES)
         self.failed_pages = by_date("failed_pages", FAILED_PAGE_TYPES)
         self.drift_reports = by_date("drift_reports", DRIFT_REPORT_TYPES, "json")
         self.monitoring_reports = by_date("monitoring_reports", MONITORING_REPORT_TYPES, "json")
@@ -106,18 +116,33 @@ class Workspace:
         self.trials = RecordStore(spark, f"{folder}/trials", {"trial_no": "int"} | FIT_TYPES)
         self.fits = RecordStore(spark, f"{folder}/fits", FIT_TYPES)
 
-        self.training_loads = VersionedStore(spark, f"{folder}/training_loads")
-        self.backfilled_days = VersionedStore(spark, f"{folder}/backfilled_days")
+        self.training_loads = self.versioned("training_loads")
+        self.backfilled_days = self.versioned("backfilled_days")
         self.id_summaries = IdSummaries(spark, f"{folder}/id_summaries")
-        self.metrics = MetricsTable(spark, f"{folder}/metrics")
+        self.metrics = MetricsTable(spark, f"{folder}/metrics", gate)
         self.registry = ModelRegistry(spark, f"{folder}/registry", self.tables)
-        self.job_log = JobLog(spark, f"{folder}/job_log")
+        self.job_log = JobLog(spark, f"{folder}/job_log", self.alerts)
         self.training_set_folder = f"{folder}/training_set"
 
+    def versioned(self, name: str) -> VersionedStore:
+        """The store in a subfolder."""
+        return VersionedStore(self.spark, f"{self.folder}/{name}", self.gate)
+
+    @contextmanager
+    def all_or_nothing(self) -> Iterator["Workspace"]:
+        """Yield this workspace behind a gate: others see its writes together, when the block ends.
+
+        If the block fails they never do. Log messages, alerts and other records are not held back.
+        """
+        gate = f"{self.folder}/commits/{uuid.uuid4().hex}"
+        yield Workspace(self.spark, self.tables.folder, self.folder, self._pages_folder, gate)
+        files.write_text(self.spark, gate, "")
+        self.metrics.refresh()
+
     @cached_property
     def training_set(self) -> TrainingSet:
         """The accumulated training set, which starts as the ``training_base`` table."""
-        return TrainingSet(self.tables["training_base"], self.training_set_folder)
+        return TrainingSet(self.tables["training_base"], self.training_set_folder, gate=self.gate)
 
     @cached_property
     def stations(self) -> StationIndex:
@@ -150,7 +175,7 @@ class Workspace:
 
     def drawn_baseline(self) -> DataFrame:
         """A sample of the base set with its stations, drawn on first use and then kept."""
-        store = VersionedStore(self.spark, f"{self.folder}/baseline")
+        store = self.versioned("baseline")
         if store.current() is None:
             store.publish(self.stations.tag(draw_sample(self.tables["training_base"], ["row_no"])))
         return store.current().read()
