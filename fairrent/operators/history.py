@@ -15,16 +15,12 @@ from fairrent.functions.times import sunday_after
 from fairrent.operators.rows import keep_last, stack
 from fairrent.operators.stations import StationIndex
 from fairrent.operators.summaries import describe
-from fairrent.runtime import collect_at_most
 from fairrent.schema import ARRIVAL_ORDER, BASE_COLUMNS, LISTING_COLUMNS
 
-MAX_DATES = 100_000
-
 
 def batch_dates(batches: DataFrame) -> list[date]:
-    """The distinct values of ``batch_date``, oldest first."""
-    days = collect_at_most(batches.select("batch_date").distinct(), MAX_DATES, "batch dates")
-    return sorted(row["batch_date"] for row in days)
+    """The distinct values of ``batch_date``, oldest first; the calendar bounds their number."""
+    return sorted(batches.select("batch_date").distinct().toArrow()["batch_date"].to_pylist())
 
 
 def on_dates(batches: DataFrame, days: Iterable[date]) -> DataFrame:

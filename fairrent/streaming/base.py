@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fairrent.operators.rows import null_non_finite
 from fairrent.schema import TABLE_TYPES, ddl
 from fairrent.sources import files
-from fairrent.sources.stores import PartitionedStore, VersionedStore
+from fairrent.sources.stores import InstalmentStore, PartitionedStore, VersionedStore
 from fairrent.sources.workspace import Workspace
 
 
@@ -62,14 +63,36 @@ class FileStream(ABC):
         """Resume from the checkpoint, handle all that has landed since, and stop."""
         self.start().awaitTermination()
 
-    def _by_instalment(self, name: str, types: Mapping[str, str], *keys: str) -> PartitionedStore:
-        """A store in which an instalment that is handled again replaces its own rows."""
-        folder, numbered = f"{self.folder}/{name}", {**types, "instalment": "bigint"}
-        return PartitionedStore(self.spark, folder, "instalment", numbered, subkeys=keys)
+    def _by_instalment(self, name: str, types: Mapping[str, str], *keys: str) -> InstalmentStore:
+        folder = f"{self.folder}/{name}"
+        return InstalmentStore(self.spark, folder, types, keys, self.workspace.gate)
 
     def _versioned(self, name: str) -> VersionedStore:
-        """A store for a result of a few rows per day, published whole after each instalment."""
-        return VersionedStore(self.spark, f"{self.folder}/{name}")
+        return self.workspace.versioned(f"streams/{self.name}/{name}")
+
+    def _by_date(self, name: str, types: Mapping[str, str]) -> PartitionedStore:
+        return PartitionedStore(self._versioned(name), "batch_date", types)
+
+
+class TableStream(FileStream):
+    """A stream that keeps its state in tables, which each instalment updates exactly once.
+
+    The updates and the instalment's number are one commit, so a repeated instalment is skipped.
+    """
+
+    @abstractmethod
+    def update(self, rows: DataFrame, instalment: int) -> None:
+        """Work one instalment into the stores."""
+
+    def store(self, rows: DataFrame, instalment: int) -> None:
+        progress = self._versioned("progress").current()
+        if progress and progress.notes["instalment"] == instalment:
+            return
+        with self.workspace.all_or_nothing() as workspace:
+            staged = copy(self)
+            staged.workspace = workspace
+            with staged._versioned("progress").new_version(instalment=instalment):
+                staged.update(rows, instalment)
 
 
 def first_sightings(arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,8 +108,3 @@ def first_sightings(arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.max("seen_at").alias("last_seen_at"),
     )
     return per_key.where("first.seen_at = last_seen_at").select("first.*").drop("seen_at")
-
-
-def in_instalment(rows: DataFrame, instalment: int) -> DataFrame:
-    """Add the instalment's number as a column."""
-    return rows.withColumn("instalment", F.lit(instalment))

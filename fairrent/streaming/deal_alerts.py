@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from fairrent.operators.deals import is_deal
 from fairrent.sources.workspace import SCORED_TYPES, Workspace
-from fairrent.streaming.base import FileStream, first_sightings, in_instalment
+from fairrent.streaming.base import FileStream, first_sightings
 
 # The first column decides which of an offer's rows in one instalment is announced.
 ALERT_COLUMNS = ("ingest_seq", "batch_date", "id", "station", "price", "price_preds", "price_diff")
@@ -30,7 +30,7 @@ class DealAlerts(FileStream):
         return first_sightings(deals.select(*ALERT_COLUMNS), ["id", "price"])
 
     def store(self, rows: DataFrame, instalment: int) -> None:
-        self._alerts.replace(in_instalment(rows, instalment))
+        self._alerts.put(instalment, rows)
 
     def read(self) -> DataFrame:
-        return self._alerts.read().select(*ALERT_COLUMNS)
+        return self._alerts.read()

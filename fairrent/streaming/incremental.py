@@ -3,71 +3,83 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairrent.operators.distances import side_by_side
-from fairrent.operators.history import MAX_DATES
-from fairrent.operators.monitoring import metrics_rows, monitor_batches
+from fairrent.operators.distances import merge_counts, side_by_side
+from fairrent.operators.history import batch_dates
+from fairrent.operators.monitoring import TALLY_TYPES, metrics_rows, monitor_tally, tally
 from fairrent.operators.rows import stack
-from fairrent.runtime import (
-    broadcast_if_small,
-    collect_at_most,
-    local_frame,
-    materialize,
-    run_together,
-)
+from fairrent.runtime import broadcast_if_small, local_frame, materialize, run_together
 from fairrent.schema import TABLE_TYPES
-from fairrent.sources.workspace import SCORED_TYPES, Workspace
-from fairrent.streaming.base import FileStream, in_instalment
+from fairrent.sources.stores import InstalmentStore
+from fairrent.sources.workspace import SCORED_TYPES
+from fairrent.streaming.base import TableStream
 
+_RANGE_TYPES = {"batch_date": "date", "instalment": "bigint", "first": "bigint", "last": "bigint"}
 
-class IncrementalRun(FileStream):
+
+class IncrementalRun(TableStream):
     """Scores and stores each arriving row once, and keeps metrics and training set current.
 
-    A late row joins its own batch date: that date's metrics row is rebuilt, and no other. A row
-    that an earlier instalment brought is not stored again. Each instalment uses the model that is
-    live when it starts.
+    A late row joins its own batch date: it is added to that date's tally of values, from which the
+    date's metrics row is rebuilt. A row that an earlier instalment brought is not stored again.
+    Each instalment uses the model that is live when it starts.
     """
 
     name = "incremental_run"
     table = "listings"
 
-    def __init__(self, workspace: Workspace, landing: str):
-        super().__init__(workspace, landing)
-        self._scored = self._by_instalment("scored", SCORED_TYPES, "batch_date")
-
-    def store(self, rows: DataFrame, instalment: int) -> None:
+    def update(self, rows: DataFrame, instalment: int) -> None:
         run_together(
             self.spark,
             lambda: self._score_and_monitor(rows, instalment),
             lambda: self.workspace.training_set.upsert(rows),
         )
 
+    def scored(self) -> DataFrame:
+        """Every row so far, with its station and prediction."""
+        return self._scored().read()
+
+    def read(self) -> DataFrame:
+        """The training set, with the columns of a batch even before the first has arrived."""
+        no_rows = local_frame(self.spark, [], TABLE_TYPES[self.table])
+        return stack(self.workspace.training_set.read(), no_rows)
+
+    def _scored(self) -> InstalmentStore:
+        return self._by_instalment("scored", SCORED_TYPES, "batch_date")
+
     def _score_and_monitor(self, rows: DataFrame, instalment: int) -> None:
-        workspace = self.workspace
-        starts = rows.groupBy("batch_date").agg(F.min("ingest_seq").alias("first_seq"))
-        scorer, days = run_together(
-            self.spark, workspace.live_scorer, lambda: collect_at_most(starts, MAX_DATES, "dates")
+        workspace, tallies = self.workspace, self._by_date("tallies", TALLY_TYPES)
+        scorer, unseen = run_together(
+            self.spark, workspace.live_scorer, lambda: self._unseen(rows, instalment)
         )
-        if not days:
-            return
-        touched = [day["batch_date"] for day in days]
-        # Rows mostly come in order, and then the files' statistics rule out every stored row.
-        overlapping = F.col("ingest_seq") >= min(day["first_seq"] for day in days)
-        earlier = self._scored.read(batch_date=touched).where(F.col("instalment") < instalment)
-        seen = broadcast_if_small(earlier.where(overlapping).select("ingest_seq"))
-        new = in_instalment(rows.join(seen, "ingest_seq", "left_anti"), instalment)
         baseline, _ = run_together(
             self.spark,
             lambda: materialize(scorer(workspace.baseline())),
-            lambda: self._scored.replace(scorer(new)),
+            lambda: self._scored().put(instalment, scorer(unseen)),
         )
-        sides = side_by_side(baseline, self._scored.read(batch_date=touched), ["batch_date"])
-        workspace.metrics.upsert(materialize(metrics_rows(monitor_batches(sides))))
+        sides = side_by_side(baseline, self._scored().read([instalment]), ["batch_date"])
+        counts = materialize(tally(sides))
+        arrived = counts.where("NOT is_baseline")
+        if days := batch_dates(arrived):
+            tallies.replace(merge_counts(arrived, tallies.read(batch_date=days)), gather=True)
+            whole_days = stack(counts.where("is_baseline"), tallies.read(batch_date=days))
+            workspace.metrics.upsert(metrics_rows(monitor_tally(whole_days)))
 
-    def scored(self) -> DataFrame:
-        """Every row so far, with its station and prediction."""
-        return self._scored.read().select(*SCORED_TYPES)
+    def _unseen(self, rows: DataFrame, instalment: int) -> DataFrame:
+        """The rows that no earlier instalment brought.
 
-    def read(self) -> DataFrame:
-        """The training set, with the columns of a batch even before the first has arrived."""
-        no_rows = local_frame(self.spark, [], TABLE_TYPES[self.table])
-        return stack(self.workspace.training_set.read(), no_rows)
+        Each instalment leaves its range of ``ingest_seq`` per date. Only instalments whose ranges
+        overlap the new ones are opened, and with rows that come in order there are none.
+        """
+        ranges = self._by_date("ranges", _RANGE_TYPES)
+        ends = F.min("ingest_seq").alias("first"), F.max("ingest_seq").alias("last")
+        own = materialize(rows.groupBy("batch_date").agg(*ends))
+        known = ranges.read(batch_date=batch_dates(own))
+        pairs = known.join(own.toDF("batch_date", "own_first", "own_last"), "batch_date")
+        overlapping = pairs.where("first <= own_last AND own_first <= last")
+        numbers, days = overlapping.agg(*map(F.collect_set, ["instalment", "batch_date"])).first()
+        numbered = own.withColumn("instalment", F.lit(instalment).cast("bigint"))
+        ranges.replace(stack(numbered, known), gather=True)
+        if not numbers:
+            return rows
+        earlier = self._scored().read(numbers).where(F.col("batch_date").isin(days))
+        return rows.join(broadcast_if_small(earlier.select("ingest_seq")), "ingest_seq", "left_anti")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairrent.operators import alerts, drift, quality
-from fairrent.operators.distances import side_by_side
+from fairrent.operators.distances import merge_counts, side_by_side
 from fairrent.operators.events import COUNTERS, daily_counters
 from fairrent.operators.history import batch_dates
 from fairrent.operators.rows import stack
 from fairrent.schema import LISTING_COLUMNS
 from fairrent.sources.workspace import Workspace
-from fairrent.streaming.base import FileStream, first_sightings, in_instalment
+from fairrent.streaming.base import FileStream, TableStream, first_sightings
 
 
 class QualityMonitor(FileStream):
@@ -59,17 +59,17 @@ class JobCounters(FileStream):
         return first_sightings(arrivals.drop("attempt_id", "payload"), ["event_id"])
 
     def store(self, rows: DataFrame, instalment: int) -> None:
-        self._increments.replace(in_instalment(daily_counters(rows), instalment))
+        self._increments.put(instalment, daily_counters(rows))
 
     def read(self) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in COUNTERS)
         return self._increments.read().groupBy("log_date", "job_type").agg(*totals)
 
 
-class PriceDrift(FileStream):
+class PriceDrift(TableStream):
     """Each batch's exact rent drift against the baseline.
 
-    Only a count per date and rent is kept, and only the dates in an instalment are scored anew.
+    Only a count per date and rent is kept, and an instalment reads and scores only its own dates.
     """
 
     name = "price_drift"
@@ -80,27 +80,21 @@ class PriceDrift(FileStream):
         "target_drift": "double",
         "drifted": "boolean",
     }
-
-    def __init__(self, workspace: Workspace, landing: str):
-        super().__init__(workspace, landing)
-        count_types = {"batch_date": "date", "price": "double", "copies": "bigint"}
-        self._counts = self._by_instalment("counts", count_types)
-        self._scores = self._versioned("scores")
+    count_types = {"batch_date": "date", "price": "double", "n": "bigint"}
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select("batch_date", "price")
 
-    def store(self, rows: DataFrame, instalment: int) -> None:
-        arrived = rows.groupBy("batch_date", "price").agg(F.count("*").alias("copies"))
-        self._counts.replace(in_instalment(arrived, instalment))
-        counts = self._counts.read()
-        touched = F.col("batch_date").isin(batch_dates(counts.where(f"instalment = {instalment}")))
-
-        baseline = self.workspace.baseline().withColumn("copies", F.lit(1))
-        sides = side_by_side(baseline, counts.where(touched), ["batch_date"])
-        scores = drift.wasserstein(sides, ["price"], ["batch_date"], weight="copies")
+    def update(self, rows: DataFrame, instalment: int) -> None:
+        counts, days = self._by_date("counts", self.count_types), batch_dates(rows)
+        counts.replace(merge_counts(rows.withColumn("n", F.lit(1)), counts.read(batch_date=days)))
+
+        baseline = self.workspace.baseline().withColumn("n", F.lit(1))
+        sides = side_by_side(baseline, counts.read(batch_date=days), ["batch_date"])
+        scores = drift.wasserstein(sides, ["price"], ["batch_date"], weight="n")
         renewed = scores.withColumnRenamed("score", "target_drift").select(*self.types)
-        self._scores.publish(stack(self.read().where(~touched), renewed))
+        untouched = self.read().where(~F.col("batch_date").isin(days))
+        self._versioned("scores").publish(stack(untouched, renewed).repartition(1))
 
     def read(self) -> DataFrame:
-        return self._scores.read(self.types)
+        return self._versioned("scores").read(self.types)

@@ -3,23 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairrent.operators.history import batch_dates
 from fairrent.operators.rows import stack
-from fairrent.runtime import broadcast_if_small, run_together
-from fairrent.schema import LISTING_TYPES, TABLE_TYPES
+from fairrent.runtime import broadcast_if_small, materialize, run_together
+from fairrent.schema import LISTING_TYPES, TABLE_TYPES, UNDECLARED
 from fairrent.sources import feed
+from fairrent.sources.stores import PartitionedStore
 from fairrent.sources.workspace import Workspace
-from fairrent.streaming.base import FileStream, in_instalment
+from fairrent.streaming.base import TableStream
 
-_PAGE_TYPES = {"pull_id": "bigint", "page_no": "int"}
-RELEASED_TYPES = _PAGE_TYPES | {"pos": "int", "batch_date": "date"} | LISTING_TYPES
+_PAGE_TYPES = {"pull_id": "bigint", "page_no": "int", "batch_date": "date"}
+_WAITING_TYPES = _PAGE_TYPES | {"size": "int", "instalment": "bigint"}
+_HELD_TYPES = TABLE_TYPES["listing_pages"] | {"instalment": "bigint"}
+_FINISHED_TYPES = {"pull_id": "bigint", "batch_date": "date"}
+RELEASED_TYPES = _PAGE_TYPES | {"pos": "int"} | LISTING_TYPES | {UNDECLARED: "string"}
 
 
-class PageIngest(FileStream):
+class PageIngest(TableStream):
     """Releases a pull's listings in the instalment that completes it.
 
-    Pages may land in any order, far apart or twice. The stream keeps the size of every page seen,
-    and the bodies of those whose pull was still incomplete. Both are tables, not per-pull state,
-    so a pull of any length is spread over the cluster.
+    Pages may land in any order, far apart or twice. The stream keeps the sizes and bodies of the
+    pages whose pull is still incomplete. Of a pull that is complete or has failed it keeps only the
+    id, under the dates of its pages, so that late copies are ignored. All of these are tables, not
+    per-pull state, so a pull of any length is spread over the cluster.
     """
 
     name = "page_ingest"
@@ -28,36 +34,50 @@ class PageIngest(FileStream):
     def __init__(self, workspace: Workspace, landing: str, paging: feed.Paging = feed.Paging()):
         super().__init__(workspace, landing)
         self._paging = paging
-        self._sizes = self._by_instalment("sizes", _PAGE_TYPES | {"size": "int"})
-        self._held = self._by_instalment("held_pages", TABLE_TYPES["listing_pages"])
-        self._released = self._by_instalment("listings", RELEASED_TYPES, "batch_date")
-
-    def store(self, rows: DataFrame, instalment: int) -> None:
-        self._sizes.replace(in_instalment(feed.measure_pages(rows), instalment))
-        touched = self._sizes.read(instalment=[instalment]).select("pull_id").distinct()
-        sizes = self._sizes.read().join(broadcast_if_small(touched), "pull_id", "left_semi")
-        # A checked page carries the instalment in which it first landed.
-        checked = feed.check_pages(sizes, self._paging)
+
+    def update(self, rows: DataFrame, instalment: int) -> None:
+        number = F.lit(instalment).cast("bigint")
+        finished = self._finished().read(batch_date=batch_dates(rows)).select("pull_id")
+        pages = rows.join(broadcast_if_small(finished), "pull_id", "left_anti")
+        arrived = feed.measure_pages(pages).withColumn("instalment", number)
+        sizes = stack(arrived, self._versioned("waiting").read(_WAITING_TYPES))
+        # A checked page carries the instalment in which it first landed, which has its body.
+        checked = feed.check_pages(materialize(sizes), self._paging)
+        is_waiting = F.col("outcome") == feed.ABSENT_PAGE
+
+        due = feed.accepted_pages(checked)
+        held = self._held().read(instalment=_instalments(due)).drop("instalment")
+        released = self._by_instalment("listings", RELEASED_TYPES, "batch_date")
         run_together(
             self.spark,
-            lambda: self._release_completed(rows, checked, instalment),
-            lambda: self._hold_incomplete(rows, checked, instalment),
+            lambda: released.put(instalment, feed.read_listings(stack(rows, held), due)),
+            lambda: self._hold(rows, checked.where(is_waiting), instalment),
+            lambda: self._retire(checked.where(~is_waiting)),
         )
 
-    def _release_completed(self, rows: DataFrame, checked: DataFrame, instalment: int) -> None:
-        accepted = checked.where(feed.is_accepted())
-        pulls = accepted.groupBy("pull_id").agg(F.max("instalment").alias("completed_in"))
-        completed = broadcast_if_small(pulls.where(F.col("completed_in") == instalment))
-        due = accepted.join(completed, "pull_id", "left_semi").select(*feed.PAGE_KEY)
-        held = self._held.read().where(F.col("instalment") < instalment)
-        listings = feed.read_listings(stack(rows, held), due)
-        self._released.replace(in_instalment(listings, instalment))
-
-    def _hold_incomplete(self, rows: DataFrame, checked: DataFrame, instalment: int) -> None:
-        is_new = F.col("instalment") == instalment
-        waiting = checked.where(is_new & (F.col("outcome") == feed.ABSENT_PAGE))
-        pages = rows.join(broadcast_if_small(waiting), feed.PAGE_KEY, "left_semi")
-        self._held.replace(in_instalment(pages, instalment))
+    def held_pages(self) -> DataFrame:
+        """The bodies that are kept. Those of an instalment go once none of them is waiting."""
+        return self._held().read()
 
     def read(self) -> DataFrame:
-        return self._released.read().select(*RELEASED_TYPES)
+        return self._by_instalment("listings", RELEASED_TYPES).read()
+
+    def _held(self) -> PartitionedStore:
+        return PartitionedStore(self._versioned("held_pages"), "instalment", _HELD_TYPES)
+
+    def _finished(self) -> PartitionedStore:
+        return self._by_date("finished_pulls", _FINISHED_TYPES)
+
+    def _hold(self, rows: DataFrame, waiting: DataFrame, instalment: int) -> None:
+        new = feed.one_copy_each(rows, waiting.where(F.col("instalment") == instalment))
+        unneeded = set(map(int, self._held().keys())) - set(_instalments(waiting))
+        self._held().replace(new.select(*_HELD_TYPES), covering=unneeded)
+        self._versioned("waiting").publish(waiting.select(*_WAITING_TYPES))
+
+    def _retire(self, pages: DataFrame) -> None:
+        earlier = self._finished().read(batch_date=batch_dates(pages))
+        self._finished().replace(stack(pages.select(*_FINISHED_TYPES), earlier).distinct())
+
+
+def _instalments(pages: DataFrame) -> list[int]:
+    return pages.agg(F.collect_set("instalment")).first()[0]

@@ -1,17 +1,24 @@
 """Streams under late, repeated and reordered arrivals, and stops at the worst moment."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from fairrent.queries.drift_sql import DAILY_METRICS
 from fairrent.queries.streams_sql import STREAM_PRICE_DRIFT, STREAM_QUALITY_MONITOR
+from fairrent.runtime import run_together
 from fairrent.schema import MEASURES
 from fairrent.sources.feed import Paging
+from fairrent.sources.workspace import Workspace
 from fairrent.streaming.deal_alerts import DealAlerts
 from fairrent.streaming.incremental import IncrementalRun
 from fairrent.streaming.monitors import JobCounters, PriceDrift, QualityMonitor
 from fairrent.streaming.page_ingest import PageIngest
-from tests.made_up import event, listing, market, page, write_table
+from tests.made_up import event, frame, listing, market, page, write_table
 from tests.support import Stop, assert_same_rows, column, records, run_sql
 
 ON_TIME, LATE = market(60, days=[0, 1]), market(70, 60, days=[1, 2], seed=2)
@@ -99,3 +106,44 @@ def test_the_incremental_run_ends_where_batch_runs_would(workspace, deliver, tmp
     assert stream.read().count() == 130
     metrics = workspace.metrics.read().select("run_ts", *MEASURES)
     assert_same_rows(records(metrics), run_sql(workspace.tables.folder, DAILY_METRICS))
+
+
+def test_an_instalment_opens_as_many_stored_rows_however_many_came_before(
+    spark, workspace, tmp_path, monkeypatch
+):
+    opened = []
+
+    def noting(read):
+        def noted(*arguments, **options):
+            rows = read(*arguments, **options)
+            opened.extend(Path(urlparse(file).path) for file in rows.inputFiles())
+            return rows
+
+        return noted
+
+    for name in ("load", "parquet"):
+        monkeypatch.setattr(DataFrameReader, name, noting(getattr(DataFrameReader, name)))
+
+    def arrivals(table, n):
+        """A new day or pull, and a late row or the last page of the one before."""
+        if table == "listings":
+            return [listing(2 * n, on=n + 1), listing(2 * n + 1, on=n, price=1.0)]
+        return [page(n + 1, 0, [{"id": "a"}] * 500, on=n + 1), page(n, min(n, 1), [{}], on=n)]
+
+    def rows_opened(kind):
+        folder, counts = tmp_path / kind.name, []
+        stream = kind(Workspace(spark, workspace.tables.folder, str(folder)), "unused")
+        for number in range(10):
+            start = len(opened)
+            stream.store(frame(spark, stream.table, arrivals(stream.table, number)), number)
+            own = {file for file in opened[start:] if file.is_relative_to(folder)}
+            counts.append(sum(pq.read_metadata(file).num_rows for file in own))
+        return stream, counts
+
+    kinds = (PageIngest, PriceDrift, IncrementalRun)
+    results = run_together(spark, *(lambda kind=kind: rows_opened(kind) for kind in kinds))
+    for _, counts in results:
+        assert counts[2] > 0 and counts[2:] == [counts[2]] * 8
+    ingest = results[0][0]
+    assert column(ingest.held_pages(), "pull_id") == [10]
+    assert ingest.read().count() == 1 + 9 * 501
