@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, for a scheduler or a person to start."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairrent.functions.times import utc_now
 from fairrent.operators import dashboard, deals, events, history
-from fairrent.plans import backfill, collection, daily, reporting, training
+from fairrent.plans import backfill, collection, daily, reporting, retention, training
 from fairrent.queries.catalog import all_queries
 from fairrent.session import build_session
 from fairrent.sources.feed import Paging
@@ -32,7 +33,6 @@ STREAMS = {
 _FEED = {
     "--pages": {"help": "folder of page files, to read instead of the listing_pages table"},
     "--page-size": {"type": int, "default": Paging.page_size, "help": "listings on a full page"},
-    "--max-pages": {"type": int, "help": "end every pull after this many pages"},
 }
 _EFFORT = {
     "--trials": {"type": int, "default": training.Effort.trials},
@@ -41,6 +41,7 @@ _EFFORT = {
     "--parallel-trials": {"type": int, "default": training.Effort.parallel_trials},
 }
 _SOURCE = {"--source": {"default": "manual", "help": "who started the run, for the job log"}}
+_SAVE = {"--save": {"help": "a new folder to write the result to, instead of showing it"}}
 _DAYS = {
     "--first-day": {"type": date.fromisoformat, "default": date.min},
     "--last-day": {"type": date.fromisoformat, "default": date.max},
@@ -48,19 +49,23 @@ _DAYS = {
 
 
 def _paging(args: Arguments) -> Paging:
-    return Paging(args.page_size, args.max_pages)
+    return Paging(args.page_size)
 
 
 def _effort(args: Arguments) -> training.Effort:
     return training.Effort(args.trials, args.trial_trees, args.trees, args.parallel_trials)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(truncate=60)
+def _show(rows: DataFrame, save_to: str | None = None) -> None:
+    if save_to:
+        rows.write.parquet(save_to)
+    else:
+        rows.show(truncate=60)
 
 
 def _show_day(result: daily.DailyResult) -> None:
     print(f"{result.day}, model version {result.model.version}: {result.measures}")
+    print(f"Training set: {result.upsert._asdict()}")
     best = result.report.where(deals.is_deal()).orderBy("deal_rank").limit(deals.TOP_COUNT)
     _show(best.select("deal_rank", "id", "station", "price", "price_preds", "price_diff"))
 
@@ -86,6 +91,12 @@ def _daily(workspace: Workspace, args: Arguments) -> None:
     _show_day(daily.run_daily(workspace, not args.no_feed, _paging(args), args.source))
 
 
+def _feed_days(workspace: Workspace, args: Arguments) -> None:
+    """Run the daily job for every day of the landed pages, oldest first."""
+    for result in daily.run_feed_days(workspace, _paging(args), args.source):
+        _show_day(result)
+
+
 def _backfill(workspace: Workspace, args: Arguments) -> None:
     """Score, monitor and accumulate the stored batches of a date range; resumes after a stop."""
     days = backfill.run_backfill(workspace, args.first_day, args.last_day, args.days_per_step)
@@ -116,11 +127,46 @@ def _train_and_score(workspace: Workspace, args: Arguments) -> None:
     _show_day(result)
 
 
+def _models(workspace: Workspace, args: Arguments) -> None:
+    """Show the registered models, and when each was pinned."""
+    versions = workspace.registry.versions().drop("property_types", "station_names")
+    _show(versions.orderBy("model_version", ascending=False))
+    _show(workspace.registry.pins().orderBy("pinned_at", ascending=False))
+
+
+def _pin(workspace: Workspace, args: Arguments) -> None:
+    """Make the model of a training run the live one, as when rolling back."""
+    print(f"Model version {workspace.registry.pin(args.run_id)} is live")
+
+
 def _stream(workspace: Workspace, args: Arguments) -> None:
     """Run a streaming job over the Parquet files that land in a folder."""
     STREAMS[args.name](workspace, args.landing).start(args.every, args.max_files).awaitTermination()
 
 
+def _dashboard(workspace: Workspace, args: Arguments) -> None:
+    """Serve all panels from the metrics table that the jobs write."""
+    spark, table, end = workspace.spark, workspace.metrics, args.end or utc_now()
+    dashboard.create_recent_view(spark, table.as_view(), end)
+    recent, start = spark.table(dashboard.RECENT_VIEW), args.start or end - dashboard.DEFAULT_RANGE
+    _show(dashboard.all_panels(table.read(), recent, start, end), args.save)
+
+
+def _import_history(workspace: Workspace, args: Arguments) -> None:
+    """Take over the supplied monitoring rows, and file alerts for the supplied log's failures."""
+    tables = workspace.tables
+    if tables.has("run_metrics"):
+        workspace.metrics.import_rows(tables["run_metrics"])
+    if tables.has("job_events"):
+        workspace.job_log.file_failures(tables["job_events"])
+
+
+def _expire(workspace: Workspace, args: Arguments) -> None:
+    """Remove the listings that were last seen long ago from the training set."""
+    removed = retention.expire_training_rows(workspace, args.as_of or utc_now().date(), args.months)
+    print(f"Removed {removed} listings")
+
+
 def _archive(workspace: Workspace, args: Arguments) -> None:
     """Move old rows of the metrics table to its archive."""
     moved = workspace.metrics.archive(args.as_of or utc_now(), timedelta(args.keep_days))
@@ -155,6 +201,7 @@ _JOBS: dict[Callable[[Workspace, Arguments], None], dict[str, dict]] = {
         **_FEED,
         **_SOURCE,
     },
+    _feed_days: {**_FEED, **_SOURCE},
     _backfill: {"--days-per-step": {"type": int, "default": backfill.DAYS_PER_STEP}, **_DAYS},
     _report: _DAYS,
     _train: {
@@ -169,12 +216,24 @@ _JOBS: dict[Callable[[Workspace, Arguments], None], dict[str, dict]] = {
         **_SOURCE,
     },
     _train_and_score: {**_EFFORT, **_FEED, **_SOURCE},
+    _models: {},
+    _pin: {"run_id": {}},
     _stream: {
         "name": {"choices": STREAMS},
         "--landing": {"required": True, "help": "the folder in which files arrive"},
         "--every": {"help": "keep polling at this interval, such as '5 minutes'"},
         "--max-files": {"type": int, "help": "the most files to take in one instalment"},
     },
+    _dashboard: {
+        "--start": {"type": datetime.fromisoformat, "help": "default: a week before the end"},
+        "--end": {"type": datetime.fromisoformat, "help": "default: now"},
+        **_SAVE,
+    },
+    _import_history: {},
+    _expire: {
+        "--as-of": {"type": date.fromisoformat, "help": "default: today"},
+        "--months": {"type": int, "default": retention.KEPT_MONTHS, "help": "the period to keep"},
+    },
     _archive: {
         "--as-of": {"type": datetime.fromisoformat, "help": "default: now"},
         "--keep-days": {"type": int, "default": RETENTION.days},
@@ -202,7 +261,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", parents=[reads], help="Run a ready-made query.")
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--save", help="a new folder to write the result to, instead of showing it")
+    for flag, keywords in (_SAVE | _EFFORT).items():
+        query.add_argument(flag, **keywords)
     commands.add_parser("queries", help="List the ready-made queries.")
     return parser
 
@@ -221,7 +281,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark.sparkContext.setLogLevel(args.spark_log_level)
     if args.command != "query":
         args.job(Workspace(spark, args.input, args.output, getattr(args, "pages", None)), args)
-    elif args.save:
-        all_queries()[args.name](spark, args.input).write.parquet(args.save)
     else:
-        _show(all_queries()[args.name](spark, args.input))
+        query = all_queries()[args.name]
+        sizes = {"effort": _effort(args)} if "effort" in inspect.signature(query).parameters else {}
+        _show(query(spark, args.input, **sizes), args.save)

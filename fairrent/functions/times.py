@@ -1,5 +1,6 @@
 """Calendar expressions. All times are zone-less, so the session's time zone plays no part."""
 
+from calendar import monthrange
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
@@ -13,6 +14,12 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def months_before(day: date, months: int) -> date:
+    """The same day so many calendar months earlier, or the last day of a month that lacks it."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
+
+
 def moment(value: datetime) -> Column:
     """A zone-less timestamp literal; ``lit`` would read the value in the machine's zone."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

@@ -7,17 +7,19 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairrent.functions.times import moment
 from fairrent.operators.alerts import SEVERITY_BANDS, grade
 from fairrent.operators.ordering import Slices, Total, with_position
+from fairrent.operators.rows import stack
 from fairrent.schema import MEASURES
 
 DEFAULT_RANGE = timedelta(days=7)
 RECENT_RANGE = timedelta(days=30)
-RECENT_VIEW = "recent_metrics"
+RECENT_VIEW = "recent_runs"
+GAUGES = ("share_missing_values", "prediction_drift")
 
 
 class Panel(NamedTuple):
@@ -36,6 +38,8 @@ PANELS = {
     "error": Panel(["prediction_mae", "prediction_rmse"], shows="prediction_mae > 0"),
     "volume": Panel(["data_points"]),
 }
+_DEAL_CATEGORIES = """stack(
+    2, 'Good Deals', good_deals_count, 'Regular Listings', data_points - good_deals_count)"""
 
 
 def _between(metrics: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -89,10 +93,7 @@ def gauge(metrics: DataFrame, measure: str, key: str = "metric_id") -> DataFrame
 
 def deal_breakdown(metrics: DataFrame, key: str = "metric_id") -> DataFrame:
     """The newest run's listings as two (category, value) rows: good deals and the rest."""
-    categories = """stack(
-        2, 'Good Deals', good_deals_count, 'Regular Listings', data_points - good_deals_count
-    ) AS (category, value)"""
-    return newest(metrics, key=key).selectExpr(categories, key)
+    return newest(metrics, key=key).selectExpr(f"{_DEAL_CATEGORIES} AS (category, value)", key)
 
 
 def newest_with_total(metrics: DataFrame, count: int = 10, key: str = "metric_id") -> DataFrame:
@@ -116,8 +117,38 @@ def recent(
 
 
 def create_recent_view(
-    metrics: DataFrame, as_of: datetime, name: str = RECENT_VIEW, key: str = "metric_id"
-) -> DataFrame:
-    """Offer ``recent`` to SQL users of this session under ``name``, and return it."""
-    recent(metrics, as_of, key=key).createOrReplaceTempView(name)
-    return metrics.sparkSession.table(name)
+    spark: SparkSession, table: str, as_of: datetime | None = None, name: str = RECENT_VIEW
+) -> None:
+    """Define a SQL view of the runs in ``table`` from 30 days before ``as_of``, or now, onward.
+
+    The view keeps only its text, so every query sees the table as it is then.
+    """
+    end = f"TIMESTAMP_NTZ '{as_of}'" if as_of else "convert_timezone('UTC', localtimestamp())"
+    runs = f"SELECT * FROM {table} WHERE run_ts >= {end} - INTERVAL {RECENT_RANGE.days} DAYS"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {runs}")
+
+
+def all_panels(metrics: DataFrame, listed: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The whole dashboard of a stored metrics table, as (panel, series, run_id, run_ts, value).
+
+    The six time series cover ``start`` to ``end``, and 'recent' has the ``listed`` runs. Gauges and
+    breakdown show the newest run; of equals, one recorded here before any imported one.
+    """
+
+    def panel(name: str, runs: DataFrame, points: str) -> DataFrame:
+        long = runs.selectExpr(f"{points} AS (series, value)", "run_id", "run_ts")
+        return long.selectExpr(f"'{name}' panel", "series", "run_id", "run_ts", "double(value) value")
+
+    def stacked(measures: Sequence[str]) -> str:
+        pairs = (f"'{name}', double({name})" for name in measures)
+        return f"stack({len(measures)}, {', '.join(pairs)})"
+
+    shown = _between(metrics, start, end)
+    placed = metrics.withColumn("place", F.struct(F.isnull("metric_id"), "metric_id", "run_id"))
+    last = newest(placed, key="place")
+    return stack(
+        *(panel(name, shown.where(p.shows), stacked(p.measures)) for name, p in PANELS.items()),
+        panel("gauges", last, stacked(GAUGES)),
+        panel("breakdown", last, _DEAL_CATEGORIES),
+        panel("recent", listed, stacked(MEASURES)),
+    )

@@ -1,8 +1,7 @@
 """The backfill job: the daily job's stored results for a range of past batches.
 
-Many days share one Spark plan. A day counts as finished only once it is in the list of backfilled
-days, which is committed after all its other outputs. Those are keyed by date, so the days that a
-stop interrupted are simply done again.
+Many days share one Spark plan. All outputs of such a step become visible in one commit, together
+with the list of finished days, so the days that a stop interrupted are simply done again.
 """
 
 from collections.abc import Sequence
@@ -17,7 +16,7 @@ from fairrent.functions.times import daily_run_id
 from fairrent.model.scoring import Scorer
 from fairrent.operators.history import batch_dates, on_dates, upsert_statistics
 from fairrent.operators.rows import stack
-from fairrent.plans.recording import record_monitoring, stamped, stored_predictions
+from fairrent.plans.recording import record_monitoring, record_predictions
 from fairrent.runtime import materialize, run_together
 from fairrent.sources.workspace import Workspace
 
@@ -50,25 +49,31 @@ def run_backfill(
             lambda: materialize(upsert_statistics(workspace.tables["training_base"], covered)),
         )
         for days in batched(pending, days_per_step):
-            best_deals, _ = run_together(
-                workspace.spark,
-                partial(_score_and_monitor, workspace, scorer, baseline, days),
-                partial(workspace.training_set.upsert, on_dates(listings, days)),
-            )
-            results = best_deals.join(sizes, "batch_date").selectExpr(
-                "batch_date", "best_deal_seq", "final_size AS training_rows"
-            )
-            workspace.backfilled_days.publish(stack(finished_days(workspace), results))
+            with workspace.all_or_nothing() as staged:
+                _finish_days(staged, scorer, baseline, sizes, days)
     return pending
 
 
+def _finish_days(
+    workspace: Workspace, scorer: Scorer, baseline: DataFrame, sizes: DataFrame, days: Sequence[date]
+) -> None:
+    best_deals, _ = run_together(
+        workspace.spark,
+        partial(_score_and_monitor, workspace, scorer, baseline, days),
+        partial(workspace.training_set.upsert, on_dates(workspace.tables["listings"], days)),
+    )
+    results = best_deals.join(sizes, "batch_date").selectExpr(
+        "batch_date", "best_deal_seq", "final_size AS training_rows"
+    )
+    workspace.backfilled_days.publish(stack(finished_days(workspace), results))
+
+
 def _score_and_monitor(
     workspace: Workspace, scorer: Scorer, baseline: DataFrame, days: Sequence[date]
 ) -> DataFrame:
     """Store the predictions and monitoring of a step's days, and return each day's best deal."""
     batches = on_dates(workspace.tables["listings"], days)
-    workspace.predictions.replace(stamped(scorer(batches)), gather=True)
-    scored = stored_predictions(workspace, days)
+    scored = record_predictions(workspace, scorer, batches, days)
     best = "min_by(ingest_seq, if(price_diff IS NULL, null, struct(price_diff, ingest_seq)))"
     best_deals, _ = run_together(
         workspace.spark,
@@ -83,11 +88,6 @@ def finished_days(workspace: Workspace) -> DataFrame:
     return workspace.backfilled_days.read(FINISHED_DAY_TYPES)
 
 
-def finished_predictions(workspace: Workspace) -> DataFrame:
-    """The stored predictions of finished days only."""
-    return stored_predictions(workspace, batch_dates(finished_days(workspace)))
-
-
 def backfill_results(workspace: Workspace) -> DataFrame:
     """What each finished day left behind, with the number of its rows in the metrics table."""
     shown = ("data_points", "good_deals_count", "prediction_mae", "target_drift")

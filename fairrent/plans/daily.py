@@ -1,38 +1,45 @@
 """The daily job: ingest, tag, score, monitor, report and accumulate one batch.
 
 Every output is keyed by the batch's date, so running a day again replaces it and doubles nothing.
+Predictions, reports, metrics and the training set change in one commit.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fairrent.functions.json_text import has_member
 from fairrent.model.scoring import RentModel
 from fairrent.operators import deals
 from fairrent.operators.alerts import MONITORING_RULES
 from fairrent.operators.events import DAILY_JOB
 from fairrent.operators.history import batch_dates, newest_date, on_dates
+from fairrent.operators.rows import with_columns_of
 from fairrent.plans.collection import set_failures_aside
 from fairrent.plans.recording import (
     record_alerts,
     record_monitoring,
+    record_predictions,
     record_quality,
-    stamped,
-    stored_predictions,
 )
-from fairrent.runtime import materialize, run_together
-from fairrent.schema import MEASURES, TABLE_TYPES
+from fairrent.runtime import broadcast_if_small, materialize, run_together
+from fairrent.schema import MEASURES
 from fairrent.sources import feed
 from fairrent.sources.job_log import Attempt
+from fairrent.sources.training_set import Upsert
 from fairrent.sources.workspace import Workspace
 
+NO_DATA = "No data available - both fresh pull and cached data failed"
+
 
 @dataclass(frozen=True)
 class Batch:
-    """One day's listings, in the columns of the ``listings`` table."""
+    """One day's listings, in the columns of the ``listings`` table. ``price`` may be absent."""
 
     day: date
     rows: DataFrame
@@ -44,12 +51,13 @@ class Batch:
 
 @dataclass(frozen=True)
 class DailyResult:
-    """The day handled, its scored rows with ``deal_rank``, its measures and the model used."""
+    """The day, its scored rows with ``deal_rank``, its measures, the model used and the upsert."""
 
     day: date
     report: DataFrame
     measures: dict[str, Any]
     model: RentModel
+    upsert: Upsert
 
 
 def run_daily(
@@ -57,42 +65,62 @@ def run_daily(
     use_feed: bool = True,
     paging: feed.Paging = feed.Paging(),
     source: str = "manual",
+    as_of: datetime | None = None,
 ) -> DailyResult:
     """Handle the newest date of the landed pages or, failing that, the newest stored batch.
 
-    ``source`` tells the job log who started the run.
+    A batch without the price column is monitored on its predictions alone. ``source`` tells the
+    job log who started the run, and ``as_of`` dates the alert if it fails.
     """
+
+    def newest_batch() -> Batch:
+        return (use_feed and _fresh_batch(workspace, paging)) or _stored_batch(workspace)
+
+    with workspace.job_log.attempt(DAILY_JOB, source, as_of) as attempt:
+        return _handle(workspace, attempt, newest_batch)
+
+
+def run_feed_days(
+    workspace: Workspace, paging: feed.Paging = feed.Paging(), source: str = "manual"
+) -> list[DailyResult]:
+    """Run the daily job for every date on which the landed pages have listings, oldest first."""
+    landed = workspace.landed_pages()
+    checked, results = feed.validate(landed, paging), []
+    for day in batch_dates(feed.accepted_pages(checked)):
+        with workspace.job_log.attempt(DAILY_JOB, source) as attempt:
+            ingest = partial(_ingest, workspace, landed, checked, day)
+            results.append(_handle(workspace, attempt, ingest))
+    return results
+
+
+def _handle(workspace: Workspace, attempt: Attempt, find_batch: Callable[[], Batch]) -> DailyResult:
     spark = workspace.spark
-    with workspace.job_log.attempt(DAILY_JOB, source) as attempt:
-        batch, scorer, _ = run_together(
-            spark,
-            lambda: (use_feed and _fresh_batch(workspace, paging)) or _stored_batch(workspace),
-            workspace.live_scorer,
-            workspace.adopt_history,
-        )
-        baseline, _ = run_together(
+    batch, scorer, _ = run_together(
+        spark, find_batch, workspace.live_scorer, workspace.adopt_history
+    )
+    attempt.results.update(batch_date=batch.day, model_version=scorer.model.version)
+    with workspace.all_or_nothing() as staged:
+        baseline, scored = run_together(
             spark,
             lambda: materialize(scorer(workspace.baseline())),
-            lambda: workspace.predictions.replace(stamped(scorer(batch.rows))),
+            lambda: record_predictions(staged, scorer, batch.rows, [batch.day]),
         )
-        scored = stored_predictions(workspace, [batch.day])
         listings = scored.select(*batch.rows.columns)
-        report, measures, *_ = run_together(
+        report, measures, upsert, *_ = run_together(
             spark,
-            lambda: _write_deal_report(workspace, scored),
-            lambda: _monitor(workspace, attempt, batch, baseline, scored),
-            lambda: workspace.summaries.replace(deals.summary_sheet(scored, ["run_stamp"])),
-            lambda: record_quality(workspace, attempt, batch.run_id, "predictions", listings),
-            lambda: workspace.training_set.upsert(listings),
-        )
-        attempt.results.update(
-            batch_date=batch.day,
-            model_version=scorer.model.version,
-            total_predictions=measures["data_points"],
-            avg_predicted_price=measures["avg_predicted_price"],
-            best_deals_count=measures["good_deals_count"],
+            lambda: _write_deal_report(staged, scored),
+            lambda: _monitor(staged, attempt, batch, baseline, scored),
+            lambda: staged.training_set.upsert_run(listings),
+            lambda: staged.summaries.replace(deals.summary_sheet(scored, ["run_stamp"])),
+            lambda: record_quality(staged, attempt, batch.run_id, "predictions", listings),
         )
-    return DailyResult(batch.day, report, measures, scorer.model)
+    attempt.results.update(
+        total_predictions=measures["data_points"],
+        avg_predicted_price=measures["avg_predicted_price"],
+        best_deals_count=measures["good_deals_count"],
+        **upsert._asdict(),
+    )
+    return DailyResult(batch.day, report, measures, scorer.model, upsert)
 
 
 def _fresh_batch(workspace: Workspace, paging: feed.Paging) -> Batch | None:
@@ -101,21 +129,25 @@ def _fresh_batch(workspace: Workspace, paging: feed.Paging) -> Batch | None:
     day = newest_date(landed)
     if day is None:
         return None
-    all_checked, last_seq = run_together(
-        workspace.spark,
-        lambda: feed.validate(_days_sharing_pulls(landed, day), paging),
-        lambda: _last_seq(workspace, day),
-    )
-    pages, checked = on_dates(landed, [day]), on_dates(all_checked, [day])
-    accepted = checked.where(feed.is_accepted() & (F.col("size") > 0))
+    return _ingest(workspace, landed, feed.validate(_days_sharing_pulls(landed, day), paging), day)
+
+
+def _ingest(workspace: Workspace, landed: DataFrame, checked: DataFrame, day: date) -> Batch | None:
+    """Store one day's listings as a raw batch, if it has any, and set its failed pulls aside."""
+    pages, checked = on_dates(landed, [day]), on_dates(checked, [day])
+    accepted = feed.accepted_pages(checked)
 
     def store_listings() -> Batch | None:
         if accepted.isEmpty():
             return None
-        listings = feed.read_listings(pages, feed.with_listings_before(accepted))
-        numbered = listings.withColumn("ingest_seq", F.expr("listings_before + pos + 1") + last_seq)
-        workspace.raw_batches.replace(numbered.select(*TABLE_TYPES["listings"]))
-        return Batch(day, workspace.raw_batches.read(batch_date=[day]))
+        keys = Observation()
+        entries = feed.read_entries(pages, feed.with_listings_before(accepted))
+        entries = entries.observe(keys, F.bool_or(has_member(F.col("entry"), "price")).alias("price"))
+        place = F.expr("listings_before + pos + 1") + _last_seq(workspace, day)
+        listings = feed.as_listings(entries, place.alias("ingest_seq"), "batch_date")
+        workspace.raw_batches.replace(listings)
+        stored = workspace.raw_batches.read(batch_date=[day])
+        return Batch(day, stored if keys.get["price"] else stored.drop("price"))
 
     batch, _ = run_together(
         workspace.spark, store_listings, lambda: set_failures_aside(workspace, pages, checked)
@@ -125,9 +157,8 @@ def _fresh_batch(workspace: Workspace, paging: feed.Paging) -> Batch | None:
 
 def _days_sharing_pulls(landed: DataFrame, day: date) -> DataFrame:
     """The pages of the newest day, and of any earlier day on which one of its pulls has a page."""
-    spans = landed.groupBy("pull_id").agg(F.collect_set("batch_date").alias("days"))
-    days = spans.where(F.array_contains("days", day)).selectExpr("explode(days) AS batch_date")
-    return on_dates(landed, batch_dates(days))
+    pulls = broadcast_if_small(on_dates(landed, [day]).select("pull_id").distinct())
+    return on_dates(landed, batch_dates(landed.join(pulls, "pull_id", "left_semi")))
 
 
 def _last_seq(workspace: Workspace, day: date) -> int:
@@ -139,21 +170,22 @@ def _last_seq(workspace: Workspace, day: date) -> int:
 
 def _stored_batch(workspace: Workspace) -> Batch:
     """The newest batch that this job stored or that was supplied; of equal dates, the former."""
-    stores = [workspace.raw_batches.read()]
-    if workspace.tables.has("listings"):
-        stores.append(workspace.tables["listings"])
-    batches = [Batch(day, on_dates(rows, [day])) for rows in stores if (day := newest_date(rows))]
+    tables, days = workspace.tables, workspace.raw_batches.keys()[-1:]
+    own = workspace.raw_batches.read(batch_date=days)
+    batches = [Batch(date.fromisoformat(day), own) for day in days]
+    if tables.has("listings") and (day := newest_date(tables["listings"])):
+        absent = {"price"} - set(tables.stored_columns("listings"))
+        batches.append(Batch(day, on_dates(tables["listings"], [day]).drop(*absent)))
     if not batches:
-        raise LookupError("The feed brought no listings, and no daily batch is stored")
+        raise LookupError(NO_DATA)
     return max(batches, key=lambda batch: batch.day)
 
 
 def _write_deal_report(workspace: Workspace, scored: DataFrame) -> DataFrame:
     """Write the whole batch as CSV, best bargain first, and return it."""
-    ranked = deals.rank_by_value(scored)
-    report = ranked.select(*workspace.deal_reports.types)
+    report = with_columns_of(deals.rank_by_value(scored), workspace.deal_reports.types)
     workspace.deal_reports.replace(report.sortWithinPartitions("run_stamp", "deal_rank"))
-    return ranked
+    return report
 
 
 def _monitor(

@@ -1,18 +1,19 @@
 """What every job writes down about a run: predictions, monitoring rows, quality and alerts."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from fairrent.functions.times import daily_run_stamp, run_stamp_of, utc_now
+from fairrent.model.scoring import Scorer
 from fairrent.operators import quality
 from fairrent.operators.alerts import QUALITY_RULES, Rule, fired
 from fairrent.operators.distances import side_by_side
 from fairrent.operators.monitoring import metrics_rows, monitor_batches
 from fairrent.runtime import materialize, run_together
-from fairrent.schema import ARRIVAL_ORDER
+from fairrent.schema import ARRIVAL_ORDER, UNDECLARED
 from fairrent.sources.job_log import Attempt
 from fairrent.sources.stores import RecordStore
 from fairrent.sources.workspace import DRIFT_REPORT_TYPES, Workspace
@@ -23,9 +24,13 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_stamp", daily_run_stamp())
 
 
-def stored_predictions(workspace: Workspace, days: Iterable[date]) -> DataFrame:
-    """The stored predictions of the given days."""
-    return workspace.predictions.read(run_stamp=map(run_stamp_of, days))
+def record_predictions(
+    workspace: Workspace, scorer: Scorer, batches: DataFrame, days: Sequence[date]
+) -> DataFrame:
+    """Score and store the batches of some days, and read them back, without rents if they came so."""
+    workspace.predictions.replace(stamped(scorer(batches)), gather=len(days) > 1)
+    stored = workspace.predictions.read(run_stamp=map(run_stamp_of, days))
+    return stored if "price" in batches.columns else stored.drop("price")
 
 
 def file_records(
@@ -50,7 +55,7 @@ def record_quality(
     workspace: Workspace, attempt: Attempt, run_id: str, data_type: str, rows: DataFrame
 ) -> None:
     """Profile a dataset, file the profile and its alerts, and log the headline figures."""
-    figures = quality.profile({data_type: rows.drop(*ARRIVAL_ORDER)})
+    figures = quality.profile({data_type: rows.drop(*ARRIVAL_ORDER, UNDECLARED)})
     profile = record_alerts(workspace, run_id, data_type, figures, QUALITY_RULES)
     file_records(workspace.quality, run_id, data_type, [profile])
     attempt.log(

@@ -19,7 +19,7 @@ from fairrent.operators.rows import stack_distinct
 from fairrent.operators.sampling import SEED, held_out
 from fairrent.plans.daily import DailyResult, run_daily
 from fairrent.plans.recording import file_records, record_alerts, record_quality
-from fairrent.runtime import materialize, run_together
+from fairrent.runtime import materialize, run_together, stage
 from fairrent.schema import LISTING_COLUMNS
 from fairrent.sources import csv_loads, files
 from fairrent.sources.feed import Paging
@@ -29,6 +29,7 @@ from fairrent.sources.training_set import load_first
 from fairrent.sources.workspace import Workspace
 
 RUN_ID_FILE = "run_id.txt"
+ACCUMULATED = "accumulated"
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ def load_training_data(
 ) -> tuple[str, DataFrame]:
     """The label of the best available training data, and its last row per id."""
     locations = {
-        "accumulated": workspace.training_set_folder if use_accumulated else None,
+        ACCUMULATED: workspace.training_set_folder if use_accumulated else None,
         "s3_base": remote_base,
         "local_base": workspace.tables.location("training_base"),
         "legacy": f"{workspace.tables.folder}/training_load.csv",
@@ -138,8 +139,10 @@ def run_training(
     with workspace.job_log.attempt(TRAINING_JOB, source) as attempt:
         if use_accumulated:
             workspace.adopt_history()
+            workspace.training_set.compact()
         label, loaded = load_training_data(workspace, remote_base, use_accumulated)
-        rows = materialize(loaded)
+        # The compacted set is a plain table; only other sources still need their repeats removed.
+        rows = loaded if label == ACCUMULATED else stage(loaded)
         result, _ = run_together(
             workspace.spark,
             lambda: _train(workspace, attempt, run_id, prepare_examples(workspace, rows), effort),

@@ -5,12 +5,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairrent.plans.training import Effort
 from fairrent.runtime import scratch_folder
 from fairrent.sources.workspace import Workspace
 
 PER_DAY = ("batch_date",)
-QUICK = Effort(trials=3, trial_trees=10, final_trees=10)
 
 
 def open_scratch(spark: SparkSession, data_dir: str) -> Workspace:

@@ -7,15 +7,18 @@ from fairrent.model.fitting import priced
 from fairrent.operators import drift
 from fairrent.operators.diagnostics import monitoring_report
 from fairrent.operators.distances import side_by_side
-from fairrent.operators.history import split_latest
+from fairrent.operators.history import batch_dates, split_latest
 from fairrent.operators.monitoring import metrics_rows, monitor_batches
 from fairrent.operators.rows import stack
 from fairrent.operators.sketches import estimate_ks
+from fairrent.operators.summaries import QUARTILES
+from fairrent.plans.recording import record_monitoring, record_predictions
 from fairrent.queries.context import PER_DAY, open_scratch
 from fairrent.schema import (
     ACTIVE,
     BASE_COLUMNS,
     LABEL_FEATURES,
+    MEASURES,
     MONITORED_COLUMNS,
     NO_STATION,
     NUMBER_COLUMNS,
@@ -107,6 +110,19 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics_rows(monitored).drop("run_id")
 
 
+def monitor_without_rents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and monitor every batch without reading its rents; return what was stored for it."""
+    workspace = open_scratch(spark, data_dir)
+    scorer, batches = workspace.live_scorer(), workspace.tables["listings"].drop("price")
+    scored = record_predictions(workspace, scorer, batches, batch_dates(batches))
+    record_monitoring(workspace, scorer(workspace.baseline()), scored)
+
+    described = ("std_value", "min_value", *QUARTILES, "max_value", "distinct_count", "mode_value")
+    metrics = workspace.metrics.read().selectExpr("date(run_ts) AS batch_date", *MEASURES)
+    summaries = workspace.drift_reports.read().select(*PER_DAY, "prediction_summary.*")
+    return metrics.join(summaries.select(*PER_DAY, *described), "batch_date")
+
+
 def drift_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each station's rents in the latest week have moved from those in the base set."""
     workspace = open_scratch(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from fairrent.queries.scoring_sql import COLUMN_SUMMARY
 from fairrent.queries.shared_sql import BASE_SET, BASELINE, BATCHES, SCORED, scored, tagged
 from fairrent.schema import BASE_COLUMNS, LABEL_FEATURES, MONITORED_COLUMNS, NUMBER_COLUMNS
 
@@ -138,14 +139,14 @@ FROM {compared(tagged(BASE_SET), tagged(BATCHES), LABEL_FEATURES)}
 
 _AGAINST_BASELINE = compared(scored(BASELINE), SCORED, MONITORED_COLUMNS)
 _DISTANCE_NAME = "if(continuous, 'wasserstein', 'jensen_shannon')"
-_DISTANCE = "if(continuous, wasserstein, jensen_shannon)"
+DISTANCE = "if(continuous, wasserstein, jensen_shannon)"
 
 COLUMN_DRIFT = f"""
 SELECT baseline, batch_date, column_name,
        CASE WHEN n_baseline > 1000 THEN {_DISTANCE_NAME} WHEN continuous THEN 'ks'
             WHEN categories > 2 THEN 'chi_square' ELSE 'z' END AS test_name,
        CASE test_name WHEN 'ks' THEN {_KS_P_VALUE} WHEN 'chi_square' THEN {_CHI_SQUARE_P_VALUE}
-            WHEN 'z' THEN {_Z_P_VALUE} ELSE {_DISTANCE} END AS score,
+            WHEN 'z' THEN {_Z_P_VALUE} ELSE {DISTANCE} END AS score,
        if(n_baseline > 1000, score >= 0.1e0, score < 0.05e0) AS drifted
 FROM (SELECT 'drift_baseline' AS baseline, * FROM {_AGAINST_BASELINE}
       UNION ALL
@@ -153,7 +154,7 @@ FROM (SELECT 'drift_baseline' AS baseline, * FROM {_AGAINST_BASELINE}
 """
 
 WRITE_DRIFT_REPORT = f"""
-SELECT batch_date, column_name, {_DISTANCE_NAME} AS test_name, {_DISTANCE} AS score,
+SELECT batch_date, column_name, {_DISTANCE_NAME} AS test_name, {DISTANCE} AS score,
        score >= 0.1e0 AS drifted,
        count(*) FILTER (drifted) OVER (PARTITION BY batch_date) AS num_drifted_columns,
        num_drifted_columns >= 5 AS dataset_drift
@@ -186,6 +187,22 @@ SELECT batch_date + INTERVAL 12 HOURS AS run_ts, prediction_drift, num_drifted_c
 FROM {SCORED} JOIN drifts USING (batch_date) GROUP BY ALL
 """
 
+MONITOR_WITHOUT_RENTS = f"""
+WITH drifts AS (
+    SELECT batch_date, max(score) FILTER (column_name = 'price_preds') AS prediction_drift,
+           count(*) FILTER (drifted AND column_name <> 'price') AS num_drifted_columns
+    FROM ({WRITE_DRIFT_REPORT}) GROUP BY batch_date
+), blanks AS (
+    SELECT batch_date, sum({_BLANK_CELLS} - (price IS NULL)::INT) / (11 * count(*)) AS share
+    FROM {BATCHES} GROUP BY batch_date
+)
+SELECT drifts.*, share AS share_missing_values, 0e0 AS target_drift, 0e0 AS prediction_mae,
+       0e0 AS prediction_rmse, value_count AS data_points, mean_value AS avg_predicted_price,
+       0e0 AS avg_actual_price, 0e0 AS price_diff_std, 0::BIGINT AS good_deals_count,
+       std_value, min_value, p25, p50, p75, max_value, distinct_count, mode_value
+FROM drifts JOIN blanks USING (batch_date) JOIN ({COLUMN_SUMMARY}) USING (batch_date)
+"""
+
 _LATEST_WEEK = f"""(
     FROM {tagged(BATCHES)}
     WHERE price IS NOT NULL AND batch_date >= (SELECT max(batch_date) - 6 FROM listings))"""

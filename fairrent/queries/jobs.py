@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairrent.functions import json_text
 from fairrent.operators.deals import is_deal
 from fairrent.operators.history import batch_dates
 from fairrent.operators.ordering import with_position
+from fairrent.operators.rows import with_columns_of, with_costly_column
 from fairrent.plans import backfill, daily, training
 from fairrent.plans.training import Effort
-from fairrent.queries.context import QUICK, constant, open_scratch
-from fairrent.schema import MEASURE_TYPES
+from fairrent.queries.context import constant, open_scratch
+from fairrent.runtime import local_frame
+from fairrent.schema import MEASURE_TYPES, UNDECLARED
+from fairrent.sources.training_set import Upsert
+from fairrent.sources.workspace import BATCH_TYPES
 
 # The columns of a run's summary, and the measures that they show.
 _SUMMARY = {
@@ -52,13 +57,65 @@ def daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.backfill_results(workspace)
 
 
+def feed_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job on every day of the feed, and return the training set with its extras."""
+    workspace = open_scratch(spark, data_dir)
+    reports = [{"fed_on": run.day, **run.upsert._asdict()} for run in daily.run_feed_days(workspace)]
+    workspace.adopt_history()
+    one_per_day = local_frame(spark, reports, {"fed_on": "date"} | dict.fromkeys(Upsert._fields, "long"))
+
+    stored = with_columns_of(workspace.training_set.read(), BATCH_TYPES)
+    rows = with_costly_column(stored, "extras", json_text.read_object(F.col(UNDECLARED)))
+    extras = F.col("extras")
+    filled = F.filter(json_text.members(extras), lambda entry: entry["value"].isNotNull())
+    is_fed = extras.isNotNull() & (F.col("batch_date") == F.col("fed_on"))
+    return rows.join(F.broadcast(one_per_day), is_fed, "left").select(
+        "id",
+        "batch_date",
+        "price",
+        F.sort_array(filled["key"]).alias("extra_keys"),
+        json_text.as_text(json_text.member(extras, "listedDate")).alias("listed_date"),
+        json_text.as_number(json_text.member(extras, "daysOnMarket"), True).alias("days_on_market"),
+        *Upsert._fields,
+    )
+
+
+def rollback_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job, pin the last sound model before the live one, and run the job again."""
+    workspace = open_scratch(spark, data_dir)
+    withdrawn = daily.run_daily(workspace, use_feed=False).model
+    before = workspace.predictions.read().selectExpr("ingest_seq", "price_preds AS old_preds")
+
+    is_earlier = F.col("training_completed") & (F.col("model_version") < withdrawn.version)
+    earlier = workspace.registry.versions().where(is_earlier)
+    run_id = earlier.agg(F.max_by("run_id", "model_version")).first()[0]
+    workspace.registry.pin(withdrawn.run_id if run_id is None else run_id)
+    restored = daily.run_daily(workspace, use_feed=False).model
+
+    drift = workspace.metrics.read().agg(F.max("prediction_drift")).scalar()
+    return (
+        workspace.predictions.read()
+        .join(before, "ingest_seq")
+        .select(
+            *("ingest_seq", "id", "price"),
+            constant("old_version", withdrawn.version, "bigint"),
+            "old_preds",
+            constant("model_version", restored.version, "bigint"),
+            constant("run_id", restored.run_id, "string"),
+            *("price_preds", "price_diff"),
+            is_deal().alias("is_deal"),
+            drift.alias("prediction_drift"),
+        )
+    )
+
+
 def _predicted_examples(result: training.TrainingResult) -> DataFrame:
     predicted = result.fit.model.predict(result.examples)
     run_id = constant("run_id", result.run_id, "string")
     return predicted.select("id", "price", "is_test", "price_preds", run_id)
 
 
-def training_run(spark: SparkSession, data_dir: str, effort: Effort = QUICK) -> DataFrame:
+def training_run(spark: SparkSession, data_dir: str, effort: Effort = Effort()) -> DataFrame:
     """Run the weekly job, and return its examples with the published model's predictions."""
     result = training.run_training(open_scratch(spark, data_dir), effort)
     return _predicted_examples(result).select(
@@ -71,7 +128,7 @@ def training_run(spark: SparkSession, data_dir: str, effort: Effort = QUICK) ->
 
 
 def standalone_training_run(
-    spark: SparkSession, data_dir: str, effort: Effort = QUICK
+    spark: SparkSession, data_dir: str, effort: Effort = Effort()
 ) -> DataFrame:
     """Train on the CSV loads and the base set, and return the examples with their predictions."""
     result = training.run_standalone_training(open_scratch(spark, data_dir), effort)
@@ -79,7 +136,7 @@ def standalone_training_run(
     return _predicted_examples(result).select("*", holdout_rmse)
 
 
-def train_then_score(spark: SparkSession, data_dir: str, effort: Effort = QUICK) -> DataFrame:
+def train_then_score(spark: SparkSession, data_dir: str, effort: Effort = Effort()) -> DataFrame:
     """Publish a new model, run the daily job with it, and return the batch in arrival order."""
     result = training.run_training_then_daily(open_scratch(spark, data_dir), effort)
     scored = result.report.select(

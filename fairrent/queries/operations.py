@@ -3,6 +3,7 @@
 Queries that look back from a point in time take it as an argument and never read the clock.
 """
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,21 @@ from pyspark.sql import functions as F
 
 from fairrent.functions.times import daily_run_id, daily_run_time
 from fairrent.operators import alerts, dashboard, events
+from fairrent.operators.distances import side_by_side
+from fairrent.operators.monitoring import metrics_rows, monitor_batches
 from fairrent.operators.rows import stack
+from fairrent.plans.daily import run_daily
 from fairrent.queries.context import PER_DAY, open_scratch
 from fairrent.runtime import materialize, run_together
 from fairrent.schema import MEASURES
 from fairrent.sources.metrics_table import ARCHIVE, LIVE
 from fairrent.sources.tables import Tables
+from fairrent.sources.workspace import Workspace
 
 AS_OF = datetime(2025, 3, 1)
 RANGE_START = AS_OF - dashboard.DEFAULT_RANGE
+DASHBOARD_AS_OF = datetime(2025, 3, 8)
+FAILING_RUN_AS_OF = datetime(2025, 3, 3, 12)
 
 _RUN = ("metric_id", "run_ts")
 
@@ -137,7 +144,25 @@ def latest_deal_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The runs from 30 days ago onward, newest first; also the SQL view ``recent_metrics``."""
-    return dashboard.create_recent_view(_metrics(spark, data_dir), as_of)
+    numbered = dashboard.recent(_metrics(spark, data_dir), as_of)
+    numbered.createOrReplaceTempView("recent_metrics")
+    return numbered
+
+
+def live_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_AS_OF) -> DataFrame:
+    """Define the view ``recent_runs``, record every batch's metrics, and serve all panels."""
+    workspace = open_scratch(spark, data_dir)
+    table = workspace.metrics
+    sides = side_by_side(workspace.baseline(), workspace.tables["listings"], PER_DAY)
+    monitored, _ = run_together(
+        spark,
+        lambda: monitor_batches(workspace.live_scorer()(sides)),
+        lambda: table.import_rows(workspace.tables["run_metrics"]),
+    )
+    dashboard.create_recent_view(spark, table.as_view(), as_of)
+    table.upsert(metrics_rows(monitored))
+    recent = spark.table(dashboard.RECENT_VIEW)
+    return dashboard.all_panels(table.read(), recent, as_of - dashboard.DEFAULT_RANGE, as_of)
 
 
 def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +178,17 @@ def performance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.raise_alerts(errors, alerts.PERFORMANCE_RULES, shown)
 
 
+def failure_alerts(spark: SparkSession, data_dir: str, as_of: datetime = FAILING_RUN_AS_OF) -> DataFrame:
+    """File an alert for every logged failure, and for a daily run that finds no listings."""
+    workspace = open_scratch(spark, data_dir)
+    workspace.job_log.file_failures(workspace.tables["job_events"])
+    with suppress(LookupError):
+        run_daily(Workspace(spark, f"{workspace.folder}/no_input", workspace.folder), as_of=as_of)
+    return workspace.alerts.read().selectExpr(
+        "event_id", "subject AS job_type", "recorded_at AS alert_ts", "issue", "error_text"
+    )
+
+
 def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for runs with many drifted columns or high prediction drift."""
     raised = alerts.raise_alerts(_metrics(spark, data_dir), alerts.DRIFT_RULES, _RUN)

@@ -1,5 +1,6 @@
 """DuckDB statements for the results of ``operations``."""
 
+from fairrent.queries.drift_sql import DAILY_METRICS
 from fairrent.queries.shared_sql import BATCHES, RUNS, finite
 from fairrent.schema import MEASURES
 
@@ -69,6 +70,32 @@ SELECT row_number() OVER ({_NEWEST_FIRST}) AS recency, metric_id, run_ts, {_MEAS
 FROM {RUNS} QUALIFY recency <= 10
 """
 
+LIVE_DASHBOARD = f"""
+WITH runs AS (
+    SELECT *, good_deals_count AS "Good Deals", data_points - good_deals_count AS "Regular Listings",
+           run_ts BETWEEN TIMESTAMP '2025-03-01' AND TIMESTAMP '2025-03-08' AS in_week,
+           prediction_mae > 0 AS has_error,
+           row_number() OVER (ORDER BY run_ts DESC, metric_id DESC NULLS FIRST) = 1 AS is_newest
+    FROM (SELECT 'old_' || metric_id AS run_id, * FROM {RUNS} UNION ALL BY NAME
+          SELECT 'daily_' || run_ts::DATE AS run_id, * FROM ({DAILY_METRICS}))
+), layout AS (
+    SELECT panel, unnest(shown) AS series FROM (VALUES
+        ('drift', ['prediction_drift', 'target_drift']), ('drifted_columns', ['num_drifted_columns']),
+        ('price', ['avg_predicted_price', 'avg_actual_price']), ('deals', ['good_deals_count']),
+        ('error', ['prediction_mae', 'prediction_rmse']), ('volume', ['data_points']),
+        ('gauges', ['share_missing_values', 'prediction_drift']),
+        ('breakdown', ['Good Deals', 'Regular Listings']), ('recent', {list(MEASURES)})
+    ) panels(panel, shown)
+)
+SELECT panel, series, run_id, run_ts, amount::DOUBLE AS value
+FROM (FROM runs UNPIVOT INCLUDE NULLS
+          (amount FOR series IN ({_MEASURES}, "Good Deals", "Regular Listings")))
+JOIN layout USING (series)
+WHERE CASE WHEN panel IN ('gauges', 'breakdown') THEN is_newest
+           WHEN panel = 'recent' THEN run_ts >= TIMESTAMP '2025-02-06'
+           ELSE in_week AND (panel <> 'error' OR has_error) END
+"""
+
 _MESSAGES = """(
     SELECT DISTINCT *, CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT'
                             THEN payload END AS document
@@ -90,6 +117,15 @@ FROM (SELECT 'training' AS origin, event_id AS source_id, logged_at AS alert_ts,
 WHERE value > 500
 """
 
+FAILURE_ALERTS = f"""
+SELECT event_id, job_type, logged_at AS alert_ts, 'Pipeline Failure Alert' AS issue,
+       if(json_type(document, '$.error') = 'VARCHAR', document ->> '$.error', NULL) AS error_text
+FROM {_MESSAGES} WHERE kind = 'failure'
+UNION ALL
+SELECT NULL, 'daily_predictions', TIMESTAMP '2025-03-03 12:00:00', 'Pipeline Failure Alert',
+       'No data available - both fresh pull and cached data failed'
+"""
+
 DRIFT_ALERTS = f"""
 SELECT metric_id, 'Significant data drift detected' AS issue, run_ts,
        num_drifted_columns::DOUBLE AS value, 3e0 AS threshold

@@ -1,5 +1,7 @@
 """Building the training set, and following how it changes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from fairrent.operators import history, sketches
 from fairrent.operators.events import TRAINING_JOB
 from fairrent.operators.rows import keep_last, stack, stack_distinct
 from fairrent.operators.sampling import held_out
-from fairrent.plans import training
+from fairrent.plans import retention, training
 from fairrent.plans.recording import record_quality
 from fairrent.queries.context import constant, open_scratch
 from fairrent.runtime import materialize
@@ -15,6 +17,8 @@ from fairrent.schema import BASE_COLUMNS, LISTING_COLUMNS
 from fairrent.sources.registry import new_run_id
 from fairrent.sources.tables import Tables
 
+EXPIRY_DAY = date(2026, 4, 1)
+
 _SET_COLUMNS = (*LISTING_COLUMNS, "batch_date", "ingest_seq")
 
 
@@ -44,6 +48,16 @@ def reset_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def expire_training_rows(
+    spark: SparkSession, data_dir: str, as_of: date = EXPIRY_DAY, months: int = retention.KEPT_MONTHS
+) -> DataFrame:
+    """Remove the listings not seen for a year from the stored training set, and read the rest."""
+    workspace = open_scratch(spark, data_dir)
+    removed = retention.expire_training_rows(workspace, as_of, months)
+    kept = workspace.training_set.read()
+    return kept.select(*_SET_COLUMNS, constant("rows_removed", removed, "bigint"))
+
+
 def load_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first training source that exists, record its quality and label its rows."""
     workspace = open_scratch(spark, data_dir)

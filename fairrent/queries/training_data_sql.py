@@ -19,6 +19,15 @@ SELECT (SELECT count(*) FROM {ACCUMULATED}) AS rows_before, count(*) AS rows_aft
 FROM {BASE_SET}
 """
 
+EXPIRE_TRAINING_ROWS = f"""
+WITH judged AS (
+    SELECT *, coalesce(batch_date < DATE '2025-04-01',
+                       EXISTS (FROM listings l WHERE l.batch_date <= DATE '2025-04-01')) AS expired
+    FROM ({ACCUMULATE}))
+SELECT * EXCLUDE (expired), (SELECT count(*) FROM judged WHERE expired) AS rows_removed
+FROM judged WHERE NOT expired
+"""
+
 LOAD_TRAINING_SET = f"""
 SELECT {BASE}, row_no, 'local_base' AS data_source FROM {BASE_SET}
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no DESC) = 1

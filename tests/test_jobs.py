@@ -2,18 +2,19 @@
 
 import csv
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from fairrent.cli import main
-from fairrent.operators import events
+from fairrent.operators import dashboard, events
 from fairrent.plans import backfill, training
 from fairrent.plans.daily import run_daily
 from fairrent.queries.jobs_sql import DAILY_BACKFILL
-from fairrent.sources.metrics_table import MetricsTable
-from tests.made_up import day, in_feed_form, listing, market, page
-from tests.support import assert_same_rows, column, records, run_sql, stopping_at
+from fairrent.sources import files
+from tests.made_up import NOON, day, in_feed_form, listing, market, model_version, page
+from tests.support import Stop, assert_same_rows, column, recorded_plans, records, run_sql
 
 TINY = training.Effort(trials=2, trial_trees=2, final_trees=3)
 HISTORY = {"training_base": market(60), "listings": market(90, 40, days=range(4), seed=2)}
@@ -71,19 +72,78 @@ def test_a_silent_feed_falls_back_to_the_newest_stored_batch(open_workspace):
 
 def test_the_daily_job_fails_loudly_without_any_batch(open_workspace):
     workspace = open_workspace(training_base=market(5))
-    with pytest.raises(LookupError, match="no daily batch is stored"):
-        run_daily(workspace)
+    with pytest.raises(LookupError, match="No data available"):
+        run_daily(workspace, source="schedule", as_of=NOON)
     assert outcomes(workspace) == [("daily_predictions", "failure")]
+    [alert] = records(workspace.alerts.read())
+    assert (alert["issue"], alert["recorded_at"]) == ("Pipeline Failure Alert", NOON)
+    assert "No data" in alert["error_text"] and json.loads(alert["context"])["source"] == "schedule"
+
+
+def test_a_shorter_corrected_day_wins_everywhere_with_its_undeclared_keys(open_workspace):
+    first = [{"id": "x", "price": 1}, {"id": "b", "price": 9999}]
+    extras = {"daysOnMarket": 4, "listedDate": "2025-03-08"}
+    corrected = [{"id": "b", "price": 1500, "history": {}, **extras}]
+    reports = []
+    for entries in (first, corrected):
+        workspace = open_workspace(listing_pages=[page(1, 0, entries, on=9)], **HISTORY)
+        reports.append(run_daily(workspace).upsert)
+    assert reports == [(2, 132, 0), (1, 132, 1)]
+    for name in ("raw_batches", "predictions", "deal_reports", "training_set"):
+        [row] = records(getattr(workspace, name).read().where("id = 'b'"))
+        assert (row["price"], json.loads(row["undeclared"])) == (1500, extras)
+
+
+def test_a_batch_without_rents_gets_a_summary_of_its_predictions(open_workspace):
+    entries = [{k: v for k, v in offer.items() if k != "price"} for offer in offers(1.0, 2.0)]
+    workspace = open_workspace(listing_pages=[page(1, 0, entries, on=9)], **HISTORY)
+    assert column(run_daily(workspace).report, "price") == [None, None]
+    [document] = map(json.loads, stored_lines(workspace.drift_reports))
+    assert len(document["columns"]) == 9 and "prediction_mae" not in document
+    assert (document["prediction_summary"]["p50"], document["share_missing_values"]) == (2000, 0)
+    assert workspace.metrics.read().select("target_drift", "prediction_rmse").collect() == [(0, 0)]
+
+
+def test_the_dashboard_follows_the_daily_job_and_a_rollback(spark, open_workspace):
+    workspace = open_workspace(listing_pages=[page(1, 0, offers(2000.0), on=9)], **HISTORY)
+    versions = [model_version(1, base_score=1000.0), model_version(2, pinned=True)]
+    dashboard.create_recent_view(spark, workspace.metrics.as_view(), NOON, "followed")
+
+    def run_and_look():
+        run_daily(open_workspace(model_versions=versions))
+        recent, end = spark.table("followed"), NOON + timedelta(20)
+        panels = dashboard.all_panels(workspace.metrics.read(), recent, NOON, end)
+        return panels.where("series = 'avg_predicted_price'").select("panel", "value").collect()
 
+    assert spark.table("followed").isEmpty()
+    assert run_and_look() == [("price", 2000), ("recent", 2000)]
+    workspace.registry.pin("run/1")
+    assert run_and_look() == [("price", 1000), ("recent", 1000)]
 
-def test_a_stopped_backfill_hides_unfinished_days_and_resumes(open_workspace):
+
+def test_a_stopped_backfill_hides_unfinished_days_and_resumes(open_workspace, monkeypatch):
     workspace = open_workspace(drift_baseline=market(50, seed=3), **HISTORY)
     assert backfill.run_backfill(workspace, last_day=day(0)) == [day(0)]
     first_files = workspace.predictions.locations()
 
-    with stopping_at(MetricsTable, "upsert"):
+    def visible():
+        names = ("predictions", "drift_reports", "metrics", "training_set")
+        return [sorted(getattr(workspace, name).read().inputFiles()) for name in names]
+
+    before, sightings, write_text = visible(), [], files.write_text
+
+    def look_before_every_write(spark, location, text):
+        """Readers see here what a crash at this write would leave. The last commit does crash."""
+        sightings.append(visible())
+        if "/commits/" in location:
+            raise Stop
+        write_text(spark, location, text)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "write_text", look_before_every_write)
         backfill.run_backfill(workspace)
-    assert set(column(backfill.finished_predictions(workspace), "batch_date")) == {day(0)}
+    assert len(sightings) > 6 and all(seen == before for seen in sightings)
+    assert set(column(workspace.predictions.read(), "batch_date")) == {day(0)}
     assert column(backfill.backfill_results(workspace), "batch_date") == [day(0)]
 
     assert backfill.run_backfill(workspace, days_per_step=2) == [day(1), day(2), day(3)]
@@ -116,15 +176,26 @@ def test_test_rows_influence_neither_tuning_nor_fitting(open_workspace):
     changed = [row | spoilt if row["id"] in held_out else row for row in rows]
     second = training.run_training(open_workspace(training_base=changed), TINY)
     assert (second.search, second.fit.model) == (first.search, first.fit.model)
+    assert_same_rows(records(second.fit.model.codes), records(first.fit.model.codes))
     assert second.fit.holdout_rmse > 100 * first.fit.holdout_rmse
 
 
+def test_training_copies_no_free_text(spark, open_workspace):
+    workspace = open_workspace(**HISTORY)
+    workspace.adopt_history()
+    with recorded_plans(spark) as plans:
+        training.run_training(workspace, training.Effort(1, 1, 1))
+    [profile] = [plan for plan in plans if "remarks" in plan]
+    assert "duplicate_rows" in profile
+
+
 def test_failed_training_keeps_the_live_model_and_skips_scoring(open_workspace):
     workspace = open_workspace(training_base=[], listings=[listing(1, price=None)])
     with pytest.raises(ValueError, match="with a price"):
         training.run_training_then_daily(workspace, TINY)
     assert workspace.registry.live_model().version == 2
     assert outcomes(workspace) == [("training", "failure")]
+    assert column(workspace.alerts.read().where("error_text IS NOT NULL"), "subject") == ["training"]
 
 
 def test_standalone_training_saves_its_run_id_and_spares_the_live_model(open_workspace, tmp_path):
@@ -151,5 +222,22 @@ def test_the_command_line_runs_a_day_from_page_files(open_workspace, tmp_path, c
     assert "home-500" in deals and "home-501" not in deals
     assert f"batch_date={day(9)}" in run("report")
     assert "Low data volume" in run("status")
+    assert f"daily_{day(9)}" in run("dashboard", "--end", str(day(10)))
+    assert "version 1 is live" in run("pin", "run/1") and "pinned_at" in run("models")
+    assert "Removed 62 listings" in run("expire", "--as-of", "2030-01-01")
     assert "Archived 1 runs" in run("archive", "--as-of", "2030-01-01")
     assert "60 rows" in run("reset")
+
+
+def test_model_queries_are_full_size_unless_the_command_line_says_less(spark, monkeypatch):
+    efforts = []
+
+    def note_and_stop(workspace, effort):
+        efforts.append(effort)
+        raise Stop
+
+    monkeypatch.setattr(training, "run_training", note_and_stop)
+    for flags in ([], ["--trials", "3", "--trees", "10"]):
+        with pytest.raises(Stop):
+            main(["query", "training_run", "--input", "unread", "--spark-log-level", "ERROR", *flags])
+    assert efforts == [training.Effort(50, 100, 1000), training.Effort(3, 100, 10)]

@@ -1,18 +1,20 @@
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from fairrent.functions.times import months_before
 from fairrent.operators.history import accumulated
+from fairrent.plans.retention import expire_training_rows
 from fairrent.plans.training import load_training_data
 from fairrent.runtime import local_frame
 from fairrent.schema import LISTING_COLUMNS
 from fairrent.sources import files
 from fairrent.sources.metrics_table import MetricsTable
-from fairrent.sources.stores import superseded_under
+from fairrent.sources.stores import VersionedStore, superseded_under
 from fairrent.sources.training_set import TrainingSet, load_first
-from tests.made_up import NOON, day, frame, listing
+from tests.made_up import NOON, day, event, frame, listing
 from tests.support import Stop, assert_same_rows, column, records, stopping_at
 
 BASE = [listing(1, id="a"), listing(2, id="a", price=1.0), listing(3, id="b")]
@@ -58,6 +60,44 @@ def test_a_corrected_batch_wins_over_its_first_version(spark, tmp_path):
     assert column(training_set.read(), "price") == [4.0]
 
 
+def test_a_later_run_of_a_date_wins_whatever_its_numbering(spark, tmp_path):
+    training_set = TrainingSet(frame(spark, "training_base", BASE), str(tmp_path), max_increments=1)
+    batches = [
+        [listing(1, id=None), listing(2, id="b", price=9999.0), listing(3, id=None)],
+        [listing(1, on=1, id="a", price=7.0)],
+        [listing(1, id="b", price=1500.0), listing(2, id="a", price=8.0)],
+    ]
+    reports = [training_set.upsert_run(frame(spark, "listings", batch)) for batch in batches]
+    assert reports == [(3, 3, 3), (1, 3, 1), (2, 3, 2)]
+    training_set.upsert(frame(spark, "listings", batches[0]))
+    assert dict(training_set.read().select("id", "price").collect()) == {"a": 7, "b": 1500, None: 2000}
+
+
+def test_listings_expire_by_their_last_sighting(open_workspace):
+    batches = [listing(1, 0, id="a"), listing(2, 0, id="gone"), listing(3, 1, id="a")]
+    workspace = open_workspace(training_base=BASE, listings=batches)
+
+    def expire(bound):
+        removed = expire_training_rows(workspace, bound.replace(year=2026))
+        return removed, sorted(column(workspace.training_set.read(), "id"))
+
+    assert expire(day(-1)) == (0, ["a", "b", "gone"])
+    assert expire(day(0)) == (1, ["a", "gone"])
+    with stopping_at(files, "publish_text"):
+        expire(day(1))
+    assert [expire(day(1)), expire(day(1))] == [(1, ["a"]), (0, ["a"])]
+    assert months_before(date(2024, 3, 31), 13) == date(2023, 2, 28)
+
+
+def test_the_current_version_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(files, "list_names")
+    store = VersionedStore(spark, str(tmp_path))
+    for number in range(1, 20):
+        with store.new_version():
+            assert store.parts() == [f"version={number - 1}"][: number - 1]
+        assert store.current().number == number
+
+
 def test_failed_writes_leave_the_training_set_as_it_was(spark, tmp_path):
     base = frame(spark, "training_base", BASE)
     training_set = TrainingSet(base, str(tmp_path))
@@ -111,6 +151,19 @@ def test_append_adds_each_run_once_and_upsert_revises_it(spark, tmp_path):
     assert first in records(table.read())
 
 
+def test_a_write_of_metrics_touches_only_its_date_and_counts_once_committed(spark, tmp_path):
+    table = MetricsTable(spark, str(tmp_path))
+    table.append(runs(spark, *((f"run{n}", NOON + timedelta(n)) for n in range(3))))
+    before = set(table.read().inputFiles())
+    with stopping_at(files, "publish_text"):
+        table.append(runs(spark, ("lost", NOON)))
+    assert set(table.read().inputFiles()) == before
+
+    table.upsert(runs(spark, ("run0", NOON, 0.5)))
+    changed = before ^ set(table.read().inputFiles())
+    assert changed and all(f"run_date={NOON.date()}" in file for file in changed)
+
+
 def test_a_run_without_a_time_fails_the_whole_append(spark, tmp_path):
     table = MetricsTable(spark, str(tmp_path))
     table.append(runs(spark, ("a", NOON)))
@@ -155,7 +208,6 @@ def test_only_folders_that_no_reader_needs_are_superseded(spark, open_workspace)
         "raw_batches/version=2",
         "training_set/version=1",
         "metrics/version=1",
-        "metrics/version=2/store=live",
     }
 
 
@@ -171,3 +223,14 @@ def test_the_job_log_records_success_and_failure(open_workspace):
         ("start", '{"source": "manual"}'),
         ("failure", '{"error": "Stop: no disk"}'),
     ]
+
+
+def test_a_logged_failure_is_filed_once(spark, open_workspace):
+    workspace = open_workspace()
+    payloads = ['{"error": "a\\nb", "ctx": {"k": 1, "k": 2}}', '{"error": 5}', '{"error": "cut', None]
+    failures = [event(n, "failure", payload, minute=1e-6) for n, payload in enumerate(payloads)]
+    for messages in (failures[:2] * 2, [*failures, event(9, "Failure")]):
+        workspace.job_log.file_failures(frame(spark, "job_events", messages))
+    alerts = workspace.alerts.read().orderBy("event_id")
+    assert column(alerts, "error_text") == ["a\nb", None, None, None]
+    assert set(column(alerts, "recorded_at")) == {NOON + timedelta(microseconds=60)}
