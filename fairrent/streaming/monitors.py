@@ -7,7 +7,6 @@ from fairrent.operators import alerts, drift, quality
 from fairrent.operators.distances import merge_counts, side_by_side
 from fairrent.operators.events import COUNTERS, daily_counters
 from fairrent.operators.history import batch_dates
-from fairrent.operators.rows import stack
 from fairrent.schema import LISTING_COLUMNS
 from fairrent.sources.workspace import Workspace
 from fairrent.streaming.base import FileStream, TableStream, first_sightings
@@ -93,8 +92,7 @@ class PriceDrift(TableStream):
         sides = side_by_side(baseline, counts.read(batch_date=days), ["batch_date"])
         scores = drift.wasserstein(sides, ["price"], ["batch_date"], weight="n")
         renewed = scores.withColumnRenamed("score", "target_drift").select(*self.types)
-        untouched = self.read().where(~F.col("batch_date").isin(days))
-        self._versioned("scores").publish(stack(untouched, renewed).repartition(1))
+        self._by_date("scores", self.types).replace(renewed)
 
     def read(self) -> DataFrame:
-        return self._versioned("scores").read(self.types)
+        return self._by_date("scores", self.types).read()
