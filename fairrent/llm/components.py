@@ -63,7 +63,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _hook_and_jump(edges: DataFrame) -> DataFrame:
-    """Move each id's link to its least parent up a generation, and its other links to that parent."""
+    """Move each id's link to its least parent up a generation, and hand its others to that one."""
     least = lookup(edges.groupBy("id").agg(F.min("parent")))
     known = edges.join(least.toDF("id", "least"), "id")
     known = known.join(least.toDF("parent", "grandparent"), "parent", "left")

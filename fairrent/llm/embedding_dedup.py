@@ -126,8 +126,8 @@ def _units(vectors: pa.Array, dtype: type) -> np.ndarray:
 def _search(distinct: DataFrame, size: int, dtype: type, search: Search) -> DataFrame:
     """The ``FINDINGS`` among ``size`` distinct vectors of one dimension."""
     draw = uniform_draw(["id"], search.seed)
-    sample = distinct.where(draw * size < search.sample_size).orderBy(draw).limit(search.sample_size)
-    sample = _units(sample.select("vector").toArrow()["vector"].combine_chunks(), dtype)
+    drawn = distinct.where(draw * size < search.sample_size).orderBy(draw).limit(search.sample_size)
+    sample = _units(drawn.select("vector").toArrow()["vector"].combine_chunks(), dtype)
     quantizer = Quantizer.fit(sample, size, search.threshold, search.recall, search.subspace)
 
     def index(vectors: pa.Array) -> Columns:
@@ -158,8 +158,12 @@ def _search(distinct: DataFrame, size: int, dtype: type, search: Search) -> Data
 
 
 def _seats(members: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
-    """Deal both sides over tiles, so that a member and a query of one list meet exactly once."""
-    rows = stack(members.selectExpr("*", "true is_member"), queries.selectExpr("*", "false is_member"))
+    """Deal both sides over tiles, so that a member and a query of one list meet exactly once.
+
+    The first column of both is the id by which they are dealt.
+    """
+    sides = {True: members, False: queries}
+    rows = stack(*(side.withColumn("is_member", F.lit(flag)) for flag, side in sides.items()))
     grids = rows.groupBy("list").agg(
         F.expr(f"ceil(count_if(is_member) / {search.tile_members}) AS height"),
         F.expr(f"ceil(count_if(NOT is_member) / {search.tile_queries}) AS width"),

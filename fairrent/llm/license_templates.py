@@ -1,10 +1,10 @@
 """The wordings that licence notices are compared with, unless the caller brings others."""
 
+import json
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-
-from fairrent.runtime import local_frame
+from pyspark.sql import functions as F
 
 # SPDX identifiers, and the names under which notices mention these licences.
 NAMES = {
@@ -136,8 +136,9 @@ TEXTS = {
 
 def default_templates(spark: SparkSession) -> DataFrame:
     """(``license``, ``text``) rows: the texts above, one-line notices and SPDX tags."""
-    records = ({"license": name, "text": text} for name, text in _wordings())
-    return local_frame(spark, records, {"license": "string", "text": "string"})
+    listed = json.dumps([{"license": name, "text": text} for name, text in _wordings()])
+    rows = F.inline(F.from_json(F.lit(listed), "array<struct<license: string, text: string>>"))
+    return spark.range(1, numPartitions=1).select(rows)
 
 
 def _wordings() -> Iterator[tuple[str, str]]:

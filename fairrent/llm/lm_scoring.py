@@ -71,16 +71,11 @@ def score_documents(
 
     words = counts.where(~is_end)
     model = fit_pieces(words, ends, vocabulary, iterations)
-    scored = annotate(
-        words, lambda batch: [model.log10_likelihoods(batch)], "log_prob double", words.columns, "word"
-    )
-    table = scored.selectExpr(
-        "word", "seen", "double(trained > 0) AS known", "log10(trained + 1) AS log_count", "log_prob"
-    )
+    table = stage(_word_table(words, model))
 
     n_tokens, score = F.col("n_words") + 1, F.col("log_prob") + model.log_end / math.log(10)
     base = F.col("log_count") + math.log10(ends + 1) - n_tokens * math.log10(tokens + types + 1)
-    return _sum_over_words(docs, stage(table), broadcast_bytes).select(
+    return _sum_over_words(docs, table, broadcast_bytes).select(
         "doc_id",
         "held_out",
         n_tokens.alias("n_tokens"),
@@ -102,7 +97,8 @@ def count_words(docs: DataFrame) -> DataFrame:
             yield words.vocabulary, words.counts(), words.counts(training)
             yield [END], [len(batch)], [training.sum()]
 
-    rows = map_batches(docs.select("held_out", "text"), count, "word string, seen long, trained long")
+    schema = "word string, seen long, trained long"
+    rows = map_batches(docs.select("held_out", "text"), count, schema)
     return rows.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
 
 
@@ -134,6 +130,18 @@ def _expected_counts(words: DataFrame, model: PieceModel) -> np.ndarray:
     return np.bincount(totals["piece"].to_numpy(), totals["uses"].to_numpy(), len(model.log_probs))
 
 
+def _word_table(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Each word, how often it is seen, and its ``WORD_AMOUNTS``."""
+
+    def score(batch: pa.Array) -> Columns:
+        return [model.log10_likelihoods(batch)]
+
+    counted = words.selectExpr(
+        "word", "seen", "double(trained > 0) AS known", "log10(trained + 1) AS log_count"
+    )
+    return annotate(counted, score, "log_prob double", counted.columns, "word")
+
+
 def _sum_over_words(docs: DataFrame, table: DataFrame, broadcast_bytes: int) -> DataFrame:
     """Each row's number of words, and its totals of the table's ``WORD_AMOUNTS``."""
     entry_bytes = F.octet_length("word") + 4 + 8 * len(WORD_AMOUNTS)

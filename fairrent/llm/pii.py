@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fairrent.functions.hashing import uniform_draw
 from fairrent.llm.batches import Batches, Columns, annotate, map_batches
-from fairrent.llm.pii_labelers import KINDS, LABELERS, RULES, Candidate, Span, candidates
+from fairrent.llm.pii_labelers import KINDS, LABELERS, RULES, Candidate, Rule, Span, candidates
 from fairrent.llm.ragged import Ragged
 from fairrent.llm.words import matching
 from fairrent.runtime import stage
@@ -31,7 +31,8 @@ UNVOUCHED_PROBABILITY = 0.2
 SPANS = "spans array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
 
 _KIND_ORDER = {kind: place for place, kind in enumerate(KINDS)}
-_ANY_SIGN = "|".join([*(rule.hint for rule in RULES), *(kind.loose for kind in KINDS.values())])
+_SIGNS = [*(rule.hint for rule in RULES), *(kind.loose for kind in KINDS.values())]
+_ANY_SIGN = "|".join(_SIGNS).replace("?P<span>", "?:")
 
 
 @dataclass(frozen=True)
@@ -70,10 +71,11 @@ def fit_classifier(docs: DataFrame, sample_size: int = 50_000, seed: int = 0) ->
     patterns = voted.groupBy("kind", "votes").count().toArrow()
     reliabilities = estimate_reliabilities(_vote_matrix(patterns), patterns["count"].to_numpy())
 
-    draw, quota = uniform_draw(["doc_id", "start", "kind"], seed), sample_size / (len(patterns) or 1)
-    counted = voted.join(F.broadcast(docs.sparkSession.createDataFrame(patterns)), ["kind", "votes"])
-    drawn = counted.where(draw * F.col("count") < quota).orderBy(draw, "features").limit(sample_size)
-    sample = drawn.select("votes", "features").toArrow()
+    draw = uniform_draw(["doc_id", "start", "kind"], seed)
+    is_drawn = draw * F.col("count") * len(patterns) < sample_size
+    sizes = F.broadcast(docs.sparkSession.createDataFrame(patterns))
+    drawn = voted.join(sizes, ["kind", "votes"]).where(is_drawn).orderBy(draw, "features")
+    sample = drawn.limit(sample_size).select("votes", "features").toArrow()
     votes = _vote_matrix(sample)
     labels = np.where(votes.any(axis=1), _posterior(votes, reliabilities), UNVOUCHED_PROBABILITY)
     weights = _fit_logistic(Ragged.from_lists(sample["features"].combine_chunks()), labels)
@@ -147,9 +149,9 @@ def _fit_logistic(
     return weights
 
 
-def _suspects(texts: pa.Array) -> Iterator[tuple[int, str, list, list[str]]]:
+def _suspects(texts: pa.Array) -> Iterator[tuple[int, str, list[Rule], list[str]]]:
     """The rows and texts worth a closer look, with the rules and kinds that can match in each."""
-    rows = np.flatnonzero(matching(texts, _ANY_SIGN.replace("?P<span>", "?:")))
+    rows = np.flatnonzero(matching(texts, _ANY_SIGN))
     texts = texts.take(rows)
     by_rule = {rule: matching(texts, rule.hint) for rule in RULES}
     by_kind = {name: matching(texts, kind.loose) for name, kind in KINDS.items()}

@@ -1,4 +1,4 @@
-"""What personal data looks like: the sure patterns, the candidate spans, and the labelers' votes."""
+"""What personal data looks like: sure patterns, candidate spans and the labelers' votes."""
 
 import re
 from collections.abc import Callable, Iterator
@@ -203,7 +203,9 @@ KINDS = {
 }
 
 _WORD = re.compile(r"[^\W\d_]+")
-_COMMON_WORDS, _COUNTER_CUES, _PLACEHOLDERS = map(_listed, (COMMON_WORDS, COUNTER_CUES, PLACEHOLDERS))
+_COMMON_WORDS = _listed(COMMON_WORDS)
+_COUNTER_CUES = _listed(COUNTER_CUES)
+_PLACEHOLDERS = _listed(PLACEHOLDERS)
 
 
 def candidates(text: str, kind: str) -> Iterator[Candidate]:
@@ -230,10 +232,9 @@ def check_digits(candidate: Candidate) -> int:
 
 def implausible_form(candidate: Candidate) -> int:
     """Regex: the span repeats one group of signs, or is an address out of range."""
-    signs = re.sub(r"\W", "", candidate.text)
+    repeats = re.fullmatch(r"(.{1,32}?)\1+", re.sub(r"\W", "", candidate.text))
     is_dotted = candidate.span.kind == "ip" and "." in candidate.text
-    is_odd = re.fullmatch(r"(.{1,32}?)\1+", signs) or is_dotted and not is_ip_address(candidate.text)
-    return AGAINST if is_odd else ABSTAIN
+    return AGAINST if repeats or (is_dotted and not is_ip_address(candidate.text)) else ABSTAIN
 
 
 def listed_value(candidate: Candidate) -> int:

@@ -29,6 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def sequence_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces that fit a training sequence, with their ids and a checksum."""
+    vocabulary = Vocabulary.load(WORD_VOCABULARY)
+    return _with_checksum(packing.cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, end_id=1))
+
+
 def lattice_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under models learnt from six sevenths of them."""
     docs = read_table(spark, data_dir)
@@ -45,9 +51,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4,096 tokens, with its checksum."""
-    vocabulary = Vocabulary.load(WORD_VOCABULARY)
-    pieces = packing.cut_pieces(read_table(spark, data_dir), vocabulary, SEQUENCE_TOKENS, end_id=1)
-    return packing.pack(_with_checksum(pieces), SEQUENCE_TOKENS)
+    return packing.pack(sequence_pieces(read_table(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tokens")
     vocabulary = Vocabulary.load(BYTE_VOCABULARY)
     token_files.write_token_files(read_table(spark, data_dir), folder, vocabulary, end_id=0)
-    return _with_checksum(token_files.read_documents(spark, folder))
+    return _with_checksum(token_files.read_documents(spark, folder)).drop("ids")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +113,4 @@ def _is_held_out(folds: int) -> Column:
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return rows.withColumn("ids_crc32", F.crc32("ids"))

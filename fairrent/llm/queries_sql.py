@@ -10,6 +10,7 @@ _WORDS = f"regexp_extract_all(coalesce(text, ''), '{_WORD}')"
 _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _LOWER_WORDS = f"regexp_extract_all({_LOWERED}, '{_WORD}')"
 
+# DuckDB has no CRC-32, so this reads the split from a table folds (doc_id, held_out).
 WORD_LIKELIHOODS = f"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append({_LOWER_WORDS}, '')) AS token
@@ -24,7 +25,7 @@ FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
 SURFACE_COUNTS = f"""
 WITH texts AS (
     SELECT doc_id, {_WORDS} AS words, coalesce(text, '') AS body,
-           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '{_WORD}')] AS lines
+           [one FOR one IN string_split(body, chr(10)) IF regexp_matches(one, '{_WORD}')] AS lines
     FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
@@ -60,15 +61,19 @@ WITH RECURSIVE nodes AS (
     SELECT x.id AS a, y.id AS b FROM postings x JOIN postings y USING (shingle)
     GROUP BY a, b, x.size, y.size HAVING 100 * count(*) >= 80 * (x.size + y.size - count(*))
 ), {_REACHED}
-SELECT id AS doc_id, len(shingles) AS n_shingles, min(other) AS component_id, min(other) = id AS kept
+SELECT id AS doc_id, len(shingles) AS n_shingles,
+       min(other) AS component_id, min(other) = id AS kept
 FROM nodes JOIN reached USING (id) GROUP BY id, n_shingles
 """
 
 EMBEDDING_DUPLICATES = f"""
 WITH RECURSIVE nodes AS (SELECT vec_id AS id, embedding::DOUBLE[] AS vector FROM embeddings
+), usable AS MATERIALIZED (
+    FROM nodes WHERE len([x FOR x IN vector IF isfinite(x)]) = len(vector)
+                     AND len([x FOR x IN vector IF x <> 0]) > 0
 ), links AS (
-    SELECT x.id AS a, y.id AS b FROM nodes x JOIN nodes y ON x.id <> y.id
-    WHERE list_cosine_similarity(x.vector, y.vector) >= 0.9
+    SELECT x.id AS a, y.id AS b FROM usable x JOIN usable y ON x.id <> y.id
+    WHERE if(len(x.vector) = len(y.vector), list_cosine_similarity(x.vector, y.vector), 0) >= 0.9
 ), {_REACHED}
 SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links,
        min(other) AS component_id, min(other) = id AS kept

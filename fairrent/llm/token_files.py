@@ -14,7 +14,7 @@ through the file's footer without reading another.
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
-from urllib.parse import quote
+from urllib.parse import quote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -57,14 +57,15 @@ def write_token_files(
             return
         encoder = encoder_for(vocabulary)
         dtype = np.uint16 if max(encoder.size - 1, end_id) < 1 << 16 else np.uint32
-        encoded = ((b["doc_id"], encoder.encode(b["text"], end_id)) for b in chain([first], batches))
+        batches = chain([first], batches)
+        encoded = ((batch["doc_id"], encoder.encode(batch["text"], end_id)) for batch in batches)
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex}.arrow"
         sizes = _write(f"{folder}/{name}", _record_batches(encoded, sequence_length, dtype))
         yield [[value] for value in (shard, name, *sizes)]
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    ranges = rows.repartitionByRange(shards, "doc_id") if shards else rows.repartitionByRange("doc_id")
+    ranges = rows.repartitionByRange(*([shards] if shards else []), "doc_id")
     schema = "shard int, file string, n_sequences long, n_tokens long"
     written = map_batches(ranges.sortWithinPartitions("doc_id", "text"), write_shard, schema)
     so_far = Window.orderBy("shard")
@@ -149,7 +150,10 @@ class TokenFile:
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(location if location[0] == "/" else quote(location, safe="/:@"))
+    """The file system and path of a local path, or of a location as Spark writes it."""
+    if urlparse(location).scheme:
+        return fs.FileSystem.from_uri(quote(location, safe="/:@"))
+    return fs.LocalFileSystem(), location
 
 
 def _write(location: str, batches: Batches) -> tuple[int, int]:

@@ -47,8 +47,9 @@ def test_each_language_or_script_has_its_own_bands(spark, piece_vocabulary, byte
     clean += [(prose("x", lang="cc"), None), (prose("y", lang="bb"), "rare")]
     clean.append((prose("z").translate(str.maketrans("klmrtnpsw", "κλμρτνπσω")), "rare"))
     # Junk and garbled text, made up for the test.
+    blobs = (base64.b64encode(draw.randbytes(9)).decode() for _ in range(90))
     junk = {
-        " ".join(base64.b64encode(draw.randbytes(9)).decode() for _ in range(90)): "chars_per_token",
+        " ".join(blobs): "chars_per_token",
         " | ".join(words_of(prose(3, lang="bb"))): "letters_per_token",
         prose(4, lang="bb").replace("e", "\U00010348"): "fallback_share",
         " ".join("".join(draw.choices(["ung", "ber"], k=6)) for _ in range(90)): "token_entropy",

@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -24,8 +25,8 @@ def plain_prediction(text):
     """The method, word by word."""
     counts = defaultdict(Counter)
     for row in TRAINING:
-        for level in LEVELS:
-            counts[row["lang"], level].update(f for w in row["text"].split() for f in features(w, level))
+        for word, level in product(row["text"].split(), LEVELS):
+            counts[row["lang"], level].update(features(word, level))
     unseen = min(min(table.values()) / table.total() for table in counts.values()) / 10
 
     totals = Counter()

@@ -68,7 +68,7 @@ def classifier(corpus):
     return pii.fit_classifier(corpus)
 
 
-FRAGMENTS = ["a", "_", "@", "b.c", ".", " ", "-", "+1", "(", "0000", "255.", "256", "0.9", "é", "18"]
+FRAGMENTS = [*"a_@. -(é", "b.c", "+1", "0000", "255.", "256", "0.9", "18"]
 
 
 def test_the_rules_match_their_definitions():
@@ -114,12 +114,8 @@ def test_the_classifier_generalises_beyond_the_labelers(spark):
     texts += [f"visit {word()} {word()} soon" for _ in range(150)]
     texts += [f"our patient Dr {word()} {word()} recovered" for _ in range(50)]
     fitted = pii.fit_classifier(documents(spark, texts), sample_size=300)
-    weights = [
-        fitted.weights[pii._features(found, pii._votes(found))].sum()
-        for text in ("our patient Zorba Quill recovered", "visit Zorba Quill soon")
-        for found in pii.candidates(text, "name")
-    ]
-    assert weights[0] > 0 > weights[1]
+    unvouched = pa.array(["our patient Zorba Quill recovered", "visit Zorba Quill soon"])
+    assert fitted.spans(unvouched) == [[("name", 12, 23, False)], []]
 
 
 def test_long_runs_take_linear_time(classifier):
