@@ -5,13 +5,15 @@ DataFrame. All but the last return the columns of ``documents``; other columns a
 their names. An empty input gives an empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairrent.llm import language_id, minhash, mixing, packing, pii
-from fairrent.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, WORD_VOCABULARY, read_table
-from fairrent.llm.tokenizing import Vocabulary
+from fairrent.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, read_table, sequence_pieces
 from fairrent.runtime import stage
+from fairrent.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -55,8 +57,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null text is one end token. ``packing.assemble`` joins the pieces into whole sequences.
     """
-    pieces = packing.cut_pieces(docs, Vocabulary.load(WORD_VOCABULARY), SEQUENCE_TOKENS, end_id=1)
-    return packing.pack(pieces, SEQUENCE_TOKENS)
+    return packing.pack(sequence_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -74,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    args = parser.parse_args()
+    packing.assemble(run(build_session(), args.input)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
