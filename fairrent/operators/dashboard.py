@@ -136,8 +136,9 @@ def all_panels(metrics: DataFrame, listed: DataFrame, start: datetime, end: date
     """
 
     def panel(name: str, runs: DataFrame, points: str) -> DataFrame:
-        long = runs.selectExpr(f"{points} AS (series, value)", "run_id", "run_ts")
-        return long.selectExpr(f"'{name}' panel", "series", "run_id", "run_ts", "double(value) value")
+        return runs.selectExpr(f"{points} AS (series, value)", "run_id", "run_ts").selectExpr(
+            f"'{name}' AS panel", "series", "run_id", "run_ts", "double(value) AS value"
+        )
 
     def stacked(measures: Sequence[str]) -> str:
         pairs = (f"'{name}', double({name})" for name in measures)

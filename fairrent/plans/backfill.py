@@ -55,7 +55,11 @@ def run_backfill(
 
 
 def _finish_days(
-    workspace: Workspace, scorer: Scorer, baseline: DataFrame, sizes: DataFrame, days: Sequence[date]
+    workspace: Workspace,
+    scorer: Scorer,
+    baseline: DataFrame,
+    sizes: DataFrame,
+    days: Sequence[date],
 ) -> None:
     best_deals, _ = run_together(
         workspace.spark,

@@ -140,9 +140,9 @@ def _ingest(workspace: Workspace, landed: DataFrame, checked: DataFrame, day: da
     def store_listings() -> Batch | None:
         if accepted.isEmpty():
             return None
-        keys = Observation()
+        keys, has_price = Observation(), F.bool_or(has_member(F.col("entry"), "price"))
         entries = feed.read_entries(pages, feed.with_listings_before(accepted))
-        entries = entries.observe(keys, F.bool_or(has_member(F.col("entry"), "price")).alias("price"))
+        entries = entries.observe(keys, has_price.alias("price"))
         place = F.expr("listings_before + pos + 1") + _last_seq(workspace, day)
         listings = feed.as_listings(entries, place.alias("ingest_seq"), "batch_date")
         workspace.raw_batches.replace(listings)

@@ -27,7 +27,7 @@ def stamped(rows: DataFrame) -> DataFrame:
 def record_predictions(
     workspace: Workspace, scorer: Scorer, batches: DataFrame, days: Sequence[date]
 ) -> DataFrame:
-    """Score and store the batches of some days, and read them back, without rents if they came so."""
+    """Score and store the batches of some days, and read them back; absent rents stay absent."""
     workspace.predictions.replace(stamped(scorer(batches)), gather=len(days) > 1)
     stored = workspace.predictions.read(run_stamp=map(run_stamp_of, days))
     return stored if "price" in batches.columns else stored.drop("price")

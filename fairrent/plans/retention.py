@@ -28,5 +28,5 @@ def expire_training_rows(workspace: Workspace, as_of: date, months: int = KEPT_M
 def _has_batch_until(workspace: Workspace, day: date) -> bool:
     if any(date.fromisoformat(stored) <= day for stored in workspace.raw_batches.keys()):
         return True
-    tables = workspace.tables
-    return tables.has("listings") and not tables["listings"].where(F.col("batch_date") <= day).isEmpty()
+    tables, is_old = workspace.tables, F.col("batch_date") <= day
+    return tables.has("listings") and not tables["listings"].where(is_old).isEmpty()

@@ -59,7 +59,8 @@ WITH objects AS MATERIALIZED {ENTRIES}, cells AS (
     WHERE field <> 'history'
 )
 SELECT batch_date, field, field IN {tuple(FEED_NAMES.values())} AS declared,
-       count(*) FILTER (type IS NULL) AS absent_count, count(*) FILTER (type = 'NULL') AS null_count,
+       count(*) FILTER (type IS NULL) AS absent_count,
+       count(*) FILTER (type = 'NULL') AS null_count,
        count(*) FILTER (type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS number_count,
        count(*) FILTER (type = 'VARCHAR') AS text_count,
        count(*) FILTER (type = 'BOOLEAN') AS boolean_count,

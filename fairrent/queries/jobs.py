@@ -60,9 +60,11 @@ def daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on every day of the feed, and return the training set with its extras."""
     workspace = open_scratch(spark, data_dir)
-    reports = [{"fed_on": run.day, **run.upsert._asdict()} for run in daily.run_feed_days(workspace)]
     workspace.adopt_history()
-    one_per_day = local_frame(spark, reports, {"fed_on": "date"} | dict.fromkeys(Upsert._fields, "long"))
+    runs = daily.run_feed_days(workspace)
+    types = {"fed_on": "date", **dict.fromkeys(Upsert._fields, "bigint")}
+    reports = (dict(zip(types, (run.day, *run.upsert))) for run in runs)
+    one_per_day = local_frame(spark, reports, types)
 
     stored = with_columns_of(workspace.training_set.read(), BATCH_TYPES)
     rows = with_costly_column(stored, "extras", json_text.read_object(F.col(UNDECLARED)))

@@ -77,7 +77,8 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_date DESC NULLS LAST,
 _RESTORED = f"""model_version = (
     SELECT max(model_version) FROM model_versions WHERE run_id = (
         SELECT run_id FROM model_versions
-        WHERE model_version = {LIVE_VERSION} OR training_completed AND model_version < {LIVE_VERSION}
+        WHERE model_version = {LIVE_VERSION}
+              OR training_completed AND model_version < {LIVE_VERSION}
         ORDER BY model_version = {LIVE_VERSION}, model_version DESC LIMIT 1))"""
 _RESCORED = scored(NEWEST_BATCH, _RESTORED)
 
@@ -86,7 +87,8 @@ SELECT ingest_seq, later.id, later.price, earlier.model_version AS old_version,
        earlier.price_preds AS old_preds, later.model_version, run_id, later.price_preds,
        later.price_diff, coalesce(later.price_diff < -100, false) AS is_deal,
        (SELECT coalesce({DISTANCE}, 0)
-        FROM {compared(scored(BASELINE, _RESTORED), _RESCORED, ["price_preds"])}) AS prediction_drift
+        FROM {compared(scored(BASELINE, _RESTORED), _RESCORED, ["price_preds"])}
+       ) AS prediction_drift
 FROM {_RESCORED} later JOIN model_versions USING (model_version)
 JOIN {scored(NEWEST_BATCH)} earlier USING (ingest_seq)
 """

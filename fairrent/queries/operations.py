@@ -149,7 +149,9 @@ def recent_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return numbered
 
 
-def live_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_AS_OF) -> DataFrame:
+def live_dashboard(
+    spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_AS_OF
+) -> DataFrame:
     """Define the view ``recent_runs``, record every batch's metrics, and serve all panels."""
     workspace = open_scratch(spark, data_dir)
     table = workspace.metrics
@@ -178,7 +180,9 @@ def performance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.raise_alerts(errors, alerts.PERFORMANCE_RULES, shown)
 
 
-def failure_alerts(spark: SparkSession, data_dir: str, as_of: datetime = FAILING_RUN_AS_OF) -> DataFrame:
+def failure_alerts(
+    spark: SparkSession, data_dir: str, as_of: datetime = FAILING_RUN_AS_OF
+) -> DataFrame:
     """File an alert for every logged failure, and for a daily run that finds no listings."""
     workspace = open_scratch(spark, data_dir)
     workspace.job_log.file_failures(workspace.tables["job_events"])

@@ -72,7 +72,8 @@ FROM {RUNS} QUALIFY recency <= 10
 
 LIVE_DASHBOARD = f"""
 WITH runs AS (
-    SELECT *, good_deals_count AS "Good Deals", data_points - good_deals_count AS "Regular Listings",
+    SELECT *, good_deals_count AS "Good Deals",
+           data_points - good_deals_count AS "Regular Listings",
            run_ts BETWEEN TIMESTAMP '2025-03-01' AND TIMESTAMP '2025-03-08' AS in_week,
            prediction_mae > 0 AS has_error,
            row_number() OVER (ORDER BY run_ts DESC, metric_id DESC NULLS FIRST) = 1 AS is_newest
@@ -80,7 +81,8 @@ WITH runs AS (
           SELECT 'daily_' || run_ts::DATE AS run_id, * FROM ({DAILY_METRICS}))
 ), layout AS (
     SELECT panel, unnest(shown) AS series FROM (VALUES
-        ('drift', ['prediction_drift', 'target_drift']), ('drifted_columns', ['num_drifted_columns']),
+        ('drift', ['prediction_drift', 'target_drift']),
+        ('drifted_columns', ['num_drifted_columns']),
         ('price', ['avg_predicted_price', 'avg_actual_price']), ('deals', ['good_deals_count']),
         ('error', ['prediction_mae', 'prediction_rmse']), ('volume', ['data_points']),
         ('gauges', ['share_missing_values', 'prediction_drift']),

@@ -49,7 +49,10 @@ def reset_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_training_rows(
-    spark: SparkSession, data_dir: str, as_of: date = EXPIRY_DAY, months: int = retention.KEPT_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = EXPIRY_DAY,
+    months: int = retention.KEPT_MONTHS,
 ) -> DataFrame:
     """Remove the listings not seen for a year from the stored training set, and read the rest."""
     workspace = open_scratch(spark, data_dir)

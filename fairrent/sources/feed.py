@@ -168,8 +168,9 @@ def profile_fields(pages: DataFrame, accepted: DataFrame) -> DataFrame:
     )
     days = accepted.groupBy("batch_date").agg(F.sum("size").alias("objects"))
     calendar = days.agg(F.collect_list(F.struct("batch_date", "objects"))).scalar()
-    grid = counts.select("field").distinct().withColumn("calendar", calendar)
-    filled = grid.select("field", F.inline("calendar")).join(counts, ["batch_date", "field"], "left")
+    names = counts.select("field").distinct().withColumn("calendar", calendar)
+    grid = names.select("field", F.inline("calendar"))
+    filled = grid.join(counts, ["batch_date", "field"], "left")
     return filled.fillna(0).select(
         "batch_date",
         "field",

@@ -25,8 +25,8 @@ from fairrent.sources.tables import Tables
 # A model's size follows from its parameters, not from the data. This is room for four times the
 # largest default one, 1,000 full trees of depth 9.
 MAX_MODEL_NODES = 4_100_000
-PIN_TYPES = {"model_version": "bigint", "run_id": "string", "pinned_at": "timestamp_ntz"}
 
+_PIN_TYPES = {"model_version": "bigint", "run_id": "string", "pinned_at": "string"}
 _LABEL_LISTS = {"property_type": "property_types", "station": "station_names"}
 
 
@@ -54,8 +54,8 @@ class ModelRegistry:
 
     def pins(self) -> DataFrame:
         """Every version that has been live, with the time at which it was pinned."""
-        pins = (pin | {"pinned_at": datetime.fromisoformat(pin["pinned_at"])} for pin in self._pins())
-        return local_frame(self._spark, pins, PIN_TYPES)
+        pins = local_frame(self._spark, self._pins(), _PIN_TYPES)
+        return pins.withColumn("pinned_at", F.col("pinned_at").cast("timestamp_ntz"))
 
     def live_model(self) -> RentModel:
         """The highest pinned version, or the highest of all if none is pinned."""

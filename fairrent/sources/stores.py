@@ -80,9 +80,10 @@ class VersionedStore:
             return None
         commit = json.loads(files.read_text(self.spark, marker))
         gate = commit.pop("gate")
-        if gate in (None, self._relative_gate()) or files.exists(self.spark, f"{self.folder}/{gate}"):
-            return Version(self, name, **commit)
-        return None
+        is_foreign = gate not in (None, self._relative_gate())
+        if is_foreign and not files.exists(self.spark, f"{self.folder}/{gate}"):
+            return None
+        return Version(self, name, **commit)
 
     def parts(self) -> list[str]:
         """The current version's parts; none before the first commit."""
@@ -212,8 +213,8 @@ class PartitionedStore:
 
     def read(self, **only: Iterable[Any]) -> DataFrame:
         """The declared columns of the rows in ``locations``; no other folder is even listed."""
-        options = {"basePath": self.versions.folder, "format": self.format, **self.options}
-        return _read_folders(self.versions.spark, self.locations(**only), self.types, **options)
+        spark, root, folders = self.versions.spark, self.versions.folder, self.locations(**only)
+        return _read_folders(spark, folders, self.types, root, self.format, **self.options)
 
     def _parts(self, only: Mapping[str, Iterable[Any]]) -> list[str]:
         parts = sorted(self.versions.parts(), key=_key_of)
@@ -233,11 +234,16 @@ class PartitionedStore:
 
 
 def _read_folders(
-    spark: SparkSession, folders: list[str], types: Mapping[str, str], **options: str
+    spark: SparkSession,
+    folders: list[str],
+    types: Mapping[str, str],
+    root: str,
+    form: str = "parquet",
+    **options: str,
 ) -> DataFrame:
     if not folders:
         return local_frame(spark, [], types)
-    return spark.read.load(folders, schema=ddl(types), **options).select(*types)
+    return spark.read.load(folders, form, ddl(types), basePath=root, **options).select(*types)
 
 
 def _key_of(path: str) -> str:
@@ -271,7 +277,7 @@ class InstalmentStore:
             names = [f"instalment={number}" for number in instalments]
         versions = filter(None, (self._store(name).current() for name in names))
         folders = [version.folder for version in versions]
-        return _read_folders(self.spark, folders, self.types, basePath=self.folder, format="parquet")
+        return _read_folders(self.spark, folders, self.types, self.folder)
 
     def _store(self, name: str) -> VersionedStore:
         return VersionedStore(self.spark, f"{self.folder}/{name}", self.gate)

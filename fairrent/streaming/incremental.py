@@ -82,4 +82,5 @@ class IncrementalRun(TableStream):
         if not numbers:
             return rows
         earlier = self._scored().read(numbers).where(F.col("batch_date").isin(days))
-        return rows.join(broadcast_if_small(earlier.select("ingest_seq")), "ingest_seq", "left_anti")
+        seen = broadcast_if_small(earlier.select("ingest_seq"))
+        return rows.join(seen, "ingest_seq", "left_anti")

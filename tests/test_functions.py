@@ -71,7 +71,8 @@ def test_an_object_is_written_back_with_all_its_values(spark):
     def rewritten(text):
         return json_text.as_json_object(json_text.members(json_text.read_object(text)))
 
-    assert [*map(json.loads, apply(spark, rewritten, map(json.dumps, objects), "string"))] == objects
+    texts = apply(spark, rewritten, map(json.dumps, objects), "string")
+    assert list(map(json.loads, texts)) == objects
 
 
 def test_an_array_literal_carries_any_text(spark):

@@ -80,10 +80,11 @@ def test_the_load_keeps_any_undeclared_keys_in_one_layout(spark, open_workspace,
 
 
 def test_other_values_in_text_columns_keep_their_spelling(open_workspace):
-    body = '[{"id": 1e3, "city": "x", "city": 2.50, "listingOffice": {"n": 1234567890123456789012.5}}]'
+    office = '{"n":1234567890123456789012.5}'
+    body = f'[{{"id": 1e3, "city": "x", "city": 2.50, "listingOffice": {office}}}]'
     listings = collection.collect_listings(open_workspace(listing_pages=[page(1, 0, body)]))
     [cells] = listings.select("id", "city", "listing_office").collect()
-    assert cells == ("1e3", "2.50", '{"n":1234567890123456789012.5}')
+    assert cells == ("1e3", "2.50", office)
 
 
 @pytest.mark.usefixtures("like_a_cluster")

@@ -195,7 +195,7 @@ def test_failed_training_keeps_the_live_model_and_skips_scoring(open_workspace):
         training.run_training_then_daily(workspace, TINY)
     assert workspace.registry.live_model().version == 2
     assert outcomes(workspace) == [("training", "failure")]
-    assert column(workspace.alerts.read().where("error_text IS NOT NULL"), "subject") == ["training"]
+    assert column(workspace.alerts.read().dropna(subset="error_text"), "subject") == ["training"]
 
 
 def test_standalone_training_saves_its_run_id_and_spares_the_live_model(open_workspace, tmp_path):
@@ -237,7 +237,8 @@ def test_model_queries_are_full_size_unless_the_command_line_says_less(spark, mo
         raise Stop
 
     monkeypatch.setattr(training, "run_training", note_and_stop)
+    command = ["query", "training_run", "--input", "unread", "--spark-log-level", "ERROR"]
     for flags in ([], ["--trials", "3", "--trees", "10"]):
         with pytest.raises(Stop):
-            main(["query", "training_run", "--input", "unread", "--spark-log-level", "ERROR", *flags])
+            main(command + flags)
     assert efforts == [training.Effort(50, 100, 1000), training.Effort(3, 100, 10)]

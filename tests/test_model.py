@@ -140,13 +140,14 @@ def test_the_pin_moves_only_when_publishing_completes(spark, open_workspace):
 
 
 def test_a_run_id_pins_its_highest_version_and_earlier_pins_are_kept(open_workspace):
-    again = model_version(3) | {"run_id": "run/1"}
-    registry = open_workspace(model_versions=[model_version(1), model_version(2, True), again]).registry
+    versions = [model_version(1), model_version(2, True), model_version(3) | {"run_id": "run/1"}]
+    registry = open_workspace(model_versions=versions).registry
     with pytest.raises(LookupError, match="no such run"):
         registry.pin("no such run")
     assert registry.live_model().version == 2
 
-    assert [registry.pin("run/1"), registry.live_model().version, registry.pin("run/2")] == [3, 3, 2]
+    assert registry.pin("run/1") == registry.live_model().version == 3
+    assert registry.pin("run/2") == 2
     assert column(registry.versions().orderBy("model_version"), "pinned") == [False, True, False]
     assert column(registry.pins().orderBy("pinned_at"), "model_version") == [2, 3, 2]
 

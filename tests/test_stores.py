@@ -70,7 +70,8 @@ def test_a_later_run_of_a_date_wins_whatever_its_numbering(spark, tmp_path):
     reports = [training_set.upsert_run(frame(spark, "listings", batch)) for batch in batches]
     assert reports == [(3, 3, 3), (1, 3, 1), (2, 3, 2)]
     training_set.upsert(frame(spark, "listings", batches[0]))
-    assert dict(training_set.read().select("id", "price").collect()) == {"a": 7, "b": 1500, None: 2000}
+    prices = dict(training_set.read().select("id", "price").collect())
+    assert prices == {"a": 7, "b": 1500, None: 2000}
 
 
 def test_listings_expire_by_their_last_sighting(open_workspace):
@@ -227,7 +228,8 @@ def test_the_job_log_records_success_and_failure(open_workspace):
 
 def test_a_logged_failure_is_filed_once(spark, open_workspace):
     workspace = open_workspace()
-    payloads = ['{"error": "a\\nb", "ctx": {"k": 1, "k": 2}}', '{"error": 5}', '{"error": "cut', None]
+    # Payloads made up for the test, one of them cut off.
+    payloads = ['{"error": "a\\nb", "ctx": {"k": 1, "k": 2}}', '{"error": 5}', '{"error": "', None]
     failures = [event(n, "failure", payload, minute=1e-6) for n, payload in enumerate(payloads)]
     for messages in (failures[:2] * 2, [*failures, event(9, "Failure")]):
         workspace.job_log.file_failures(frame(spark, "job_events", messages))

@@ -10,7 +10,13 @@ from tests.support import QUERIES
 
 END = datetime(2025, 3, 1)
 TICK = timedelta(microseconds=1)
-GRADED = "prediction_drift num_drifted_columns share_missing_values prediction_mae data_points".split()
+GRADED = (
+    "prediction_drift",
+    "num_drifted_columns",
+    "share_missing_values",
+    "prediction_mae",
+    "data_points",
+)
 
 
 def run(metric_id, run_ts, graded=(0.0, 0, 0.0, 0.0, 500), **measures):
@@ -81,7 +87,7 @@ def test_each_series_numbers_its_own_points(answer):
 
 
 def test_of_runs_at_one_time_the_last_inserted_is_the_newest(answer):
-    assert answer("latest_missing_share", "metric_id", "value", "severity") == [(7, 0.15, "warning")]
+    assert answer("latest_missing_share", "value", "severity") == [(0.15, "warning")]
     assert answer("latest_prediction_drift", "value", "severity") == [(0.51, "critical")]
     slices = answer("latest_deal_breakdown", "category", "value")
     assert slices == [("Good Deals", 9), ("Regular Listings", 40)]
@@ -95,7 +101,8 @@ def test_recent_runs_reach_back_exactly_thirty_days(answer):
 
 
 def test_a_value_on_a_limit_has_not_passed_it(answer):
-    grades = {(row[0], row[1]): row[2] for row in answer("severity_bands", "metric_id", "metric", "severity")}
+    graded = answer("severity_bands", "metric_id", "metric", "severity")
+    grades = {row[:2]: row.severity for row in graded}
     assert [grades[9, name] for name in GRADED] == ["ok"] * 5
     assert [grades[5, name] for name in GRADED] == ["warning"] * 5
     assert [grades[7, name] for name in GRADED] == [*["critical"] * 2, "warning", *["critical"] * 2]
