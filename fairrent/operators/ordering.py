@@ -25,7 +25,7 @@ def with_position(
     keys = [*by, *order]
     in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    sliced = materialize(
+    sliced = _fixed(
         in_order.withColumns(
             {
                 "_run": F.struct(F.spark_partition_id().alias("_slice"), *by),
@@ -56,13 +56,10 @@ class Slices:
 
     def __init__(self, rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()):
         self._order, self._by = list(order), list(by)
-        self._rows = materialize(
+        self._rows = _fixed(
             rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
         )
         self._count = self._rows.rdd.getNumPartitions()
-        if self._count == 1:
-            # A checkpoint forgets its layout; saying it again spares small inputs every shuffle.
-            self._rows = self._rows.coalesce(1)
 
     def running_totals(self, totals: Mapping[str, Total], where: str = "true") -> DataFrame:
         """The rows that satisfy ``where``, with three more columns for each named total.
@@ -104,6 +101,12 @@ class Slices:
         return subtotals.selectExpr(*keys, "true AS _carried", *sums)
 
 
+def _fixed(sliced: DataFrame) -> DataFrame:
+    stored = materialize(sliced)
+    # A checkpoint forgets its layout; saying it again spares small inputs every shuffle.
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
+
+
 def _over(
     group: Sequence[str],
     order: Sequence[str],

@@ -20,7 +20,6 @@ from fairrent.operators.alerts import MONITORING_RULES
 from fairrent.operators.events import DAILY_JOB
 from fairrent.operators.history import batch_dates, newest_date, on_dates
 from fairrent.operators.rows import with_columns_of
-from fairrent.plans.collection import set_failures_aside
 from fairrent.plans.recording import (
     record_alerts,
     record_monitoring,
@@ -143,15 +142,15 @@ def _ingest(workspace: Workspace, landed: DataFrame, checked: DataFrame, day: da
         keys, has_price = Observation(), F.bool_or(has_member(F.col("entry"), "price"))
         entries = feed.read_entries(pages, feed.with_listings_before(accepted))
         entries = entries.observe(keys, has_price.alias("price"))
-        place = F.expr("listings_before + pos + 1") + _last_seq(workspace, day)
-        listings = feed.as_listings(entries, place.alias("ingest_seq"), "batch_date")
-        workspace.raw_batches.replace(listings)
+        place = F.expr("listings_before + pos + 1 AS ingest_seq")
+        workspace.raw_batches.replace(feed.as_listings(entries, place, "batch_date"))
         stored = workspace.raw_batches.read(batch_date=[day])
         return Batch(day, stored if keys.get["price"] else stored.drop("price"))
 
-    batch, _ = run_together(
-        workspace.spark, store_listings, lambda: set_failures_aside(workspace, pages, checked)
-    )
+    def store_failures() -> None:
+        workspace.failed_pages.replace(feed.failed_pages(pages, checked), covering=[day])
+
+    batch, _ = run_together(workspace.spark, store_listings, store_failures)
     return batch
 
 
@@ -161,13 +160,6 @@ def _days_sharing_pulls(landed: DataFrame, day: date) -> DataFrame:
     return on_dates(landed, batch_dates(landed.join(pulls, "pull_id", "left_semi")))
 
 
-def _last_seq(workspace: Workspace, day: date) -> int:
-    """Fresh rows are numbered after any supplied rows of their date, so they count as later."""
-    if not workspace.tables.has("listings"):
-        return 0
-    return on_dates(workspace.tables["listings"], [day]).agg(F.max("ingest_seq")).first()[0] or 0
-
-
 def _stored_batch(workspace: Workspace) -> Batch:
     """The newest batch that this job stored or that was supplied; of equal dates, the former."""
     tables, days = workspace.tables, workspace.raw_batches.keys()[-1:]

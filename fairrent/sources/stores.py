@@ -16,7 +16,8 @@ from itertools import takewhile
 from pathlib import PurePosixPath
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairrent.runtime import local_frame
@@ -39,7 +40,7 @@ class Version:
     store: "VersionedStore"
     name: str
     parts: list[str]
-    notes: Mapping[str, Any]
+    notes: dict[str, Any]
 
     @property
     def number(self) -> int:
@@ -107,9 +108,11 @@ class VersionedStore:
         files.publish_text(self.spark, version.folder, _COMMIT_MARKER, json.dumps(commit))
 
     def publish(self, rows: DataFrame, keeping: Sequence[str] = (), **notes: Any) -> None:
-        """Store the rows as the next version."""
+        """Store the rows as the next version, and note their number as ``rows``."""
         with self.new_version(keeping, schema=rows.schema.jsonValue(), **notes) as version:
-            rows.write.parquet(version.folder)
+            written = Observation()
+            rows.observe(written, F.count("*").alias("rows")).write.parquet(version.folder)
+            version.notes |= written.get
 
     def superseded(self) -> Iterator[str]:
         """The folders of earlier versions that the current one does not need."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairrent.operators.rows import drop_predictions, keep_last, null_non_finite, stack
-from fairrent.runtime import broadcast_if_small, run_together
+from fairrent.runtime import broadcast_if_small
 from fairrent.schema import MODEL_COLUMNS
 from fairrent.sources import csv_loads, files
 from fairrent.sources.stores import Version, VersionedStore
@@ -68,20 +68,21 @@ class TrainingSet:
         The stored ids are scanned for the report, but not shuffled.
         """
         parts = _parts(self._store)
-        notes = parts[-1].notes if parts else {"holds": _BASE}
         stored = stack(*([part.read() for part in parts] or [self._base]))
         stored_ids, ids = (rows.select(F.struct("id").alias("key")) for rows in (stored, batch))
-        known = stored_ids.join(broadcast_if_small(ids.distinct()), "key", "left_semi")
-        (added, distinct), replaced, before = run_together(
-            batch.sparkSession,
-            ids.agg(F.count("*"), F.count_distinct("key")).first,
-            known.distinct().count,
-            lambda: notes["size"] if "size" in notes else stored_ids.distinct().count(),
-        )
-        size, run = before + distinct - replaced, parts[-1].number if parts else 0
+        copies = broadcast_if_small(ids.groupBy("key").count())
+        known = stored_ids.join(copies, "key", "left_semi")
+        is_new = F.every(F.isnotnull("count")).alias("is_new")
+        per_id = stack(known, copies).groupBy("key").agg(F.sum("count").alias("copies"), is_new)
+        added, new = per_id.selectExpr("coalesce(sum(copies), 0)", "count_if(is_new)").first()
+
+        notes = parts[-1].notes if parts else {"holds": _BASE}
+        before = notes["rows"] if notes["holds"] == _MERGED else notes.get("size")
+        before = stored_ids.distinct().count() if before is None else before
         repeats = stored.count() - before if notes["holds"] == _BASE else 0
-        self._store_batch(batch.withColumn("_run", F.lit(run)), size=size)
-        return Upsert(added, size, before + repeats + added - size)
+        run = F.lit(parts[-1].number if parts else 0)
+        self._store_batch(batch.withColumn("_run", run), size=before + new)
+        return Upsert(added, before + new, repeats + added - new)
 
     def compact(self) -> None:
         """Merge the increments, if there are any, so that the set can be read as it is stored."""
