@@ -40,29 +40,32 @@ class LanguageModel:
     gains: dict[str, tuple[np.ndarray, np.ndarray]]
 
     def predict(self, texts: pa.Array) -> Columns:
-        """The best language of each text and the confidence in it."""
-        names, confidence = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        if self.gains:
-            readable = matching(texts, r"\pL")
-            scores = self._scores(_letter_words(texts))[:, readable]
-            names[readable] = np.array(list(self.gains), object)[scores.argmax(axis=0)]
-            confidence[readable] = 1 / np.sum(10 ** (scores - scores.max(axis=0)), axis=0)
-        return names, confidence
-
-    def _scores(self, words: Words) -> np.ndarray:
-        """Per language and text, the words' total score over the square root of their number.
-
-        The words of a text are not independent, so the plain total would be overconfident.
+        """Each text's language of highest total score, and the share of its words in that language.
+
+        A word counts towards a language by its probability among all of them, so a text that is
+        half in another language scores about a half, however long it is.
         """
-        size = len(words.vocabulary)
-        owners, features = self._evidence(words.vocabulary)
-        per_word = np.maximum(np.bincount(owners, minlength=size), 1)
-        totals = []
-        for positions, gains in self.gains.values():
+        if not self.gains:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        words, readable = _letter_words(texts), matching(texts, r"\pL")
+        scores = self._word_scores(words.vocabulary)
+        best = np.argmax([words.totals(own) for own in scores], axis=0)
+        odds = 10**scores
+        support = np.array([words.totals(own) for own in odds / odds.sum(axis=0)])
+        share = support[best, np.arange(len(texts))] / np.maximum(words.codes.lengths, 1)
+        names = np.array(list(self.gains), object)[best]
+        return np.where(readable, names, UNDETERMINED), share * readable
+
+    def _word_scores(self, vocabulary: pa.Array) -> np.ndarray:
+        """By language and word, the mean gain of the features that stand for the word."""
+        owners, features = self._evidence(vocabulary)
+        per_word = np.maximum(np.bincount(owners, minlength=len(vocabulary)), 1)
+        scores = np.empty((len(self.gains), len(vocabulary)), np.float32)
+        for own, (positions, gains) in zip(scores, self.gains.values()):
             table = np.zeros(len(self.features), np.float32)
             table[positions] = gains
-            totals.append(words.totals(np.bincount(owners, table[features], size) / per_word))
-        return np.array(totals) / np.sqrt(np.maximum(words.codes.lengths, 1))
+            own[:] = np.bincount(owners, table[features], len(vocabulary)) / per_word
+        return scores
 
     def _evidence(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a word and a known feature, from the first level at which the word has any."""
@@ -114,7 +117,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows whose language is told with at least ``min_score``, with ``identify``'s columns."""
+    """The identified rows of which at least the share ``min_score`` is in one known language."""
     identified = identify(docs, model, keep=docs.columns)
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
 

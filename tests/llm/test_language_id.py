@@ -1,6 +1,7 @@
 import math
 from collections import Counter, defaultdict
 from itertools import product
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
@@ -29,17 +30,21 @@ def plain_prediction(text):
             counts[row["lang"], level].update(features(word, level))
     unseen = min(min(table.values()) / table.total() for table in counts.values()) / 10
 
-    totals = Counter()
+    totals, support = Counter(), Counter()
     for word in text.split():
         for level in LEVELS:
             tables = {lang: counts[lang, level] for lang in SYLLABLES}
             if known := [f for f in features(word, level) if any(f in t for t in tables.values())]:
-                for lang, table in tables.items():
-                    logs = [math.log10(table[f] / table.total() or unseen) for f in known]
-                    totals[lang] += sum(logs) / len(logs) / math.sqrt(len(text.split()))
                 break
+        scores = {
+            lang: fmean(math.log10(table[f] / table.total() or unseen) for f in known)
+            for lang, table in tables.items()
+        }
+        totals.update(scores)
+        for lang, own in scores.items():
+            support[lang] += 1 / sum(10 ** (score - own) for score in scores.values())
     best = max(totals, key=totals.get)
-    return best, 1 / sum(10 ** (total - totals[best]) for total in totals.values())
+    return best, support[best] / len(text.split())
 
 
 @pytest.fixture(scope="module")
