@@ -19,7 +19,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are in no language that the labels teach.
+    """Drop texts that are null, have no letter, or are not half in any language the labels teach.
 
     A null ``lang`` is filled with the prediction. Repeated rows stay or go together.
     """
