@@ -272,7 +272,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "queries":
         for name, query in all_queries().items():
-            print(f"{name}: {query.__doc__}")
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(asctime)s %(message)s")

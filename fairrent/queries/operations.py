@@ -17,10 +17,9 @@ from fairrent.operators.rows import stack
 from fairrent.plans.daily import run_daily
 from fairrent.queries.context import PER_DAY, open_scratch
 from fairrent.runtime import materialize, run_together
-from fairrent.schema import MEASURES
+from fairrent.schema import MEASURES, quoted
 from fairrent.sources.metrics_table import ARCHIVE, LIVE
 from fairrent.sources.tables import Tables
-from fairrent.sources.workspace import Workspace
 
 AS_OF = datetime(2025, 3, 1)
 RANGE_START = AS_OF - dashboard.DEFAULT_RANGE
@@ -143,8 +142,14 @@ def latest_deal_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The runs from 30 days ago onward, newest first; also the SQL view ``recent_metrics``."""
-    numbered = dashboard.recent(_metrics(spark, data_dir), as_of)
+    """The runs from 30 days ago onward, newest first; also the SQL view ``recent_metrics``.
+
+    The numbering makes that a snapshot. The view ``recent_metrics_live`` follows the table.
+    """
+    tables = Tables(spark, data_dir)
+    stored = f"parquet.{quoted(tables.location('run_metrics'))}"
+    dashboard.create_recent_view(spark, stored, as_of, "recent_metrics_live")
+    numbered = dashboard.recent(tables["run_metrics"], as_of)
     numbered.createOrReplaceTempView("recent_metrics")
     return numbered
 
@@ -186,8 +191,9 @@ def failure_alerts(
     """File an alert for every logged failure, and for a daily run that finds no listings."""
     workspace = open_scratch(spark, data_dir)
     workspace.job_log.file_failures(workspace.tables["job_events"])
+    workspace.tables = Tables(spark, data_dir, ignored=["listing_pages", "listings"])
     with suppress(LookupError):
-        run_daily(Workspace(spark, f"{workspace.folder}/no_input", workspace.folder), as_of=as_of)
+        run_daily(workspace, as_of=as_of)
     return workspace.alerts.read().selectExpr(
         "event_id", "subject AS job_type", "recorded_at AS alert_ts", "issue", "error_text"
     )

@@ -1,5 +1,7 @@
 """The input tables: a folder with one ``<name>.parquet`` file or folder per table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fairrent.operators.rows import null_non_finite
@@ -10,8 +12,8 @@ from fairrent.sources import files
 class Tables:
     """Reads the tables of ``schema.TABLE_TYPES`` with their declared schemas, and never writes."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str, ignored: Collection[str] = ()):
+        self.spark, self._ignored = spark, ignored
         self.folder = str(folder).rstrip("/")
 
     def location(self, name: str) -> str:
@@ -19,8 +21,8 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def has(self, name: str) -> bool:
-        """Whether the table is supplied."""
-        return files.exists(self.spark, self.location(name))
+        """Whether the table is supplied, and not one of those to be ignored."""
+        return name not in self._ignored and files.exists(self.spark, self.location(name))
 
     def stored_columns(self, name: str) -> list[str]:
         """The columns that the table's files have. A declared one that they lack reads as null."""
