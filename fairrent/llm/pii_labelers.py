@@ -130,7 +130,7 @@ COMMON_WORDS = """
 """
 COUNTER_CUES = """
     order invoice serial isbn sku ean part item model version build release tracking ticket
-    reference timestamp checksum hash bestellung rechnung commande facture pedido factura
+    timestamp checksum hash bestellung rechnung commande facture pedido factura
 """
 # Values that documentation and defaults use in place of real ones.
 PLACEHOLDERS = """

@@ -22,7 +22,7 @@ def commented(text):
 
 TREE = [
     ("LICENSE", f"Copyright (c) 2021 Ann Other\n\n{TEXTS['MIT']}"),
-    ("src/deep/down/main.py", "print('the driver lost their license under way')"),
+    ("src/deep/down/main.py", "print('the pilot lost their license under way')"),
     ("./src//twice.py", None),
     ("./src//twice.py", None),
     ("vendor/COPYING.txt", TEXTS["GPL-2.0"]),
