@@ -7,6 +7,8 @@ inherits that of the nearest directory, at or above its own, that has a licence
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,7 +85,8 @@ def _directory(path: Column) -> Column:
 
 
 def _notice_lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"(?i){'|'.join(CUES)}"))
+    lines = F.split(F.lower(text), "\n")
+    return F.filter(lines, lambda line: reduce(or_, map(line.contains, CUES)))
 
 
 def _passages(lines: str, whole: str) -> Column:
