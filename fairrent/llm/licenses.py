@@ -129,6 +129,9 @@ def _template_index(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """Per notice, the ``match`` of a passage with a template, if any is similar enough."""
     idf, postings = _template_index(templates)
+    # Notices are dealt out while they are small, and their far larger terms then stay in place.
+    tasks = int(notices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    notices = notices.repartition(tasks, "notice")
     passages = notices.select("notice", F.posexplode("passages").alias("number", "passage"))
     weights = _term_frequencies(passages, ["notice", "number"]).join(idf, "term", "left")
     weight = F.col("frequency") * F.coalesce("idf", F.lit(UNLISTED_IDF))
