@@ -43,7 +43,8 @@ class LanguageModel:
         """Each text's language of highest total score, and the share of its words in that language.
 
         A word counts towards a language by its probability among all of them, so a text that is
-        half in another language scores about a half, however long it is.
+        half in another language scores about a half, however long it is. A word of which not even
+        a letter is known counts towards none.
         """
         if not self.gains:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
@@ -51,7 +52,8 @@ class LanguageModel:
         scores = self._word_scores(words.vocabulary)
         best = np.argmax([words.totals(own) for own in scores], axis=0)
         odds = 10**scores
-        support = np.array([words.totals(own) for own in odds / odds.sum(axis=0)])
+        chances = scores.any(axis=0) * odds / odds.sum(axis=0)
+        support = np.array([words.totals(own) for own in chances])
         share = support[best, np.arange(len(texts))] / np.maximum(words.codes.lengths, 1)
         names = np.array(list(self.gains), object)[best]
         return np.where(readable, names, UNDETERMINED), share * readable
@@ -108,8 +110,8 @@ def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_
     """The columns ``keep``, ``lang_pred`` and its ``score`` from 0 to 1, from the text alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
-    learnt no language. Ties go to the first language in code point order. Every row gives one
-    row, whatever its id, and nothing is shuffled.
+    learnt no language. Ties go to the first language in code point order; a text in unknown letters
+    is such a tie, with score 0. Every row gives one row, whatever its id, and nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double"
@@ -134,7 +136,8 @@ def _features(vocabulary: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]
     """The hashed words, or the hashed n-grams of the words between spaces, and the word of each."""
     if level == WHOLE_WORD:
         return np.arange(len(vocabulary)), hash_strings(vocabulary).view(np.int64)
-    padded = pc.binary_join_element_wise("", vocabulary, "", " ")
+    # A space alone would be known for every word, whatever its letters.
+    padded = pc.binary_join_element_wise("", vocabulary, "", " ") if level > 1 else vocabulary
     joined = Ragged.from_bytes(padded).values.tobytes().decode()
     points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
     owners = Ragged(points, offsets_of(pc.utf8_length(padded).to_numpy())).owners()

@@ -18,7 +18,7 @@ LEVELS = (0, 5, 4, 3, 2, 1)
 
 
 def features(word, level):
-    padded = f" {word} "
+    padded = f" {word} " if level > 1 else word
     return [padded[at : at + level] for at in range(len(padded) - level + 1)] if level else [word]
 
 
@@ -36,6 +36,8 @@ def plain_prediction(text):
             tables = {lang: counts[lang, level] for lang in SYLLABLES}
             if known := [f for f in features(word, level) if any(f in t for t in tables.values())]:
                 break
+        else:
+            continue
         scores = {
             lang: fmean(math.log10(table[f] / table.total() or unseen) for f in known)
             for lang, table in tables.items()
@@ -79,6 +81,17 @@ def test_odd_rows_are_identified_and_filtered(spark, model):
     assert (kept[1050], kept[None], kept[1], kept[1006]) == (2, 1, 0, 0)
 
 
+@pytest.mark.parametrize("languages", [1, 2])
+def test_unknown_letters_are_rejected_however_few_languages_are_known(spark, languages):
+    known = list(SYLLABLES)[:languages]
+    training = documents(spark, [row for row in TRAINING if row["lang"] in known])
+    familiar = prose("new", 8, known[0])
+    texts = [familiar, "南向き 角部屋", "南向き " * 20 + familiar]
+    docs = documents(spark, [{"doc_id": n, "text": text} for n, text in enumerate(texts)])
+    kept = language_id.keep_identified(docs, language_id.fit_languages(training))
+    assert column(kept, "doc_id") == [0]
+
+
 def test_ties_go_to_the_first_language(spark):
     twins = [{"doc_id": n, "text": "same words", "lang": lang} for n, lang in enumerate("ba")]
     names, scores = language_id.fit_languages(documents(spark, twins)).predict(pa.array(["same"]))
