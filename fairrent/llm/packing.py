@@ -5,9 +5,10 @@ which has at most ``capacity`` bars however large the corpus is. Each piece then
 from its rank among the pieces of its length. The result equals that of one global packing.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from operator import attrgetter
 from typing import NamedTuple, Self
 
@@ -22,10 +23,6 @@ from fairrent.llm.tokenizing import Vocabulary, encoder_for
 from fairrent.operators.ordering import with_position
 from fairrent.runtime import collect_at_most, local_frame, stage
 
-SLOT_TYPES = dict.fromkeys(
-    ["length", "first_rank", "first_sequence", "sequences", "per_sequence", "first_offset"], "long"
-)
-
 
 class Bins(NamedTuple):
     """So many sequences with the same gap left and the same (length, times) contents."""
@@ -39,6 +36,17 @@ class Bins(NamedTuple):
         return Bins(number, self.gap - length * times, (*self.contents, (length, times)))
 
 
+class Slot(NamedTuple):
+    """A run of ranks among the pieces of one length, and the sequences that share it equally."""
+
+    length: int
+    first_rank: int
+    last_rank: int
+    first_sequence: int
+    sequences: int
+    first_offset: int
+
+
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
     """Encode every text, end it with ``end_id``, and cut it only if it exceeds ``capacity``.
 
@@ -77,12 +85,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     bars = collect_at_most(sizes.groupBy("length").count(), capacity, "lengths of pieces")
     plan = plan_bins({bar["length"]: bar["count"] for bar in bars}, capacity)
-    slots = F.broadcast(local_frame(pieces.sparkSession, _slots(plan), SLOT_TYPES))
+    ranked = with_position(sizes, "rank", order=["draw", "row"], by=["length"])
     places = (
-        with_position(sizes, "rank", order=["draw", "row"], by=["length"])
-        .join(slots, "length")
+        _join_slots(ranked, list(_slots(plan)))
         .withColumn("turn", F.expr("rank - first_rank"))
-        .where("turn >= 0 AND turn < sequences * per_sequence")
         # Dealing in turns keeps copies of one document, whose ranks are adjacent, apart.
         .selectExpr(
             "row",
@@ -158,14 +164,42 @@ def _fit_best(plan: list[Bins], length: int, count: int, capacity: int) -> None:
         count -= number * times
 
 
-def _slots(plan: list[Bins]) -> Iterator[dict[str, int]]:
+def _slots(plan: list[Bins]) -> Iterator[Slot]:
     """Which ranks of each length go to which sequences."""
     placed, sequence = Counter(), 0
     for bins in plan:
         offset = 0
         for length, times in bins.contents:
-            values = length, placed[length] + 1, sequence, bins.number, times, offset
-            yield dict(zip(SLOT_TYPES, values))
+            first_rank = placed[length] + 1
             placed[length] += bins.number * times
+            yield Slot(length, first_rank, placed[length], sequence, bins.number, offset)
             offset += length * times
         sequence += bins.number
+
+
+def _join_slots(ranked: DataFrame, slots: list[Slot]) -> DataFrame:
+    """Add to each piece the slot that holds its ``length`` and ``rank``.
+
+    A short and very common length can fill gaps in thousands of kinds of sequence. Its ranks are
+    therefore cut into as many equal stretches as it has slots, and a piece is compared only with
+    the slots that touch its stretch: about two on average.
+    """
+    pieces = {slot.length: slot.last_rank for slot in slots}
+    kinds = Counter(slot.length for slot in slots)
+    strides = {length: math.ceil(pieces[length] / kinds[length]) for length in pieces}
+
+    def stretches(slot: Slot) -> range:
+        stride = strides[slot.length]
+        return range(slot.first_rank // stride, slot.last_rank // stride + 1)
+
+    def table(rows: Iterable[tuple[int, ...]], *names: str) -> DataFrame:
+        records = (dict(zip(names, row)) for row in rows)
+        return F.broadcast(local_frame(ranked.sparkSession, records, dict.fromkeys(names, "long")))
+
+    filed = ((stretch, *slot) for slot in slots for stretch in stretches(slot))
+    return (
+        ranked.join(table(strides.items(), "length", "stride"), "length")
+        .withColumn("stretch", F.expr("rank DIV stride"))
+        .join(table(filed, "stretch", *Slot._fields), ["length", "stretch"])
+        .where("rank BETWEEN first_rank AND last_rank")
+    )

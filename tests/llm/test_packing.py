@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fairrent.llm import packing
+from fairrent.runtime import local_frame
 from tests.llm.corpus import documents, odd_rows, plain_encoder, prose, unpacked
 from tests.support import records
 
@@ -78,6 +79,23 @@ def test_every_token_lands_once_in_a_gapless_sequence(spark, word_vocabulary):
         assert sequence["ids"] == b"".join(part["ids"] for part in parts)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_very_common_length_fills_gaps_of_every_size(spark):
+    lengths = [*range(33, 64), *range(40, 50), *[1] * 1000]
+    pieces = local_frame(
+        spark,
+        [{"doc_id": n, "piece": 0, "length": length} for n, length in enumerate(lengths)],
+        {"doc_id": "long", "piece": "int", "length": "long"},
+    )
+    placed = records(packing.pack(pieces, 64).orderBy("sequence_id", "offset"))
+    assert sorted(row["doc_id"] for row in placed) == list(range(len(lengths)))
+    filled = Counter()
+    for row in placed:
+        assert row["offset"] == filled[row["sequence_id"]]
+        filled[row["sequence_id"]] += row["length"]
+    assert sorted(filled.values()) == sorted(map(sum, one_by_one(lengths, 64)))
+
+
 def test_no_documents_give_no_sequences(spark, word_vocabulary):
     pieces = packing.cut_pieces(documents(spark, []), word_vocabulary, 256, end_id=1)
     assert packing.assemble(packing.pack(pieces, 256)).isEmpty()
