@@ -12,13 +12,14 @@ through the file's footer without reading another.
 """
 
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from urllib.parse import quote, urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import fs, parquet
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -120,6 +121,10 @@ class TokenFile:
         return self
 
     def __exit__(self, *error):
+        self.close()
+
+    def close(self) -> None:
+        """Let go of the file. Sequences that were handed out stay valid."""
         self._source.close()
 
     def __len__(self) -> int:
@@ -149,6 +154,41 @@ class TokenFile:
         yield doc_ids, Ragged(ids, np.array([0, len(ids)]))
 
 
+class TokenDataset:
+    """Random access to the sequences of all shards, numbered through in the manifest's order.
+
+    Shards are opened on first use, and only the ``max_open`` most recently used stay open.
+    """
+
+    def __init__(self, folder: str, max_open: int = 256):
+        system, path = _resolve(f"{folder}/manifest")
+        manifest = parquet.read_table(path, filesystem=system).sort_by("shard").to_pydict()
+        self._locations = [f"{folder}/{name}" for name in manifest["file"]]
+        self._firsts, self._rows = manifest["first_sequence"], sum(manifest["n_sequences"])
+        self._max_open = max_open
+        self._open: dict[int, TokenFile] = {}
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *error):
+        while self._open:
+            self._open.popitem()[1].close()
+
+    def __len__(self) -> int:
+        return self._rows
+
+    def __getitem__(self, row: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids and the mask of a sequence, as views of its shard."""
+        row = range(self._rows)[row]
+        number = bisect_right(self._firsts, row) - 1
+        shard = self._open.pop(number, None) or TokenFile(self._locations[number])
+        if len(self._open) >= self._max_open:
+            self._open.pop(next(iter(self._open))).close()
+        self._open[number] = shard
+        return shard[row - self._firsts[number]]
+
+
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a local path, or of a location as Spark writes it."""
     if urlparse(location).scheme:

@@ -4,7 +4,13 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
-from fairrent.llm.token_files import TokenFile, read_documents, read_manifest, write_token_files
+from fairrent.llm.token_files import (
+    TokenDataset,
+    TokenFile,
+    read_documents,
+    read_manifest,
+    write_token_files,
+)
 from tests.llm.corpus import documents, odd_rows, plain_encoder, prose, unpacked
 from tests.support import records
 
@@ -61,3 +67,18 @@ def test_an_empty_data_set_is_written_once(spark, byte_vocabulary, tmp_path):
     assert read_documents(spark, str(tmp_path)).isEmpty()
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(documents(spark, ["more"]), str(tmp_path), byte_vocabulary, 0)
+
+
+@pytest.mark.parametrize("count", [0, 40])
+def test_sequences_are_found_across_shards_in_any_order(spark, byte_vocabulary, tmp_path, count):
+    rows = [{"doc_id": n, "text": prose(n, 30)} for n in range(count)]
+    folder = str(tmp_path / "tokens")
+    write_token_files(documents(spark, rows), folder, byte_vocabulary, 0, 32, shards=5)
+    with TokenDataset(folder, max_open=2) as sequences:
+        shuffled = sorted(range(len(sequences)), key=lambda row: row % 7)
+        fetched = {row: sequences[row] for row in shuffled}
+        with pytest.raises(IndexError):
+            sequences[len(sequences)]
+    real = [ids[: mask.true_count].tolist() for _, (ids, mask) in sorted(fetched.items())]
+    encode = plain_encoder(byte_vocabulary, 0)
+    assert sum(real, []) == sum((encode(row["text"]) for row in rows), [])
