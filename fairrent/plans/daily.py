@@ -10,7 +10,7 @@ from datetime import date, datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairrent.functions.json_text import has_member
@@ -31,7 +31,7 @@ from fairrent.schema import MEASURES
 from fairrent.sources import feed
 from fairrent.sources.job_log import Attempt
 from fairrent.sources.training_set import Upsert
-from fairrent.sources.workspace import Workspace
+from fairrent.sources.workspace import PRICE_OMITTED, Workspace
 
 NO_DATA = "No data available - both fresh pull and cached data failed"
 
@@ -139,13 +139,11 @@ def _ingest(workspace: Workspace, landed: DataFrame, checked: DataFrame, day: da
     def store_listings() -> Batch | None:
         if accepted.isEmpty():
             return None
-        keys, has_price = Observation(), F.bool_or(has_member(F.col("entry"), "price"))
         entries = feed.read_entries(pages, feed.with_listings_before(accepted))
-        entries = entries.observe(keys, has_price.alias("price"))
         place = F.expr("listings_before + pos + 1 AS ingest_seq")
-        workspace.raw_batches.replace(feed.as_listings(entries, place, "batch_date"))
-        stored = workspace.raw_batches.read(batch_date=[day])
-        return Batch(day, stored if keys.get["price"] else stored.drop("price"))
+        omitted = (~has_member(F.col("entry"), "price")).alias(PRICE_OMITTED)
+        workspace.raw_batches.replace(feed.as_listings(entries, place, "batch_date", omitted))
+        return _raw_batch(workspace, day)
 
     def store_failures() -> None:
         workspace.failed_pages.replace(feed.failed_pages(pages, checked), covering=[day])
@@ -160,11 +158,17 @@ def _days_sharing_pulls(landed: DataFrame, day: date) -> DataFrame:
     return on_dates(landed, batch_dates(landed.join(pulls, "pull_id", "left_semi")))
 
 
+def _raw_batch(workspace: Workspace, day: date) -> Batch:
+    """A batch as this job stored it: without ``price`` if all its listings came without one."""
+    rows = workspace.raw_batches.read(batch_date=[day])
+    absent = ["price"] if rows.where(f"{PRICE_OMITTED} IS NOT TRUE").isEmpty() else []
+    return Batch(day, rows.drop(PRICE_OMITTED, *absent))
+
+
 def _stored_batch(workspace: Workspace) -> Batch:
     """The newest batch that this job stored or that was supplied; of equal dates, the former."""
     tables, days = workspace.tables, workspace.raw_batches.keys()[-1:]
-    own = workspace.raw_batches.read(batch_date=days)
-    batches = [Batch(date.fromisoformat(day), own) for day in days]
+    batches = [_raw_batch(workspace, date.fromisoformat(day)) for day in days]
     if tables.has("listings") and (day := newest_date(tables["listings"])):
         absent = {"price"} - set(tables.stored_columns("listings"))
         batches.append(Batch(day, on_dates(tables["listings"], [day]).drop(*absent)))

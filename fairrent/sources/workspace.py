@@ -26,6 +26,9 @@ from fairrent.sources.tables import Tables
 from fairrent.sources.training_set import TrainingSet
 
 BATCH_TYPES = TABLE_TYPES["listings"] | {UNDECLARED: "string"}
+# A stored null cannot say whether the feed gave no rent for a listing or left the field out.
+PRICE_OMITTED = "price_omitted"
+RAW_BATCH_TYPES = BATCH_TYPES | {PRICE_OMITTED: "boolean"}
 SCORED_TYPES = BATCH_TYPES | {
     "station": "string",
     "price_preds": "double",
@@ -102,7 +105,7 @@ class Workspace:
             return PartitionedStore(self.versioned(name), "run_stamp", stamped, *form)
 
         as_csv = ("csv", CSV_OPTIONS)
-        self.raw_batches = by_date("raw_batches", BATCH_TYPES)
+        self.raw_batches = by_date("raw_batches", RAW_BATCH_TYPES)
         self.failed_pages = by_date("failed_pages", FAILED_PAGE_TYPES)
         self.drift_reports = by_date("drift_reports", DRIFT_REPORT_TYPES, "json")
         self.monitoring_reports = by_date("monitoring_reports", MONITORING_REPORT_TYPES, "json")

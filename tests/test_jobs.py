@@ -97,11 +97,14 @@ def test_a_shorter_corrected_day_wins_everywhere_with_its_undeclared_keys(open_w
 def test_a_batch_without_rents_gets_a_summary_of_its_predictions(open_workspace):
     entries = [{k: v for k, v in offer.items() if k != "price"} for offer in offers(1.0, 2.0)]
     workspace = open_workspace(listing_pages=[page(1, 0, entries, on=9)], **HISTORY)
-    assert column(run_daily(workspace).report, "price") == [None, None]
-    [document] = map(json.loads, stored_lines(workspace.drift_reports))
-    assert len(document["columns"]) == 9 and "prediction_mae" not in document
-    assert (document["prediction_summary"]["p50"], document["share_missing_values"]) == (2000, 0)
-    assert workspace.metrics.read().select("target_drift", "prediction_rmse").collect() == [(0, 0)]
+    # The second run falls back on the batch that the first one stored.
+    for use_feed in (True, False):
+        assert column(run_daily(workspace, use_feed).report, "price") == [None, None]
+        [report] = map(json.loads, stored_lines(workspace.drift_reports))
+        assert len(report["columns"]) == 9 and "prediction_mae" not in report
+        assert (report["prediction_summary"]["p50"], report["share_missing_values"]) == (2000, 0)
+        metrics = workspace.metrics.read()
+        assert metrics.select("target_drift", "prediction_rmse").collect() == [(0, 0)]
 
 
 def test_the_dashboard_follows_the_daily_job_and_a_rollback(spark, open_workspace):
