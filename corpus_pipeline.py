@@ -21,7 +21,8 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not half in any language the labels teach.
 
-    A null ``lang`` is filled with the prediction. Repeated rows stay or go together.
+    A null ``lang`` is filled with the prediction. If no document is labelled, every text with a
+    letter stays, as ``und``. Repeated rows stay or go together.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     kept = language_id.keep_identified(docs, language_id.fit_languages(docs))

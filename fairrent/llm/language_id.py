@@ -119,8 +119,13 @@ def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The identified rows of which at least the share ``min_score`` is in one known language."""
+    """The identified rows of which at least the share ``min_score`` is in one known language.
+
+    A model that has learnt no language cannot judge, so all texts with a letter stay, as ``und``.
+    """
     identified = identify(docs, model, keep=docs.columns)
+    if not model.gains:
+        return identified.where(F.col("text").rlike(r"\pL"))
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
 
 

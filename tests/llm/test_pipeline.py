@@ -46,6 +46,12 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, word_vocabulary):
     assert packed == [plain_encoder(word_vocabulary, 1)(texts[0])] * 3
 
 
+def test_a_corpus_without_labels_keeps_every_text_that_has_a_letter(spark):
+    docs = documents(spark, [prose(0), prose(1, lang="cc"), None, "", "123 ..."])
+    kept = records(corpus_pipeline.keep_known_languages(spark, docs, ""))
+    assert {row["doc_id"]: row["lang"] for row in kept} == {0: "und", 1: "und"}
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
