@@ -22,7 +22,7 @@ Columns = Sequence[Any]
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some thirty times the size of a batch of text.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 _supplied = weakref.WeakSet()
 
@@ -38,6 +38,8 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        # Workers outlive their tasks, and Arrow would keep what this one freed from the next.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
