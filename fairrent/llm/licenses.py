@@ -1,12 +1,12 @@
 """The licence of every file in a tree, in built-in Spark functions only.
 
-A file's header is made of its lines that speak of licensing, wherever in the text they stand. The
-header, each of its lines and, for a licence file, the whole text are compared with templates by
+Cue words locate the notices in a file, wherever they stand. The comment block, paragraph, sentence
+and line around each cue and, for a licence file, the whole text are compared with templates by
 the cosine of sparse TF-IDF vectors of words and word pairs. A file without a licence of its own
 inherits that of the nearest directory, at or above its own, that has a licence file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -20,11 +20,20 @@ from fairrent.schema import quoted
 
 UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[a-z0-9.]+)?(\.(txt|md|rst|lesser))?$"
-# Stems of the words that mark a line as part of a notice.
+# Stems of the words that locate a notice.
 CUES = (
     "licen", "copyright", "rights reserved", "warrant", "permission", "redistribut", "endorse",
     "released under", "available under", "distributed under", "creative commons", "mozilla",
 )
+CUE = "|".join(cue.replace(" ", r"\W++") for cue in CUES)
+# A delimited comment or a run of line comments. Possessive loops keep long ones off the stack.
+COMMENT_BLOCK = (
+    r'(?ms)^[ \t]*+(?:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|""".*?(?:"""|\z))'
+    r"|(?:^[ \t]*+(?://|--|[#;%!*])[^\n]*+\n?)++"
+)
+# A line without a letter or digit: empty, a bare comment marker or a rule.
+PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+(?=\n)"
+SENTENCE_BREAK = r"\s(?<=[.!?]\s)(?<!\bv\.\s)"
 # The weight of a term that no template has, such as an author's name: about that of a common one.
 UNLISTED_IDF = 2.0
 RESULT_COLUMNS = ("path", "license", "similarity", "origin", "license_path")
@@ -41,7 +50,7 @@ def scan_licenses(
     ``origin`` is ``own``, ``inherited`` or ``none``, and ``license_path`` is the file that decided.
     A licence file that resembles no template gives ``NOASSERTION``, and shields its directory from
     the licences above. Of several matches the one with the most matching wording wins; ties go to
-    the first licence by name, then to the first path.
+    the first licence by name, then to the first path. ``similarity`` is the winner's best cosine.
 
     A null or empty text has no licence of its own, and a null path inherits none. Empty and ``.``
     parts of paths are ignored. Every row gives one row, repeated or not.
@@ -53,16 +62,18 @@ def scan_licenses(
         F.struct(*keep, "path").alias("file"),
         _directory(F.col("path")).alias("directory"),
         is_license_file.alias("is_license_file"),
-        _notice_lines(F.col("text")).alias("lines"),
+        _surroundings(F.col("text")).alias("around"),
         F.when(is_license_file, F.col("text")).alias("whole"),
     )
-    notices = stage(notices).withColumn("passages", _passages("lines", "whole"))
-    notices = notices.withColumn("notice", F.md5(F.to_json("passages")))
+    notices = stage(notices).withColumn("notice", F.md5(F.coalesce("whole", F.to_json("around"))))
 
-    distinct = notices.where(F.size("passages") > 0).select("notice", "passages").distinct()
-    matches = lookup(_best_matches(distinct, templates, min_similarity))
+    distinct = notices.dropna(subset="notice").select("notice", "around", "whole").distinct()
+    passages = F.array_compact(F.flatten(F.array_compact(
+        F.array(F.array("whole"), _passages(F.col("around")))
+    )))
+    matches = _best_matches(distinct, passages, _template_index(templates), min_similarity)
     own = stage(
-        notices.join(matches, "notice", "left").select(
+        notices.join(lookup(matches), "notice", "left").select(
             "file", "directory", "is_license_file", _finding().alias("own")
         )
     )
@@ -84,20 +95,49 @@ def _directory(path: Column) -> Column:
     return F.filter(folders, lambda name: ~name.isin("", "."))
 
 
-def _notice_lines(text: Column) -> Column:
-    lines = F.split(F.lower(text), "\n")
-    return F.filter(lines, lambda line: reduce(or_, map(line.contains, CUES)))
+def _with_cue(stretches: Column) -> Column:
+    return F.filter(stretches, lambda stretch: stretch.rlike(CUE))
+
+
+def _surroundings(text: Column) -> Column:
+    """The whole comment ``blocks`` and ``paragraphs`` that hold a cue; null if there is no cue."""
+    text = F.lower(text)
+    blocks = _with_cue(F.regexp_extract_all(text, F.lit(COMMENT_BLOCK), 0))
+    paragraphs = _with_cue(F.split(text, PARAGRAPH_BREAK))
+
+    def has_cue(lowered: Column) -> Column:
+        # Plain searches spare most texts the far slower pattern.
+        return reduce(or_, (lowered.contains(cue.split()[0]) for cue in CUES)) & lowered.rlike(CUE)
+
+    around = F.struct(blocks.alias("blocks"), paragraphs.alias("paragraphs"))
+    return F.when(F.exists(F.array(text), has_cue), around)
+
 
+def _passages(around: Column) -> Column:
+    """The stretches to compare. The shorter ones find a notice that other text adjoins.
 
-def _passages(lines: str, whole: str) -> Column:
-    """The stretches to compare: the whole text if given, the header, and each of its lines."""
-    together = F.array(whole, F.nullif(F.array_join(lines, "\n"), F.lit("")))
-    return F.array_distinct(F.array_compact(F.concat(together, lines)))
+    Paragraphs and sentences count singly and together, as one notice may have several.
+    """
+    paragraphs = around["paragraphs"]
+
+    def within(pieces: Callable[[Column], Column]) -> Column:
+        return _with_cue(F.flatten(F.transform(paragraphs, pieces)))
+
+    sentences = within(lambda paragraph: F.split(paragraph, SENTENCE_BREAK))
+    lines = within(lambda paragraph: F.split(paragraph, "\n"))
+    # Code or a heading has no full stop, so a sentence may really begin on its first cue's line.
+    from_cue = rf"(?dms)^[^\n]*?(?:{CUE}).*"
+    endings = F.transform(sentences, lambda sentence: F.regexp_extract(sentence, from_cue, 0))
+    together = F.array(*(F.array_join(parts, "\n") for parts in (paragraphs, endings)))
+    return F.array_distinct(
+        F.concat(around["blocks"], together, paragraphs, sentences, endings, lines)
+    )
 
 
 def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The dampened ``frequency`` of each word and pair of words in each ``passage``."""
     plain = F.replace(F.lower("passage"), F.lit("licence"), F.lit("license"))
+    plain = F.regexp_replace(plain, r"v(?<!\wv)\.?\s*+(?=[0-9])", "version ")
     words = F.regexp_extract_all(plain, F.lit(r"[\p{L}0-9]+(?:\.[0-9]+)?"), 0)
     pairs = "zip_with(words, slice(words, 2, size(words)), (a, b) -> concat(a, ' ', b))"
     return (
@@ -110,10 +150,7 @@ def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _template_index(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each term's ``idf`` among the licences, and its ``share`` of each template's unit vector."""
-    header = F.array_join(_notice_lines(F.col("text")), "\n")
-    forms = templates.dropna(subset=["license", "text"]).select(
-        "license", F.explode(F.array("text", header)).alias("passage")
-    )
+    forms = templates.select("license", F.col("text").alias("passage")).dropna()
     forms = forms.distinct().withColumn("template", F.xxhash64("license", "passage"))
     terms = materialize(_term_frequencies(forms, ["license", "template"]))
 
@@ -126,13 +163,15 @@ def _template_index(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return idf, lookup(postings)
 
 
-def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """Per notice, the ``match`` of a passage with a template, if any is similar enough."""
-    idf, postings = _template_index(templates)
+def _best_matches(
+    notices: DataFrame, stretches: Column, index: tuple[DataFrame, DataFrame], min_similarity: float
+) -> DataFrame:
+    """Per notice, the ``match`` of one of its stretches with a template, if any is close enough."""
+    idf, postings = index
     # Notices are dealt out while they are small, and their far larger terms then stay in place.
     tasks = int(notices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     notices = notices.repartition(tasks, "notice")
-    passages = notices.select("notice", F.posexplode("passages").alias("number", "passage"))
+    passages = notices.select("notice", F.posexplode(stretches).alias("number", "passage"))
     weights = _term_frequencies(passages, ["notice", "number"]).join(idf, "term", "left")
     weight = F.col("frequency") * F.coalesce("idf", F.lit(UNLISTED_IDF))
     length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("notice", "number")))
@@ -148,8 +187,13 @@ def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: floa
             F.round(overlap / F.max("length"), 9).alias("similarity"),
         )
     )
-    best = F.min(F.struct("rank", "license", "similarity")).alias("match")
-    return scored.where(F.col("similarity") >= min_similarity).groupBy("notice").agg(best)
+    return (
+        scored.where(F.col("similarity") >= min_similarity)
+        .groupBy("notice", "license")
+        .agg(F.min("rank").alias("rank"), F.max("similarity").alias("similarity"))
+        .groupBy("notice")
+        .agg(F.min(F.struct("rank", "license", "similarity")).alias("match"))
+    )
 
 
 def _finding() -> Column:

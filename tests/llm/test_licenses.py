@@ -2,6 +2,7 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -46,6 +47,19 @@ def file_table(spark, files):
     return local_frame(spark, [{"path": p, "text": t, "a.b": "x"} for p, t in files], TYPES)
 
 
+def rewrapped(text, width):
+    paragraphs = re.split(r"\n\s*\n", text)
+    filled = (textwrap.fill(" ".join(p.split()), width, break_long_words=False) for p in paragraphs)
+    return "\n\n".join(filled) + "\n"
+
+
+def misjudged(spark, files):
+    """The files whose licence is not the one that their top folder is named after."""
+    rows = records(licenses.scan_licenses(file_table(spark, files)))
+    assert len(rows) == len(files)
+    return {r["path"]: r["license"] for r in rows if r["license"] != r["path"].split("/")[0]}
+
+
 @pytest.fixture(scope="module")
 def scanned(spark):
     rows = records(licenses.scan_licenses(file_table(spark, TREE), keep=list(TYPES)))
@@ -76,6 +90,42 @@ def test_related_licences_are_told_apart(scanned):
     assert [scanned[f"lines/{name}"][:2] for name in NAMES] == [(name, "own") for name in NAMES]
 
 
+def test_a_header_gives_its_licence_however_it_is_wrapped(spark):
+    code = prose(2, 600)
+    layouts = {
+        "hashes": lambda text: commented(text) + code,
+        "slashes": lambda text: commented(text).replace("#", "//").replace("\n", "\r\n") + code,
+        "delimited": lambda text: f"{code}\n/*\n{text}*/\n{code}",
+        "bare": lambda text: f"{code}\n{text}{code}",
+    }
+    files = [
+        (f"{name}/{width}/{style}", layout(rewrapped(text, width)))
+        for name, text in TEXTS.items()
+        for width in (30, 50, 60, 66, 70, 80, 1000)
+        for style, layout in layouts.items()
+    ]
+    assert misjudged(spark, files) == {}
+
+
+def test_a_version_counts_on_a_line_without_a_cue(spark):
+    header = (
+        "This program is free software; you can redistribute it and/or\n"
+        "modify it under the terms of the GNU General Public License\n"
+        "as published by the Free Software Foundation; either version 2\n"
+        "of the License, or (at your option) any later version.\n"
+    )
+    start = "This work is licensed under the GNU General Public License,"
+    files = [
+        ("GPL-2.0/header.sh", commented(header)),
+        ("GPL-2.0/short.sh", commented(TEXTS["GPL-2.0"].replace("version 2", "v2"))),
+        ("GPL-3.0/page.txt", f"{prose(3)}\n{start}\nversion 3.\n{prose(4)}"),
+        ("GPL-3.0/block.py", f"# {start}\n#\n# version 3\n{prose(5)}"),
+        ("MIT/split_cue.py", "# Released\n# under the MIT\n# License.\n"),
+        ("MIT/long_comment.py", "# ka lo\n" * 20_000 + "# Released under the MIT License.\n"),
+    ]
+    assert misjudged(spark, files) == {}
+
+
 def test_the_similarity_is_the_tf_idf_cosine(spark):
     templates = {"A": "use it use it freely", "B": "use nothing"}
     text = "freely use it today"
