@@ -1,7 +1,9 @@
 """The wordings that licence notices are compared with, unless the caller brings others."""
 
 import json
+import re
 from collections.abc import Iterator
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,10 +134,25 @@ TEXTS = {
     "AGPL-3.0": GNU_HEADER.format("Affero General", "3"),
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
+# Licences whose own text is not bundled would pass for a close relative. The relative's text under
+# their name stands in: the relative, the pattern of its name, and the name to put there.
+STAND_INS = {
+    "AGPL-3.0": ("GPL-3.0", r"GNU\s+General", "GNU Affero General"),
+    "CC-BY-4.0": ("CC-BY-SA-4.0", r"-?ShareAlike|-SA\b", ""),
+    "CC-BY-NC-4.0": ("CC-BY-SA-4.0", r"ShareAlike|BY-SA", "NonCommercial"),
+    "CC-BY-ND-4.0": ("CC-BY-SA-4.0", r"ShareAlike|BY-SA", "NoDerivatives"),
+}
+
+
+def full_texts() -> dict[str, str]:
+    """The published texts in ``license_texts``, by the SPDX identifier that names each file."""
+    entries = (resources.files("fairrent.llm") / "license_texts").iterdir()
+    texts = {e.name.removesuffix(".txt"): e.read_text(encoding="utf-8") for e in entries}
+    return dict(sorted(texts.items()))
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
-    """(``license``, ``text``) rows: the texts above, one-line notices and SPDX tags."""
+    """(``license``, ``text``) rows: full texts, headers, one-line notices and SPDX tags."""
     listed = json.dumps([{"license": name, "text": text} for name, text in _wordings()])
     rows = F.inline(F.from_json(F.lit(listed), "array<struct<license: string, text: string>>"))
     return spark.range(1, numPartitions=1).select(rows)
@@ -143,6 +160,13 @@ def default_templates(spark: SparkSession) -> DataFrame:
 
 def _wordings() -> Iterator[tuple[str, str]]:
     yield from TEXTS.items()
+    published = full_texts()
+    yield from published.items()
+    # Version 3 of the LGPL only adds to the GPL, and the two often share a file.
+    yield "LGPL-3.0", published["LGPL-3.0"] + published["GPL-3.0"]
+    for identifier, (relative, pattern, name) in STAND_INS.items():
+        if identifier not in published:
+            yield identifier, re.sub(pattern, name, published[relative], flags=re.IGNORECASE)
     for identifier, names in NAMES.items():
         yield identifier, f"SPDX-License-Identifier: {identifier}"
         yield from ((identifier, phrasing.format(name)) for name in names for phrasing in PHRASINGS)

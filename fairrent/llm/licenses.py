@@ -49,8 +49,10 @@ def scan_licenses(
 
     ``origin`` is ``own``, ``inherited`` or ``none``, and ``license_path`` is the file that decided.
     A licence file that resembles no template gives ``NOASSERTION``, and shields its directory from
-    the licences above. Of several matches the one with the most matching wording wins; ties go to
-    the first licence by name, then to the first path. ``similarity`` is the winner's best cosine.
+    the licences above. A licence file's match as a whole outranks any of its parts, which may name
+    other licences. Otherwise the match with the most matching wording wins; ties go to the first
+    licence by name, then to the first path. ``similarity`` is the winner's best cosine. In a
+    directory, ``COPYING.LESSER`` outranks the longer text that it adds to.
 
     A null or empty text has no licence of its own, and a null path inherits none. Empty and ``.``
     parts of paths are ignored. Every row gives one row, repeated or not.
@@ -58,22 +60,19 @@ def scan_licenses(
     templates = default_templates(files.sparkSession) if templates is None else templates
     keep = [quoted(name) for name in keep if name not in RESULT_COLUMNS]
     is_license_file = F.col("path").rlike(LICENSE_FILE)
+    whole = F.when(is_license_file, F.col("text"))
     notices = files.select(
         F.struct(*keep, "path").alias("file"),
         _directory(F.col("path")).alias("directory"),
         is_license_file.alias("is_license_file"),
-        _surroundings(F.col("text")).alias("around"),
-        F.when(is_license_file, F.col("text")).alias("whole"),
+        F.when(F.isnull(whole), _surroundings(F.col("text"))).alias("around"),
+        whole.alias("whole"),
     )
     notices = stage(notices).withColumn("notice", F.md5(F.coalesce("whole", F.to_json("around"))))
 
-    distinct = notices.dropna(subset="notice").select("notice", "around", "whole").distinct()
-    passages = F.array_compact(F.flatten(F.array_compact(
-        F.array(F.array("whole"), _passages(F.col("around")))
-    )))
-    matches = _best_matches(distinct, passages, _template_index(templates), min_similarity)
+    matches = lookup(_matches(notices, templates, min_similarity))
     own = stage(
-        notices.join(lookup(matches), "notice", "left").select(
+        notices.join(matches, "notice", "left").select(
             "file", "directory", "is_license_file", _finding().alias("own")
         )
     )
@@ -163,6 +162,18 @@ def _template_index(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return idf, lookup(postings)
 
 
+def _matches(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+    """Each distinct notice's ``match``: that of the whole text, or else that of its passages."""
+    index = _template_index(templates)
+    texts = notices.select("notice", "whole").dropna().distinct()
+    as_wholes = materialize(_best_matches(texts, F.array("whole"), index, min_similarity))
+
+    unmatched = texts.join(lookup(as_wholes.select("notice")), "notice", "anti")
+    rest = notices.select("notice", "around").dropna().distinct()
+    rest = rest.union(unmatched.select("notice", _surroundings(F.col("whole"))))
+    return as_wholes.union(_best_matches(rest, _passages(F.col("around")), index, min_similarity))
+
+
 def _best_matches(
     notices: DataFrame, stretches: Column, index: tuple[DataFrame, DataFrame], min_similarity: float
 ) -> DataFrame:
@@ -210,12 +221,14 @@ def _finding() -> Column:
 def _inheritance(own: DataFrame) -> DataFrame:
     """What each directory has ``inherited``; files are reduced to directories before the join."""
     licensed = own.where("is_license_file").groupBy(F.col("directory").alias("ancestor"))
+    is_lesser = F.lower("own.path").endswith(".lesser") & F.col("own.license").startswith("LGPL")
+    strongest = F.min_by("own", F.struct(~is_lesser, "own"))
     ancestors = "transform(sequence(0, size(directory)), depth -> slice(directory, 1, depth))"
     return (
         own.select("directory")
         .distinct()
         .withColumn("ancestor", F.expr(f"explode({ancestors})"))
-        .join(lookup(licensed.agg(F.min("own").alias("finding"))), "ancestor")
+        .join(lookup(licensed.agg(strongest.alias("finding"))), "ancestor")
         .groupBy("directory")
         .agg(F.max_by("finding", F.size("ancestor")).alias("inherited"))
     )

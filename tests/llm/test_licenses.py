@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from fairrent.llm import licenses
-from fairrent.llm.license_templates import NAMES, TEXTS
+from fairrent.llm.license_templates import NAMES, TEXTS, full_texts
 from fairrent.runtime import local_frame
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import recorded_plans, records
@@ -126,6 +126,29 @@ def test_a_version_counts_on_a_line_without_a_cue(spark):
     assert misjudged(spark, files) == {}
 
 
+def test_full_licence_texts_are_recognised_and_inherited(spark):
+    texts = full_texts()
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "CC0-1.0"} <= set(texts)
+    files = [
+        ("GPL-3.0/quoting/COPYING", f"{texts['GPL-3.0']}\n{TEXTS['AGPL-3.0']}"),
+        ("LGPL-3.0/joined/LICENSE", f"{texts['GPL-3.0']}\n{texts['LGPL-3.0']}"),
+        ("MIT/wordy/LICENSE", f"{prose(6, 2_000)}\nReleased under the MIT License."),
+    ]
+    for name, text in texts.items():
+        for width in (50, 66, 100):
+            wording = f"Copyright 2020 Ann Other\n\n{rewrapped(text, width)}"
+            files += [(f"{name}/{width}/COPYING", wording), (f"{name}/{width}/src/a.c", "int a;")]
+    assert misjudged(spark, files) == {}
+
+
+def test_the_lesser_licence_governs_beside_the_one_it_adds_to(spark):
+    texts = full_texts()
+    files = [("COPYING", texts["GPL-3.0"]), ("COPYING.LESSER", texts["LGPL-3.0"]), ("a.c", "")]
+    rows = records(licenses.scan_licenses(file_table(spark, files)))
+    found = {row["path"]: row["license"] for row in rows}
+    assert found == {"COPYING": "GPL-3.0", "COPYING.LESSER": "LGPL-3.0", "a.c": "LGPL-3.0"}
+
+
 def test_the_similarity_is_the_tf_idf_cosine(spark):
     templates = {"A": "use it use it freely", "B": "use nothing"}
     text = "freely use it today"
