@@ -13,12 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairrent.functions.hashing import uniform_draw
 from fairrent.llm.batches import Batches, Columns, annotate, map_batches
-from fairrent.llm.frames import lookup, most_frequent
+from fairrent.llm.frames import lookup
 from fairrent.llm.ragged import Ragged, offsets_of
 from fairrent.llm.words import GOLDEN, Words, hash_strings, matching, only_letters, split_words
 from fairrent.runtime import materialize
@@ -83,13 +83,13 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, sample_size: int = 5_000, max_features: int = 1_000_000, seed: int = 0
+    docs: DataFrame, sample_size: int = 5_000, max_features: int | None = None, seed: int = 0
 ) -> LanguageModel:
     """Learn from the ``text`` of documents whose ``lang`` is not null.
 
     Each language contributes the whole texts of about ``sample_size`` documents, drawn by a hash of
-    ``doc_id``, or of all if it has fewer. The model keeps the words and n-grams that are most
-    frequent in their language, at most ``max_features`` over all languages.
+    ``doc_id``, or of all if it has fewer. The model keeps every word and n-gram of that sample.
+    If ``max_features`` is given, each language gets an equal share of it for its most frequent.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
     sample = labelled.join(lookup(labelled.groupBy("lang").count()), "lang").where(
@@ -102,8 +102,13 @@ def fit_languages(
     frequencies = counts.join(totals, ["lang", "level"]).selectExpr(
         "lang", "feature", "uses / total AS frequency"
     )
-    is_kept = most_frequent(frequencies, "frequency", F.lit(1), max_features)
-    return _model_from(frequencies.where(is_kept).toArrow())
+    if max_features is not None:
+        share = max_features // max(totals.select("lang").distinct().count(), 1)
+        place = F.row_number().over(
+            Window.partitionBy("lang").orderBy(F.desc("frequency"), "feature")
+        )
+        frequencies = frequencies.withColumn("place", place).where(F.col("place") <= share)
+    return _model_from(frequencies.toArrow())
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

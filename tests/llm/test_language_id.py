@@ -1,4 +1,6 @@
 import math
+import random
+import string
 from collections import Counter, defaultdict
 from itertools import product
 from statistics import fmean
@@ -71,6 +73,28 @@ def test_a_small_model_from_a_sample_tells_unseen_documents_apart(spark):
     assert column(language_id.identify(documents(spark, unseen), small), "lang_pred") == truth
 
 
+def random_words(seed, count):
+    """Made-up words that share few of their longer n-grams."""
+    draw = random.Random(seed)
+    return ["".join(draw.choices(string.ascii_lowercase, k=10)) for _ in range(count)]
+
+
+def test_no_word_is_lost_however_many_languages_there_are(spark):
+    words = {f"l{n}": random_words(n, 5_000) for n in range(12)}
+    rows = [{"doc_id": 1, "text": " ".join(own), "lang": lang} for lang, own in words.items()]
+    large = language_id.fit_languages(documents(spark, rows))
+    assert sum(len(positions) for positions, _ in large.gains.values()) > 1_000_000
+    for lang, own in words.items():
+        seen = {(level, f) for word, level in product(own, LEVELS) for f in features(word, level)}
+        assert len(large.gains[lang][0]) == len(seen)
+
+
+def test_each_language_has_its_own_share_of_a_budget(spark):
+    rich = {"doc_id": 99, "text": " ".join(random_words(0, 2_000)), "lang": "dd"}
+    small = language_id.fit_languages(documents(spark, [*TRAINING, rich]), max_features=400)
+    assert [len(positions) for positions, _ in small.gains.values()] == [100] * 4
+
+
 def test_odd_rows_are_identified_and_filtered(spark, model):
     docs = documents(spark, [*odd_rows(), {"doc_id": 1, "text": "南向き"}])
     rows = records(language_id.identify(docs, model, keep=docs.columns))
