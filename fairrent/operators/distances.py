@@ -4,6 +4,7 @@ Both sides are reduced to a count per value and sorted together once, in range s
 every current value where it stands in its own group and in the baseline, and each statistic is a
 plain aggregate of those places. The baseline is never repeated per group, so comparing a thousand
 days with a large baseline costs their distinct values plus its own, not the product.
+Values are summed up inside their slice; only those at which the distributions cross travel on.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pyspark.sql.types import NumericType
 from fairrent.functions.json_text import text_array
 from fairrent.operators.ordering import Slices, Total
 from fairrent.operators.rows import stack
-from fairrent.runtime import broadcast_if_small
+from fairrent.runtime import broadcast_if_small, materialize
 from fairrent.schema import quoted
 
 COUNT_TYPES = {
@@ -31,6 +32,11 @@ _BASELINE_TOTALS = {
     "base_sum": Total("if(is_baseline, n * number, 0)"),
     "base_values": Total("int(is_baseline)"),
 }
+_ENDS = ("below", "upto")
+_AREA_SUBTOTALS = (
+    "sum(area) AS area",
+    *(f"max({name}_{end}) AS {name}_{end}" for name in ("share", "turn") for end in _ENDS),
+)
 
 
 def z_score(current_share: str, n_current: str, baseline_share: str, n_baseline: str) -> str:
@@ -82,7 +88,7 @@ def compare(
     Statistics are null against an empty baseline.
     """
     within = [*within, "baseline"] if baselines else within
-    counts = value_counts(sides, columns, [*within, "is_baseline", *by], weight)
+    counts = materialize(value_counts(sides, columns, [*within, "is_baseline", *by], weight))
     if baselines:
         names = F.when(F.col("is_baseline"), F.array("baseline")).otherwise(text_array(baselines))
         counts = counts.withColumn("baseline", F.explode(names))
@@ -109,17 +115,24 @@ def compare_counts(
     within: Sequence[str] = (),
     with_area: bool = False,
 ) -> DataFrame:
-    """Like ``compare``, for sides that are already reduced to their ``value_counts``."""
+    """Like ``compare``, for sides that are already reduced to their ``value_counts``.
+
+    The counts are read three times; store them first if they are dear.
+    """
     strata, side = [*within, "column_no", "is_number"], ["is_baseline", *by]
-    slices = Slices(counts, ["number", "label"], strata)
+    slices = Slices(counts, ["number", "label"], strata, counts.count())
 
     placed = _with_shares(slices, side)
-    measures = _statistics()
+    run, subtotals, measures = ["_slice", *strata, *side], _subtotals(), _statistics()
     if with_area:
-        placed = _with_areas(placed, _quantile_steps(slices, strata), strata)
+        turned = _with_turns(placed, run).groupBy(*run, "turning_point")
+        parts = turned.agg(*map(F.expr, [*subtotals, *_AREA_SUBTOTALS]))
+        parts = _with_areas(parts, _quantile_steps(slices, strata), strata)
         measures["area"] = "abs(sum(area))"
+    else:
+        parts = placed.groupBy(*run).agg(*map(F.expr, subtotals))
 
-    groups = placed.groupBy(*strata, *side).agg(
+    groups = parts.groupBy(*strata, *side).agg(
         *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())
     )
     # The baseline was measured like any group, and hands its deviation on to the others.
@@ -153,7 +166,7 @@ def _cells(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], weight:
 
 def _with_shares(slices: Slices, side: Sequence[str]) -> DataFrame:
     """Each value's share of rows at, below and up to it: in its own group, and in the baseline."""
-    return slices.running_totals({**_BASELINE_TOTALS, "own": Total("n", side)}).selectExpr(
+    return slices.sliced_totals({**_BASELINE_TOTALS, "own": Total("n", side)}).selectExpr(
         "*",
         "n / own_total AS share",
         "(own_upto - n) / own_total AS share_below",
@@ -164,29 +177,44 @@ def _with_shares(slices: Slices, side: Sequence[str]) -> DataFrame:
     )
 
 
-def _statistics() -> dict[str, str]:
-    """Aggregates over a group's own values. Values of the baseline alone enter as one lump."""
-    unmatched = "try_divide(max(base_total) - sum(base_tied), max(base_total))"
+def _subtotals() -> list[str]:
+    """Aggregates over any part of a group's own values, from which ``_statistics`` follow."""
     middle = "((share + base_share) / 2)"
-    divergence = f"""sum(share * ln(share / {middle})
-                         + if(base_tied > 0, base_share * ln(base_share / {middle}), 0))
-                     + {unmatched} * ln(2)"""
-    misfit = f"sum(try_divide(pow(share - base_share, 2), base_share)) + {unmatched}"
     baseline_mean = "try_divide(base_sum_total, base_total)"
+    return [
+        "sum(n) AS n",
+        "sum(n * number) AS amount",
+        "max(base_total) AS base_total",
+        "max(base_values_total) AS base_values_total",
+        "sum(base_tied) AS matched",
+        f"max({baseline_mean}) AS baseline_mean",
+        f"sum(share * pow(number - {baseline_mean}, 2)) AS variance",
+        "count_if(base_tied = 0) AS new_values",
+        # A group's distribution is flat between its values, so the widest gap lies next to one.
+        """max(greatest(abs(share_below - base_share_below),
+                        abs(share_upto - base_share_upto))) AS ks""",
+        "sum(try_divide(pow(share - base_share, 2), base_share)) AS misfit",
+        f"max(abs({z_score('share', 'own_total', 'base_share', 'base_total')})) AS z",
+        f"""sum(share * ln(share / {middle})
+                + if(base_tied > 0, base_share * ln(base_share / {middle}), 0)) AS divergence""",
+    ]
+
+
+def _statistics() -> dict[str, str]:
+    """Aggregates over a group's ``_subtotals``. Values of the baseline alone enter as one lump."""
+    unmatched = "try_divide(max(base_total) - sum(matched), max(base_total))"
     return {
         "n_baseline": "max(base_total)",
         "n_current": "sum(n)",
-        "baseline_mean": f"max({baseline_mean})",
-        "current_mean": "sum(n * number) / sum(n)",
-        "std": f"sqrt(sum(share * pow(number - {baseline_mean}, 2)))",
-        "categories": "max(base_values_total) + count_if(base_tied = 0)",
-        "new_categories": "count_if(base_tied = 0)",
-        # A group's distribution is flat between its values, so the widest gap lies next to one.
-        "ks": """max(greatest(abs(share_below - base_share_below),
-                              abs(share_upto - base_share_upto)))""",
-        "chi_square": f"if(min(base_tied) > 0, sum(n) * ({misfit}), null)",
-        "z": f"max(abs({z_score('share', 'own_total', 'base_share', 'base_total')}))",
-        "jensen_shannon": f"sqrt(abs({divergence}) / 2)",
+        "baseline_mean": "max(baseline_mean)",
+        "current_mean": "sum(amount) / sum(n)",
+        "std": "sqrt(sum(variance))",
+        "categories": "max(base_values_total) + sum(new_values)",
+        "new_categories": "coalesce(sum(new_values), 0)",
+        "ks": "max(ks)",
+        "chi_square": f"if(sum(new_values) = 0, sum(n) * (sum(misfit) + {unmatched}), null)",
+        "z": "max(z)",
+        "jensen_shannon": f"sqrt(abs(sum(divergence) + {unmatched} * ln(2)) / 2)",
     }
 
 
@@ -212,23 +240,40 @@ def _quantile_steps(slices: Slices, strata: Sequence[str]) -> DataFrame:
     return broadcast_if_small(filed.select(F.struct(*strata, "bucket").alias("slot"), "step"))
 
 
-def _with_areas(placed: DataFrame, steps: DataFrame, strata: Sequence[str]) -> DataFrame:
-    """Add each value's part of the area between the two cumulative distributions.
+def _with_turns(placed: DataFrame, run: Sequence[str]) -> DataFrame:
+    """Add each value's part of the area between the cumulative distributions, less its lookups.
 
     That area equals the one between the quantile functions. A value occupies the shares from
     ``share_below`` to ``share_upto``, and the baseline's quantile function passes it at the share
-    ``base_share_upto``. The area from that crossing to either end follows from the integral of
-    the function, which is looked up at both ends.
+    ``base_share_upto``. The area from there to either end follows from the function's integral at
+    that end. Neighbouring values share an end, and the integral cancels unless the distributions
+    cross between them. ``turn_below`` and ``turn_upto`` say how often it is left to be added, and
+    ``turning_point`` is null where neither is. A ``run`` has no neighbour at its outer ends.
     """
-    for end in ("share_below", "share_upto"):
-        slot = F.struct(*strata, F.expr(f"{_share_bucket(end)} AS bucket"))
-        on_step = (slot == F.col("slot")) & F.expr(f"{end} > step.first AND {end} <= step.last")
-        integral = f"coalesce(step.integral - step.height * (step.last - {end}), 0)"
-        width = f"({end} - base_share_upto)"
-        reach = f"{integral} - try_divide(base_sum_upto, base_total) - number * {width}"
-        placed = (
-            placed.join(steps, on_step, "left")
-            .withColumn(f"area_to_{end}", F.expr(f"signum({width}) * ({reach})"))
+    in_order = f"OVER (PARTITION BY {', '.join(run)} ORDER BY number)"
+    sign, known = {}, {}
+    for end in _ENDS:
+        width = f"(share_{end} - base_share_upto)"
+        sign[end] = f"if(is_number AND NOT is_baseline, signum({width}), 0)"
+        known[end] = f"{sign[end]} * (try_divide(base_sum_upto, base_total) + number * {width})"
+    return placed.selectExpr(
+        "*",
+        f"{known['below']} - {known['upto']} AS area",
+        f"lag({sign['upto']}, 1, 0) {in_order} - {sign['below']} AS turn_below",
+        f"if(lead(n) {in_order} IS NULL, {sign['upto']}, 0) AS turn_upto",
+    ).withColumn("turning_point", F.expr("if(turn_below != 0 OR turn_upto != 0, number, null)"))
+
+
+def _with_areas(parts: DataFrame, steps: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """Complete ``area`` by looking up the integrals that ``_with_turns`` left to be added."""
+    for end in _ENDS:
+        share = f"share_{end}"
+        slot = F.struct(*strata, F.expr(f"{_share_bucket(share)} AS bucket"))
+        holds_share = F.expr(f"{share} > step.first AND {share} <= step.last")
+        integral = f"coalesce(step.integral - step.height * (step.last - {share}), 0)"
+        parts = (
+            parts.join(steps, (slot == F.col("slot")) & holds_share, "left")
+            .withColumn("area", F.expr(f"area + turn_{end} * {integral}"))
             .drop("slot", "step")
         )
-    return placed.withColumn("area", F.expr("area_to_share_upto - area_to_share_below"))
+    return parts

@@ -5,6 +5,7 @@ cut into range slices first. Every slice is worked on by itself, and all that cr
 subtotal per slice and group.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from fairrent.operators.rows import stack
 from fairrent.runtime import broadcast_if_small, materialize
 
+# So many narrow rows pass through a task's sorts and windows without spilling.
+SLICE_ROWS = 250_000
+
 
 def with_position(
     rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()
@@ -52,13 +56,23 @@ class Total(NamedTuple):
 
 
 class Slices:
-    """Rows cut into range slices of ``order`` within the groups ``by``, and checkpointed."""
+    """Rows cut into range slices of ``order`` within the groups ``by``, and checkpointed.
+
+    Spark sizes slices by their compressed bytes, which can mean millions of rows. Given the
+    ``row_count``, there are enough slices to hold about ``SLICE_ROWS`` each.
+    """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()):
+    def __init__(
+        self, rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), row_count: int = 0
+    ):
         self._order, self._by = list(order), list(by)
-        self._rows = _fixed(
-            rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-        )
+        needed = math.ceil(row_count / SLICE_ROWS)
+        if needed > 1:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            ranges = rows.repartitionByRange(max(needed, cores), *by, *order)
+        else:
+            ranges = rows.repartitionByRange(*by, *order)
+        self._rows = _fixed(ranges.withColumn("_slice", F.spark_partition_id()))
         self._count = self._rows.rdd.getNumPartitions()
 
     def running_totals(self, totals: Mapping[str, Total], where: str = "true") -> DataFrame:
@@ -67,6 +81,10 @@ class Slices:
         ``<name>_tied`` sums the amount over the row and its ties, ``<name>_upto`` over those and
         all earlier rows, and ``<name>_total`` over the whole group.
         """
+        return self.sliced_totals(totals, where).drop("_slice")
+
+    def sliced_totals(self, totals: Mapping[str, Total], where: str = "true") -> DataFrame:
+        """``running_totals`` with each row's ``_slice``, within which grouping needs no shuffle."""
         rows = self._rows.where(where)
         amounts = rows.selectExpr("*", *(f"{t.amount} AS _{name}" for name, t in totals.items()))
         combined = stack(amounts, self._carried_forward(amounts, totals))
@@ -83,7 +101,7 @@ class Slices:
         return (
             combined.selectExpr(*rows.columns, "_carried", *sums)
             .where("_carried IS NULL")
-            .drop("_carried", "_slice")
+            .drop("_carried")
         )
 
     def _carried_forward(self, amounts: DataFrame, totals: Mapping[str, Total]) -> DataFrame:

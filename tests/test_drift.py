@@ -1,10 +1,13 @@
+from functools import partial
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fairrent.operators import drift
+from fairrent.operators import distances, drift, ordering
 from fairrent.operators.distances import compare, side_by_side
-from fairrent.runtime import local_frame
+from fairrent.runtime import broadcast_if_small, local_frame
 from tests.support import records
 
 
@@ -66,6 +69,37 @@ def test_statistics_match_brute_force_on_awkward_shapes(spark, like_a_cluster):
         assert row["baseline_std"] == pytest.approx(baseline.std())
 
 
+def compare_with_large_baseline(spark, baseline, groups):
+    """Check the areas against a baseline that is not broadcast; return the rows joined with it."""
+    with (
+        mock.patch.object(distances, "broadcast_if_small", partial(broadcast_if_small, max_rows=0)),
+        mock.patch.object(distances, "_with_areas", wraps=distances._with_areas) as look_up,
+    ):
+        figures = compare(sides_of(spark, baseline, *groups), ["x"], ["part"], with_area=True)
+    for row, group in zip(records(figures.orderBy("part")), groups, strict=True):
+        grid = np.unique(np.concatenate([baseline, group]))
+        curves = [np.searchsorted(np.sort(s), grid, "right") / len(s) for s in (baseline, group)]
+        area = np.abs(curves[0] - curves[1])[:-1] @ np.diff(grid)
+        assert row["area"] == pytest.approx(area, abs=1e-9)
+    return look_up.call_args.args[0]
+
+
+def test_only_crossings_are_joined_with_the_baseline(spark, like_a_cluster):
+    draw = np.random.default_rng(5)
+    baseline = draw.normal(40, 1, 1500)
+    groups = [draw.normal(mean, spread, 2000) for mean, spread in [(40, 1), (41, 1), (40, 3)]]
+    joined = compare_with_large_baseline(spark, baseline, groups)
+    assert joined.count() < sum(map(len, groups)) / 10
+
+
+def test_slices_follow_the_number_of_values_however_well_they_compress(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 100, raising=False)
+    baseline = np.arange(600.0)
+    groups = [baseline, baseline[::2] + 0.5, baseline + 50, [-5.0, 700.0], [300.0]]
+    joined = compare_with_large_baseline(spark, baseline, groups)
+    assert joined.rdd.getNumPartitions() >= (len(baseline) + sum(map(len, groups))) / 100
+
+
 @pytest.mark.parametrize(
     ("baseline_rows", "tests"),
     [
