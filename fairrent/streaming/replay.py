@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairrent.runtime import scratch_folder
+from fairrent.runtime import scratch_folder, write_by_keys
 from fairrent.sources import files
 from fairrent.streaming.base import FileStream
 
@@ -31,7 +31,7 @@ def replay(stream: FileStream, instalments: int = INSTALMENTS) -> DataFrame:
     part = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
 
     cut_up = scratch_folder(spark, "replay")
-    history.withColumn("part", part).write.partitionBy("part").parquet(cut_up)
+    write_by_keys(history.withColumn("part", part), cut_up, ["part"])
     files.make_folder(spark, stream.landing)
     for number in range(instalments):
         if files.exists(spark, f"{cut_up}/part={number}"):

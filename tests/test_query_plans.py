@@ -36,6 +36,14 @@ def test_monitoring_reads_and_scores_the_listings_once(spark, small_tables, name
     assert "".join(plans).count("/listings.parquet]") == 1
 
 
+def test_predictions_are_stored_and_exported_without_a_sort(spark, small_tables):
+    with recorded_plans(spark) as plans:
+        QUERIES["write_predictions"](spark, small_tables)
+    writes = [text for text in plans if "WriteFiles" in text]
+    assert len(writes) == 2
+    assert not any(re.search(r"\bSort\b", text) for text in writes)
+
+
 def test_scoring_does_not_read_free_text(plan):
     assert "remarks" not in plan("scoring_summary")
 

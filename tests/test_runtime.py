@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -54,3 +55,29 @@ def test_parallel_steps_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.run_together(spark, lambda: 1 / 0, lambda: done.append(spark.range(2).count()))
     assert done == [2]
+
+
+@pytest.mark.parametrize("form", ["parquet", "csv"])
+def test_a_task_may_meet_more_keys_than_it_keeps_files_open(spark, tmp_path, form):
+    keys, folder = 2 * runtime.MAX_OPEN_FILES, str(tmp_path / "rows")
+    rows = spark.range(200, numPartitions=1).selectExpr("id", f"id % {keys} AS key")
+    runtime.write_by_keys(rows, folder, ["key"], form)
+    stored = spark.read.load(folder, form, "id bigint, key bigint")
+    assert sorted(map(tuple, stored.collect())) == [(n, n % keys) for n in range(200)]
+    assert spark.conf.get(runtime.OPEN_FILES_SETTING, None) is None
+
+
+def test_files_are_kept_open_until_the_last_write_ends(spark):
+    with ExitStack() as earlier, ExitStack() as later:
+        earlier.enter_context(runtime._files_kept_open(spark))
+        later.enter_context(runtime._files_kept_open(spark))
+        earlier.close()
+        assert spark.conf.get(runtime.OPEN_FILES_SETTING) == str(runtime.MAX_OPEN_FILES)
+    assert spark.conf.get(runtime.OPEN_FILES_SETTING, None) is None
+
+
+def test_a_session_keeps_its_own_limit_on_open_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(runtime.OPEN_FILES_SETTING, "3")
+    runtime.write_by_keys(session.range(2).selectExpr("id", "1 AS key"), f"{tmp_path}/a", ["key"])
+    assert session.conf.get(runtime.OPEN_FILES_SETTING) == "3"
